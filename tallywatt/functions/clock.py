@@ -33,15 +33,16 @@ def floor_to(seconds: Column | str, step: int) -> Column:
 
 def step_number(seconds: Column | str, step: int) -> Column:
     """How many whole steps lie between the epoch and ``seconds``, rounded down."""
-    return F.floor(_column(seconds) / step)
+    return F.call_function("div", floor_to(seconds, step), F.lit(step))
 
 
-def time_cell(seconds: Column | str, step: int = DAY) -> Column:
-    """Like ``step_number``, but instants outside the markers share the outermost cells.
+def time_cell(seconds: Column | str, step: int = DAY, span: tuple[int, int] = (NO_START, NO_END)) -> Column:
+    """Like ``step_number``, but instants outside a ``span`` that lies after the epoch share its outermost cells.
 
     However absurd a period's bounds are, it touches a bounded number of cells.
     """
-    return step_number(F.least(F.greatest(_column(seconds), F.lit(NO_START)), F.lit(NO_END)), step)
+    first, last = span
+    return F.call_function("div", F.least(F.greatest(seconds, F.lit(first)), F.lit(last)), F.lit(step))
 
 
 def local_seconds(seconds: Column | str, zone: str) -> Column:

@@ -7,11 +7,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallywatt.functions.validation import first_fault
 from tallywatt.operators.readings import with_feed
 from tallywatt.operators.versions import latest_version
 from tallywatt.schemas import FUELS, INTERVAL, REGISTERS, STANDARD_REGISTER, USAGE_ORDER
 from tallywatt.session import side_by_side
-from tallywatt.sources.landed import with_fault
 from tallywatt.sources.store import PRICE, REDUCED_RATES, REJECTED_AT_LOAD, SAVING_SESSION, TARIFF, USAGE, Store
 from tallywatt.sources.table import Layout
 
@@ -84,7 +84,7 @@ def conform(source: DataFrame, rules: TableRules) -> DataFrame:
         (F.col(name) if name in present else F.lit(rules.defaults.get(name))).try_cast(kind).alias(name)
         for name, kind in declared.items()
     ]
-    return with_fault(source.select(*columns, F.struct("*").alias("source_row")), faults)
+    return source.select(*columns, F.struct("*").alias("source_row")).withColumn("fault", first_fault(faults))
 
 
 def create_tables(store: Store, sources: Mapping[str, DataFrame], confirmed: bool = False) -> DataFrame:

@@ -33,8 +33,9 @@ def detect_charging_nights(clean: DataFrame, dispatches: DataFrame, held_out: Co
     """
     dispatched = (
         dispatches.where("start_at < end_at")
-        .select(*METER_POINT, date_of(F.col("start_at") - NIGHT_START).alias("night_date"), F.lit(True).alias("planned"))
+        .select(*METER_POINT, date_of(F.col("start_at") - NIGHT_START).alias("night_date"))
         .distinct()
+        .withColumn("planned", F.lit(True))
     )
     nights = checkpointed(
         complete_days(clean, NIGHT_START)

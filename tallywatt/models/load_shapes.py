@@ -35,7 +35,7 @@ def cluster_load_shapes(clean: DataFrame, clusters: int = 5, seed: int = 1) -> L
             F.count("*").alias("days"), vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
         )
     )
-    distance = "aggregate(zip_with(shape, centre, (own, mean) -> pow(own - mean, 2)), 0D, (total, part) -> total + part)"
+    distance = "aggregate(zip_with(shape, centre, (own, mean) -> pow(own - mean, 2)), 0D, (sum, part) -> sum + part)"
     measured = assigned.join(broadcast_if_small(centres, clusters), "cluster")
     return LoadShapes(measured.selectExpr(*_DAY_KEY, "day_kwh", "cluster", f"{distance} AS distance"), centres)
 

@@ -37,8 +37,8 @@ def fit_offpeak_thresholds(usage: DataFrame) -> DataFrame:
     )
     start = _fit(rounded_ratio(F.col("total"), F.col("readings"), 4), before=F.lit(None))
     fitted = histograms.withColumn("threshold", F.aggregate("rates", start, lambda fit, _: _step(fit))["threshold"])
-    offpeak = F.aggregate("rates", _side(F.lit(0), F.lit(0)), _add_up_to(F.col("threshold")))["times"]
-    return fitted.select("account_id", "tariff", "readings", "threshold", offpeak.cast("bigint").alias("offpeak_readings"))
+    offpeak = F.aggregate("rates", _side(F.lit(0), F.lit(0)), _add_up_to(F.col("threshold")))["times"].cast("bigint")
+    return fitted.select("account_id", "tariff", "readings", "threshold", offpeak.alias("offpeak_readings"))
 
 
 def _fit(threshold: Column, before: Column) -> Column:

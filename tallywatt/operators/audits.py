@@ -3,13 +3,23 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatt.functions.clock import date_of, month_label
+from tallywatt.functions.clock import (
+    DAY,
+    HALF_HOUR,
+    HALF_HOURS_A_DAY,
+    date_of,
+    floor_to,
+    half_hour_of_day,
+    month_label,
+    time_cell,
+)
 from tallywatt.functions.money import sum_or_zero
 from tallywatt.functions.quantiles import approximate_quantiles
 from tallywatt.operators.intervals import gaps_between, merge_intervals
-from tallywatt.operators.joins import readings_within
+from tallywatt.operators.joins import Spans, broadcast_if_small
 from tallywatt.operators.provisional import FIRST_LOOKBACK
 from tallywatt.operators.readings import (
+    is_whole_half_hour,
     last_delivered,
     latest_provisional,
     of_fuel,
@@ -19,6 +29,7 @@ from tallywatt.operators.readings import (
     with_feed,
 )
 from tallywatt.schemas import ELECTRICITY, GAS, INTERVAL, KWH_SUM, METER_POINT, READING_KEY, SUPPLY
+from tallywatt.session import checkpointed
 
 # A cubic metre of gas holds about 11 kWh, so half of that separates the two units well.
 CUBIC_METRE_RATIO = 5
@@ -31,15 +42,39 @@ LEAST_HISTORY_DAYS = 5
 
 def reading_gaps(delivered: DataFrame) -> DataFrame:
     """The holes in each supply's settled history, and the provisional readings that lie wholly inside each."""
-    intervals = valid_settled(delivered).select(*READING_KEY).distinct()
-    gaps = gaps_between(merge_intervals(intervals, SUPPLY, *INTERVAL), SUPPLY, *INTERVAL)
+    covered = merge_intervals(_covered_stretches(valid_settled(delivered)), SUPPLY, *INTERVAL)
+    gaps = Spans(gaps_between(covered, SUPPLY, *INTERVAL), SUPPLY, "gap_start", "gap_end")
+    return gaps.totals(
+        latest_provisional(gaps.keep_inside(delivered)),
+        F.expr("gap_end - gap_start AS gap_seconds"),
+        F.count("interval_start").alias("provisional_readings"),
+        sum_or_zero("consumption", KWH_SUM).alias("provisional_kwh"),
+    )
+
+
+def _covered_stretches(readings: DataFrame) -> DataFrame:
+    """Far fewer intervals that cover the same time: runs of whole half hours, and each other reading once.
+
+    A day's whole half hours become the bits of one number before the shuffle, and the runs are read off it.
+    """
+    whole, start = is_whole_half_hour(), F.col("interval_start")
+    half_hours = f"sequence(0, {HALF_HOURS_A_DAY - 1})"
+    runs = f"""zip_with(
+        filter({half_hours}, i -> getbit(seen & ~shiftleft(seen, 1), i) = 1),
+        filter({half_hours}, i -> getbit(seen & ~shiftright(seen, 1), i) = 1),
+        (first, last) -> struct(
+            origin + first * {HALF_HOUR} AS interval_start, origin + (last + 1) * {HALF_HOUR} AS interval_end))"""
     return (
-        readings_within(latest_provisional(delivered), gaps, SUPPLY, "gap_start", "gap_end")
-        .groupBy(*gaps.columns)
-        .agg(
-            F.expr("gap_end - gap_start AS gap_seconds"),
-            F.count("interval_start").alias("provisional_readings"),
-            sum_or_zero("consumption", KWH_SUM).alias("provisional_kwh"),
+        readings.withColumn("half_hour", half_hour_of_day(start))
+        .groupBy(
+            *SUPPLY,
+            F.when(whole, floor_to(start, DAY)).otherwise(start).alias("origin"),
+            F.when(~whole, F.col("interval_end")).alias("odd_end"),
+        )
+        .agg(F.expr("bit_or(shiftleft(1L, half_hour)) AS seen"))
+        .selectExpr(
+            *SUPPLY,
+            f"inline(IF(odd_end IS NULL, {runs}, array(struct(origin AS interval_start, odd_end AS interval_end))))",
         )
     )
 
@@ -47,6 +82,7 @@ def reading_gaps(delivered: DataFrame) -> DataFrame:
 def provisional_accuracy(delivered: DataFrame) -> DataFrame:
     """For each supply on the fast feed, how far its readings were from those that settled later."""
     paired = F.col("error").isNotNull()
+    worst_first = F.when(paired, F.struct(-F.col("error"), "interval_start"))
     return (
         paired_feeds(delivered)
         .where("provisional_kwh IS NOT NULL")
@@ -59,7 +95,7 @@ def provisional_accuracy(delivered: DataFrame) -> DataFrame:
             sum_or_zero("settled_kwh", KWH_SUM).alias("settled_kwh"),
             sum_or_zero(F.when(paired, F.col("provisional_kwh")), KWH_SUM).alias("provisional_kwh"),
             sum_or_zero("error", KWH_SUM).alias("abs_error_kwh"),
-            F.min_by("interval_start", F.when(paired, F.struct(-F.col("error"), "interval_start"))).alias("worst_start"),
+            F.min_by("interval_start", worst_first).alias("worst_start"),
         )
     )
 
@@ -92,17 +128,21 @@ def gas_unit_audit(delivered: DataFrame) -> DataFrame:
             F.expr(f"count_if({comparable}) AS pairs"),
             F.expr(f"count_if({comparable} AND provisional_kwh > {CUBIC_METRE_RATIO} * settled_kwh) AS cubic_pairs"),
         )
-        .selectExpr("*", "CASE WHEN pairs = 0 THEN 'unknown' WHEN 2 * cubic_pairs > pairs THEN 'm3' ELSE 'kwh' END AS unit")
+        .selectExpr("*", "IF(pairs = 0, 'unknown', IF(2 * cubic_pairs > pairs, 'm3', 'kwh')) AS unit")
     )
 
 
 def meter_conflicts(delivered: DataFrame) -> DataFrame:
     """The intervals that several meters of a supply reported: which one is kept, and which are overwritten.
 
-    Resent readings collapse first, so an interval gathers one entry for each meter that it has to name.
+    A first pass finds the few days on which a supply had several meters, and only their readings are
+    shuffled. Resent ones collapse, so an interval gathers one entry for each meter that it has to name.
     """
+    supply_day = [*SUPPLY, "day"]
+    settled = valid_settled(delivered).withColumn("day", time_cell("interval_start"))
+    exchanges = checkpointed(settled.groupBy(*supply_day).agg(F.count_distinct("meter").alias("n")).where("n > 1"))
     per_meter = (
-        valid_settled(delivered)
+        settled.join(broadcast_if_small(exchanges, exchanges.count()), supply_day, "left_semi")
         .groupBy(*READING_KEY, "meter")
         .agg(last_delivered("consumption"), F.max("ingest_seq").alias("ingest_seq"))
     )
@@ -135,7 +175,8 @@ def unusual_days(settled: DataFrame) -> DataFrame:
     recent = Window.partitionBy(*SUPPLY).orderBy(F.unix_date("usage_date")).rangeBetween(-HISTORY_DAYS, -1)
     return (
         days.withColumn("history", F.sort_array(F.collect_list("consumption").over(recent)))
-        .selectExpr(*days.columns, "get(history, int((size(history) - 1) div 2)) AS usual", "size(history) AS history_days")
+        .selectExpr("*", "get(history, int((size(history) - 1) div 2)) AS usual", "size(history) AS history_days")
+        .drop("history")
         .selectExpr(
             "*",
             f"""CASE WHEN consumption > {UNUSUAL_FACTOR} * usual THEN 'high'

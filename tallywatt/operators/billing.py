@@ -31,11 +31,14 @@ class Grain:
 
     start: Callable[[Column], Column]
     label: Callable[[Column], Column]
+    has_many_lines: bool = True
     lists_dates: bool = False
 
 
 GRAINS = {
-    "hour": Grain(lambda local: floor_to(local, HOUR), lambda start: clock_face(start).cast("string")),
+    "hour": Grain(
+        lambda local: floor_to(local, HOUR), lambda start: clock_face(start).cast("string"), has_many_lines=False
+    ),
     "day": Grain(date_of, lambda start: start.cast("string")),
     "week": Grain(lambda local: F.trunc(date_of(local), "week"), week_label, lists_dates=True),
     "month": Grain(lambda local: F.trunc(date_of(local), "month"), month_label),
@@ -44,6 +47,16 @@ GRAINS = {
 
 _KWH_COLUMNS = ("kwh_total", "kwh_peak", "kwh_offpeak")
 
+# What a period needs besides its sums: how parts of each measure combine, and its value for one line.
+_HELPER_MEASURES = {
+    "lowest_rate": ("min", "ppkwh"),
+    "highest_rate": ("max", "ppkwh"),
+    "rate_sum": ("sum", "ppkwh"),
+    "rates": ("sum", "int(ppkwh IS NOT NULL)"),
+    "first_start": ("min", "interval_start"),
+    "last_start": ("max", "interval_start"),
+}
+
 
 def bill_lines(
     usage: DataFrame, zone: str = BILLING_ZONE, newest_first: bool = False, keep: Sequence[str] = ()
@@ -77,35 +90,29 @@ def roll_up(
     ``ppkwh`` is the cost per kWh, or the plain mean rate where all rates are equal or nothing was used.
     ``more_kwh`` names further kWh columns to add up.
 
-    The lines are first summed per tariff, which is a plain hash aggregation, so that listing a period's
-    tariffs handles one row for each tariff and not one for each line.
+    A period with many lines is first summed per tariff, which is a plain hash aggregation, so that listing
+    its tariffs handles one row for each tariff and not one for each line.
     """
     period = GRAINS[grain]
-    summed = [*_KWH_COLUMNS, "cost", *more_kwh]
-    sums = [F.expr(f"sum({name}) AS {name}") for name in summed]
-    period_start = period.start(local_seconds("interval_start", zone)).alias("period_start")
-    per_tariff = lines.groupBy("account_id", period_start, "tariffs").agg(
-        *sums,
-        F.expr("min(ppkwh) AS lowest_rate"),
-        F.expr("max(ppkwh) AS highest_rate"),
-        F.expr("sum(ppkwh) AS rate_sum"),
-        F.expr("count(ppkwh) AS rates"),
-        F.expr("min(interval_start) AS first_start"),
-        F.expr("max(interval_start) AS last_start"),
+    measures = {**{name: ("sum", name) for name in (*_KWH_COLUMNS, "cost", *more_kwh)}, **_HELPER_MEASURES}
+    aggregates = [F.expr(f"{function}({name}) AS {name}") for name, (function, _) in measures.items()]
+    parts = lines.select(
+        "account_id",
+        period.start(local_seconds("interval_start", zone)).alias("period_start"),
+        "tariffs",
+        *(F.expr(f"{of_line} AS {name}") for name, (_, of_line) in measures.items()),
     )
-    totals = per_tariff.groupBy("account_id", "period_start").agg(
-        *sums,
-        F.expr("min(lowest_rate) = max(highest_rate) AS one_rate"),
-        rounded_ratio(F.sum("rate_sum"), F.sum("rates"), 2).alias("mean_rate"),
-        F.expr("array_join(sort_array(collect_list(tariffs)), ',') AS tariffs"),
-        F.expr("min(first_start) AS first_start"),
-        F.expr("max(last_start) AS last_start"),
+    if period.has_many_lines:
+        parts = parts.groupBy("account_id", "period_start", "tariffs").agg(*aggregates)
+    totals = parts.groupBy("account_id", "period_start").agg(
+        *aggregates, F.expr("array_join(sort_array(collect_set(tariffs)), ',') AS tariffs")
     )
 
     kwh_total = F.col("kwh_total")
     percent_offpeak = F.coalesce(rounded_ratio(F.col("kwh_offpeak") * 100, kwh_total, 1), F.lit(0))
+    mean_rate = rounded_ratio(F.col("rate_sum"), F.col("rates"), 2)
     cost_per_kwh = rounded_ratio(F.col("cost").cast(POUNDS_SUM) * 100, kwh_total, 2)
-    ppkwh = F.when(F.expr("one_rate OR kwh_total = 0"), F.col("mean_rate")).otherwise(cost_per_kwh)
+    ppkwh = F.when(F.expr("lowest_rate = highest_rate OR kwh_total = 0"), mean_rate).otherwise(cost_per_kwh)
     columns = [
         "account_id",
         period.label(F.col("period_start")).alias("period"),

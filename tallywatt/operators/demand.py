@@ -9,6 +9,7 @@ from tallywatt.functions.clock import (
     BILLING_ZONE,
     DAY,
     HALF_HOUR,
+    HOUR,
     date_of,
     floor_to,
     half_hour_of_day,
@@ -16,15 +17,16 @@ from tallywatt.functions.clock import (
     local_month,
     local_seconds,
     month_label,
+    time_cell,
 )
 from tallywatt.functions.money import rounded_ratio
 from tallywatt.functions.quantiles import approximate_quantiles
 from tallywatt.functions.tariff_codes import NightWindow, has_two_registers, register_of
-from tallywatt.operators.joins import readings_within
+from tallywatt.operators.joins import Spans, broadcast_if_small
 from tallywatt.operators.provisional import FIRST_LOOKBACK
-from tallywatt.operators.readings import of_fuel, valid_readings, whole_half_hours, with_feed
+from tallywatt.operators.readings import latest_settled, of_fuel, valid_readings, whole_half_hours, with_feed
 from tallywatt.operators.tariffs import assign_tariff
-from tallywatt.schemas import ELECTRICITY, INTERVAL, KWH, KWH_SUM, METER_POINT, RATE
+from tallywatt.schemas import ELECTRICITY, INTERVAL, KWH, KWH_SUM, METER_POINT, NO_END, RATE
 
 BASELINE_DAYS = 10
 
@@ -172,11 +174,11 @@ def register_consumption(settled: DataFrame, agreements: DataFrame, windows: Seq
     )
 
 
-def saving_session_reduction(sessions: DataFrame, settled: DataFrame) -> DataFrame:
+def saving_session_reduction(sessions: DataFrame, delivered: DataFrame) -> DataFrame:
     """Compare an account's electricity in each saving session with the same hours of the days before.
 
-    An account's meter points are added together before the join, and sessions with the same hours are
-    measured once, so neither side of the join grows with a hot account.
+    Only the readings of hours that some span touches are shuffled. An account's meter points are added
+    together, and sessions with the same hours are measured once, so a hot account adds nothing to the join.
     """
     hours = ["account_id", "start_at", "end_at"]
     proper = sessions.where("start_at < end_at")
@@ -186,13 +188,17 @@ def saving_session_reduction(sessions: DataFrame, settled: DataFrame) -> DataFra
         .selectExpr("*", f"explode(sequence(0, {BASELINE_DAYS})) AS days_back")
         .selectExpr("*", f"start_at - days_back * {DAY} AS span_start", f"end_at - days_back * {DAY} AS span_end")
     )
+    touched = F.sequence(time_cell("span_start", HOUR), time_cell(F.col("span_end") - 1, HOUR))
+    busy_hours = broadcast_if_small(spans.select(F.explode(touched).alias("hour")).distinct(), NO_END // HOUR + 1)
+    nearby = delivered.join(busy_hours, time_cell("interval_start", HOUR) == F.col("hour"), "left_semi")
     account_use = (
-        of_fuel(settled, ELECTRICITY).groupBy("account_id", *INTERVAL).agg(F.sum("consumption").alias("consumption"))
+        latest_settled(of_fuel(nearby, ELECTRICITY))
+        .groupBy("account_id", *INTERVAL)
+        .agg(F.sum("consumption").alias("consumption"))
     )
     measured = (
-        readings_within(account_use, spans, ["account_id"], "span_start", "span_end")
-        .groupBy(*hours, "days_back")
-        .agg(F.sum("consumption").cast(KWH_SUM).alias("kwh"))
+        Spans(spans, ["account_id"], "span_start", "span_end")
+        .totals(account_use, F.sum("consumption").cast(KWH_SUM).alias("kwh"))
         .groupBy(*hours)
         .agg(
             F.expr("max(kwh) FILTER (WHERE days_back = 0) AS session_kwh"),

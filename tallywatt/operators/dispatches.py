@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, TimestampNTZType, TimestampType
 from tallywatt.functions.clock import DAY, HALF_HOUR, HOUR, clock_face, iso_label, parse_local_instant
 from tallywatt.functions.money import sum_or_zero
 from tallywatt.operators.intervals import merge_intervals
-from tallywatt.operators.joins import readings_within
+from tallywatt.operators.joins import Spans
 from tallywatt.operators.readings import of_fuel
 from tallywatt.schemas import ELECTRICITY, KWH_SUM, METER_POINT, PENCE_SUM
 
@@ -96,19 +96,21 @@ def extend_dispatches(dispatches: DataFrame) -> DataFrame:
     )
 
 
-def charging_window_costs(dispatches: DataFrame, usage: DataFrame) -> DataFrame:
-    """Merge each meter point's snapped dispatches into windows, and total the electricity billed inside each."""
+def charging_windows(dispatches: DataFrame) -> Spans:
+    """Merge each meter point's snapped dispatches that overlap or touch into windows."""
     snapped = snap_to_core_hours(dispatches).selectExpr(
         *METER_POINT, "snapped_start AS window_start", "snapped_end AS window_end", "1L AS dispatches"
     )
     bounds = ("window_start", "window_end")
     windows = merge_intervals(snapped.where("window_start < window_end"), METER_POINT, *bounds, sums=["dispatches"])
-    return (
-        readings_within(of_fuel(usage, ELECTRICITY), windows, METER_POINT, *bounds)
-        .groupBy(*windows.columns)
-        .agg(
-            F.count("interval_start").alias("readings"),
-            sum_or_zero("consumption", KWH_SUM).alias("kwh"),
-            sum_or_zero("reduced_price_inc_vat", PENCE_SUM).alias("cost_pence"),
-        )
+    return Spans(windows, METER_POINT, *bounds)
+
+
+def window_costs(windows: Spans, usage: DataFrame) -> DataFrame:
+    """Each of the ``charging_windows`` with the electricity that was billed wholly inside it."""
+    return windows.totals(
+        of_fuel(usage, ELECTRICITY),
+        F.count("interval_start").alias("readings"),
+        sum_or_zero("consumption", KWH_SUM).alias("kwh"),
+        sum_or_zero("reduced_price_inc_vat", PENCE_SUM).alias("cost_pence"),
     )

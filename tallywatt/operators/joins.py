@@ -5,20 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatt.functions.clock import DAY, time_cell
-from tallywatt.operators.precedence import claims, ranges_of_any_groups, ranges_of_small_groups
+from tallywatt.functions.clock import time_cell
 from tallywatt.session import checkpointed
 
 BROADCAST_ROWS_SETTING = "spark.tallywatt.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 SALTS = 16
 
-# A lookup keeps short periods in cells of a day and long ones in wide cells. Either way a period
-# lands in at most 33 cells, and only a few dozen periods fit into a cell one after the other.
-SHORT_PERIOD = 32 * DAY
-WIDE_CELL = 1024 * DAY
-SMALL_GROUP = 128
-
 
 def fits_broadcast(rows: DataFrame, at_most: int) -> bool:
     """Whether ``rows``, known to number ``at_most``, are within the session's broadcast limit."""
@@ -42,76 +35,32 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, on: Column, at_most:
     return facts.join(salted, on & (F.pmod(F.xxhash64(spread_by), F.lit(SALTS)) == F.col("salt")), "left").drop("salt")
 
 
-def readings_within(readings: DataFrame, spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Pair each span with the readings of its ``keys`` that lie wholly between its ``start`` and ``end``.
+class Spans:
+    """Periods of some ``keys``, prepared for finding the readings that lie wholly inside each.
 
-    A span meets only the readings of the days it touches, which also splits a hot key by day. A day
-    without such readings gives a row whose reading columns are null, so every span stays.
-    """
-    days = spans.withColumn("cell", F.explode(F.sequence(time_cell(start), time_cell(end)))).alias("span")
-    inside = [
-        *(F.expr(f"span.{key} = reading.{key}") for key in keys),
-        F.col("span.cell") == time_cell("reading.interval_start"),
-        F.expr(f"reading.interval_start >= span.{start} AND reading.interval_end <= span.{end}"),
-    ]
-    return days.join(readings.alias("reading"), inside, "left").selectExpr(
-        *(f"span.{name}" for name in spans.columns),
-        *(f"reading.{name}" for name in readings.columns if name not in keys),
-    )
-
-
-class DatedLookup:
-    """Rows with ``valid_from`` and ``valid_to``, prepared for finding the one that applies to an interval.
-
-    Set ``dense`` if a key has many rows, as a half-hourly rate series has; they are then split into time
-    cells. Building the lookup counts the rows and the fullest group. The first count decides whether to
-    broadcast. The second sends crowded groups down a slower path that has no limit, so ``dense`` only
-    ever affects speed.
+    A span meets only the readings of the days it touches, which also splits a hot key by day. The spans
+    are computed once and counted, and broadcast if they are few.
     """
 
-    def __init__(self, dated: DataFrame, keys: Sequence[str], values: Sequence[str], dense: bool = False) -> None:
-        self._keys, self._values, self._dense = keys, values, dense
-        claimed = claims(dated, keys, values)
-        placed, group = (_in_cells(claimed, "valid_from", "valid_to"), [*keys, "cell"]) if dense else (claimed, keys)
-        total, fullest = placed.groupBy(*group).count().selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
-        if fullest <= SMALL_GROUP:
-            self._ranges, self._at_most = ranges_of_small_groups(placed, group), 2 * total
-        else:
-            ranges = checkpointed(ranges_of_any_groups(claimed, keys))
-            self._ranges = _in_cells(ranges, "start_from", "start_before")
-            self._at_most, self._dense = self._ranges.count(), True
-
-    def containing(self, facts: DataFrame, start: str = "interval_start", end: str = "interval_end") -> DataFrame:
-        """Add the values of the row that contains each fact's non-empty interval; nulls if none does."""
-        return self._attach(facts, f"fact.{start}", f"fact.{end}")
-
-    def at(self, facts: DataFrame, instant: str) -> DataFrame:
-        """Add the values of the row with ``valid_from <= instant < valid_to``; nulls if there is none."""
-        return self._attach(facts, f"fact.{instant}", f"fact.{instant} + 1")
-
-    def _attach(self, facts: DataFrame, start: str, end: str) -> DataFrame:
-        probes = {"narrow": time_cell(start), "wide": _wide_cell(start)} if self._dense else {"whole": None}
-        joined = facts.alias("fact")
-        for side, cell in probes.items():
-            tests = [
-                *(f"{side}.{key} = fact.{key}" for key in self._keys),
-                f"{side}.start_from <= {start} AND {start} < {side}.start_before",
-                f"{side}.end_after < {end} AND {end} <= {side}.claim.valid_to",
-            ]
-            on = F.expr(" AND ".join(tests))
-            if cell is not None:
-                on &= F.col(f"{side}.cell") == cell
-            joined = join_dimension(joined, self._ranges.alias(side), on, self._at_most, spread_by=time_cell(start))
-        winner = "least(narrow.claim, wide.claim)" if self._dense else "whole.claim"
-        return joined.selectExpr("fact.*", *(f"{winner}.{value} AS {value}" for value in self._values))
-
-
-def _wide_cell(seconds: Column | str) -> Column:
-    """Wide cells count down from -1, so that they share a column with the cells of a day."""
-    return -1 - time_cell(seconds, WIDE_CELL)
-
-
-def _in_cells(periods: DataFrame, start: str, end: str) -> DataFrame:
-    last = F.col(end) - 1
-    cells = F.when(F.try_subtract(end, start) <= SHORT_PERIOD, F.sequence(time_cell(start), time_cell(last)))
-    return periods.withColumn("cell", F.explode(cells.otherwise(F.sequence(_wide_cell(start), _wide_cell(last)))))
+    def __init__(self, spans: DataFrame, keys: Sequence[str], start: str, end: str) -> None:
+        self._spans, self._keys = checkpointed(spans), keys
+        days = self._spans.withColumn("cell", F.explode(F.sequence(time_cell(start), time_cell(end))))
+        self._days = broadcast_if_small(days, days.count()).alias("span")
+        self._inside = [
+            *(F.expr(f"span.{key} = reading.{key}") for key in keys),
+            F.col("span.cell") == time_cell("reading.interval_start"),
+            F.expr(f"reading.interval_start >= span.{start} AND reading.interval_end <= span.{end}"),
+        ]
+
+    def keep_inside(self, readings: DataFrame) -> DataFrame:
+        """The readings inside any span. Doing this first spares later steps all the others."""
+        return readings.alias("reading").join(self._days, self._inside, "left_semi")
+
+    def totals(self, readings: DataFrame, *aggregates: Column) -> DataFrame:
+        """Every span with aggregates over the readings inside it. They also see one row of nulls for each span."""
+        inside = readings.alias("reading").join(self._days, self._inside)
+        pairs = inside.selectExpr(
+            *(f"span.{name}" for name in self._spans.columns),
+            *(f"reading.{name}" for name in readings.columns if name not in self._keys),
+        )
+        return pairs.unionByName(self._spans, allowMissingColumns=True).groupBy(*self._spans.columns).agg(*aggregates)

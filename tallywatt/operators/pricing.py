@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 
 from tallywatt.functions.money import price_of
 from tallywatt.functions.tariff_codes import USUAL_NIGHT, NightWindow, register_of
-from tallywatt.operators.joins import DatedLookup, join_dimension
+from tallywatt.operators.joins import join_dimension
+from tallywatt.operators.lookup import DatedLookup
 from tallywatt.operators.tariffs import current_tariff, tariff_lookup
 from tallywatt.schemas import ELECTRICITY, FUELS, GAS, PENCE, RATE, RATE_COLUMNS, RATE_KEY, RATE_SERIES, READING_KEY
 from tallywatt.session import side_by_side
 
-_OVERRIDE_VALUES = {"override_exc_vat": RATE, "override_inc_vat": RATE, "comment": "string"}
+OVERRIDE_RATES = ("override_exc_vat", "override_inc_vat")
+
+_OVERRIDE_VALUES = {**dict.fromkeys(OVERRIDE_RATES, RATE), "comment": "string"}
 
 
 class PriceBook:
@@ -47,18 +50,19 @@ class PriceBook:
         )
 
     def rate_settled(self, readings: DataFrame) -> DataFrame:
-        """Add the tariff, off-peak threshold, register and four rates that hold throughout each reading.
+        """Add the tariff, off-peak threshold, override, register and four rates that hold throughout each reading.
 
         A reading that straddles two agreements or two rates is contained in neither and gets nulls.
         """
-        return self.rate_under_tariff(self._tariffs.containing(readings))
+        held = self._tariffs.containing(readings)
+        promoted = self._overrides.containing(held) if self._overrides else _without_overrides(held)
+        return self.rate_under_tariff(promoted.drop("comment"))
 
     def rate_under_tariff(self, readings: DataFrame) -> DataFrame:
-        """Like ``rate_settled``, for readings that already name their ``tariff``."""
+        """Add the register and four rates to readings that already carry a ``tariff`` and the ``OVERRIDE_RATES``."""
         register = register_of(F.col("tariff"), self._night.holds_reading(F.col("interval_start")))
         rated = self._rates.containing(readings.withColumn("rate_type", register))
-        rated = self._overrides.containing(rated) if self._overrides else _without_overrides(rated)
-        return _with_reduced_rates(rated, F.col("fuel").isin(*self._override_fuels)).drop("comment")
+        return _with_reduced_rates(rated, F.col("fuel").isin(*self._override_fuels))
 
     def price_settled(self, readings: DataFrame) -> DataFrame:
         """The settled readings that have a tariff and a rate, with their four rates and four prices."""
@@ -77,7 +81,7 @@ class PriceBook:
         return (
             _with_reduced_rates(rated, F.col("fuel") == ELECTRICITY)
             .withColumn("comment", comment)
-            .drop("offpeak_threshold", "rate_type")
+            .drop("offpeak_threshold", "rate_type", *OVERRIDE_RATES)
         )
 
     def price_provisional(self, readings: DataFrame, now: int) -> DataFrame:
@@ -146,4 +150,4 @@ def _with_reduced_rates(rated: DataFrame, eligible: Column) -> DataFrame:
         f"reduced_rate_{tax}": F.coalesce(F.when(applies, F.col(f"override_{tax}")), f"rate_{tax}")
         for tax in ("exc_vat", "inc_vat")
     }
-    return rated.withColumns(reduced).drop("override_exc_vat", "override_inc_vat")
+    return rated.withColumns(reduced)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import HALF_HOUR, floor_to
+from tallywatt.functions.validation import first_fault
 from tallywatt.schemas import (
     FAST_FEED_METER,
     FUELS,
@@ -48,8 +49,8 @@ def valid_settled(delivered: DataFrame) -> DataFrame:
 
 def rejected_readings(delivered: DataFrame) -> DataFrame:
     """Each delivery that fails a rule, once, with the first rule that it fails as ``reason``."""
-    failures = " ".join(f"WHEN ({rule}) IS NOT TRUE THEN '{reason}'" for reason, rule in _RULES.items())
-    return delivered.selectExpr("*", f"CASE {failures} END AS reason").where("reason IS NOT NULL").distinct()
+    reason = first_fault({name: f"({rule}) IS NOT TRUE" for name, rule in _RULES.items()})
+    return delivered.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
 
 
 def last_delivered(column: str, among: Column | None = None) -> Column:
@@ -63,14 +64,16 @@ def _last_delivery() -> list[Column]:
 
 
 def latest_readings(delivered: DataFrame) -> DataFrame:
-    """The last valid version of every reading in each feed, and how many ``versions`` there were.
+    """The last valid version of every reading in each feed."""
+    return with_feed(valid_readings(delivered)).groupBy(*SUPPLY, "feed", *INTERVAL).agg(*_last_delivery())
 
-    Counting the versions takes a second shuffle, which Spark leaves out if the column isn't used.
-    """
+
+def latest_with_versions(delivered: DataFrame) -> DataFrame:
+    """Like ``latest_readings``, with the number of distinct ``versions``, at the cost of a second shuffle."""
     return (
-        with_feed(valid_readings(delivered))
+        with_feed(valid_readings(delivered).select(*READING_KEY, "meter", "consumption", "ingest_seq").distinct())
         .groupBy(*SUPPLY, "feed", *INTERVAL)
-        .agg(*_last_delivery(), F.count_distinct("ingest_seq").alias("versions"))
+        .agg(*_last_delivery(), F.count("*").alias("versions"))
     )
 
 
@@ -106,9 +109,14 @@ def of_fuel(rows: DataFrame, fuel: str) -> DataFrame:
     return rows.where(F.col("fuel") == fuel)
 
 
+def is_whole_half_hour() -> Column:
+    """Whether a reading is exactly one half hour of the clock."""
+    return F.expr(f"interval_start % {HALF_HOUR} = 0 AND try_subtract(interval_end, interval_start) = {HALF_HOUR}")
+
+
 def whole_half_hours(readings: DataFrame) -> DataFrame:
     """The readings that are exactly one half hour of the clock."""
-    return readings.where(f"interval_start % {HALF_HOUR} = 0 AND try_subtract(interval_end, interval_start) = {HALF_HOUR}")
+    return readings.where(is_whole_half_hour())
 
 
 def distinct_samples(samples: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tallywatt.functions.clock import BILLING_ZONE, local_date, month_label
 from tallywatt.functions.tariff_codes import fuel_of, product_of, registers_of
 from tallywatt.operators.intervals import gaps_between, merge_intervals
-from tallywatt.operators.joins import DatedLookup, join_dimension
+from tallywatt.operators.joins import join_dimension
+from tallywatt.operators.lookup import DatedLookup
 from tallywatt.operators.precedence import timeline
 from tallywatt.schemas import RATE_SERIES
 from tallywatt.session import checkpointed
@@ -97,7 +98,8 @@ def agreement_timeline(agreements: DataFrame) -> DataFrame:
 
 def tariff_switches(spans: DataFrame, zone: str = BILLING_ZONE) -> DataFrame:
     """Moves between products per month of an ``agreement_timeline``, and the time spent on the tariffs left."""
-    previous = F.lag(F.struct("tariff", "span_start", "span_end")).over(Window.partitionBy(*HOLDER).orderBy("span_start"))
+    in_order = Window.partitionBy(*HOLDER).orderBy("span_start")
+    previous = F.lag(F.struct("tariff", "span_start", "span_end")).over(in_order)
     return (
         spans.withColumn("previous", previous)
         .where("previous.tariff <> tariff")

@@ -79,5 +79,4 @@ def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tariff_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariffs of each account's region, ranked by what its actual use would have cost."""
-    book = price_book(spark, data_dir)
-    return statements.tariff_comparison(book.price_settled(settled_readings(spark, data_dir)), book)
+    return statements.tariff_comparison(settled_readings(spark, data_dir), price_book(spark, data_dir))

@@ -12,7 +12,8 @@ def lines_of(usage: str, prefix: str = "", more: str = "") -> str:
     return f"""
         SELECT account_id, meter_point, interval_start, interval_end, {london("interval_start")} AS period,
                round(consumption, 3)::DECIMAL(12,3) AS kwh_total,
-               (CASE WHEN reduced_rate_inc_vat > offpeak_threshold THEN kwh_total ELSE 0 END)::DECIMAL(12,3) AS kwh_peak,
+               (CASE WHEN reduced_rate_inc_vat > offpeak_threshold THEN kwh_total ELSE 0 END)::DECIMAL(12,3)
+                   AS kwh_peak,
                (CASE WHEN reduced_rate_inc_vat <= offpeak_threshold THEN kwh_total ELSE 0 END)::DECIMAL(12,3)
                    AS kwh_offpeak,
                (reduced_price_inc_vat * 0.01)::DECIMAL(16,6) AS cost, reduced_rate_inc_vat AS ppkwh, tariff AS tariffs,
@@ -39,7 +40,7 @@ def totals_of(lines: str, period_format: str, more: str = "") -> str:
 BILLING_HALF_HOUR = lines_of(PRICE_SETTLED_READINGS)
 BILLING_HOUR = totals_of(BILLING_HALF_HOUR, "%Y-%m-%d %H:00:00")
 BILLING_DAY = totals_of(BILLING_HALF_HOUR, "%Y-%m-%d")
-BILLING_WEEK = totals_of(BILLING_HALF_HOUR, "%Gwk%V", "concat(min(l.period)::DATE, ' ~> ', max(l.period)::DATE) AS dates")
+BILLING_WEEK = totals_of(BILLING_HALF_HOUR, "%Gwk%V", "min(l.period)::DATE || ' ~> ' || max(l.period)::DATE AS dates")
 BILLING_MONTH = totals_of(BILLING_HALF_HOUR, "%Y-%m")
 BILLING_YEAR = totals_of(BILLING_HALF_HOUR, "%Y")
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.operators import dispatches
-from tallywatt.plans.inputs import read, settled_usage
+from tallywatt.operators.readings import latest_settled
+from tallywatt.plans.inputs import price_book, read
+from tallywatt.session import side_by_side
 
 
 def flag_core_hours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,4 +25,10 @@ def extend_dispatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dispatch_window_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter point's charging windows, with the energy and cost billed in them."""
-    return dispatches.charging_window_costs(read(spark, data_dir, "dispatches"), settled_usage(spark, data_dir))
+    windows, book = side_by_side(
+        spark,
+        lambda: dispatches.charging_windows(read(spark, data_dir, "dispatches")),
+        lambda: price_book(spark, data_dir),
+    )
+    while_charging = latest_settled(windows.keep_inside(read(spark, data_dir, "meter_readings")))
+    return dispatches.window_costs(windows, book.price_settled(while_charging))

@@ -15,8 +15,10 @@ def _entries(table: str, *paths: str) -> str:
     """The elements of several lists, numbered through, with the length of the first list."""
     lists = [f"json_extract(doc, '{path}[*]')" for path in paths]
     return f"""(
-        SELECT * EXCLUDE (body, doc, items), unnest(items) AS entry, (generate_subscripts(items, 1) - 1)::INT AS entry_no
-        FROM (SELECT *, flatten([{", ".join(lists)}]) AS items, len({lists[0]}) AS in_first FROM {_documents(table)}))"""
+        SELECT * EXCLUDE (body, doc, items), unnest(items) AS entry,
+               (generate_subscripts(items, 1) - 1)::INT AS entry_no
+        FROM (SELECT *, flatten([{", ".join(lists)}]) AS items, len({lists[0]}) AS in_first
+              FROM {_documents(table)}))"""
 
 
 def _first_points(listed: str) -> str:

@@ -13,6 +13,7 @@ from tallywatt.plans.fragments_sql import READING_KEY
 from tallywatt.plans.pricing_sql import PRICE_SETTLED_READINGS, USAGE, after_settled, priced_provisional, priced_settled
 from tallywatt.plans.readings_sql import SETTLED_READINGS
 
+_AGREEMENT_KEY = "account_id, tariff, valid_from, valid_to"
 _RATE_KEY = "tariff, rate_type, valid_from, valid_to"
 
 
@@ -37,7 +38,7 @@ _SHORT_COMMENT = "coalesce(length(comment), 0) <= 128"
 
 CREATE_TABLES = " UNION ALL ".join(
     [
-        _load("tariff", "agreements", "account_id, tariff, valid_from, valid_to", f"{_DATED} AND length(tariff) <= 128"),
+        _load("tariff", "agreements", _AGREEMENT_KEY, f"{_DATED} AND length(tariff) <= 128"),
         _load(
             "price",
             "unit_rates",
@@ -70,7 +71,7 @@ UPSERT_AGREEMENTS = f"""
         SELECT DISTINCT *, 10::DECIMAL(8,4) AS offpeak_threshold
         FROM parsed WHERE tariff IS NOT NULL AND valid_from <> valid_to
     )
-    FROM landed UNION ALL FROM agreements ANTI JOIN landed USING (account_id, tariff, valid_from, valid_to)"""
+    FROM landed UNION ALL FROM agreements ANTI JOIN landed USING ({_AGREEMENT_KEY})"""
 
 UPSERT_UNIT_RATES = f"""
     WITH landed AS (

@@ -123,7 +123,8 @@ REGISTER_CONSUMPTION = f"""
         FROM ({with_tariff(SETTLED_READINGS)}) WHERE tariff LIKE 'E-2R%'
     )
     SELECT account_id, night_window,
-           CASE WHEN s < e AND t BETWEEN s AND e OR s > e AND (t >= s OR t <= e) THEN 'night' ELSE 'day' END AS rate_type,
+           CASE WHEN s < e AND t BETWEEN s AND e OR s > e AND (t >= s OR t <= e)
+                THEN 'night' ELSE 'day' END AS rate_type,
            count(*) AS readings, sum(consumption)::DECIMAL(22,4) AS kwh
     FROM tried GROUP BY ALL"""
 

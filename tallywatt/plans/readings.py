@@ -9,7 +9,7 @@ from tallywatt.sources.store import REJECTED_READINGS
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last valid version of every reading in each feed."""
-    return readings.latest_readings(read(spark, data_dir, "meter_readings"))
+    return readings.latest_with_versions(read(spark, data_dir, "meter_readings"))
 
 
 def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,4 +76,5 @@ def approx_active_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saving_session_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points credited for each saving session, beside those that the metered drop in use would earn."""
-    return demand.saving_session_reduction(read(spark, data_dir, "saving_sessions"), settled_readings(spark, data_dir))
+    sessions = read(spark, data_dir, "saving_sessions")
+    return demand.saving_session_reduction(sessions, read(spark, data_dir, "meter_readings"))

@@ -129,7 +129,8 @@ SAVING_SESSION_REDUCTION = f"""
          AND interval_start >= start_at - back * 86400 AND interval_end <= end_at - back * 86400
         GROUP BY ALL
     ), totals AS (
-        SELECT session_id, account_id, points, points_per_kwh, (max(kwh) FILTER (back = 0))::DECIMAL(22,4) AS session_kwh,
+        SELECT session_id, account_id, points, points_per_kwh,
+               (max(kwh) FILTER (back = 0))::DECIMAL(22,4) AS session_kwh,
                (count(kwh) FILTER (back > 0))::INT AS baseline_days, sum(kwh) FILTER (back > 0) AS baseline_sum
         FROM used GROUP BY ALL
     )

@@ -33,7 +33,8 @@ _ROLLUP_SUMMARIES = " ".join(
 PUBLISH_REPORT_VIEWS = f"""
     WITH bill AS ({BILLING_HALF_HOUR}), totals AS (
         SELECT coalesce(sum(kwh_total), 0)::DECIMAL(22,3) AS kwh_total,
-               coalesce(sum(kwh_offpeak), 0)::DECIMAL(22,3) AS kwh_offpeak, coalesce(sum(cost), 0)::DECIMAL(26,6) AS cost
+               coalesce(sum(kwh_offpeak), 0)::DECIMAL(22,3) AS kwh_offpeak,
+               coalesce(sum(cost), 0)::DECIMAL(26,6) AS cost
         FROM bill
     )
     SELECT 'billing_e_hh' AS view_name, (SELECT count(*) FROM bill) AS row_count, * FROM totals

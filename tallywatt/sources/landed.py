@@ -1,8 +1,9 @@
 """What all landed responses have in common: a JSON ``body`` that may or may not be readable.
 
-A *parsed* table has the request's columns and the body's ``content``, which is null if the body is
-unreadable. An *entry* table has a row for each element of a body's list, with a ``fault`` that says why
-it can't be imported, or null if it can.
+A *parsed* table has the request's columns, whether the body is ``readable``, and its ``content`` if it is.
+An *entry* table has a row for each element of a body's list, with a ``fault`` if it can't be imported,
+and a row without an ``entry_no`` for each document that has no elements. So one pass over the bodies
+gives the ``accepted`` entries, the ``refused`` ones and the ``unreadable`` documents.
 """
 
 from collections.abc import Mapping
@@ -12,6 +13,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywatt.functions.validation import first_fault
+from tallywatt.schemas import ENTRY_ORDER
+
 # The columns that say what a response was requested for. Each source has some of them.
 REQUEST_COLUMNS = {
     "endpoint": "string",
@@ -25,6 +29,7 @@ REQUEST_COLUMNS = {
     "page": "int",
 }
 
+_BOOKKEEPING = ("endpoint", "entity_id", "page", "fetched_at", "body", "readable", "entry", "fault")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
@@ -54,7 +59,8 @@ class Shape:
         and parse each body again for each copy.
         """
         parsed = documents.withColumn("content", F.explode(F.array(self.content())))
-        return parsed.withColumn("body", F.expr("IF(content IS NULL, body, NULL)"))
+        readable = F.col("content").isNotNull()
+        return parsed.withColumns({"readable": readable, "body": F.when(~readable, F.col("body"))})
 
 
 def _parse_body(schema: str) -> Column:
@@ -67,38 +73,42 @@ def _is_whole(parsed: Column) -> Column:
     return parsed["ended"] & parsed["corrupt"].isNull()
 
 
-def list_entries(parsed: DataFrame, entries: str) -> DataFrame:
-    """One row for each ``entry`` of a list expression over the content, with its ``entry_no`` from 0."""
-    return parsed.selectExpr("* EXCEPT (body, content)", f"posexplode({entries}) AS (entry_no, entry)")
-
+def entry_table(parsed: DataFrame, listed: str, values: Mapping[str, Column], faults: Mapping[str, str]) -> DataFrame:
+    """Read ``values`` from each ``entry`` of a list in the content, and name the first of the ``faults`` it has.
 
-def with_fault(entries: DataFrame, faults: Mapping[str, str]) -> DataFrame:
-    """Add as ``fault`` the name of the first of these conditions that holds."""
-    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
-    return entries.selectExpr("*", f"CASE {cases} END AS fault")
+    The values come from a generator for the same reason as the content does.
+    """
+    converted = F.struct(*(value.alias(name) for name, value in values.items()))
+    return (
+        parsed.selectExpr("* EXCEPT (content)", f"posexplode_outer({listed}) AS (entry_no, entry)")
+        .select("*", F.inline(F.array(converted)))
+        .withColumn("fault", first_fault(faults))
+        .withColumn("entry", F.expr("IF(fault IS NULL, NULL, entry)"))
+    )
 
 
 def accepted(entries: DataFrame) -> DataFrame:
-    """The entries that can be imported."""
-    return entries.where("fault IS NULL").drop("fault", "entry", "fetched_at")
+    """The entries that can be imported: their place, what they are about, and their values."""
+    kept = [name for name in entries.columns if name not in {*ENTRY_ORDER, *_BOOKKEEPING}]
+    return entries.where("entry_no IS NOT NULL AND fault IS NULL").select(*ENTRY_ORDER, *kept)
 
 
 def refused(entries: DataFrame, source: str) -> DataFrame:
     """The entries that can't be imported, once each, as JSON and with the ``reason``."""
     return (
-        entries.where("fault IS NOT NULL")
-        .select(F.lit(source).alias("source"), "doc_id", "entry_no", "fetched_at", "fault", "entry")
-        .selectExpr("* EXCEPT (fault, entry)", "fault AS reason", "to_json(entry) AS entry")
+        entries.where("entry_no IS NOT NULL AND fault IS NOT NULL")
+        .selectExpr(*ENTRY_ORDER, "fetched_at", "fault AS reason", "to_json(entry) AS entry")
         .distinct()
+        .withColumn("source", F.lit(source))
     )
 
 
 def unreadable(parsed: DataFrame, source: str) -> DataFrame:
-    """The documents without content, once each: ``empty``, ``not_json`` or ``wrong_shape`` is the ``reason``."""
+    """The unreadable documents of a parsed or an entry table, once each, with the ``reason``."""
     is_json = F.exists(F.array(_parse_body("string")), _is_whole)
     reason = F.when(F.expr("nvl(body, '') = ''"), "empty").when(is_json, "wrong_shape").otherwise("not_json")
     request = [
         name if name in parsed.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in REQUEST_COLUMNS.items()
     ]
-    documents = parsed.where("content IS NULL").selectExpr("doc_id", *request, "fetched_at", "body").distinct()
+    documents = parsed.where("NOT readable").selectExpr("doc_id", *request, "fetched_at", "body").distinct()
     return documents.withColumns({"source": F.lit(source), "reason": reason})

@@ -76,10 +76,15 @@ REJECTED_AT_LOAD = Layout("quarantine/rejected_at_load", "table_name string, rea
 
 @dataclass(frozen=True)
 class Store:
-    """``store[layout]`` is the table of that layout, in a subfolder of the layout's name."""
+    """``store[layout]`` is the table of that layout, in a subfolder of the layout's name.
+
+    New tables get partitions of ``partition_days``. An upsert rewrites the partitions it touches, so a
+    very large portfolio or a frequent stream is better served by single days.
+    """
 
     spark: SparkSession
     path: str
+    partition_days: int = 7
 
     def __getitem__(self, layout: Layout) -> Table:
-        return Table(self.spark, f"{self.path}/{layout.name}", layout)
+        return Table(self.spark, f"{self.path}/{layout.name}", layout, self.partition_days)

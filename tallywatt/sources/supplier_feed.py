@@ -1,7 +1,6 @@
 """The supplier's landed responses: accounts, unit rates, settled consumption and promotions.
 
-Every reader takes documents that the matching shape has parsed, so a job can parse a body once and
-take both the good and the bad entries from it.
+The readers take documents that the matching shape has parsed.
 """
 
 from decimal import Decimal
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import parse_instant, parse_local_instant
 from tallywatt.operators.versions import latest_version
-from tallywatt.schemas import ELECTRICITY, GAS, KWH, NO_END, NO_START, RATE, RATE_SERIES, REGISTERS, SUPPLY
-from tallywatt.sources.landed import Shape, list_entries, with_fault
+from tallywatt.schemas import ELECTRICITY, FUELS, GAS, KWH, NO_END, NO_START, RATE, REGISTERS
+from tallywatt.sources.landed import Shape, entry_table
 
 # Imported agreements count rates up to this many pence as off-peak.
 IMPORTED_THRESHOLD = Decimal(10)
@@ -51,7 +50,6 @@ SHAPES = {
 
 # The field that numbers a meter point of each fuel, in the order in which the fuels are listed.
 _POINT_NUMBERS = {ELECTRICITY: "mpan", GAS: "mprn"}
-_ENTRY = ("doc_id", "entry_no", "fetched_at", "entry")
 
 
 def _of_first_points(listed: str) -> str:
@@ -66,33 +64,29 @@ def _of_first_points(listed: str) -> str:
 
 def account_agreements(accounts: DataFrame) -> DataFrame:
     """The agreements of each document's first property, as the text that was delivered."""
-    listed = list_entries(accounts, _of_first_points("agreements"))
+    listed = accounts.select("*", F.posexplode(F.expr(_of_first_points("agreements"))).alias("entry_no", "entry"))
     return listed.select("doc_id", "entry_no", "account_id", "entry.fuel", "entry.item.*")
 
 
 def agreement_entries(accounts: DataFrame, threshold: Decimal = IMPORTED_THRESHOLD) -> DataFrame:
     """The same agreements in the form in which they are stored. Empty ones are refused; inverted ones aren't."""
-    entries = list_entries(accounts, _of_first_points("agreements")).select(
-        *_ENTRY,
-        "account_id",
-        F.col("entry.item.tariff_code").alias("tariff"),
-        parse_instant(F.col("entry.item.valid_from")).alias("valid_from"),
-        parse_instant(F.col("entry.item.valid_to"), blank=NO_END).alias("valid_to"),
-        F.lit(threshold).cast(RATE).alias("offpeak_threshold"),
-    )
-    return with_fault(
-        entries,
-        {
-            "no_tariff": "tariff IS NULL",
-            "bad_time": "valid_from IS NULL OR valid_to IS NULL",
-            "bad_interval": "valid_from = valid_to",
-        },
-    )
+    values = {
+        "tariff": F.col("entry.item.tariff_code"),
+        "valid_from": parse_instant(F.col("entry.item.valid_from")),
+        "valid_to": parse_instant(F.col("entry.item.valid_to"), blank=NO_END),
+        "offpeak_threshold": F.lit(threshold).cast(RATE),
+    }
+    faults = {
+        "no_tariff": "tariff IS NULL",
+        "bad_time": "valid_from IS NULL OR valid_to IS NULL",
+        "bad_interval": "valid_from = valid_to",
+    }
+    return entry_table(accounts, _of_first_points("agreements"), values, faults)
 
 
 def account_meters(accounts: DataFrame) -> DataFrame:
     """The meters in each account's last readable document. Of a repeated serial, the last entry counts."""
-    meters = accounts.where("content IS NOT NULL").selectExpr(
+    meters = accounts.where("readable").selectExpr(
         "account_id", "doc_id", f"{_of_first_points('meters')} AS meters"
     )
     listed = (
@@ -107,63 +101,51 @@ def account_meters(accounts: DataFrame) -> DataFrame:
 
 def rate_entries(pages: DataFrame) -> DataFrame:
     """The dated rates on every page. A missing bound is an open one; a malformed bound is a fault."""
-    entries = list_entries(pages, "content.results").select(
-        *_ENTRY,
-        *RATE_SERIES,
-        parse_instant(F.col("entry.valid_from"), blank=NO_START).alias("valid_from"),
-        parse_instant(F.col("entry.valid_to"), blank=NO_END).alias("valid_to"),
-        F.col("entry.value_exc_vat").try_cast(RATE).alias("value_exc_vat"),
-        F.col("entry.value_inc_vat").try_cast(RATE).alias("value_inc_vat"),
-    )
-    return with_fault(
-        entries,
-        {
-            "bad_time": "valid_from IS NULL OR valid_to IS NULL",
-            "bad_value": "value_exc_vat IS NULL OR value_inc_vat IS NULL",
-            "bad_interval": "valid_to < valid_from",
-            "bad_register": f"rate_type NOT IN {REGISTERS}",
-        },
-    )
-
-
-def consumption_entries(pages: DataFrame) -> DataFrame:
+    values = {
+        "valid_from": parse_instant(F.col("entry.valid_from"), blank=NO_START),
+        "valid_to": parse_instant(F.col("entry.valid_to"), blank=NO_END),
+        "value_exc_vat": F.col("entry.value_exc_vat").try_cast(RATE),
+        "value_inc_vat": F.col("entry.value_inc_vat").try_cast(RATE),
+    }
+    faults = {
+        "bad_time": "valid_from IS NULL OR valid_to IS NULL",
+        "bad_value": "value_exc_vat IS NULL OR value_inc_vat IS NULL",
+        "bad_interval": "valid_to < valid_from",
+        "bad_register": f"rate_type NOT IN {REGISTERS}",
+    }
+    return entry_table(pages, "content.results", values, faults)
+
+
+def consumption_entries(pages: DataFrame, known_fuels_only: bool = False) -> DataFrame:
     """The interval readings on every page."""
-    entries = list_entries(pages, "content.results").select(
-        *_ENTRY,
-        *SUPPLY,
-        "meter",
-        parse_instant(F.col("entry.interval_start")).alias("interval_start"),
-        parse_instant(F.col("entry.interval_end")).alias("interval_end"),
-        F.col("entry.consumption").try_cast(KWH).alias("consumption"),
-    )
-    return with_fault(
-        entries,
-        {
-            "bad_time": "interval_start IS NULL OR interval_end IS NULL",
-            "bad_interval": "interval_end <= interval_start",
-            "bad_value": "consumption IS NULL",
-        },
-    )
+    values = {
+        "interval_start": parse_instant(F.col("entry.interval_start")),
+        "interval_end": parse_instant(F.col("entry.interval_end")),
+        "consumption": F.col("entry.consumption").try_cast(KWH),
+    }
+    faults = {
+        **({"bad_fuel": f"fuel NOT IN {FUELS}"} if known_fuels_only else {}),
+        "bad_time": "interval_start IS NULL OR interval_end IS NULL",
+        "bad_interval": "interval_end <= interval_start",
+        "bad_value": "consumption IS NULL",
+    }
+    return entry_table(pages, "content.results", values, faults)
 
 
 def promotion_entries(lists: DataFrame, zone: str = PROMOTION_ZONE) -> DataFrame:
     """The promotions of every list, upcoming ones first, so that a past entry wins a clash."""
-    both = "concat(nvl(content.upcoming, array()), nvl(content.past, array()))"
-    entries = list_entries(lists, both).select(
-        *_ENTRY,
-        parse_local_instant(F.col("entry.start"), zone).alias("start_at"),
-        parse_local_instant(F.col("entry.end"), zone).alias("end_at"),
-        F.col("entry.price_exc_vat").try_cast(RATE).alias("price_exc_vat"),
-        F.col("entry.price_inc_vat").try_cast(RATE).alias("price_inc_vat"),
-        "entry.reason",
-    )
-    return with_fault(
-        entries,
-        {
-            "bad_time": "start_at IS NULL OR end_at IS NULL",
-            "bad_value": "price_exc_vat IS NULL OR price_inc_vat IS NULL",
-        },
-    )
+    values = {
+        "start_at": parse_local_instant(F.col("entry.start"), zone),
+        "end_at": parse_local_instant(F.col("entry.end"), zone),
+        "price_exc_vat": F.col("entry.price_exc_vat").try_cast(RATE),
+        "price_inc_vat": F.col("entry.price_inc_vat").try_cast(RATE),
+        "reason": F.col("entry.reason"),
+    }
+    faults = {
+        "bad_time": "start_at IS NULL OR end_at IS NULL",
+        "bad_value": "price_exc_vat IS NULL OR price_inc_vat IS NULL",
+    }
+    return entry_table(lists, "concat(nvl(content.upcoming, array()), nvl(content.past, array()))", values, faults)
 
 
 def within_page_limit(documents: DataFrame, source: str, limit: int | None) -> DataFrame:

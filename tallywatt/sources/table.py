@@ -24,12 +24,10 @@ from tallywatt.operators.versions import latest_version
 from tallywatt.session import checkpointed
 from tallywatt.sources.files import Files
 
-PARTITION_SECONDS = 7 * DAY
-
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, columns and key. With a ``time``, SQL for a row's epoch seconds, it is partitioned by week."""
+    """A table's name, columns and key. It is partitioned by its ``time``, SQL for a row's epoch seconds, if any."""
 
     name: str
     schema: str
@@ -40,9 +38,9 @@ class Layout:
         """The declared type of each column."""
         return {column.name: column.dataType.simpleString() for column in DataType.fromDDL(self.schema)}
 
-    def partition(self) -> Column:
-        """The number of a row's partition."""
-        return time_cell(F.expr(self.time), PARTITION_SECONDS) if self.time else F.lit(0)
+    def partition(self, days: int) -> Column:
+        """The number of a row's partition, where each holds this many days."""
+        return time_cell(F.expr(self.time), days * DAY) if self.time else F.lit(0)
 
 
 @dataclass(frozen=True)
@@ -51,6 +49,7 @@ class Snapshot:
 
     version: int
     schema: str
+    partition_days: int
     folders: dict[int, str] = field(default_factory=dict)
     source_version: int = 0
 
@@ -74,10 +73,11 @@ class Upsert:
 
 
 class Table:
-    """The stored rows of one ``Layout``."""
+    """The stored rows of one ``Layout``. It keeps the ``partition_days`` with which it was first written."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(self, spark: SparkSession, path: str, layout: Layout, partition_days: int) -> None:
         self.layout = layout
+        self._partition_days = partition_days
         self._spark = spark
         self._files = Files(spark, path)
 
@@ -85,7 +85,7 @@ class Table:
         """The current version, or an earlier one."""
         version = self._last_version() if version is None else version
         if version == 0:
-            return Snapshot(0, self.layout.schema)
+            return Snapshot(0, self.layout.schema, self._partition_days)
         stored = json.loads(self._files.read_text(_commit_file(version)))
         return Snapshot(**stored | {"folders": {int(number): folder for number, folder in stored["folders"].items()}})
 
@@ -123,7 +123,7 @@ class Table:
             changes = changes.unionByName(removing.select(*key), allowMissingColumns=True)
         changes = checkpointed(changes)
         batch = changes.where("incoming").drop("incoming")
-        touched = dict(changes.groupBy(self.layout.partition().alias("part")).count().collect())
+        touched = dict(changes.groupBy(self.layout.partition(before.partition_days).alias("part")).count().collect())
         if not touched:
             return Upsert(batch, before, before)
 
@@ -138,8 +138,8 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """The folders that the current version doesn't use. Ask only while no job is writing the table."""
         in_use = set(self.snapshot().folders.values())
-        written = [folder for write in self._files.names_in("data") for folder in self._written(f"data/{write}").values()]
-        return sorted(self._files.location(folder) for folder in written if folder not in in_use)
+        writes = [self._written(f"data/{name}") for name in self._files.names_in("data")]
+        return sorted(self._files.location(folder) for write in writes for folder in set(write.values()) - in_use)
 
     def _last_version(self) -> int:
         """Found by bisection, because a table that a stream writes has too many versions to list."""
@@ -151,20 +151,23 @@ class Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.columns().items()))
 
-    def _commit(self, before: Snapshot, rows: DataFrame, replaced: Collection[int], source_version: int = 0) -> Snapshot:
+    def _commit(
+        self, before: Snapshot, rows: DataFrame, replaced: Collection[int], source_version: int = 0
+    ) -> Snapshot:
         kept = {number: folder for number, folder in before.folders.items() if number not in replaced}
-        written = self._write(self._conformed(rows))
+        written = self._write(self._conformed(rows), before.partition_days)
         if kept.keys() & written.keys():
             raise ValueError(f"Rows for {self.layout.name} lie in stored partitions that aren't being replaced")
-        after = Snapshot(before.version + 1, " ".join(self.layout.schema.split()), kept | written, source_version)
+        schema = " ".join(self.layout.schema.split())
+        after = Snapshot(before.version + 1, schema, before.partition_days, kept | written, source_version)
         self._files.publish_text(_commit_file(after.version), json.dumps(asdict(after)))
         return after
 
-    def _write(self, rows: DataFrame) -> dict[int, str]:
+    def _write(self, rows: DataFrame, partition_days: int) -> dict[int, str]:
         """Write to a new folder. Rebalancing splits a hot partition over many tasks and merges small ones."""
         folder = f"data/{uuid.uuid4().hex}"
         if self.layout.time:
-            placed = rows.withColumn("part", self.layout.partition()).hint("rebalance", "part")
+            placed = rows.withColumn("part", self.layout.partition(partition_days)).hint("rebalance", "part")
             in_order = placed.sortWithinPartitions("part", *self.layout.key)
             in_order.write.partitionBy("part").parquet(self._files.location(folder))
         else:

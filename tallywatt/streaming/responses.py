@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatt.jobs.quarantine import Delivery, quarantine_landed
+from tallywatt.jobs.quarantine import quarantine_landed
 from tallywatt.operators.versions import latest_version
 from tallywatt.schemas import ENTRY_ORDER, KWH, READING_KEY, SUPPLY
 from tallywatt.session import checkpointed, side_by_side
@@ -30,13 +30,12 @@ def maintain_landed_readings(pages: DataFrame, store: Store, every: str | None =
     """
 
     def step(batch: DataFrame) -> None:
-        parsed = checkpointed(CONSUMPTION_PAGE.parse(batch))
-        entries = consumption_entries(parsed)
+        entries = checkpointed(consumption_entries(CONSUMPTION_PAGE.parse(batch)))
         readings = latest_version(accepted(entries), READING_KEY, ENTRY_ORDER)
         side_by_side(
             store.spark,
             lambda: store[LANDED_READINGS].upsert(readings, newest_by=ENTRY_ORDER),
-            lambda: quarantine_landed(store, {"consumption_pages": Delivery(parsed, entries)}),
+            lambda: quarantine_landed(store, {"consumption_pages": entries}),
         )
 
     return for_each_batch(pages, store, LANDED_READINGS.name, step, every)
