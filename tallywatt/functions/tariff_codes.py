@@ -49,7 +49,8 @@ class NightWindow:
         first, last = _seconds_after_midnight(self.start), _seconds_after_midnight(self.end) - HALF_HOUR
         if first == last:
             return F.lit(False)
-        return F.pmod(interval_start - first, F.lit(DAY)) <= (last - first) % DAY
+        time = F.pmod(interval_start, F.lit(DAY))
+        return time.between(first, last) if first < last else ~time.between(last + 1, first - 1)
 
     def holds_instant(self, instant: Column) -> Column:
         """Whether an instant lies in one of the half hours that ``holds_reading`` accepts."""

@@ -97,15 +97,16 @@ def create_tables(store: Store, sources: Mapping[str, DataFrame], confirmed: boo
     if existing and not confirmed:
         raise FileExistsError(f"The tables {existing} exist; confirm that their rows are to be replaced")
 
-    def load(rules: TableRules) -> DataFrame:
+    steps, all_rows = [], []
+    for rules in CORE_TABLES:
         table, name = store[rules.layout], rules.layout.name
         checked = conform(sources[name] if name in sources else table.read(partitions=()), rules)
         accepted = checked.where("fault IS NULL").drop("fault", "source_row")
-        table.replace(latest_version(accepted, rules.layout.key, rules.newest_by))
-        return checked.select(F.lit(name).alias("table_name"), "fault", F.to_json("source_row").alias("source_row"))
+        steps.append(partial(table.replace, latest_version(accepted, rules.layout.key, rules.newest_by)))
+        all_rows.append(checked.selectExpr(f"'{name}'", "fault", "to_json(source_row)"))
 
-    read = reduce(DataFrame.union, side_by_side(store.spark, *(partial(load, rules) for rules in CORE_TABLES)))
-    store[REJECTED_AT_LOAD].replace(read.where("fault IS NOT NULL").withColumnRenamed("fault", "reason"))
+    read = reduce(DataFrame.union, all_rows).toDF("table_name", "reason", "source_row")
+    side_by_side(store.spark, *steps, lambda: store[REJECTED_AT_LOAD].replace(read.where("reason IS NOT NULL")))
     return _row_counts(store, read)
 
 

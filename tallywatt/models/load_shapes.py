@@ -41,9 +41,9 @@ def cluster_load_shapes(clean: DataFrame, clusters: int = 5, seed: int = 1) -> L
 
 
 def _assign(days: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """K-means samples its starting points by position, so it sees the days in an order fixed by their keys."""
-    count = days.count()
-    if count == 0:
+    """K-means needs two different shapes. It samples by position, so the keys fix the order in which it sees days."""
+    count, varied = days.selectExpr("count(*)", "min(xxhash64(shape)) < max(xxhash64(shape))").first()
+    if not varied:
         return days.withColumn("cluster", F.lit(0))
     in_fixed_order = days.repartition(count // _DAYS_PER_PARTITION + 1, *_DAY_KEY).sortWithinPartitions(*_DAY_KEY)
     k_means = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-4, predictionCol="cluster")

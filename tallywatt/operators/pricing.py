@@ -119,10 +119,11 @@ def priced(rated: DataFrame) -> DataFrame:
     return rated.where(has_rate()).withColumns(_prices())
 
 
-def unpriced(rated: DataFrame) -> DataFrame:
+def unpriced(rated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The rated readings that ``priced`` drops, with ``no_tariff`` or ``no_price`` as the ``reason``."""
     reason = "IF(tariff IS NULL, 'no_tariff', 'no_price') AS reason"
-    return rated.where(~has_rate()).selectExpr(*READING_KEY, "meter", "consumption", "tariff", "rate_type", reason)
+    columns = [*READING_KEY, "meter", "consumption", "tariff", "rate_type", reason, *keep]
+    return rated.where(~has_rate()).selectExpr(*columns)
 
 
 def _prices() -> dict[str, Column]:

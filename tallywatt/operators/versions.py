@@ -16,8 +16,3 @@ def latest_version(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (
     winner = F.expr(f"max(struct({', '.join([*order, *others])})) AS winner")
     columns = [name if name in key else f"winner.{name}" for name in rows.columns]
     return rows.groupBy(*key).agg(winner).selectExpr(*columns)
-
-
-def upserted(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows after each row of the batch has replaced the whole row with its key."""
-    return stored.join(batch, list(key), "left_anti").unionByName(batch.select(*stored.columns))

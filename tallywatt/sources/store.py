@@ -67,7 +67,8 @@ REJECTED_READINGS = Layout(
 )
 UNPRICED_READINGS = Layout(
     "quarantine/unpriced_readings",
-    f"{READING_KEY_SCHEMA}, meter string, consumption {KWH}, tariff string, rate_type string, reason string",
+    f"""{READING_KEY_SCHEMA}, meter string, consumption {KWH}, tariff string, rate_type string, reason string,
+        ingest_seq bigint""",
     READING_KEY,
     time="interval_start",
 )

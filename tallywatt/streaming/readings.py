@@ -99,7 +99,7 @@ def _import_readings(store: Store, batch: DataFrame, book: PriceBook, now: int)
     side_by_side(
         store.spark,
         lambda: store[USAGE].upsert(with_feed(usage), newest_by=USAGE_ORDER),
-        lambda: quarantine_unpriced(store, settled),
+        lambda: quarantine_unpriced(store, settled, newest_by=["ingest_seq"]),
     )
 
 
