@@ -145,16 +145,18 @@ def costliest_lines(lines: DataFrame, top: int = 10, zone: str = BILLING_ZONE) -
     """The ``top`` most expensive lines of each account and month, with the cost of the whole month.
 
     Spark keeps only each task's own top lines for the rank, and the total is a separate partial sum, so
-    a hot account's month never meets in one task.
+    a hot account's month never meets in one task. The join is null-safe only so that Spark infers no
+    filter on one side, which lets both sides read the same shuffled readings.
     """
     month = ["account_id", "month"]
     dated = lines.withColumn("month", local_month("interval_start", zone))
     dearest_first = Window.partitionBy(*month).orderBy(F.desc("cost"), "interval_start", "meter_point", "interval_end")
     dearest = dated.withColumn("place", F.row_number().over(dearest_first)).where(F.col("place") <= top)
     totals = dated.groupBy(*month).agg(F.sum("cost").cast(POUNDS_SUM).alias("month_cost"))
-    return dearest.join(totals, month).select(
-        "account_id",
-        month_label("month").alias("period"),
+    same_month = F.expr("line.account_id <=> total.account_id AND line.month <=> total.month")
+    return dearest.alias("line").join(totals.alias("total"), same_month).select(
+        "line.account_id",
+        month_label("line.month").alias("period"),
         "place",
         "meter_point",
         *INTERVAL,

@@ -9,7 +9,7 @@ from tallywatt.functions.clock import time_cell
 from tallywatt.session import checkpointed
 
 BROADCAST_ROWS_SETTING = "spark.tallywatt.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_ROWS = 4_000_000
 SALTS = 16
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallywatt.operators.joins import broadcast_if_small
 from tallywatt.session import checkpointed
 
 
@@ -14,19 +15,23 @@ def newest_first_by(report: DataFrame, column: str, wanted: bool) -> DataFrame:
 
 
 def with_running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    amounts: Mapping[str, Column],
+    chunk_rows: int = 2**16,
 ) -> DataFrame:
     """Add, for each named amount, its sum from the first row of the group through the current one.
 
-    A window over the group would put a hot group into one task. Instead the rows are cut into chunks
-    of about equal size in sort order, each chunk is summed on its own, and a group that continues from
-    earlier chunks starts from their total. Only a chunk's first group can do so: the totals carried
-    over have at most one row for each partition, and are broadcast.
+    A window over the group would put a hot group into one task. Instead the sorted rows are cut into
+    chunks of at most ``chunk_rows``, each chunk is summed on its own, and a group that continues from
+    earlier chunks starts from their total. Only a chunk's first group can do so.
     """
-    chunked = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("chunk", F.spark_partition_id()))
+    chunk = F.expr(f"monotonically_increasing_id() div {chunk_rows}")
+    chunked = checkpointed(rows.orderBy(*keys, *order).withColumn("chunk", chunk))
     piece = [*keys, "chunk"]
     earlier_chunks = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
+    carried = checkpointed(
         chunked.groupBy(*piece)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
         .withColumns(
@@ -39,4 +44,5 @@ def with_running_totals(
     )
     so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     totals = {name: F.coalesce(name, F.lit(0)) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    return chunked.join(F.broadcast(carried), piece, "left").withColumns(totals).drop("chunk", "continued")
+    continuing = chunked.join(broadcast_if_small(carried, carried.count()), piece, "left")
+    return continuing.withColumns(totals).drop("chunk", "continued")

@@ -44,7 +44,8 @@ def test_running_totals_carry_over_from_chunk_to_chunk(spark):
     rows = [(owner, place, amount) for owner in amounts for place, amount in enumerate(amounts[owner])]
     shuffled = frame(session, "owner int, place int, amount int", dice.sample(rows, len(rows)))
 
-    totals = with_running_totals(shuffled, ["owner"], [F.asc("place")], {"line": F.lit(1), "total": F.col("amount")})
+    summed = {"line": F.lit(1), "total": F.col("amount")}
+    totals = with_running_totals(shuffled, ["owner"], [F.asc("place")], summed, chunk_rows=15)
 
     assert tuples(totals, "owner", "place", "line", "total") == [
         (owner, place, place + 1, total) for owner in amounts for place, total in enumerate(accumulate(amounts[owner]))
