@@ -16,13 +16,13 @@ from tallywatt.jobs.gap_fill import import_fast_feed
 from tallywatt.jobs.refresh import refresh_daily_bills
 from tallywatt.jobs.supplier_import import DEFAULT_OPTIONS, ImportOptions, import_supplier_feed
 from tallywatt.jobs.upgrade import upgrade_rate_table
-from tallywatt.jobs.usage import rebuild_usage, stored_price_book
+from tallywatt.jobs.usage import price_history, retry_unpriced, stored_price_book
 from tallywatt.jobs.views import publish_views, summarise_views
 from tallywatt.session import build_session
 from tallywatt.sources import fast_feed
 from tallywatt.sources.exports import EXPORT_FORMATS, export
 from tallywatt.sources.folder import FORMATS, DataFolder
-from tallywatt.sources.store import USAGE, Store
+from tallywatt.sources.store import Store
 from tallywatt.streaming import readings, responses, samples
 
 type Arguments = argparse.Namespace
@@ -120,10 +120,12 @@ def _upgrade(spark: SparkSession, args: Arguments) -> None:
 
 def _price_history(spark: SparkSession, args: Arguments) -> None:
     """Replace the usage table with the delivered settled readings, priced by the stored tables."""
-    store = _store(spark, args)
-    if store[USAGE].exists() and not args.confirm:
-        raise FileExistsError("The usage table exists; confirm that its rows are to be replaced")
-    rebuild_usage(store, _input(spark, args).read("meter_readings"), stored_price_book(store, args.night))
+    price_history(_store(spark, args), _input(spark, args).read("meter_readings"), args.night, args.confirm)
+
+
+def _retry_unpriced(spark: SparkSession, args: Arguments) -> None:
+    """Price the quarantined readings whose agreement or rate has arrived since."""
+    retry_unpriced(_store(spark, args), args.night)
 
 
 def _import_supplier(spark: SparkSession, args: Arguments) -> None:
@@ -177,6 +179,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "create-tables": (_create_tables, (*_STORE, "--load", "--input-format", "--confirm")),
     "upgrade": (_upgrade, _STORE),
     "price-history": (_price_history, (*_STORE, *_INPUT, "--night", "--confirm")),
+    "retry-unpriced": (_retry_unpriced, (*_STORE, "--night")),
     "import-supplier": (_import_supplier, _IMPORT),
     "import-fast-feed": (_import_fast_feed, (*_STORE, *_INPUT, "--night", "--now")),
     "refresh": (_refresh, (*_IMPORT, "--now", "--zone")),

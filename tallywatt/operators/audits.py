@@ -28,12 +28,9 @@ from tallywatt.operators.readings import (
     valid_settled,
     with_feed,
 )
-from tallywatt.schemas import ELECTRICITY, GAS, INTERVAL, KWH_SUM, METER_POINT, READING_KEY, SUPPLY
+from tallywatt.schemas import ELECTRICITY, INTERVAL, KWH_SUM, METER_POINT, READING_KEY, SUPPLY
 from tallywatt.session import checkpointed
 
-# A cubic metre of gas holds about 11 kWh, so half of that separates the two units well.
-CUBIC_METRE_RATIO = 5
-
 # A day is unusual if it is off by this factor from the median of enough recent days.
 UNUSUAL_FACTOR = 3
 HISTORY_DAYS = 14
@@ -115,23 +112,6 @@ def settlement_differences(delivered: DataFrame) -> DataFrame:
     )
 
 
-def gas_unit_audit(delivered: DataFrame) -> DataFrame:
-    """Whether each gas meter settles in cubic metres or kWh, judged against the fast feed's kWh."""
-    comparable = "settled_kwh > 0 AND provisional_kwh > 0"
-    return (
-        paired_feeds(of_fuel(delivered, GAS))
-        .where("settled_kwh IS NOT NULL")
-        .groupBy(*METER_POINT, "meter")
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum("settled_kwh").cast(KWH_SUM).alias("consumption"),
-            F.expr(f"count_if({comparable}) AS pairs"),
-            F.expr(f"count_if({comparable} AND provisional_kwh > {CUBIC_METRE_RATIO} * settled_kwh) AS cubic_pairs"),
-        )
-        .selectExpr("*", "IF(pairs = 0, 'unknown', IF(2 * cubic_pairs > pairs, 'm3', 'kwh')) AS unit")
-    )
-
-
 def meter_conflicts(delivered: DataFrame) -> DataFrame:
     """The intervals that several meters of a supply reported: which one is kept, and which are overwritten.
 

@@ -1,4 +1,4 @@
-"""The electricity bill, line by line and rolled up from the hour to the year. Gas is never billed."""
+"""The electricity bill, line by line and rolled up from the hour to the year."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatt.functions.clock import time_cell
+from tallywatt.functions.clock import floor_to, time_cell
 
 
 def merge_intervals(
@@ -13,10 +13,11 @@ def merge_intervals(
 ) -> DataFrame:
     """Merge a key's intervals that overlap or lie at most ``bridge`` seconds apart, and add up their ``sums``.
 
-    Each day is merged on its own first, so the rows of a hot key spread over many tasks and only its
-    few pieces per day meet in one.
+    Intervals that start within a bridge of each other are combined before the shuffle, and each day is
+    then merged on its own. So only a hot key's few pieces per day ever meet in one task.
     """
-    by_day = intervals.select(*keys, start, end, *sums, time_cell(start).alias("cell"))
+    combined = intervals.groupBy(*keys, floor_to(start, bridge + 1)).agg(*_extent(start, end, sums))
+    by_day = combined.withColumn("cell", time_cell(start))
     pieces = _merge(by_day, [*keys, "cell"], start, end, sums, bridge)
     return _merge(pieces, keys, start, end, sums, bridge)
 
@@ -35,6 +36,10 @@ def _merge(rows: DataFrame, keys: Sequence[str], start: str, end: str, sums: Seq
         rows.withColumn("after_break", F.col(start) - bridge > reached)
         .withColumn("run", F.count_if("after_break").over(in_order))
         .groupBy(*keys, "run")
-        .agg(F.min(start).alias(start), F.max(end).alias(end), *(F.sum(name).alias(name) for name in sums))
+        .agg(*_extent(start, end, sums))
         .drop("run")
     )
+
+
+def _extent(start: str, end: str, sums: Sequence[str]) -> list[Column]:
+    return [F.min(start).alias(start), F.max(end).alias(end), *(F.sum(name).alias(name) for name in sums)]

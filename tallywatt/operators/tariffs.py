@@ -150,6 +150,21 @@ def rate_coverage_gaps(spans: DataFrame, unit_rates: DataFrame, period_start: in
     )
 
 
+def rates_to_fetch(gaps: DataFrame) -> DataFrame:
+    """The fewest periods of each rate series that close all ``rate_coverage_gaps``, and how much each closes.
+
+    Fetching these is enough; a tariff that nobody holds any more is never asked for again.
+    """
+    needs = gaps.selectExpr(
+        *RATE_SERIES,
+        "gap_start AS fetch_from",
+        "gap_end AS fetch_to",
+        "1L AS account_gaps",
+        "gap_end - gap_start AS account_seconds",
+    )
+    return merge_intervals(needs, RATE_SERIES, "fetch_from", "fetch_to", sums=["account_gaps", "account_seconds"])
+
+
 def _holes_in_series(unit_rates: DataFrame, period_start: int, period_end: int) -> DataFrame:
     """The uncovered stretches of each series that has a rate in the period.
 

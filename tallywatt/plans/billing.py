@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.functions.clock import BILLING_ZONE
-from tallywatt.operators import billing, statements
+from tallywatt.operators import billing, gas, statements
 from tallywatt.plans.inputs import price_book, read, settled_readings, settled_usage
 from tallywatt.session import scratch_path
 from tallywatt.sources.exports import export
@@ -46,6 +46,11 @@ def billing_year(spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, n
     return billing.roll_up(billing_half_hour(spark, data_dir, zone), "year", zone, newest_first)
 
 
+def gas_bill_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's gas bill per month, with the readings of meters that settle in cubic metres converted to kWh."""
+    return gas.monthly_gas_bills(read(spark, data_dir, "meter_readings"), price_book(spark, data_dir, promotions=False))
+
+
 def costliest_half_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most expensive bill lines of each account and month."""
     return billing.costliest_lines(billing_half_hour(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from tallywatt.plans.fragments_sql import PRODUCT, london, price, ratio
 from tallywatt.plans.pricing_sql import PRICE_SETTLED_READINGS, priced_settled, rated_under_tariff, with_threshold
-from tallywatt.plans.readings_sql import VALID_READINGS, latest_of
+from tallywatt.plans.readings_sql import GAS_UNIT_AUDIT, VALID_READINGS, latest_of
 
 _MONTH = f"strftime({london('interval_start')}, '%Y-%m')"
 
@@ -44,6 +44,19 @@ BILLING_WEEK = totals_of(BILLING_HALF_HOUR, "%Gwk%V", "min(l.period)::DATE || '
 BILLING_MONTH = totals_of(BILLING_HALF_HOUR, "%Y-%m")
 BILLING_YEAR = totals_of(BILLING_HALF_HOUR, "%Y")
 
+GAS_BILL_MONTH = f"""
+    WITH converted AS (
+        SELECT account_id, {_MONTH} AS period, unit, rate_inc_vat,
+               round(u.consumption::DECIMAL(20,4) * CASE WHEN unit = 'm3' THEN 11.2206 ELSE 1.0000 END, 4) AS energy
+        FROM ({PRICE_SETTLED_READINGS}) u JOIN ({GAS_UNIT_AUDIT}) USING (account_id, meter_point, meter)
+        WHERE fuel = 'gas'
+    )
+    SELECT account_id, period, count(*) AS readings, sum(energy)::DECIMAL(22,4) AS kwh,
+           coalesce(sum(energy) FILTER (unit = 'm3'), 0)::DECIMAL(22,4) AS converted_kwh,
+           coalesce(sum(energy) FILTER (unit = 'unknown'), 0)::DECIMAL(22,4) AS unverified_kwh,
+           sum(round(energy * rate_inc_vat, 4) * 0.01)::DECIMAL(26,6) AS cost
+    FROM converted GROUP BY account_id, period"""
+
 COSTLIEST_HALF_HOURS = f"""
     SELECT account_id, month AS period,
            (row_number() OVER (PARTITION BY account_id, month

@@ -10,7 +10,7 @@ from tallywatt.operators.provisional import reconcile_usage
 from tallywatt.operators.readings import latest_settled
 from tallywatt.session import scratch_path, side_by_side
 from tallywatt.sources.folder import DataFolder
-from tallywatt.sources.store import Store
+from tallywatt.sources.store import USAGE, Store
 from tallywatt.sources.table import Layout
 
 # The default "now", 2025-04-10 12:00 UTC. No query reads the clock, so its result can be reproduced.
@@ -48,9 +48,11 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"))
 
 
-def store_with_copies(spark: SparkSession, data_dir: str, *layouts: Layout) -> Store:
-    """A scratch store that holds copies of some input tables, so that a job never changes its inputs."""
+def store_with_copies(spark: SparkSession, data_dir: str, *layouts: Layout, usage: DataFrame | None = None) -> Store:
+    """A scratch store with copies of some input tables and any ``usage``, so that a job never changes its inputs."""
     store = scratch_store(spark)
-    copies = [partial(store[layout].replace, read(spark, data_dir, USUAL_SOURCES[layout.name])) for layout in layouts]
-    side_by_side(spark, *copies)
+    contents = {layout: read(spark, data_dir, USUAL_SOURCES[layout.name]) for layout in layouts}
+    if usage is not None:
+        contents[USAGE] = usage
+    side_by_side(spark, *(partial(store[layout].replace, rows) for layout, rows in contents.items()))
     return store

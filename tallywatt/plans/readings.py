@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatt.operators import audits, demand, readings
+from tallywatt.operators import audits, demand, gas, readings
 from tallywatt.plans.inputs import read, scratch_store, settled_readings
 from tallywatt.sources.store import REJECTED_READINGS
 
@@ -36,7 +36,7 @@ def provisional_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gas_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gas meters settle in cubic metres and which in kWh."""
-    return audits.gas_unit_audit(read(spark, data_dir, "meter_readings"))
+    return gas.gas_unit_audit(read(spark, data_dir, "meter_readings"))
 
 
 def meter_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from tallywatt.functions.clock import BILLING_ZONE
 from tallywatt.jobs.views import publish_views, summarise_views
 from tallywatt.operators import reports
 from tallywatt.plans.inputs import AS_OF, read, reconciled_usage, store_with_copies
-from tallywatt.sources.store import PRICE, REDUCED_RATES, SAVING_SESSION, TARIFF, USAGE
+from tallywatt.sources.store import PRICE, REDUCED_RATES, SAVING_SESSION, TARIFF
 
 
 def usage_report(spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, now: int = AS_OF) -> DataFrame:
@@ -40,6 +40,6 @@ def saving_session_report(
 
 def publish_report_views(spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, now: int = AS_OF) -> DataFrame:
     """Store the priced usage, publish the eleven report views over it, and summarise each through its view."""
-    store = store_with_copies(spark, data_dir, TARIFF, PRICE, REDUCED_RATES, SAVING_SESSION)
-    store[USAGE].replace(reconciled_usage(spark, data_dir, now))
+    usage = reconciled_usage(spark, data_dir, now)
+    store = store_with_copies(spark, data_dir, TARIFF, PRICE, REDUCED_RATES, SAVING_SESSION, usage=usage)
     return summarise_views(spark, publish_views(store, zone))

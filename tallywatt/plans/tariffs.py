@@ -38,3 +38,8 @@ def rate_coverage_gaps(spark: SparkSession, data_dir: str, since: int = BILLING_
     """When an account holds a tariff for which no rate is stored."""
     unit_rates = read(spark, data_dir, "unit_rates")
     return tariffs.rate_coverage_gaps(agreement_timeline(spark, data_dir), unit_rates, since, now)
+
+
+def rates_to_fetch(spark: SparkSession, data_dir: str, since: int = BILLING_START, now: int = AS_OF) -> DataFrame:
+    """The periods of each rate series that some account needs and that aren't stored."""
+    return tariffs.rates_to_fetch(rate_coverage_gaps(spark, data_dir, since, now))

@@ -78,3 +78,15 @@ RATE_COVERAGE_GAPS = f"""
                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), cut_start) AS gap_start,
            valid_from AS gap_end, tariff
     FROM covers QUALIFY gap_start < gap_end"""
+
+RATES_TO_FETCH = f"""
+    WITH marked AS (
+        SELECT *, gap_start > max(gap_end) OVER (
+            PARTITION BY tariff, rate_type ORDER BY gap_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS apart
+        FROM ({RATE_COVERAGE_GAPS})
+    ), numbered AS (
+        SELECT *, count(*) FILTER (apart) OVER (PARTITION BY tariff, rate_type ORDER BY gap_start) AS run FROM marked
+    )
+    SELECT tariff, rate_type, min(gap_start) AS fetch_from, max(gap_end) AS fetch_to, count(*) AS account_gaps,
+           sum(gap_end - gap_start)::BIGINT AS account_seconds
+    FROM numbered GROUP BY tariff, rate_type, run"""

@@ -24,6 +24,8 @@ from tallywatt.operators.versions import latest_version
 from tallywatt.session import checkpointed
 from tallywatt.sources.files import Files
 
+type Provenance = dict[str, int | str]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -45,13 +47,13 @@ class Layout:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table; 0 if it was never written. A derived table may note its ``source_version``."""
+    """One version of a table; 0 if it was never written. A derived table notes what it was ``built_from``."""
 
     version: int
     schema: str
     partition_days: int
     folders: dict[int, str] = field(default_factory=dict)
-    source_version: int = 0
+    built_from: Provenance = field(default_factory=dict)
 
     def changed_since(self, earlier: "Snapshot") -> set[int]:
         """The partitions that were written or emptied after an earlier version."""
@@ -99,15 +101,27 @@ class Table:
         wanted = [folder for number, folder in snapshot.folders.items() if partitions is None or number in partitions]
         return self._spark.read.schema(snapshot.schema).parquet(*map(self._files.location, wanted))
 
-    def replace(self, rows: DataFrame, partitions: Collection[int] | None = None, source_version: int = 0) -> None:
+    def can_read(self, snapshot: Snapshot) -> bool:
+        """Whether all folders of an earlier version are still there."""
+        return all(map(self._files.exists, snapshot.folders.values()))
+
+    def replace(
+        self, rows: DataFrame, partitions: Collection[int] | None = None, built_from: Provenance | None = None
+    ) -> None:
         """Make ``rows`` the whole content of the table, or of the given partitions and any new ones.
 
-        The ``source_version`` is published with the rows, so a restarted job can tell how far it had got.
+        ``built_from`` is published with the rows, so the next run can tell how far this one got.
         """
         before = self.snapshot()
-        self._commit(before, rows, before.folders if partitions is None else partitions, source_version)
-
-    def upsert(self, batch: DataFrame, newest_by: Sequence[str] = (), removing: DataFrame | None = None) -> Upsert:
+        self._commit(before, rows, before.folders if partitions is None else partitions, built_from)
+
+    def upsert(
+        self,
+        batch: DataFrame,
+        newest_by: Sequence[str] = (),
+        removing: DataFrame | None = None,
+        built_from: Provenance | None = None,
+    ) -> Upsert:
         """Merge a batch with one row per key. Only the partitions that it touches are read and written.
 
         A batch row replaces the whole stored row, unless the stored one is greater in the ``newest_by``
@@ -116,7 +130,7 @@ class Table:
         before, key = self.snapshot(), list(self.layout.key)
         batch = self._conformed(batch)
         if not before.folders:
-            return Upsert(batch, before, self._commit(before, batch, ()))
+            return Upsert(batch, before, self._commit(before, batch, (), built_from))
 
         changes = batch.withColumn("incoming", F.lit(True))
         if removing is not None:
@@ -133,7 +147,7 @@ class Table:
         if newest_by:
             winners = latest_version(batch.unionByName(stored.join(changed_keys, key, "left_semi")), key, newest_by)
         merged = winners.unionByName(stored.join(changed_keys, key, "left_anti"))
-        return Upsert(batch, before, self._commit(before, merged, touched))
+        return Upsert(batch, before, self._commit(before, merged, touched, built_from))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version doesn't use. Ask only while no job is writing the table."""
@@ -152,14 +166,14 @@ class Table:
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.columns().items()))
 
     def _commit(
-        self, before: Snapshot, rows: DataFrame, replaced: Collection[int], source_version: int = 0
+        self, before: Snapshot, rows: DataFrame, replaced: Collection[int], built_from: Provenance | None
     ) -> Snapshot:
         kept = {number: folder for number, folder in before.folders.items() if number not in replaced}
         written = self._write(self._conformed(rows), before.partition_days)
         if kept.keys() & written.keys():
             raise ValueError(f"Rows for {self.layout.name} lie in stored partitions that aren't being replaced")
         schema = " ".join(self.layout.schema.split())
-        after = Snapshot(before.version + 1, schema, before.partition_days, kept | written, source_version)
+        after = Snapshot(before.version + 1, schema, before.partition_days, kept | written, built_from or {})
         self._files.publish_text(_commit_file(after.version), json.dumps(asdict(after)))
         return after
 

@@ -85,15 +85,16 @@ def _add_new_samples_to_spells(store: Store) -> None:
     """
     ledger, spells = store[_SPELL_SAMPLES], store[REPORTING_SPELLS]
     seen, stored = ledger.snapshot(), spells.snapshot()
-    changed = seen.changed_since(ledger.snapshot(stored.source_version))
+    merged_up_to = stored.built_from.get("ledger", 0)
+    changed = seen.changed_since(ledger.snapshot(merged_up_to))
     if not changed:
         return
     new_spells = (
         ledger.read(changed, seen)
-        .where(F.col("seniority") < -stored.source_version)
+        .where(F.col("seniority") < -merged_up_to)
         .selectExpr(*SUPPLY, "instant AS first_at", "instant AS last_at", "1L AS samples", "nvl(kwh, 0) AS kwh")
     )
     reachable = {number for number in stored.folders if number >= min(changed) - 1}
     pieces = spells.read(reachable, stored).unionByName(new_spells)
     merged = merge_intervals(pieces, SUPPLY, "first_at", "last_at", sums=["samples", "kwh"], bridge=OUTAGE - 1)
-    spells.replace(merged, reachable, source_version=seen.version)
+    spells.replace(merged, reachable, built_from={"ledger": seen.version})

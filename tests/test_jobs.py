@@ -16,7 +16,21 @@ from tallywatt.schemas import NO_END
 from tallywatt.sources import store as layouts
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import DAILY_BILLS, PRICE, REDUCED_RATES, TARIFF, UNPRICED_READINGS, USAGE, Store
-from tests.support import DUAL, FLAT, at, document, frame, iso, rate, reading, stopping_after, tuples, write_json
+from tests.support import (
+    DUAL,
+    FLAT,
+    agreement,
+    at,
+    document,
+    frame,
+    iso,
+    rate,
+    reading,
+    stopping_after,
+    tuples,
+    write_json,
+    write_parquet,
+)
 
 NOON = at("2025-01-09 12:00")
 NOW = NOON + 3 * HOUR
@@ -112,6 +126,19 @@ def test_a_later_run_retires_overtaken_readings_and_releases_priced_ones(spark,
     assert store[UNPRICED_READINGS].read().isEmpty()
 
 
+def test_quarantined_readings_are_priced_once_their_rate_arrives(spark, store, tmp_path):
+    write_parquet(tmp_path / "meter_readings.parquet", "meter_readings", [reading(NOON, kwh, kwh) for kwh in (1, 2)])
+    store[TARIFF].upsert(frame(spark, "agreements", [agreement()]))
+    main(["price-history", "--store", store.path, "--input", str(tmp_path)])
+    assert tuples(store[UNPRICED_READINGS].read(), "consumption", "reason") == [(2, "no_price")]
+
+    store[PRICE].upsert(frame(spark, "unit_rates", [rate(20)]))
+    main(["retry-unpriced", "--store", store.path])
+
+    assert tuples(store[USAGE].read(), "price_exc_vat", "feed", "ingest_seq") == [(40, "settled", 2)]
+    assert store[UNPRICED_READINGS].read().isEmpty()
+
+
 def test_import_options_reach_the_job(store, landing):
     where = ["--store", store.path, "--input", landing.path, "--input-format=json"]
     main(["import-supplier", *where, "--page-limit=1", "--night=12:30-14:00", "--offpeak-threshold=7.5"])
