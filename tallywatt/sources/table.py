@@ -99,6 +99,8 @@ class Table:
         """The rows of some or all partitions. Later changes don't affect the result."""
         snapshot = snapshot or self.snapshot()
         wanted = [folder for number, folder in snapshot.folders.items() if partitions is None or number in partitions]
+        if not wanted:
+            return self._spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{snapshot.schema}>>))")
         return self._spark.read.schema(snapshot.schema).parquet(*map(self._files.location, wanted))
 
     def can_read(self, snapshot: Snapshot) -> bool:
@@ -124,7 +126,7 @@ class Table:
     ) -> Upsert:
         """Merge a batch with one row per key. Only the partitions that it touches are read and written.
 
-        A batch row replaces the whole stored row, unless the stored one is greater in the ``newest_by``
+        A batch row replaces the whole stored row; with ``newest_by``, only if it is greater in those
         columns. Stored rows whose key is in ``removing`` go even if the batch has no row for them.
         """
         before, key = self.snapshot(), list(self.layout.key)
@@ -145,7 +147,9 @@ class Table:
         changed_keys = broadcast_if_small(changes.select(*key), sum(touched.values()))
         winners = batch
         if newest_by:
-            winners = latest_version(batch.unionByName(stored.join(changed_keys, key, "left_semi")), key, newest_by)
+            holders = stored.join(changed_keys, key, "left_semi").withColumn("holds", F.lit(True))
+            rivals = batch.withColumn("holds", F.lit(False)).unionByName(holders)
+            winners = latest_version(rivals, key, [*newest_by, "holds"]).drop("holds")
         merged = winners.unionByName(stored.join(changed_keys, key, "left_anti"))
         return Upsert(batch, before, self._commit(before, merged, touched, built_from))
 

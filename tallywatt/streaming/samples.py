@@ -31,8 +31,8 @@ REPORTING_SPELLS = Layout(
 _SAMPLE_SCHEMA = f"sample_id bigint, {SUPPLY_SCHEMA}, instant bigint, kwh {KWH}"
 _SUMMED_SAMPLES = Layout("ledgers/summed_samples", _SAMPLE_SCHEMA, ("sample_id",), time="instant")
 
-# A sample's seniority is minus the version of the ledger that first held it, so a repeat never replaces it.
-_SPELL_SAMPLES = Layout("ledgers/spell_samples", f"{_SAMPLE_SCHEMA}, seniority bigint", ("sample_id",), time="instant")
+# Here a sample also notes the version of the ledger that it was added in.
+_SPELL_SAMPLES = Layout("ledgers/spell_samples", f"{_SAMPLE_SCHEMA}, added_in bigint", ("sample_id",), time="instant")
 
 
 def maintain_half_hours(samples: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -70,8 +70,9 @@ def maintain_reporting_spells(samples: DataFrame, store: Store, every: str | Non
 
     def step(batch: DataFrame) -> None:
         ledger = store[_SPELL_SAMPLES]
-        seniority = F.lit(-(ledger.snapshot().version + 1))
-        ledger.upsert(distinct_samples(batch).withColumn("seniority", seniority), newest_by=["seniority"])
+        arrivals = distinct_samples(batch).withColumn("added_in", F.lit(ledger.snapshot().version + 1))
+        # A repeat has the same instant, so it is never newer and the ledger keeps the first arrival.
+        ledger.upsert(arrivals, newest_by=["instant"])
         _add_new_samples_to_spells(store)
 
     return for_each_batch(samples, store, REPORTING_SPELLS.name, step, every)
@@ -91,7 +92,7 @@ def _add_new_samples_to_spells(store: Store) -> None:
         return
     new_spells = (
         ledger.read(changed, seen)
-        .where(F.col("seniority") < -merged_up_to)
+        .where(F.col("added_in") > merged_up_to)
         .selectExpr(*SUPPLY, "instant AS first_at", "instant AS last_at", "1L AS samples", "nvl(kwh, 0) AS kwh")
     )
     reachable = {number for number in stored.folders if number >= min(changed) - 1}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import HOUR
 from tallywatt.operators.intervals import merge_intervals
-from tallywatt.operators.joins import BROADCAST_ROWS_SETTING, Spans
+from tallywatt.operators.joins import BROADCAST_ROWS_SETTING, Spans, join_dimension
 from tallywatt.operators.ordering import with_running_totals
 from tallywatt.operators.versions import latest_version
 from tests.support import frame, tuples
@@ -67,6 +67,22 @@ def test_spans_total_only_the_readings_wholly_inside(spark, limit):
     assert tuples(spans.totals(readings, F.count("interval_start").alias("n")), "owner", "n") == [(1, 3), (2, 0)]
 
 
+def test_a_hot_key_of_a_shuffled_join_is_split_beyond_its_salts(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_ROWS_SETTING, "0")
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    facts = session.range(90_000, numPartitions=10).selectExpr("id", "IF(id % 3 = 0, 0, id) AS owner")
+    owners = session.range(1000).selectExpr("id AS known")
+
+    joined = join_dimension(facts, owners, F.expr("owner = known"), at_most=1000, spread_by=F.col("owner"))
+
+    per_task = [rows for _, rows, _ in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()]
+    assert sum(per_task) == 90_000 and max(per_task) < 9_000
+
+
 def test_the_latest_version_is_a_whole_row(spark):
     rows = frame(spark, "id int, note string, version int", [(1, "old", 1), (1, None, 2), (1, None, 2), (2, "x", 1)])
     assert tuples(latest_version(rows, ["id"], ["version"])) == [(1, None, 2), (2, "x", 1)]

@@ -42,8 +42,8 @@ def test_an_upsert_replaces_whole_rows_and_leaves_other_partitions_alone(store,
     assert tuples(earlier) == STORED
 
 
-def test_an_older_version_does_not_replace_a_newer_one(table, notes):
-    table.upsert(notes((0, 1, "older"), (1, 3, "newer")), newest_by=["version"])
+def test_only_a_newer_version_replaces_the_stored_one(table, notes):
+    table.upsert(notes((0, 1, "older"), (1, 3, "newer"), (WEEK, 2, "replayed")), newest_by=["version"])
     assert tuples(table.read(), "note") == [("a",), ("c",), ("newer",)]
 
 
