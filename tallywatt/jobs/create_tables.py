@@ -62,29 +62,36 @@ USUAL_SOURCES = {
 }
 
 
-def conform(source: DataFrame, rules: TableRules) -> DataFrame:
-    """Give rows a table's columns and types, with the first broken rule as ``fault`` and the ``source_row``."""
+def validate(source: DataFrame, rules: TableRules) -> DataFrame:
+    """Give rows the table's types and defaults, the first rule they break as ``fault``, and their ``source_row``."""
+    defaults = {name: F.lit(value) for name, value in rules.defaults.items() if name not in source.columns}
+    source = source.withColumns({"source_row": F.struct(*source.columns), **defaults})
     if rules.layout is USAGE and "meter" in source.columns:
         source = with_feed(source)
-    present, declared = dict(source.dtypes), rules.layout.columns()
-    lacking = [name for name in rules.never_null if name not in present and name not in rules.defaults]
+    present = {name: kind for name, kind in rules.layout.columns().items() if name in source.columns}
+    lacking = [name for name in rules.never_null if name not in present]
     if lacking:
         raise ValueError(f"The source of {rules.layout.name} lacks the columns {lacking}")
 
-    converted = [name for name, kind in declared.items() if present.get(name, kind) != kind]
+    converted = [name for name, kind in source.dtypes if present.get(name, kind) != kind and name not in defaults]
     lowest, highest = rules.bound_range
     faults = {
         **{f"{name}_does_not_fit": f"{name} IS NULL AND source_row.{name} IS NOT NULL" for name in converted},
         **{f"no_{name}": f"{name} IS NULL" for name in rules.never_null},
         **{f"{name}_out_of_range": f"{name} NOT BETWEEN {lowest} AND {highest}" for name in rules.bounds},
-        **{f"bad_{name}": f"{name} NOT IN {values}" for name, values in _ALLOWED_VALUES.items() if name in declared},
-        **{f"{name}_too_long": f"length({name}) > {most}" for name, most in _LONGEST_TEXT.items() if name in declared},
+        **{f"bad_{name}": f"{name} NOT IN {values}" for name, values in _ALLOWED_VALUES.items() if name in present},
+        **{f"{name}_too_long": f"length({name}) > {most}" for name, most in _LONGEST_TEXT.items() if name in present},
     }
-    columns = [
-        (F.col(name) if name in present else F.lit(rules.defaults.get(name))).try_cast(kind).alias(name)
-        for name, kind in declared.items()
-    ]
-    return source.select(*columns, F.struct("*").alias("source_row")).withColumn("fault", first_fault(faults))
+    columns = [F.col(name).try_cast(kind).alias(name) for name, kind in present.items()]
+    return source.select(*columns, "source_row").withColumn("fault", first_fault(faults))
+
+
+def conform(validated: DataFrame, rules: TableRules) -> DataFrame:
+    """The validated rows without a fault, one for each key, with null in the columns that the source lacks."""
+    accepted = validated.where("fault IS NULL").drop("fault", "source_row")
+    absent = {name: F.lit(None) for name in rules.layout.columns() if name not in accepted.columns}
+    order = [name for name in rules.newest_by if name not in absent]
+    return latest_version(accepted, rules.layout.key, order).withColumns(absent)
 
 
 def create_tables(store: Store, sources: Mapping[str, DataFrame], confirmed: bool = False) -> DataFrame:
@@ -100,9 +107,8 @@ def create_tables(store: Store, sources: Mapping[str, DataFrame], confirmed: boo
     steps, all_rows = [], []
     for rules in CORE_TABLES:
         table, name = store[rules.layout], rules.layout.name
-        checked = conform(sources[name] if name in sources else table.read(partitions=()), rules)
-        accepted = checked.where("fault IS NULL").drop("fault", "source_row")
-        steps.append(partial(table.replace, latest_version(accepted, rules.layout.key, rules.newest_by)))
+        checked = validate(sources[name] if name in sources else table.read(partitions=()), rules)
+        steps.append(partial(table.replace, conform(checked, rules)))
         all_rows.append(checked.selectExpr(f"'{name}'", "fault", "to_json(source_row)"))
 
     read = reduce(DataFrame.union, all_rows).toDF("table_name", "reason", "source_row")

@@ -1,6 +1,8 @@
 """Group days of electricity use into a few typical shapes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tallywatt.models.features import complete_days
 from tallywatt.operators.joins import broadcast_if_small
 from tallywatt.schemas import METER_POINT
-from tallywatt.session import checkpointed
+from tallywatt.session import checkpointed, side_by_side
 
 _DAY_KEY = (*METER_POINT, "usage_date")
 _DAYS_PER_PARTITION = 50_000
@@ -25,11 +27,14 @@ class LoadShapes:
     centres: DataFrame
 
 
-def cluster_load_shapes(clean: DataFrame, clusters: int = 5, seed: int = 1) -> LoadShapes:
-    """Cluster every complete day that used any electricity by its shape: each half hour's share of the day."""
+def cluster_load_shapes(clean: DataFrame, clusters: int = 5, seeds: Sequence[int] = (1, 2, 3)) -> LoadShapes:
+    """Cluster every complete day that used any electricity by its shape: each half hour's share of the day.
+
+    An unlucky start spends clusters on a few spiky days, so there is a fit for each seed and the tightest wins.
+    """
     shape = F.expr("transform(kwh, value -> double(value) / double(day_kwh)) AS shape")
     days = checkpointed(complete_days(clean).where("day_kwh > 0").select(*_DAY_KEY, "day_kwh", shape))
-    assigned = _assign(days.withColumn("features", array_to_vector(F.col("shape"))), clusters, seed)
+    assigned = _assign(days.withColumn("features", array_to_vector(F.col("shape"))), clusters, seeds)
     centres = checkpointed(
         assigned.groupBy("cluster").agg(
             F.count("*").alias("days"), vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
@@ -40,11 +45,13 @@ def cluster_load_shapes(clean: DataFrame, clusters: int = 5, seed: int = 1) -> L
     return LoadShapes(measured.selectExpr(*_DAY_KEY, "day_kwh", "cluster", f"{distance} AS distance"), centres)
 
 
-def _assign(days: DataFrame, clusters: int, seed: int) -> DataFrame:
+def _assign(days: DataFrame, clusters: int, seeds: Sequence[int]) -> DataFrame:
     """K-means needs two different shapes. It samples by position, so the keys fix the order in which it sees days."""
     count, varied = days.selectExpr("count(*)", "min(xxhash64(shape)) < max(xxhash64(shape))").first()
     if not varied:
         return days.withColumn("cluster", F.lit(0))
     in_fixed_order = days.repartition(count // _DAYS_PER_PARTITION + 1, *_DAY_KEY).sortWithinPartitions(*_DAY_KEY)
-    k_means = KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-4, predictionCol="cluster")
-    return k_means.fit(in_fixed_order.select("features")).transform(days)
+    starts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster") for seed in seeds]
+    training = checkpointed(in_fixed_order.select("features"))
+    fits = side_by_side(days.sparkSession, *(partial(start.fit, training) for start in starts))
+    return min(fits, key=lambda fit: round(fit.summary.trainingCost / count, 9)).transform(days)

@@ -1,4 +1,4 @@
-"""How much energy is used and when: by the portfolio, by account, by register and in saving sessions."""
+"""How much energy is used and when: by the portfolio, by account and by register."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,6 @@ from tallywatt.functions.clock import (
     BILLING_ZONE,
     DAY,
     HALF_HOUR,
-    HOUR,
     date_of,
     floor_to,
     half_hour_of_day,
@@ -17,18 +16,14 @@ from tallywatt.functions.clock import (
     local_month,
     local_seconds,
     month_label,
-    time_cell,
 )
 from tallywatt.functions.money import rounded_ratio
 from tallywatt.functions.quantiles import approximate_quantiles
 from tallywatt.functions.tariff_codes import NightWindow, has_two_registers, register_of
-from tallywatt.operators.joins import Spans, broadcast_if_small
 from tallywatt.operators.provisional import FIRST_LOOKBACK
-from tallywatt.operators.readings import latest_settled, of_fuel, valid_readings, whole_half_hours, with_feed
+from tallywatt.operators.readings import of_fuel, valid_readings, whole_half_hours, with_feed
 from tallywatt.operators.tariffs import assign_tariff
-from tallywatt.schemas import ELECTRICITY, INTERVAL, KWH, KWH_SUM, METER_POINT, NO_END, RATE
-
-BASELINE_DAYS = 10
+from tallywatt.schemas import ELECTRICITY, KWH, KWH_SUM, METER_POINT, RATE
 
 # 2 ** 14 registers keep the standard error of a distinct count under one percent.
 _SKETCH_BITS = 14
@@ -172,49 +167,3 @@ def register_consumption(settled: DataFrame, agreements: DataFrame, windows: Seq
         .groupBy("account_id", "night_window", "rate_type")
         .agg(F.count("*").alias("readings"), F.sum("consumption").cast(KWH_SUM).alias("kwh"))
     )
-
-
-def saving_session_reduction(sessions: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Compare an account's electricity in each saving session with the same hours of the days before.
-
-    Only the readings of hours that some span touches are shuffled. An account's meter points are added
-    together, and sessions with the same hours are measured once, so a hot account adds nothing to the join.
-    """
-    hours = ["account_id", "start_at", "end_at"]
-    proper = sessions.where("start_at < end_at")
-    spans = (
-        proper.select(*hours)
-        .distinct()
-        .selectExpr("*", f"explode(sequence(0, {BASELINE_DAYS})) AS days_back")
-        .selectExpr("*", f"start_at - days_back * {DAY} AS span_start", f"end_at - days_back * {DAY} AS span_end")
-    )
-    touched = F.sequence(time_cell("span_start", HOUR), time_cell(F.col("span_end") - 1, HOUR))
-    busy_hours = broadcast_if_small(spans.select(F.explode(touched).alias("hour")).distinct(), NO_END // HOUR + 1)
-    nearby = delivered.join(busy_hours, time_cell("interval_start", HOUR) == F.col("hour"), "left_semi")
-    account_use = (
-        latest_settled(of_fuel(nearby, ELECTRICITY))
-        .groupBy("account_id", *INTERVAL)
-        .agg(F.sum("consumption").alias("consumption"))
-    )
-    measured = (
-        Spans(spans, ["account_id"], "span_start", "span_end")
-        .totals(account_use, F.sum("consumption").cast(KWH_SUM).alias("kwh"))
-        .groupBy(*hours)
-        .agg(
-            F.expr("max(kwh) FILTER (WHERE days_back = 0) AS session_kwh"),
-            F.expr("int(count(kwh) FILTER (WHERE days_back > 0)) AS baseline_days"),
-            F.expr("sum(kwh) FILTER (WHERE days_back > 0) AS baseline_sum"),
-        )
-        .withColumn("baseline_kwh", rounded_ratio(F.col("baseline_sum"), F.col("baseline_days"), 4).cast(KWH_SUM))
-        .withColumn("saved_kwh", F.expr("IF(baseline_kwh < session_kwh, 0, baseline_kwh - session_kwh)").cast(KWH_SUM))
-    )
-    return proper.join(measured, hours).selectExpr(
-        "session_id",
-        "account_id",
-        "points",
-        "session_kwh",
-        "baseline_days",
-        "baseline_kwh",
-        "saved_kwh",
-        "bigint(floor(saved_kwh * points_per_kwh)) AS expected_points",
-    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatt.operators import audits, demand, gas, readings
+from tallywatt.operators import audits, demand, gas, readings, saving_sessions
 from tallywatt.plans.inputs import read, scratch_store, settled_readings
 from tallywatt.sources.store import REJECTED_READINGS
 
@@ -77,4 +77,4 @@ def approx_active_supplies(spark: SparkSession, data_dir: str) -> DataFrame:
 def saving_session_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points credited for each saving session, beside those that the metered drop in use would earn."""
     sessions = read(spark, data_dir, "saving_sessions")
-    return demand.saving_session_reduction(sessions, read(spark, data_dir, "meter_readings"))
+    return saving_sessions.saving_session_reduction(sessions, read(spark, data_dir, "meter_readings"))

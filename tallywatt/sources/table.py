@@ -182,10 +182,11 @@ class Table:
         return after
 
     def _write(self, rows: DataFrame, partition_days: int) -> dict[int, str]:
-        """Write to a new folder. Rebalancing splits a hot partition over many tasks and merges small ones."""
+        """Write to a new folder. Rebalancing splits a hot day over many tasks and gathers quiet ones in one."""
         folder = f"data/{uuid.uuid4().hex}"
         if self.layout.time:
-            placed = rows.withColumn("part", self.layout.partition(partition_days)).hint("rebalance", "part")
+            balanced = rows.withColumn("day", self.layout.partition(1)).hint("rebalance", "day").drop("day")
+            placed = balanced.withColumn("part", self.layout.partition(partition_days))
             in_order = placed.sortWithinPartitions("part", *self.layout.key)
             in_order.write.partitionBy("part").parquet(self._files.location(folder))
         else:
