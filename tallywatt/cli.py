@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 from functools import partial
+from importlib import import_module
 from zoneinfo import available_timezones
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,15 @@ def night_window(text: str) -> NightWindow:
     return NightWindow.parse(text)
 
 
+def ready_made_query(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    """A query of ``tallywatt.plans``, named like ``billing.billing_day``; an unknown one raises ``ValueError``."""
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"tallywatt.plans.{module}"), function)
+    except (ImportError, AttributeError) as error:
+        raise ValueError(name) from error
+
+
 # The input table of each stream.
 _STREAMS = {
     "usage": "meter_readings",
@@ -75,6 +85,7 @@ _OPTIONS = {
     "--out": {"help": "new folder for the whole result; by default its first rows are shown"},
     "--format": {"type": str.lower, "choices": EXPORT_FORMATS, "default": "csv", "help": "format of the output files"},
     "--every": {"help": "keep polling at this interval, such as '5 minutes'; by default stop when caught up"},
+    "query": {"type": ready_made_query, "help": "module and function, such as billing.billing_day"},
     "table": {"choices": list(_STREAMS), "help": "the table to keep current"},
 }
 
@@ -159,6 +170,11 @@ def _resources(spark: SparkSession, args: Arguments) -> None:
     _deliver(fast_feed.resource_catalog(_input(spark, args).read(fast_feed.SOURCE)), args)
 
 
+def _query(spark: SparkSession, args: Arguments) -> None:
+    """Show or export the result of a ready-made query over Parquet input tables."""
+    _deliver(args.query(spark, args.input), args)
+
+
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a stored table current as input files arrive."""
     store = _store(spark, args)
@@ -186,6 +202,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "views": (_views, (*_STORE, "--zone", "--newest-first", "--bill-provisional", "--sql", *_OUTPUT)),
     "current": (_current, (*_INPUT, *_OUTPUT)),
     "resources": (_resources, (*_INPUT, *_OUTPUT)),
+    "query": (_query, ("query", "--input", *_OUTPUT)),
     "stream": (_stream, ("table", *_STORE, *_INPUT, "--night", "--now", "--zone", "--every")),
 }
 

@@ -44,10 +44,11 @@ def backtest_forecast(clean: DataFrame) -> DataFrame:
 
 def forecast_errors(backtest: DataFrame) -> dict[str, float | None]:
     """The mean absolute errors of the forecast and of its naive rival, in kWh."""
-    return backtest.selectExpr(
+    errors = backtest.selectExpr(
         "avg(abs(predicted_kwh - actual_kwh)) AS mean_absolute_error",
         "avg(double(abs(naive_kwh - actual_kwh))) AS naive_mean_absolute_error",
-    ).first().asDict()
+    )
+    return errors.first().asDict()
 
 
 def _numbered_backwards(days: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def _numbered_backwards(days: DataFrame) -> DataFrame:
 
 def _forecast(days: DataFrame) -> DataFrame:
     """Train on the days with ``days_back`` above 0 and predict those where it is 0."""
-    features = _features(days.where(f"days_back <= {TRAINING_DAYS + HISTORY}"))
+    features = _features(_half_hours(days.where(f"days_back <= {TRAINING_DAYS + HISTORY}")))
     examples = checkpointed(features.where(f"days_back <= {TRAINING_DAYS} AND history >= {_LEAST_TRAINING_HISTORY}"))
     model = fit_linear(examples.where("days_back > 0"), _FEATURES, to_level(F.col("actual_kwh")) - F.col("usual"))
     return examples.where(f"days_back = 0 AND history >= {LEAST_HISTORY}").select(
@@ -69,10 +70,10 @@ def _forecast(days: DataFrame) -> DataFrame:
     )
 
 
-def _features(days: DataFrame) -> DataFrame:
-    """One row for each half hour. Every feature comes from a window that ends the day before."""
+def _half_hours(days: DataFrame) -> DataFrame:
+    """One row for each half hour, with its own level, that of the half hours ``around`` it and that of its day."""
     slots = HALF_HOURS_A_DAY
-    half_hours = (
+    return (
         days.withColumn("levels", F.transform("kwh", to_level))
         .selectExpr("*", f"aggregate(levels, 0D, (total, level) -> total + level) / {slots} AS day_level")
         .selectExpr("*", "posexplode(levels) AS (half_hour, level)")
@@ -83,6 +84,10 @@ def _features(days: DataFrame) -> DataFrame:
             f"(levels[pmod(half_hour - 1, {slots})] + levels[pmod(half_hour + 1, {slots})]) / 2 AS around",
         )
     )
+
+
+def _features(half_hours: DataFrame) -> DataFrame:
+    """Every feature comes from a window that ends the day before."""
     before = Window.partitionBy(*METER_POINT, "half_hour").orderBy("usage_date").rowsBetween(-HISTORY, -1)
     weekend, level = is_weekend("usage_date"), F.col("level")
     summaries = {

@@ -89,25 +89,8 @@ def roll_up(
 
     ``ppkwh`` is the cost per kWh, or the plain mean rate where all rates are equal or nothing was used.
     ``more_kwh`` names further kWh columns to add up.
-
-    A period with many lines is first summed per tariff, which is a plain hash aggregation, so that listing
-    its tariffs handles one row for each tariff and not one for each line.
     """
     period = GRAINS[grain]
-    measures = {**{name: ("sum", name) for name in (*_KWH_COLUMNS, "cost", *more_kwh)}, **_HELPER_MEASURES}
-    aggregates = [F.expr(f"{function}({name}) AS {name}") for name, (function, _) in measures.items()]
-    parts = lines.select(
-        "account_id",
-        period.start(local_seconds("interval_start", zone)).alias("period_start"),
-        "tariffs",
-        *(F.expr(f"{of_line} AS {name}") for name, (_, of_line) in measures.items()),
-    )
-    if period.has_many_lines:
-        parts = parts.groupBy("account_id", "period_start", "tariffs").agg(*aggregates)
-    totals = parts.groupBy("account_id", "period_start").agg(
-        *aggregates, F.expr("array_join(sort_array(collect_set(tariffs)), ',') AS tariffs")
-    )
-
     kwh_total = F.col("kwh_total")
     percent_offpeak = F.coalesce(rounded_ratio(F.col("kwh_offpeak") * 100, kwh_total, 1), F.lit(0))
     mean_rate = rounded_ratio(F.col("rate_sum"), F.col("rates"), 2)
@@ -126,9 +109,30 @@ def roll_up(
     if period.lists_dates:
         days = (local_date(instant, zone).cast("string") for instant in ("first_start", "last_start"))
         columns.append(F.concat_ws(" ~> ", *days).alias("dates"))
+    totals = _totals(lines, period, zone, summed=[*_KWH_COLUMNS, "cost", *more_kwh])
     return newest_first_by(totals.select(*columns), "period", newest_first)
 
 
+def _totals(lines: DataFrame, period: Grain, zone: str, summed: Sequence[str]) -> DataFrame:
+    """The sums, helper measures and tariffs of each account and period.
+
+    A period with many lines is first summed per tariff, which is a plain hash aggregation, so that listing
+    its tariffs handles one row for each tariff and not one for each line.
+    """
+    measures = {**{name: ("sum", name) for name in summed}, **_HELPER_MEASURES}
+    aggregates = [F.expr(f"{function}({name}) AS {name}") for name, (function, _) in measures.items()]
+    parts = lines.select(
+        "account_id",
+        period.start(local_seconds("interval_start", zone)).alias("period_start"),
+        "tariffs",
+        *(F.expr(f"{of_line} AS {name}") for name, (_, of_line) in measures.items()),
+    )
+    if period.has_many_lines:
+        parts = parts.groupBy("account_id", "period_start", "tariffs").agg(*aggregates)
+    listed = F.expr("array_join(sort_array(collect_set(tariffs)), ',') AS tariffs")
+    return parts.groupBy("account_id", "period_start").agg(*aggregates, listed)
+
+
 def itemised_bills(lines: DataFrame) -> DataFrame:
     """Each account's lines, newest first, with a ``line_no`` and the running ``cost_so_far``."""
     shown = ["meter_point", "interval_start", "period", "kwh_total", "cost", "tariffs"]

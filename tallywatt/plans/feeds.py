@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatt.plans.inputs import read, scratch_store
+from tallywatt.plans.inputs import read, store_at
 from tallywatt.session import scratch_path
 from tallywatt.sources import fast_feed, supplier_feed
 from tallywatt.sources.exports import export
@@ -14,14 +14,14 @@ from tallywatt.sources.store import UNREADABLE_DOCUMENTS
 USUAL_PAGE_LIMIT = 3
 
 
-def parsed_once(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+def _parsed_once(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The distinct documents of one of the supplier's sources, parsed."""
     return supplier_feed.SHAPES[source].parse(read(spark, data_dir, source).distinct())
 
 
 def read_account_agreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tariff agreements of the first property in every account document, as delivered."""
-    return supplier_feed.account_agreements(parsed_once(spark, data_dir, "account_docs"))
+    return supplier_feed.account_agreements(_parsed_once(spark, data_dir, "account_docs"))
 
 
 def read_account_meters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +31,17 @@ def read_account_meters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_rate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid dated rates on all rate pages."""
-    return accepted(supplier_feed.rate_entries(parsed_once(spark, data_dir, "rate_pages")))
+    return accepted(supplier_feed.rate_entries(_parsed_once(spark, data_dir, "rate_pages")))
 
 
 def read_consumption_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid interval readings on all consumption pages."""
-    return accepted(supplier_feed.consumption_entries(parsed_once(spark, data_dir, "consumption_pages")))
+    return accepted(supplier_feed.consumption_entries(_parsed_once(spark, data_dir, "consumption_pages")))
 
 
 def read_cheap_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid promotions in all promotion lists, with their London times as instants."""
-    return accepted(supplier_feed.promotion_entries(parsed_once(spark, data_dir, "cheap_slot_docs")))
+    return accepted(supplier_feed.promotion_entries(_parsed_once(spark, data_dir, "cheap_slot_docs")))
 
 
 def read_provisional_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,13 +69,13 @@ def limit_pages(spark: SparkSession, data_dir: str, limit: int = USUAL_PAGE_LIMI
     return rates.union(consumption)
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine every unreadable response, so that it can be fetched again, and list them with the reason."""
     found = [
         unreadable(shape.parse(read(spark, data_dir, source)), source) for source, shape in supplier_feed.SHAPES.items()
     ]
     found.append(fast_feed.unreadable_responses(read(spark, data_dir, fast_feed.SOURCE)))
-    quarantine = scratch_store(spark)[UNREADABLE_DOCUMENTS]
+    quarantine = store_at(spark, store_dir)[UNREADABLE_DOCUMENTS]
     quarantine.upsert(reduce(DataFrame.union, found))
     return quarantine.read().selectExpr("source", "doc_id", "reason", "bigint(length(body)) AS body_chars")
 

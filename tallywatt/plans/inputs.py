@@ -48,6 +48,11 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"))
 
 
+def store_at(spark: SparkSession, store_dir: str | None) -> Store:
+    """The store in a folder, or a scratch store if the caller doesn't want to keep what a query writes."""
+    return Store(spark, store_dir) if store_dir else scratch_store(spark)
+
+
 def store_with_copies(spark: SparkSession, data_dir: str, *layouts: Layout, usage: DataFrame | None = None) -> Store:
     """A scratch store with copies of some input tables and any ``usage``, so that a job never changes its inputs."""
     store = scratch_store(spark)

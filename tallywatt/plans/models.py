@@ -1,4 +1,4 @@
-"""The learned models. Those that are tested on held-out data log their quality and keep it in a scratch store."""
+"""The learned models. Those that are tested on held-out data log their quality and keep it in ``store_dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from tallywatt.functions.clock import HALF_HOUR
 from tallywatt.models import charging, estimation, forecast, load_shapes, projection, thresholds
 from tallywatt.models.features import clean_readings
 from tallywatt.models.records import LOAD_SHAPE_CENTRES, report_quality
-from tallywatt.plans.inputs import AS_OF, read, reconciled_usage, scratch_store, settled_usage
+from tallywatt.plans.inputs import AS_OF, read, reconciled_usage, settled_usage, store_at
 
 # The test splits. Neither step divides a day or a week, so every time of day and every weekday is tested.
 HIDE_EVERY_NTH_HALF_HOUR = 23
@@ -19,17 +19,17 @@ def fit_offpeak_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return thresholds.fit_offpeak_thresholds(settled_usage(spark, data_dir))
 
 
-def cluster_load_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_load_shapes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Every complete day of electricity use, in one of five typical shapes. The shapes' centres are stored."""
     shapes = load_shapes.cluster_load_shapes(_clean(spark, data_dir))
-    scratch_store(spark)[LOAD_SHAPE_CENTRES].replace(shapes.centres)
+    store_at(spark, store_dir)[LOAD_SHAPE_CENTRES].replace(shapes.centres)
     return shapes.days
 
 
-def forecast_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_consumption(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The forecast of each supply's latest complete day, beside what it used and a naive forecast."""
     backtest = forecast.backtest_forecast(_clean(spark, data_dir))
-    report_quality(scratch_store(spark), "forecast", forecast.forecast_errors(backtest))
+    report_quality(store_at(spark, store_dir), "forecast", forecast.forecast_errors(backtest))
     return backtest
 
 
@@ -38,19 +38,19 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_next_day(_clean(spark, data_dir))
 
 
-def estimate_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_missing_readings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Estimates for the half hours missing from each supply's history, and for some hidden ones as a test."""
     hidden = F.col("interval_start") % (HIDE_EVERY_NTH_HALF_HOUR * HALF_HOUR) == 0
     estimates = estimation.estimate_missing_readings(_clean(spark, data_dir), hidden)
-    report_quality(scratch_store(spark), "estimation", estimation.estimation_errors(estimates))
+    report_quality(store_at(spark, store_dir), "estimation", estimation.estimation_errors(estimates))
     return estimates
 
 
-def detect_charging_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+def detect_charging_nights(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """How much each complete night's readings look like car charging."""
     held_out = F.unix_date("night_date") % HOLD_OUT_EVERY_NTH_NIGHT == 0
     nights = charging.detect_charging_nights(_clean(spark, data_dir), read(spark, data_dir, "dispatches"), held_out)
-    report_quality(scratch_store(spark), "charging", charging.detection_quality(nights))
+    report_quality(store_at(spark, store_dir), "charging", charging.detection_quality(nights))
     return nights
 
 

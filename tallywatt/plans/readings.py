@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.operators import audits, demand, gas, readings, saving_sessions
-from tallywatt.plans.inputs import read, scratch_store, settled_readings
+from tallywatt.plans.inputs import read, settled_readings, store_at
 from tallywatt.sources.store import REJECTED_READINGS
 
 
@@ -12,9 +12,9 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.latest_with_versions(read(spark, data_dir, "meter_readings"))
 
 
-def rejected_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected_readings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine the readings that fail validation, and list them with the reason."""
-    quarantine = scratch_store(spark)[REJECTED_READINGS]
+    quarantine = store_at(spark, store_dir)[REJECTED_READINGS]
     quarantine.upsert(readings.rejected_readings(read(spark, data_dir, "meter_readings")))
     return quarantine.read().drop("received_at")
 

@@ -1,10 +1,11 @@
-"""Folders of JSON or CSV files for people and systems outside Spark."""
+"""Folders of JSON, CSV or Parquet files for people and systems outside Spark."""
 
 from pyspark.sql import DataFrame
 
 # CSV quotes as spreadsheets expect, and keeps white space, line breaks and empty strings.
 _OPTIONS = {
     "json": {},
+    "parquet": {},
     "csv": {
         "header": "true",
         "escape": '"',
@@ -20,9 +21,9 @@ EXPORT_FORMATS = tuple(_OPTIONS)
 
 
 def export(rows: DataFrame, path: str, file_format: str) -> DataFrame:
-    """Write ``rows`` to a new folder, as ``json`` or ``csv`` in any letter case, and return what the files hold.
+    """Write ``rows`` to a new folder, in one of the ``EXPORT_FORMATS`` in any letter case, and read them back.
 
-    An existing folder is an error; nothing is overwritten. The files are read back with the rows' own
+    An existing folder is an error; nothing is overwritten. The files are read with the rows' own
     schema, so meter points keep their leading zeros.
     """
     file_format = file_format.lower()

@@ -9,6 +9,7 @@ gives the ``accepted`` entries, the ``refused`` ones and the ``unreadable`` docu
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,11 +45,14 @@ class Shape:
     lists: tuple[str, ...] = ()
 
     def content(self) -> Column:
-        """The parsed ``body``, or null unless it is complete JSON of this shape."""
+        """The parsed ``body``, or null unless it is complete JSON of this shape.
+
+        Passing the parse through a one-element array lets the checks use it several times at the cost of one.
+        """
 
         def checked(parsed: Column) -> Column:
             has_list = [parsed["body"][name].isNotNull() for name in self.lists] or [F.lit(True)]
-            return F.when(_is_whole(parsed) & reduce(lambda left, right: left | right, has_list), parsed["body"])
+            return F.when(_is_whole(parsed) & reduce(or_, has_list), parsed["body"])
 
         return F.transform(F.array(_parse_body(self.schema)), checked)[0]
 

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatt.functions.clock import parse_instant, parse_local_instant
+from tallywatt.functions.clock import HALF_HOUR, parse_instant, parse_local_instant
 from tallywatt.operators.versions import latest_version
 from tallywatt.schemas import ELECTRICITY, FUELS, GAS, KWH, NO_END, NO_START, RATE, REGISTERS
 from tallywatt.sources.landed import Shape, entry_table
@@ -132,7 +132,7 @@ def consumption_entries(pages: DataFrame, known_fuels_only: bool = False) -> Dat
     return entry_table(pages, "content.results", values, faults)
 
 
-def promotion_entries(lists: DataFrame, zone: str = PROMOTION_ZONE) -> DataFrame:
+def promotion_entries(lists: DataFrame, zone: str = PROMOTION_ZONE, with_slots_only: bool = False) -> DataFrame:
     """The promotions of every list, upcoming ones first, so that a past entry wins a clash."""
     values = {
         "start_at": parse_local_instant(F.col("entry.start"), zone),
@@ -144,6 +144,7 @@ def promotion_entries(lists: DataFrame, zone: str = PROMOTION_ZONE) -> DataFrame
     faults = {
         "bad_time": "start_at IS NULL OR end_at IS NULL",
         "bad_value": "price_exc_vat IS NULL OR price_inc_vat IS NULL",
+        **({"too_short": f"end_at - start_at < {HALF_HOUR}"} if with_slots_only else {}),
     }
     return entry_table(lists, "concat(nvl(content.upcoming, array()), nvl(content.past, array()))", values, faults)
 

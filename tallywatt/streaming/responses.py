@@ -30,7 +30,7 @@ def maintain_landed_readings(pages: DataFrame, store: Store, every: str | None =
     """
 
     def step(batch: DataFrame) -> None:
-        entries = checkpointed(consumption_entries(CONSUMPTION_PAGE.parse(batch)))
+        entries = checkpointed(consumption_entries(CONSUMPTION_PAGE.parse(batch.distinct())))
         readings = latest_version(accepted(entries), READING_KEY, ENTRY_ORDER)
         side_by_side(
             store.spark,

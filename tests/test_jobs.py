@@ -59,7 +59,7 @@ def land(folder):
     pairs = {"data": [[NOON + 1800 * slot, 2] for slot in range(7)]}
     documents = {
         "account_docs": [document(1, {"properties": [{"electricity_meter_points": [point]}]}, account_id=1)],
-        "cheap_slot_docs": [document(1, {"past": [promotion]})],
+        "cheap_slot_docs": [document(1, {"past": [promotion, promotion | {"end": iso(NOON + 900)}]})],
         "rate_pages": [rate_page(1, "day", 30, NOON - HOUR), rate_page(2, "night", 8, NOON - HOUR)],
         "consumption_pages": [
             consumption_page(1, 1, (NOON, NOON + 1800), (NOON + 1800, NOON + HOUR)),
@@ -101,7 +101,7 @@ def test_the_scheduled_run_bills_both_feeds(refreshed):
 def test_what_cannot_be_imported_is_quarantined_once(refreshed):
     documents, entries = (refreshed[name].read() for name in (layouts.UNREADABLE_DOCUMENTS, layouts.REFUSED_ENTRIES))
     assert tuples(documents, "source", "meter", "body", "reason") == [("consumption_pages", "M1", "<html>", "not_json")]
-    assert tuples(entries, "source", "entry_no", "reason") == [("account_docs", 1, "bad_time")]
+    assert tuples(entries, "source", "reason") == [("account_docs", "bad_time"), ("cheap_slot_docs", "too_short")]
     assert tuples(refreshed[UNPRICED_READINGS].read(), "interval_start", "reason") == [(NOON - DAY, "no_price")]
 
 
@@ -240,3 +240,13 @@ def test_the_command_line_exports_views_and_live_readings(refreshed, landing, tm
     assert [path.read_text() for path in tmp_path.glob("hours/*.csv")] == ["period\n2025-01-09 21:00:00\n"]
     live = [json.loads(path.read_text()) for path in tmp_path.glob("live/*.json")]
     assert live == [SUPPLY | {"read_at": NOON, "reading": 2}]
+
+
+def test_the_command_line_runs_any_ready_made_query(spark, awkward_tables, tmp_path, capsys):
+    main(["query", "tariffs.supply_start", "--input", awkward_tables, "--format=parquet", "--out", f"{tmp_path}/out"])
+    main(["resources", "--input", awkward_tables])
+
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "account_id") == [(1,), (2,), (3,), (4,)]
+    assert "électricité" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "tariffs.no_such_query", "--input", awkward_tables])

@@ -63,9 +63,14 @@ def test_scratch_paths_are_new_and_lie_in_the_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = mock.Mock()
-    cluster.sparkContext.master = "yarn"
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+def test_only_a_local_session_may_leave_the_shared_folder_unnamed():
+    session = mock.Mock()
+    session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
+
+    session.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session)
+    session.sparkContext.master = "local[2]"
+    shared_folder(session)
+
+    session.sparkContext.setCheckpointDir.assert_called_once()
