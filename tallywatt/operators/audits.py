@@ -15,12 +15,11 @@ from tallywatt.functions.clock import (
 )
 from tallywatt.functions.money import sum_or_zero
 from tallywatt.functions.quantiles import approximate_quantiles
+from tallywatt.operators.blocks import is_whole_half_hour, per_reading
 from tallywatt.operators.intervals import gaps_between, merge_intervals
 from tallywatt.operators.joins import Spans, broadcast_if_small
 from tallywatt.operators.provisional import FIRST_LOOKBACK
 from tallywatt.operators.readings import (
-    is_whole_half_hour,
-    last_delivered,
     latest_provisional,
     of_fuel,
     paired_feeds,
@@ -124,14 +123,14 @@ def meter_conflicts(delivered: DataFrame) -> DataFrame:
     per_meter = (
         settled.join(broadcast_if_small(exchanges, exchanges.count()), supply_day, "left_semi")
         .groupBy(*READING_KEY, "meter")
-        .agg(last_delivered("consumption"), F.max("ingest_seq").alias("ingest_seq"))
+        .agg(F.max_by("consumption", "ingest_seq").alias("consumption"), F.max("ingest_seq").alias("ingest_seq"))
     )
     return (
         per_meter.groupBy(*READING_KEY)
         .agg(
             F.count("*").alias("meters"),
-            last_delivered("meter").alias("kept_meter"),
-            last_delivered("consumption").alias("kept_consumption"),
+            F.max_by("meter", "ingest_seq").alias("kept_meter"),
+            F.max_by("consumption", "ingest_seq").alias("kept_consumption"),
             F.collect_list("meter").alias("serials"),
             F.sum("consumption").alias("reported"),
         )
@@ -169,9 +168,8 @@ def unusual_days(settled: DataFrame) -> DataFrame:
 def settlement_lag(delivered: DataFrame) -> DataFrame:
     """Per fuel, feed and UTC month, approximate quantiles of the seconds until a reading first arrived."""
     return (
-        with_feed(valid_readings(delivered))
-        .groupBy(*READING_KEY, "feed")
-        .agg(F.expr("unix_seconds(min(received_at)) - interval_end AS lag"))
+        per_reading(with_feed(valid_readings(delivered)), [*SUPPLY, "feed"], {"first_received": "min(received_at)"})
+        .withColumn("lag", F.expr("unix_seconds(first_received) - interval_end"))
         .groupBy("fuel", "feed", F.trunc(date_of("interval_start"), "month").alias("period"))
         .agg(
             F.count("*").alias("readings"),

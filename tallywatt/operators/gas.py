@@ -24,7 +24,7 @@ def gas_unit_audit(delivered: DataFrame) -> DataFrame:
     """Whether each gas meter settles in cubic metres or kWh, judged against the fast feed's kWh."""
     comparable = "settled_kwh > 0 AND provisional_kwh > 0"
     return (
-        paired_feeds(of_fuel(delivered, GAS))
+        paired_feeds(of_fuel(delivered, GAS), with_meter=True)
         .where("settled_kwh IS NOT NULL")
         .groupBy(*METER_POINT, "meter")
         .agg(
@@ -46,7 +46,7 @@ def monthly_gas_bills(
     make up ``converted_kwh``. Those of meters it can't tell count as kWh, and make up ``unverified_kwh``.
     """
     units = checkpointed(gas_unit_audit(delivered).where("unit <> 'kwh'").select(*METER_POINT, "meter", "unit"))
-    rated = book.rate_settled(latest_settled(of_fuel(delivered, GAS))).where(has_rate())
+    rated = book.rate_settled(latest_settled(of_fuel(delivered, GAS), with_meter=True)).where(has_rate())
     same_meter = F.expr(" AND ".join(f"reading.{name} = audited.{name}" for name in (*METER_POINT, "meter")))
     with_unit = join_dimension(
         rated.alias("reading"), units.alias("audited"), same_meter, units.count(), spread_by=F.col("interval_start")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import HALF_HOUR, floor_to
 from tallywatt.functions.validation import first_fault
+from tallywatt.operators.blocks import is_whole_half_hour, per_reading
 from tallywatt.schemas import (
     FAST_FEED_METER,
     FUELS,
-    INTERVAL,
     KWH_SUM,
     NO_END,
     NO_START,
@@ -26,6 +26,9 @@ _RULES = {
     "no_consumption": "consumption IS NOT NULL",
 }
 
+_LAST_VALUE = {"consumption": "max_by(consumption, ingest_seq)", "ingest_seq": "max(ingest_seq)"}
+_LAST_WITH_METER = {"meter": "max_by(meter, ingest_seq)", **_LAST_VALUE}
+
 
 def is_provisional() -> Column:
     """Whether a delivered reading came from the fast feed."""
@@ -33,7 +36,9 @@ def is_provisional() -> Column:
 
 
 def with_feed(delivered: DataFrame) -> DataFrame:
-    """Add the name of the ``feed`` that delivered each reading."""
+    """Add the name of the ``feed`` that delivered each reading, unless the rows name it already."""
+    if "feed" in delivered.columns:
+        return delivered
     return delivered.withColumn("feed", F.when(is_provisional(), PROVISIONAL).otherwise(SETTLED))
 
 
@@ -53,55 +58,40 @@ def rejected_readings(delivered: DataFrame) -> DataFrame:
     return delivered.withColumn("reason", reason).where("reason IS NOT NULL").distinct()
 
 
-def last_delivered(column: str, among: Column | None = None) -> Column:
-    """Aggregate: a column's value in the group's last delivery, optionally ``among`` some rows only."""
-    return F.max_by(column, "ingest_seq" if among is None else F.when(among, F.col("ingest_seq"))).alias(column)
-
-
-def _last_delivery() -> list[Column]:
-    """One aggregate for each column, so that Spark drops those a query doesn't use and can hash the rest."""
-    return [last_delivered("meter"), last_delivered("consumption"), F.max("ingest_seq").alias("ingest_seq")]
-
-
 def latest_readings(delivered: DataFrame) -> DataFrame:
-    """The last valid version of every reading in each feed."""
-    return with_feed(valid_readings(delivered)).groupBy(*SUPPLY, "feed", *INTERVAL).agg(*_last_delivery())
+    """The last valid version of every reading in each feed, and the number of distinct ``versions``."""
+    versions = with_feed(valid_readings(delivered).select(*READING_KEY, *_LAST_WITH_METER).distinct())
+    return per_reading(versions, [*SUPPLY, "feed"], _LAST_WITH_METER | {"versions": "count(*)"})
 
 
-def latest_with_versions(delivered: DataFrame) -> DataFrame:
-    """Like ``latest_readings``, with the number of distinct ``versions``, at the cost of a second shuffle."""
-    return (
-        with_feed(valid_readings(delivered).select(*READING_KEY, "meter", "consumption", "ingest_seq").distinct())
-        .groupBy(*SUPPLY, "feed", *INTERVAL)
-        .agg(*_last_delivery(), F.count("*").alias("versions"))
-    )
+def latest_values(delivered: DataFrame) -> DataFrame:
+    """The last valid ``consumption`` of every reading in each feed, which is all that comparing the feeds needs."""
+    return per_reading(with_feed(valid_readings(delivered)), [*SUPPLY, "feed"], _LAST_VALUE)
 
 
-def latest_settled(delivered: DataFrame) -> DataFrame:
-    """The last valid version of every reading from the supplier."""
-    return valid_settled(delivered).groupBy(*READING_KEY).agg(*_last_delivery())
+def latest_settled(delivered: DataFrame, with_meter: bool = False) -> DataFrame:
+    """The last valid version of every reading from the supplier. Asking for its ``meter`` doubles the shuffle."""
+    return per_reading(valid_settled(delivered), SUPPLY, _LAST_WITH_METER if with_meter else _LAST_VALUE)
 
 
 def latest_provisional(delivered: DataFrame) -> DataFrame:
     """The last valid version of every reading from the fast feed."""
-    return valid_readings(delivered).where(is_provisional()).groupBy(*READING_KEY).agg(*_last_delivery())
+    return per_reading(valid_readings(delivered).where(is_provisional()), [*SUPPLY, "meter"], _LAST_VALUE)
 
 
-def paired_feeds(delivered: DataFrame) -> DataFrame:
-    """Each interval's last value in both feeds, as ``<feed>_kwh`` and ``<feed>_seq``, and its settled ``meter``.
+def paired_feeds(delivered: DataFrame, with_meter: bool = False) -> DataFrame:
+    """Each interval's last value in both feeds, as ``<feed>_kwh`` and ``<feed>_seq``; null where a feed has none.
 
-    They are null where a feed has none. One aggregation picks the versions and pairs them, without a join.
+    One aggregation picks the versions and pairs them, without a join. The ``meter`` is the settled one.
     """
-    feeds = {SETTLED: ~is_provisional(), PROVISIONAL: is_provisional()}
-    return (
-        valid_readings(delivered)
-        .groupBy(*READING_KEY)
-        .agg(
-            last_delivered("meter", feeds[SETTLED]),
-            *(last_delivered("consumption", rows).alias(f"{feed}_kwh") for feed, rows in feeds.items()),
-            *(last_delivered("ingest_seq", rows).alias(f"{feed}_seq") for feed, rows in feeds.items()),
-        )
-    )
+
+    def last(column: str, feed: str) -> str:
+        return f"max_by({column}, IF(feed = '{feed}', ingest_seq, NULL))"
+
+    aggregates = {"meter": last("meter", SETTLED)} if with_meter else {}
+    for feed in (SETTLED, PROVISIONAL):
+        aggregates |= {f"{feed}_kwh": last("consumption", feed), f"{feed}_seq": last("ingest_seq", feed)}
+    return per_reading(with_feed(valid_readings(delivered)), SUPPLY, aggregates)
 
 
 def of_fuel(rows: DataFrame, fuel: str) -> DataFrame:
@@ -109,11 +99,6 @@ def of_fuel(rows: DataFrame, fuel: str) -> DataFrame:
     return rows.where(F.col("fuel") == fuel)
 
 
-def is_whole_half_hour() -> Column:
-    """Whether a reading is exactly one half hour of the clock."""
-    return F.expr(f"interval_start % {HALF_HOUR} = 0 AND try_subtract(interval_end, interval_start) = {HALF_HOUR}")
-
-
 def whole_half_hours(readings: DataFrame) -> DataFrame:
     """The readings that are exactly one half hour of the clock."""
     return readings.where(is_whole_half_hour())

@@ -28,14 +28,14 @@ def price_book(spark: SparkSession, data_dir: str, promotions: bool = True) -> P
     return PriceBook(read(spark, data_dir, "agreements"), read(spark, data_dir, "unit_rates"), overrides)
 
 
-def settled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def settled_readings(spark: SparkSession, data_dir: str, with_meter: bool = False) -> DataFrame:
     """The last valid version of every settled reading."""
-    return latest_settled(read(spark, data_dir, "meter_readings"))
+    return latest_settled(read(spark, data_dir, "meter_readings"), with_meter)
 
 
-def settled_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def settled_usage(spark: SparkSession, data_dir: str, with_meter: bool = False) -> DataFrame:
     """The settled readings that have a price, with their rates, prices and off-peak threshold."""
-    return price_book(spark, data_dir).price_settled(settled_readings(spark, data_dir))
+    return price_book(spark, data_dir).price_settled(settled_readings(spark, data_dir, with_meter))
 
 
 def reconciled_usage(spark: SparkSession, data_dir: str, now: int) -> DataFrame:

@@ -33,7 +33,8 @@ def price_settled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpriced_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settled readings that pricing drops, and why."""
-    return unpriced(price_book(spark, data_dir, promotions=False).rate_settled(settled_readings(spark, data_dir)))
+    book = price_book(spark, data_dir, promotions=False)
+    return unpriced(book.rate_settled(settled_readings(spark, data_dir, with_meter=True)))
 
 
 def backfill_window(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:

@@ -12,8 +12,8 @@ from tallywatt.operators.audits import settlement_differences
 from tallywatt.operators.billing import bill_lines, roll_up
 from tallywatt.operators.pricing import PriceBook, has_rate, priced
 from tallywatt.operators.readings import (
-    latest_readings,
     latest_settled,
+    latest_values,
     of_fuel,
     paired_feeds,
     rejected_readings,
@@ -58,7 +58,7 @@ _BILL_LINES = Layout(
 )
 _FEED_VALUES = Layout(
     "ledgers/feed_values",
-    f"{READING_KEY_SCHEMA}, feed string, meter string, consumption {KWH}, ingest_seq bigint",
+    f"{READING_KEY_SCHEMA}, feed string, consumption {KWH}, ingest_seq bigint",
     (*READING_KEY, "feed"),
     time="interval_start",
 )
@@ -88,7 +88,7 @@ def maintain_usage(
 
 
 def _import_readings(store: Store, batch: DataFrame, book: PriceBook, now: int) -> None:
-    rated = checkpointed(book.rate_settled(paired_feeds(batch)))
+    rated = checkpointed(book.rate_settled(paired_feeds(batch, with_meter=True)))
     has_settled = F.col("settled_seq").isNotNull()
     settled = rated.where(has_settled).withColumnsRenamed({"settled_kwh": "consumption", "settled_seq": "ingest_seq"})
     unbeaten = rated.where(F.col("provisional_seq").isNotNull() & ~(has_settled & has_rate())).selectExpr(
@@ -131,6 +131,6 @@ def maintain_settlement_differences(delivered: DataFrame, store: Store, every: s
     differences = DerivedTable(_FEED_VALUES, SETTLEMENT_DIFFERENCES, _LINE_KEY, settlement_differences, ["ingest_seq"])
 
     def step(batch: DataFrame) -> None:
-        differences.absorb(store, latest_readings(batch))
+        differences.absorb(store, latest_values(batch))
 
     return for_each_batch(of_fuel(delivered, ELECTRICITY), store, SETTLEMENT_DIFFERENCES.name, step, every)

@@ -9,11 +9,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import HOUR
+from tallywatt.operators.blocks import SLOTS, per_reading
 from tallywatt.operators.intervals import merge_intervals
 from tallywatt.operators.joins import BROADCAST_ROWS_SETTING, Spans, join_dimension
 from tallywatt.operators.ordering import with_running_totals
 from tallywatt.operators.versions import latest_version
-from tests.support import frame, tuples
+from tests.support import frame, reading, tuples
 
 
 @settings(max_examples=10, deadline=None)
@@ -83,6 +84,18 @@ def test_a_hot_key_of_a_shuffled_join_is_split_beyond_its_salts(spark):
     assert sum(per_task) == 90_000 and max(per_task) < 9_000
 
 
+def test_blocks_give_what_a_plain_aggregation_gives(spark):
+    dice = random.Random(9)
+    starts = [1800 * dice.randrange(3 * SLOTS) + dice.choice([0, 0, 0, 1, 900]) for _ in range(600)]
+    rows = [reading(start, seq, seq, length=dice.choice([1800, 1800, 1, 3600])) for seq, start in enumerate(starts)]
+    delivered = frame(spark, "meter_readings", rows + rows[:1] * 300)
+    aggregates = {"last": "max_by(consumption, ingest_seq)", "copies": "count(*)"}
+
+    plain = delivered.groupBy("account_id", "interval_start", "interval_end").agg(*map(F.expr, aggregates.values()))
+
+    assert tuples(per_reading(delivered, ["account_id"], aggregates)) == tuples(plain)
+
+
 def test_the_latest_version_is_a_whole_row(spark):
     rows = frame(spark, "id int, note string, version int", [(1, "old", 1), (1, None, 2), (1, None, 2), (2, "x", 1)])
     assert tuples(latest_version(rows, ["id"], ["version"])) == [(1, None, 2), (2, "x", 1)]

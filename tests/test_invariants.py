@@ -2,7 +2,7 @@
 
 from tallywatt.operators.billing import bill_lines, roll_up
 from tallywatt.operators.pricing import PriceBook, priced, unpriced
-from tallywatt.operators.readings import latest_settled, latest_with_versions, rejected_readings
+from tallywatt.operators.readings import latest_readings, latest_settled, rejected_readings
 from tallywatt.plans.billing import billing_day
 from tallywatt.plans.inputs import price_book, read, settled_readings
 from tallywatt.schemas import READING_KEY
@@ -11,12 +11,12 @@ from tests.support import tuples
 
 def test_every_delivery_is_either_rejected_or_a_version(spark, awkward_tables):
     delivered = read(spark, awkward_tables, "meter_readings")
-    versions = latest_with_versions(delivered).selectExpr("sum(versions)").first()[0]
+    versions = latest_readings(delivered).selectExpr("sum(versions)").first()[0]
     assert rejected_readings(delivered).count() + versions == delivered.select("ingest_seq").distinct().count()
 
 
 def test_every_settled_reading_is_priced_or_unpriced_exactly_once(spark, awkward_tables):
-    settled = settled_readings(spark, awkward_tables)
+    settled = settled_readings(spark, awkward_tables, with_meter=True)
     rated = price_book(spark, awkward_tables).rate_settled(settled)
     outcomes = tuples(priced(rated), *READING_KEY) + tuples(unpriced(rated), *READING_KEY)
     assert sorted(outcomes) == tuples(settled, *READING_KEY)
