@@ -14,7 +14,9 @@ from tallywatt.functions.money import price_of
 from tallywatt.functions.tariff_codes import USUAL_NIGHT, NightWindow, register_of
 from tallywatt.operators.joins import join_dimension
 from tallywatt.operators.lookup import DatedLookup
+from tallywatt.operators.readings import valid_settled
 from tallywatt.operators.tariffs import current_tariff, tariff_lookup
+from tallywatt.operators.versions import latest_version
 from tallywatt.schemas import ELECTRICITY, FUELS, GAS, PENCE, RATE, RATE_COLUMNS, RATE_KEY, RATE_SERIES, READING_KEY
 from tallywatt.session import side_by_side
 
@@ -119,13 +121,21 @@ def priced(rated: DataFrame) -> DataFrame:
     return rated.where(has_rate()).withColumns(_prices())
 
 
-def unpriced(rated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def unpriced(rated: DataFrame) -> DataFrame:
     """The rated readings that ``priced`` drops, with ``no_tariff`` or ``no_price`` as the ``reason``."""
     reason = "IF(tariff IS NULL, 'no_tariff', 'no_price') AS reason"
-    columns = [*READING_KEY, "meter", "consumption", "tariff", "rate_type", reason, *keep]
+    columns = [*READING_KEY, "meter", "consumption", "tariff", "rate_type", reason, "ingest_seq"]
     return rated.where(~has_rate()).selectExpr(*columns)
 
 
+def unpriced_readings(delivered: DataFrame, book: PriceBook) -> DataFrame:
+    """The last version of every settled reading that is ``unpriced``.
+
+    Whether a reading has a price doesn't depend on its version, so only the few without one are shuffled.
+    """
+    return latest_version(unpriced(book.rate_settled(valid_settled(delivered))), READING_KEY, ["ingest_seq"])
+
+
 def _prices() -> dict[str, Column]:
     return {rate.replace("rate", "price"): price_of(F.col(rate), F.col("consumption")) for rate in RATE_COLUMNS}
 

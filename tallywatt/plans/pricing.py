@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.functions.tariff_codes import NightWindow
 from tallywatt.jobs.usage import rebuild_usage
-from tallywatt.operators import demand, provisional
-from tallywatt.operators.pricing import unpriced
+from tallywatt.operators import demand, pricing, provisional
 from tallywatt.operators.readings import distinct_samples, of_fuel
 from tallywatt.plans.inputs import (
     AS_OF,
@@ -34,7 +33,7 @@ def price_settled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpriced_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settled readings that pricing drops, and why."""
     book = price_book(spark, data_dir, promotions=False)
-    return unpriced(book.rate_settled(settled_readings(spark, data_dir, with_meter=True)))
+    return pricing.unpriced_readings(read(spark, data_dir, "meter_readings"), book).drop("ingest_seq")
 
 
 def backfill_window(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
