@@ -131,6 +131,24 @@ def test_a_late_sample_joins_two_spells_across_partitions(store, feed):
     assert merged == [(PARTITION_EDGE - 900, PARTITION_EDGE + 900, 3, 2)]
 
 
+def test_a_polling_stream_takes_files_as_they_arrive(spark, store, tmp_path):
+    def land(number):
+        write_parquet(tmp_path / "draft.parquet", "energy_samples", [sample(number, PARTITION_EDGE)])
+        (tmp_path / "draft.parquet").rename(tmp_path / "energy_samples.parquet" / f"{number}.parquet")
+
+    (tmp_path / "energy_samples.parquet").mkdir()
+    running = samples.maintain_half_hours(DataFolder(spark, str(tmp_path)).stream("energy_samples"), store, "1 second")
+    try:
+        for number in (1, 2):
+            land(number)
+            # The first wait can be ended by a poll that began before the file landed.
+            running.processAllAvailable()
+            running.processAllAvailable()
+            assert tuples(store[samples.HALF_HOUR_SUMS].read(), "samples") == [(number,)]
+    finally:
+        running.stop()
+
+
 def test_each_batch_is_priced_by_the_tables_of_its_time(spark, store, tmp_path):
     store[TARIFF].upsert(frame(spark, "agreements", [agreement()]))
     for number, pence in enumerate([20, 40]):
