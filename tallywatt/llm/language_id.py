@@ -39,9 +39,7 @@ class LanguageIdentifier:
     network: Network
 
     @classmethod
-    def train(
-        cls, docs: DataFrame, sample_rows: int = 20_000, hidden: int = 12, steps: int = 120, seed: int = 0
-    ) -> Self:
+    def train(cls, docs: DataFrame, sample_rows: int = 20_000, hidden: int = 8, steps: int = 120) -> Self:
         """Learn from ``text`` and ``lang``, on a kilobyte each of at most ``sample_rows`` rows, even across languages.
 
         Rows without a language or a letter are ignored, and if no other is left every text will be undetermined.
@@ -50,7 +48,7 @@ class LanguageIdentifier:
         labelled = docs.select(F.col("lang").cast("string"), text()).where(F.col("lang").isNotNull())
         sample = _sample(labelled.where(F.col("text").rlike(_LETTER)), sample_rows)
         languages, counts = np.unique(sample["lang"].to_numpy(), return_counts=True)
-        generator = np.random.default_rng(seed)
+        generator = np.random.default_rng(0)
         network = Network.random(hidden, max(len(languages), 1), generator)
         if len(languages) > 1:
             rates = np.linspace(_LEARNING_RATE, _LEARNING_RATE / 10, steps).tolist()
@@ -116,4 +114,5 @@ def _batches(texts: Texts, counts: np.ndarray, generator: np.random.Generator) -
 
 def _segments(texts: Texts, owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
     positions = starts + np.arange(_SEGMENT_BYTES)[:, None]
-    return np.where(positions < texts.offsets[owners + 1] - 1, texts.data.take(positions, mode="clip"), np.intp(PADDING))
+    is_real = positions < texts.offsets[owners + 1] - 1
+    return np.where(is_real, texts.data.take(positions, mode="clip"), np.intp(PADDING))
