@@ -57,7 +57,9 @@ class Tokenizer:
             raise ValueError("Only models that can restore every text are supported")
         special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
         ordinary = (token for token in range(len(model)) if not any(is_kind(token) for is_kind in special))
-        pieces = {model.id_to_piece(token).replace(WORD_MARK, " "): (token, model.get_score(token)) for token in ordinary}
+        pieces = {
+            model.id_to_piece(token).replace(WORD_MARK, " "): (token, model.get_score(token)) for token in ordinary
+        }
         # Merge priorities are whole numbers, which log probabilities never all are.
         return cls(pieces, byte_ids, all(score.is_integer() for _, score in pieces.values()))
 

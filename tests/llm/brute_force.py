@@ -89,9 +89,8 @@ def contamination(rows, items, threshold=0.8):
     for item_id, item in set(items):
         if width := min(len(split(item)), 5):
             wanted = set_of(item, width)
-            shares = ((doc_id, len(wanted & set_of(text, width))) for doc_id, text in rows)
-            found += [(doc_id, item_id, count, len(wanted)) for doc_id, count in shares if count / len(wanted) >= threshold]
-    return found
+            found += [(doc_id, item_id, len(wanted & set_of(text, width)), len(wanted)) for doc_id, text in rows]
+    return [(*ids, shared, size) for *ids, shared, size in found if shared / size >= threshold]
 
 
 class Katz:

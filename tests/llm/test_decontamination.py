@@ -40,7 +40,8 @@ def test_odd_rows_and_clashing_columns(spark):
     items = [(1, None), (2, " "), (None, prose(1, 20)), (3, prose(2, 15)), (3, prose(2, 15)), (3, "X")]
     docs = with_clashing_columns(documents(spark, odd_rows()))
     benchmark = with_clashing_columns(frame(spark, BENCHMARK, items))
-    assert tuples(find_contamination(docs, benchmark), *RESULT) == in_order(brute_force.contamination(odd_rows(), items))
+    found = tuples(find_contamination(docs, benchmark), *RESULT)
+    assert found == in_order(brute_force.contamination(odd_rows(), items))
     clean = drop_contaminated(docs, benchmark)
     expected = [row for row in odd_rows() if not brute_force.contamination([row], items)]
     assert tuples(clean, "doc_id", "text") == in_order(expected)

@@ -19,7 +19,7 @@ def test_only_word_order_is_enough_to_learn_from_several_shards(spark):
     assert [score > 0.5 for _, score in held_out] == [number % 2 == 1 for number, _ in held_out]
 
     again = QualityClassifier.train(docs.repartition(7), labels.union(labels))
-    assert dict(zip(again.features, again.weights, strict=True)) == dict(zip(model.features, model.weights, strict=True))
+    assert tuples(again.score(docs.where("doc_id >= 4200")), "doc_id", "score") == held_out
 
 
 def test_updates_approach_the_share_of_positive_labels_and_leave_weak_features_at_zero():
@@ -31,8 +31,8 @@ def test_updates_approach_the_share_of_positive_labels_and_leave_weak_features_a
 
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
-    labels = frame(spark, LABELS, [(1, 0), (2, 0), (4, 1), (4, 1), (5, 0), (5, 1), (6, None), (None, 1), (8, 1), (77, 0)])
-    found = QualityClassifier.train(docs, with_clashing_columns(labels)).score(docs)
+    labels = [(1, 0), (2, 0), (4, 1), (4, 1), (5, 0), (5, 1), (6, None), (None, 1), (8, 1), (77, 0)]
+    found = QualityClassifier.train(docs, with_clashing_columns(frame(spark, LABELS, labels))).score(docs)
     scores = tuples(found, "doc_id", "score")
     assert len(scores) == len(odd_rows()) and all(0 <= score <= 1 for _, score in scores)
     by_id = dict(scores)

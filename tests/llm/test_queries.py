@@ -55,7 +55,7 @@ def test_held_out_languages_are_recognised(spark, medium_tables):
 
 
 def test_held_out_quality_is_recognised(spark, medium_tables):
-    found = {row.doc_id: row.predicted for row in queries.quality_scores(spark, medium_tables).where("held_out").collect()}
+    found = dict(tuples(queries.quality_scores(spark, medium_tables).where("held_out"), "doc_id", "predicted"))
     for label, least in (1, 0.98), (0, 0.8):
         labelled = query(medium_tables, f"SELECT doc_id FROM labels WHERE quality = {label}")
         hits = [found[doc_id] == label for (doc_id,) in labelled if doc_id in found]
@@ -72,8 +72,8 @@ def test_each_stage_of_the_pipeline_removes_what_was_planted_for_it(spark, mediu
     texts = [" ".join(reversed(text.split())) for (text,) in query(medium_tables, f"{good} ORDER BY md5(text) LIMIT 3")]
     [(item,)] = query(medium_tables, "SELECT replace(text, chr(10), ' ') FROM benchmark WHERE item_id = 0")
     # Made up for the test: shouting, a near copy, a leak, and a dozen copies of one line.
-    planted = {-1: "!! ".join(texts[0].upper().split()), -3: texts[0], -2: edited(texts[0], 1, 2), -4: f"{texts[1]} {item}"}
-    planted |= dict.fromkeys(range(-21, -9), texts[2])
+    planted = {-1: "!! ".join(texts[0].upper().split()), -3: texts[0], -2: edited(texts[0], 1, 2)}
+    planted |= {-4: f"{texts[1]} {item}"} | dict.fromkeys(range(-21, -9), texts[2])
     docs = queries.read(spark, medium_tables, "documents").unionByName(documents(spark, planted.items()), True)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     for name in "labels", "benchmark":

@@ -25,7 +25,7 @@ def test_ids_equal_those_of_the_merges_and_decode_to_the_text(spark, tokenizer):
     decoded = tokenizer.decode(encoded.withColumnRenamed("text", "original")).collect()
     assert len(decoded) == len(rows)
     for row in decoded:
-        assert (row.token_ids, row.text, row.round_trip) == (library.encode(row.original or ""), row.original or "", True)
+        assert (row.text, row.token_ids, row.round_trip) == (row.original or "", library.encode(row.text), True)
     assert_passes_columns_on(encoded, "token_ids")
 
 
@@ -35,10 +35,11 @@ def test_a_word_mark_in_the_text_survives(spark, tokenizer):
 
 def test_a_unigram_model_takes_the_likeliest_path(spark):
     scores = {" ": -1.1, "a": -2.3, "b": -2.1, " a": -2.9, "ab": -3.2, "bab": -5.6, "aba": -4.05, " bb": -5.5}
-    model = Tokenizer({piece: (256 + at, scores[piece]) for at, piece in enumerate(scores)}, range(256), by_merges=False)
+    numbered = {piece: (token, scores[piece]) for token, piece in enumerate(scores, 256)}
+    model = Tokenizer(numbered, range(256), by_merges=False)
 
     def best(rest):
-        return max(scores[piece] + best(rest[len(piece) :]) for piece in scores if rest.startswith(piece)) if rest else 0
+        return max((scores[piece] + best(rest[len(piece) :]) for piece in scores if rest.startswith(piece)), default=0)
 
     rows = list(enumerate(words(1, 100, letters="ab", lengths=(1, 9))))
     for text, ids in tuples(model.encode(documents(spark, rows)), "text", "token_ids"):
