@@ -13,25 +13,21 @@ from tallywatt.models.features import complete_days, fit_linear, to_kwh, to_leve
 from tallywatt.schemas import METER_POINT
 from tallywatt.session import checkpointed
 
-# A forecast needs LEAST_HISTORY complete days and looks back over at most HISTORY of them.
-LEAST_HISTORY = 7
+# A forecast looks back over at most HISTORY complete days. It is tested only where it had LEAST_TESTED_HISTORY.
 HISTORY = 14
-
-# The regression learns from forecasts of the days just before, where those had some history of their own.
-TRAINING_DAYS = 7
-_LEAST_TRAINING_HISTORY = 4
+LEAST_TESTED_HISTORY = 7
 
 _FEATURES = ("to_median", "to_same_kind", "to_neighbours", "to_latest", "latest_day_shift")
 
 
 def forecast_next_day(clean: DataFrame) -> DataFrame:
-    """``predicted_kwh`` for each half hour of the day after each supply's last complete one."""
+    """``predicted_kwh`` for each half hour of the day after each supply's last complete one, even its only one."""
     days = _numbered_backwards(complete_days(clean))
     next_days = days.where("days_back = 0").selectExpr(
         *METER_POINT, "usage_date + 1 AS usage_date", "transform(kwh, value -> NULL) AS kwh", "-1 AS days_back"
     )
     ahead = days.unionByName(next_days).withColumn("days_back", F.col("days_back") + 1)
-    return _forecast(ahead).drop("actual_kwh", "naive_kwh")
+    return _forecast(ahead, least_history=1).drop("actual_kwh", "naive_kwh")
 
 
 def backtest_forecast(clean: DataFrame) -> DataFrame:
@@ -39,7 +35,7 @@ def backtest_forecast(clean: DataFrame) -> DataFrame:
 
     ``naive_kwh`` is the rival to beat: the same half hour of the previous complete day.
     """
-    return _forecast(_numbered_backwards(complete_days(clean)))
+    return _forecast(_numbered_backwards(complete_days(clean)), LEAST_TESTED_HISTORY)
 
 
 def forecast_errors(backtest: DataFrame) -> dict[str, float | None]:
@@ -56,12 +52,11 @@ def _numbered_backwards(days: DataFrame) -> DataFrame:
     return days.select(*METER_POINT, "usage_date", "kwh", days_back.alias("days_back"))
 
 
-def _forecast(days: DataFrame) -> DataFrame:
-    """Train on the days with ``days_back`` above 0 and predict those where it is 0."""
-    features = _features(_half_hours(days.where(f"days_back <= {TRAINING_DAYS + HISTORY}")))
-    examples = checkpointed(features.where(f"days_back <= {TRAINING_DAYS} AND history >= {_LEAST_TRAINING_HISTORY}"))
+def _forecast(days: DataFrame, least_history: int) -> DataFrame:
+    """Predict the days where ``days_back`` is 0, after training on all others that have a day before them."""
+    examples = checkpointed(_features(_half_hours(days)).where("history > 0"))
     model = fit_linear(examples.where("days_back > 0"), _FEATURES, to_level(F.col("actual_kwh")) - F.col("usual"))
-    return examples.where(f"days_back = 0 AND history >= {LEAST_HISTORY}").select(
+    return examples.where(f"days_back = 0 AND history >= {least_history}").select(
         *METER_POINT,
         "interval_start",
         "actual_kwh",

@@ -17,6 +17,7 @@ from tallywatt.session import checkpointed, side_by_side
 
 _DAY_KEY = (*METER_POINT, "usage_date")
 _DAYS_PER_PARTITION = 50_000
+_LEAST_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,8 @@ def _assign(days: DataFrame, clusters: int, seeds: Sequence[int]) -> DataFrame:
     count, varied = days.selectExpr("count(*)", "min(xxhash64(shape)) < max(xxhash64(shape))").first()
     if not varied:
         return days.withColumn("cluster", F.lit(0))
-    in_fixed_order = days.repartition(count // _DAYS_PER_PARTITION + 1, *_DAY_KEY).sortWithinPartitions(*_DAY_KEY)
+    partitions = max(count // _DAYS_PER_PARTITION + 1, _LEAST_PARTITIONS)
+    in_fixed_order = days.repartition(partitions, *_DAY_KEY).sortWithinPartitions(*_DAY_KEY)
     starts = [KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-4, predictionCol="cluster") for seed in seeds]
     training = checkpointed(in_fixed_order.select("features"))
     fits = side_by_side(days.sparkSession, *(partial(start.fit, training) for start in starts))

@@ -9,10 +9,15 @@ from tallywatt.models.features import MOST_PLAUSIBLE_KWH
 from tallywatt.operators.pricing import has_rate
 from tallywatt.operators.readings import of_fuel
 from tallywatt.schemas import ELECTRICITY, METER_POINT, POUNDS_SUM
+from tallywatt.session import checkpointed
 
-# A supply's daily cost is judged from this many days before now.
+# A supply's daily cost is judged from this many days before now, if it has priced readings in them.
 RECENT_DAYS = 28
 
+# What a daily cost can rest on, from the best to the weakest.
+BASES = ("recent_days", "earlier_days", "mean_price", "nothing")
+_RECENT, _EARLIER, _UNPRICED, _NOTHING = range(len(BASES))
+
 # The range reaches this many standard deviations either way, which holds about nine bills in ten.
 RANGE_WIDTH = 1.645
 
@@ -21,29 +26,36 @@ _ASSUMED_VARIATION = 0.4
 
 
 def project_month_end(usage: DataFrame, now: int, zone: str = BILLING_ZONE) -> DataFrame:
-    """For each account with recent priced electricity: the month's cost so far, its projection and a likely range.
+    """For each account with electricity usage: the month's cost so far, its projection and a likely range.
 
-    Each supply is projected on its own. The part of the month that its readings don't cover yet, late days
-    included, is charged at its recent daily cost. The range allows both for days varying and for that
-    daily cost being judged from few of them. Usage that starts at or after ``now`` is ignored.
+    Each supply is projected on its own. The part of the month that its priced readings don't cover yet, late days
+    included, is charged at its daily cost. That is taken from its ``recent_days``, or else from its ``earlier_days``,
+    or else from its unpriced kWh at the portfolio's ``mean_price``; with ``nothing`` to go by it is 0. An account's
+    ``basis`` is the weakest among its supplies. The range allows for days varying and for the daily cost being
+    judged from few of them, and on a weaker basis for nothing being due. Usage from ``now`` on isn't looked at.
     """
     month_start, month_end = local_month_bounds(now, zone)
-    supplies = _recent_days(usage, now, month_start, zone).groupBy(*METER_POINT)
+    evidence = checkpointed(_evidence(usage, now, month_start, zone))
+    is_priced = F.col("basis") <= _EARLIER
+    mean_price = evidence.where(is_priced).selectExpr("try_divide(sum(amount), sum(kwh))").first()[0]
     uncovered = f"{month_end} - greatest(min(first_start), {month_start}) - nvl(sum(seconds_in_month), 0)"
-    outlooks = supplies.agg(
+    supplies = evidence.groupBy(*METER_POINT).agg(
         F.sum("cost_in_month").alias("cost_to_date"),
         F.expr(f"greatest({uncovered}, 0) / {DAY} AS days_left"),
-        F.sum("share_of_day").alias("days_seen"),
-        F.expr("sum(plausible_cost) / sum(share_of_day) AS daily_cost"),
-        F.expr("sum(pow(plausible_cost, 2) / share_of_day) AS sum_of_squares"),
+        *(F.min_by(name, "basis").alias(name) for name in ("basis", "days_seen", "amount", "sum_of_squares")),
     )
-    scatter = "greatest(sum_of_squares - days_seen * pow(daily_cost, 2), 0)"
-    daily_variance = f"({scatter} + pow({_ASSUMED_VARIATION} * daily_cost, 2)) / greatest(days_seen, 1)"
+    to_pounds = F.when(is_priced, 1.0).when(F.col("basis") == _UNPRICED, F.lit(mean_price).cast("double"))
+    outlooks = supplies.withColumn("to_pounds", to_pounds).withColumn("daily", F.expr("amount / days_seen"))
+    scatter = "greatest(sum_of_squares - days_seen * pow(daily, 2), 0)"
+    daily_variance = f"({scatter} + pow({_ASSUMED_VARIATION} * daily, 2)) / greatest(days_seen, 1)"
+    doubt = f"IF(basis = {_RECENT}, 0, pow(daily * days_left / {RANGE_WIDTH}, 2))"
+    variance = f"({daily_variance} * days_left * (1 + days_left / days_seen) + {doubt}) * pow(to_pounds, 2)"
     accounts = outlooks.groupBy("account_id").agg(
         F.count("*").alias("supplies"),
+        F.expr(f"max(IF(to_pounds IS NULL, {_NOTHING}, basis)) AS basis"),
         sum_or_zero("cost_to_date", POUNDS_SUM).alias("cost_to_date"),
-        sum_or_zero(F.expr("daily_cost * days_left"), "double").alias("to_come"),
-        sum_or_zero(F.expr(f"{daily_variance} * days_left * (1 + days_left / days_seen)"), "double").alias("variance"),
+        sum_or_zero(F.expr("daily * days_left * to_pounds"), "double").alias("to_come"),
+        sum_or_zero(F.expr(variance), "double").alias("variance"),
     )
     projected, margin = F.expr("cost_to_date + to_come"), F.sqrt("variance") * RANGE_WIDTH
     nothing_more = F.least(projected, "cost_to_date")
@@ -56,26 +68,34 @@ def project_month_end(usage: DataFrame, now: int, zone: str = BILLING_ZONE) -> D
         "account_id",
         month_label(local_date(F.lit(now), zone)).alias("period"),
         "supplies",
+        F.get(F.lit(list(BASES)), "basis").alias("basis"),
         "cost_to_date",
         *(cost.cast(POUNDS_SUM).alias(name) for name, cost in costs.items()),
     )
 
 
-def _recent_days(usage: DataFrame, now: int, month_start: int, zone: str) -> DataFrame:
-    """Totals per supply and day. An absurd reading is billed, but isn't expected to happen again."""
-    start, length = F.col("interval_start"), F.expr("interval_end - interval_start")
+def _evidence(usage: DataFrame, now: int, month_start: int, zone: str) -> DataFrame:
+    """Totals per supply and ``basis``, an index into ``BASES``. The ``amount`` is pounds, or kWh where unpriced.
+
+    An absurd reading is billed, but isn't expected to happen again.
+    """
+    start, length, kwh = F.col("interval_start"), F.expr("interval_end - interval_start"), F.col("consumption")
     cost = in_pounds(F.col("reduced_price_inc_vat"))
-    recent_from = now - RECENT_DAYS * DAY
-    typical = (start >= recent_from) & F.col("consumption").between(0, length / HALF_HOUR * MOST_PLAUSIBLE_KWH)
-    return (
-        of_fuel(usage, ELECTRICITY)
-        .where(has_rate() & (start >= min(month_start, recent_from)) & (start < now))
-        .groupBy(*METER_POINT, local_date(start, zone))
-        .agg(
-            F.min(start).alias("first_start"),
-            F.sum(F.when(start >= month_start, cost)).alias("cost_in_month"),
-            F.sum(F.when(start >= month_start, length)).alias("seconds_in_month"),
-            F.sum(F.when(typical, cost)).cast("double").alias("plausible_cost"),
-            (F.sum(F.when(typical, length)) / DAY).alias("share_of_day"),
-        )
+    typical = (start < now) & kwh.between(0, length / HALF_HOUR * MOST_PLAUSIBLE_KWH)
+    billed = has_rate() & (start >= month_start) & (start < now)
+    by_age = F.when(start < now - RECENT_DAYS * DAY, _EARLIER).otherwise(_RECENT)
+    basis = F.when(~typical, _NOTHING).when(~has_rate(), _UNPRICED).otherwise(by_age)
+    days = of_fuel(usage, ELECTRICITY).groupBy(*METER_POINT, basis.alias("basis"), local_date(start, zone))
+    days = days.agg(
+        F.min(start).alias("first_start"),
+        F.sum(F.when(billed, cost)).alias("cost_in_month"),
+        F.sum(F.when(billed, length)).alias("seconds_in_month"),
+        F.sum(F.when(has_rate(), cost).otherwise(kwh)).cast("double").alias("amount"),
+        F.sum(kwh).cast("double").alias("kwh"),
+        (F.sum(length) / DAY).alias("days_seen"),
+    )
+    return days.groupBy(*METER_POINT, "basis").agg(
+        F.min("first_start").alias("first_start"),
+        *(F.sum(name).alias(name) for name in ("cost_in_month", "seconds_in_month", "amount", "kwh", "days_seen")),
+        F.expr("sum(pow(amount, 2) / days_seen) AS sum_of_squares"),
     )

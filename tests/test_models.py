@@ -1,8 +1,10 @@
 """The models against a brute-force fit, against held-out data, and on too little data."""
 
 import random
+from collections import Counter
 from decimal import ROUND_HALF_UP, Decimal
 from statistics import mean
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -150,6 +152,40 @@ def test_models_cope_with_no_data_and_with_data_that_never_varies(spark, days):
     assert [score < 0.5 for (score,) in tuples(nights, "score")] == [True] * max(days - 1, 0)
 
 
+def test_tomorrow_follows_a_drifting_series_and_short_histories_get_a_forecast_too(spark):
+    dice, rows, latest, usual = random.Random(4), [], {}, {}
+    for account, days in enumerate([1, 2] + [30] * 8):
+        levels = np.exp(np.cumsum([dice.gauss(0, 0.2) for _ in range(days)])).round(3).tolist()
+        rows += [reading(FIRST_DAY + 1800 * n, levels[n // 48], account_id=account) for n in range(48 * days)]
+        latest[account], usual[account] = levels[-1], mean(levels[-forecast.HISTORY :])
+
+    with mock.patch.object(forecast, "fit_linear", wraps=forecast.fit_linear) as fit:
+        predicted = forecast.forecast_next_day(clean_readings(frame(spark, "meter_readings", rows))).collect()
+
+    assert fit.call_args.args[0].count() == len(rows) - 48 * len(latest)
+    assert Counter(row.account_id for row in predicted) == dict.fromkeys(latest, 48)
+    # The best guess for a random walk is its last value, far from the mean that the regression starts at.
+    error = mean(abs(row.predicted_kwh - latest[row.account_id]) for row in predicted)
+    assert error < 0.35 * mean(abs(usual[account] - latest[account]) for account in latest)
+
+
+def test_every_account_gets_a_projection_and_is_told_its_basis(spark):
+    book = book_of(spark, [agreement(account_id=account) for account in (1, 2, 4)], [rate(20)])
+    days = {1: (0, 10), 2: (-60, 5), 3: (0, 20), 4: (0, 9000)}
+    rows = [reading(FIRST_DAY + day * DAY, kwh, length=DAY, account_id=account) for account, (day, kwh) in days.items()]
+    usage = book.price_provisional(frame(spark, "meter_readings", rows), FIRST_DAY)
+
+    projections = project_month_end(usage, now=FIRST_DAY + 10 * DAY)
+
+    assert tuples(projections, "account_id", "basis", "cost_to_date", "projected_cost") == [
+        (1, "recent_days", Decimal("2.1"), 31 * Decimal("2.1")),
+        (2, "earlier_days", 0, 31 * Decimal("1.05")),
+        (3, "mean_price", 0, 31 * Decimal("4.2")),
+        (4, "nothing", 1890, 1890),
+    ]
+    assert tuples(projections.where("account_id IN (2, 3)"), "low_cost") == [(0,), (0,)]
+
+
 def test_most_bills_end_within_the_projected_range(spark):
     dice, accounts = random.Random(11), range(200)
     daily = [
