@@ -51,8 +51,9 @@ class Shape:
         """
 
         def checked(parsed: Column) -> Column:
-            has_list = [parsed["body"][name].isNotNull() for name in self.lists] or [F.lit(True)]
-            return F.when(_is_whole(parsed) & reduce(or_, has_list), parsed["body"])
+            body = parsed["fields"]["body"]
+            has_list = [body[name].isNotNull() for name in self.lists] or [F.lit(True)]
+            return F.when(_is_whole(parsed) & reduce(or_, has_list), body)
 
         return F.transform(F.array(_parse_body(self.schema)), checked)[0]
 
@@ -68,13 +69,20 @@ class Shape:
 
 
 def _parse_body(schema: str) -> Column:
-    """Parse the body as a field before another one: the parser alone would overlook text after its end."""
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"ended":true}'))
-    return F.from_json(wrapped, f"body {schema}, ended boolean, corrupt string", _STRICT_JSON)
+    """Parse the body as the first of two ``fields``: the parser alone would overlook text after its end.
+
+    The second is named after a hash of the body, so that no such text can pass for it.
+    """
+    wrapped = F.concat(F.lit('{"fields":{"body":'), "body", F.lit(',"'), _seal(), F.lit('":null}}'))
+    return F.from_json(wrapped, f"fields map<string, {schema}>, corrupt string", _STRICT_JSON)
+
+
+def _seal() -> Column:
+    return F.xxhash64("body").cast("string")
 
 
 def _is_whole(parsed: Column) -> Column:
-    return parsed["ended"] & parsed["corrupt"].isNull()
+    return (F.map_keys(parsed["fields"]) == F.array(F.lit("body"), _seal())) & parsed["corrupt"].isNull()
 
 
 def entry_table(parsed: DataFrame, listed: str, values: Mapping[str, Column], faults: Mapping[str, str]) -> DataFrame:
