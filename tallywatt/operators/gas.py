@@ -5,16 +5,21 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatt.functions.clock import BILLING_ZONE, local_month, month_label
-from tallywatt.functions.money import sum_or_zero
-from tallywatt.operators.joins import join_dimension
+from tallywatt.functions.clock import BILLING_ZONE, DAY, floor_to, local_month, month_label
+from tallywatt.functions.money import rounded_ratio, sum_or_zero
+from tallywatt.functions.tariff_codes import region_of
+from tallywatt.operators.joins import broadcast_if_small, join_dimension
 from tallywatt.operators.pricing import PriceBook, has_rate
 from tallywatt.operators.readings import latest_settled, of_fuel, paired_feeds
 from tallywatt.schemas import GAS, KWH_SUM, METER_POINT, POUNDS_SUM
 from tallywatt.session import checkpointed
 
-# The standard volume correction of 1.02264 times a typical 39.5 MJ per cubic metre, over 3.6 MJ per kWh.
-KWH_PER_CUBIC_METRE = Decimal("11.2206")
+# The standard correction of a metered volume for temperature and pressure, and the megajoules in a kWh.
+VOLUME_CORRECTION = Decimal("1.02264")
+MJ_PER_KWH = Decimal("3.6")
+
+# For a region and day without a published value: what those make of a typical 39.5 MJ per cubic metre.
+TYPICAL_KWH_PER_CUBIC_METRE = Decimal("11.2206")
 
 # A fast-feed value of more than this many times the settled one points to cubic metres.
 CUBIC_METRE_RATIO = 5
@@ -37,23 +42,34 @@ def gas_unit_audit(delivered: DataFrame) -> DataFrame:
     )
 
 
+def conversion_factors(calorific_values: DataFrame) -> DataFrame:
+    """The ``kwh_per_m3`` of each region and UTC day, to 4 places, from its last publication of a positive value."""
+    usable = calorific_values.where("mj_per_m3 > 0").withColumn("region", F.upper(F.trim("region")))
+    factor = rounded_ratio(F.max_by("mj_per_m3", "publication_id") * F.lit(VOLUME_CORRECTION), F.lit(MJ_PER_KWH), 4)
+    return usable.groupBy("region", "day_start").agg(factor.cast("decimal(8,4)").alias("kwh_per_m3"))
+
+
 def monthly_gas_bills(
-    delivered: DataFrame, book: PriceBook, zone: str = BILLING_ZONE, kwh_per_cubic_metre: Decimal = KWH_PER_CUBIC_METRE
+    delivered: DataFrame, book: PriceBook, calorific_values: DataFrame, zone: str = BILLING_ZONE
 ) -> DataFrame:
     """Each account's priced settled gas per month, in kWh and pounds at the base rate.
 
-    The readings of meters that ``gas_unit_audit`` finds to be in cubic metres are converted first, and
-    make up ``converted_kwh``. Those of meters it can't tell count as kWh, and make up ``unverified_kwh``.
+    The readings of meters that ``gas_unit_audit`` finds to be in cubic metres are converted first, by the
+    calorific value of their tariff's region on the day they start, and make up ``converted_kwh``. Those of meters
+    it can't tell count as kWh, and make up ``unverified_kwh``.
     """
     units = checkpointed(gas_unit_audit(delivered).where("unit <> 'kwh'").select(*METER_POINT, "meter", "unit"))
     rated = book.rate_settled(latest_settled(of_fuel(delivered, GAS), with_meter=True)).where(has_rate())
     same_meter = F.expr(" AND ".join(f"reading.{name} = audited.{name}" for name in (*METER_POINT, "meter")))
     with_unit = join_dimension(
-        rated.alias("reading"), units.alias("audited"), same_meter, units.count(), spread_by=F.col("interval_start")
+        rated.alias("reading"), units.alias("audited"), same_meter, units.count(), METER_POINT, ["interval_start"]
     )
-    kwh = F.expr(f"IF(unit = 'm3', round(consumption * {kwh_per_cubic_metre}, 4), consumption)")
+    factors = checkpointed(conversion_factors(calorific_values))
+    placed = with_unit.withColumns({"region": region_of(F.col("tariff")), "day_start": floor_to("interval_start", DAY)})
+    converted = f"round(consumption * nvl(kwh_per_m3, {TYPICAL_KWH_PER_CUBIC_METRE}), 4)"
     return (
-        with_unit.withColumn("kwh", kwh)
+        placed.join(broadcast_if_small(factors, factors.count()), ["region", "day_start"], "left")
+        .withColumn("kwh", F.expr(f"IF(unit = 'm3', {converted}, consumption)"))
         .groupBy("reading.account_id", local_month("interval_start", zone).alias("period"))
         .agg(
             F.count("*").alias("readings"),

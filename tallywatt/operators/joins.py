@@ -1,21 +1,35 @@
-"""Joins that stay hash joins and stay balanced, whatever the size of the sides and however hot a key is."""
+"""Joins that stay equality joins and stay balanced, whatever the size of the sides and however hot a key is."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from tallywatt.functions.clock import time_cell
+from tallywatt.functions.clock import HALF_HOURS_A_DAY, time_cell
 from tallywatt.session import checkpointed
 
-BROADCAST_ROWS_SETTING = "spark.tallywatt.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 4_000_000
+BROADCAST_BYTES_SETTING = "spark.tallywatt.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 256 << 20
 SALTS = 16
 
+# What a row of a broadcast hash table takes besides its fields, and what a code, serial or comment takes in it.
+_ROW_BYTES = 48
+_TEXT_BYTES = 48
+
 
 def fits_broadcast(rows: DataFrame, at_most: int) -> bool:
-    """Whether ``rows``, known to number ``at_most``, are within the session's broadcast limit."""
-    return at_most <= int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    """Whether ``rows``, known to number ``at_most``, are at their width within the session's broadcast limit."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return at_most * (_ROW_BYTES + _width(rows.schema)) <= limit
+
+
+def _width(kind: DataType) -> int:
+    if isinstance(kind, StructType):
+        return 8 + sum(_width(field.dataType) for field in kind)
+    if isinstance(kind, ArrayType):
+        return 16 + HALF_HOURS_A_DAY * _width(kind.elementType)
+    return _TEXT_BYTES if isinstance(kind, StringType) else 8
 
 
 def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
@@ -23,16 +37,30 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows, at_most) else rows
 
 
-def join_dimension(facts: DataFrame, dimension: DataFrame, on: Column, at_most: int, spread_by: Column) -> DataFrame:
-    """Left-join a table of ``at_most`` rows to far more numerous facts.
+def join_dimension(
+    facts: DataFrame, dimension: DataFrame, on: Column, at_most: int, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join a table of ``at_most`` rows to far more numerous facts. ``on`` makes both sides' ``keys`` equal.
 
-    A small dimension is broadcast. A large one is copied for each salt and the facts of a key are dealt
-    out by ``spread_by``; adaptive execution splits whatever is still too large after that.
+    A small dimension is broadcast. Otherwise the facts of each hot key are dealt out over the salts by the columns
+    ``spread_by``, and only that key's rows of the dimension are copied. Adaptive execution picks the kind of join
+    and splits whatever is still too large.
     """
     if fits_broadcast(dimension, at_most):
         return facts.join(F.broadcast(dimension), on, "left")
-    salted = dimension.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS salt").hint("shuffle_hash")
-    return facts.join(salted, on & (F.pmod(F.xxhash64(spread_by), F.lit(SALTS)) == F.col("salt")), "left").drop("salt")
+    key = F.xxhash64(F.lit(0), *(F.col(name).cast("string") for name in keys))
+    is_hot = key.isin(_hot_values(facts, key))
+    dealt = facts.withColumn("fact_salt", F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))).otherwise(0))
+    copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
+    return dealt.join(copied, on & (F.col("fact_salt") == F.col("salt")), "left").drop("fact_salt", "salt")
+
+
+def _hot_values(rows: DataFrame, key: Column) -> list[int]:
+    """The values that alone fill half a shuffle partition, of which there are at most twice as many as partitions."""
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = dict(rows.select(key.alias("key")).rollup("key").count().orderBy(F.desc("count")).head(most + 1))
+    total = counts.pop(None, 0)
+    return [value for value, count in counts.items() if count * most > total]
 
 
 class Spans:

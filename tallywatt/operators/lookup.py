@@ -56,6 +56,7 @@ class DatedLookup:
     def _attach(self, facts: DataFrame, start: str, end: str) -> DataFrame:
         sides = {f"dated_{number}": part for number, part in enumerate(self._parts)}
         joined = facts.alias("fact")
+        spread_by = [start, "fact.meter_point"] if "meter_point" in facts.columns else [start]
         for side, part in sides.items():
             tests = [
                 *(f"{side}.{key} = fact.{key}" for key in self._keys),
@@ -65,8 +66,9 @@ class DatedLookup:
             on = F.expr(" AND ".join(tests))
             if part.span:
                 on &= F.col(f"{side}.cell") == time_cell(start, span=part.span)
-            ranges = part.rows.select("*", "claim.*").alias(side)
-            joined = join_dimension(joined, ranges, on, part.at_most, spread_by=time_cell(start))
+            ranges = part.rows.select("*", "claim.*").drop("claim", "age").alias(side)
+            joined = join_dimension(joined, ranges, on, part.at_most, self._keys, spread_by)
+            joined = joined.drop(*(F.col(f"{side}.{key}") for key in self._keys))
         found = (f"coalesce({', '.join(f'{side}.{value}' for side in sides)}) AS {value}" for value in self._values)
         return joined.selectExpr("fact.*", *found)
 

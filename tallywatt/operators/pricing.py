@@ -15,9 +15,20 @@ from tallywatt.functions.tariff_codes import USUAL_NIGHT, NightWindow, register_
 from tallywatt.operators.joins import join_dimension
 from tallywatt.operators.lookup import DatedLookup
 from tallywatt.operators.readings import valid_settled
-from tallywatt.operators.tariffs import current_tariff, tariff_lookup
+from tallywatt.operators.tariffs import HOLDER, current_tariff, tariff_lookup
 from tallywatt.operators.versions import latest_version
-from tallywatt.schemas import ELECTRICITY, FUELS, GAS, PENCE, RATE, RATE_COLUMNS, RATE_KEY, RATE_SERIES, READING_KEY
+from tallywatt.schemas import (
+    ELECTRICITY,
+    FUELS,
+    GAS,
+    ORIGIN,
+    PENCE,
+    RATE,
+    RATE_COLUMNS,
+    RATE_KEY,
+    RATE_SERIES,
+    READING_KEY,
+)
 from tallywatt.session import side_by_side
 
 OVERRIDE_RATES = ("override_exc_vat", "override_inc_vat")
@@ -56,9 +67,13 @@ class PriceBook:
 
         A reading that straddles two agreements or two rates is contained in neither and gets nulls.
         """
-        held = self._tariffs.containing(readings)
-        promoted = self._overrides.containing(held) if self._overrides else _without_overrides(held)
-        return self.rate_under_tariff(promoted.drop("comment"))
+        if self._overrides is None:
+            return self.with_base_rates(readings)
+        return self.rate_under_tariff(self._overrides.containing(self._tariffs.containing(readings)).drop("comment"))
+
+    def with_base_rates(self, readings: DataFrame) -> DataFrame:
+        """Like ``rate_settled`` without promotions, which never decide whether a reading has a rate."""
+        return self.rate_under_tariff(_without_overrides(self._tariffs.containing(readings)).drop("comment"))
 
     def rate_under_tariff(self, readings: DataFrame) -> DataFrame:
         """Add the register and four rates to readings that already carry a ``tariff`` and the ``OVERRIDE_RATES``."""
@@ -97,7 +112,8 @@ class PriceBook:
             current_tariff(self.agreements, now).alias("held"),
             F.expr("reading.account_id = held.account_id AND reading.fuel = held.fuel"),
             at_most=self._agreement_count,
-            spread_by=F.col("interval_start"),
+            keys=HOLDER,
+            spread_by=["meter_point", "interval_start"],
         ).selectExpr("reading.*", "coalesce(held.tariff, '') AS tariff")
         zero = F.lit(0).cast(PENCE)
         return labelled.withColumns({name: F.coalesce(price, zero) for name, price in _prices().items()})
@@ -124,8 +140,8 @@ def priced(rated: DataFrame) -> DataFrame:
 def unpriced(rated: DataFrame) -> DataFrame:
     """The rated readings that ``priced`` drops, with ``no_tariff`` or ``no_price`` as the ``reason``."""
     reason = "IF(tariff IS NULL, 'no_tariff', 'no_price') AS reason"
-    columns = [*READING_KEY, "meter", "consumption", "tariff", "rate_type", reason, "ingest_seq"]
-    return rated.where(~has_rate()).selectExpr(*columns)
+    columns = [*READING_KEY, "meter", "consumption", "tariff", "rate_type", reason]
+    return rated.where(~has_rate()).selectExpr(*columns, *(name for name in ORIGIN if name in rated.columns))
 
 
 def unpriced_readings(delivered: DataFrame, book: PriceBook) -> DataFrame:

@@ -137,7 +137,8 @@ def rate_coverage_gaps(spans: DataFrame, unit_rates: DataFrame, period_start: in
             holes.alias("hole"),
             same_series,
             at_most=holes.count(),
-            spread_by=F.col("account_id"),
+            keys=RATE_SERIES,
+            spread_by=["account_id"],
         )
         .selectExpr(
             *HOLDER,

@@ -48,7 +48,8 @@ def billing_year(spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, n
 
 def gas_bill_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's gas bill per month, with the readings of meters that settle in cubic metres converted to kWh."""
-    return gas.monthly_gas_bills(read(spark, data_dir, "meter_readings"), price_book(spark, data_dir, promotions=False))
+    delivered, book = read(spark, data_dir, "meter_readings"), price_book(spark, data_dir, promotions=False)
+    return gas.monthly_gas_bills(delivered, book, read(spark, data_dir, "calorific_values"))
 
 
 def costliest_half_hours(spark: SparkSession, data_dir: str) -> DataFrame:

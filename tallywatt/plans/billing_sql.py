@@ -45,10 +45,15 @@ BILLING_MONTH = totals_of(BILLING_HALF_HOUR, "%Y-%m")
 BILLING_YEAR = totals_of(BILLING_HALF_HOUR, "%Y")
 
 GAS_BILL_MONTH = f"""
-    WITH converted AS (
+    WITH factors AS (
+        SELECT upper(trim(region)) AS letter, day_start,
+               {ratio("arg_max(mj_per_m3, publication_id)::DECIMAL(20,4) * 102264", "360000", 4, 8)} AS factor
+        FROM calorific_values WHERE mj_per_m3 > 0 GROUP BY ALL
+    ), converted AS (
         SELECT account_id, {_MONTH} AS period, unit, rate_inc_vat,
-               round(u.consumption::DECIMAL(20,4) * CASE WHEN unit = 'm3' THEN 11.2206 ELSE 1.0000 END, 4) AS energy
+               round(u.consumption::DECIMAL(20,4) * if(unit = 'm3', coalesce(factor, 11.2206), 1.0000), 4) AS energy
         FROM ({PRICE_SETTLED_READINGS}) u JOIN ({GAS_UNIT_AUDIT}) USING (account_id, meter_point, meter)
+        LEFT JOIN factors ON letter = right(tariff, 1) AND day_start = interval_start // 86400 * 86400
         WHERE fuel = 'gas'
     )
     SELECT account_id, period, count(*) AS readings, sum(energy)::DECIMAL(22,4) AS kwh,

@@ -37,6 +37,9 @@ ENTRY_ORDER = ("doc_id", "entry_no")
 # The same for two usage rows: "settled" sorts after "provisional", and then the later delivery wins.
 USAGE_ORDER = ("feed", "ingest_seq")
 
+# Where a stored reading came from: a numbered delivery or a landed document, and when that arrived.
+ORIGIN = ("ingest_seq", "doc_id", "arrived_at")
+
 RATE_COLUMNS = ("rate_exc_vat", "rate_inc_vat", "reduced_rate_exc_vat", "reduced_rate_inc_vat")
 USAGE_COLUMNS = (
     *READING_KEY,
@@ -95,4 +98,6 @@ INPUT_SCHEMAS = {
     "fast_feed_docs": """
         doc_id bigint, endpoint string, account_id bigint, fuel string, meter_point string, entity_id string,
         fetched_at timestamp, body string""",
+    "calorific_values": """
+        publication_id bigint, region string, day_start bigint, mj_per_m3 decimal(8,4)""",
 }

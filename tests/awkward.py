@@ -17,6 +17,7 @@ from tests.support import (
     agreement,
     at,
     document,
+    exact,
     iso,
     moment,
     override,
@@ -137,7 +138,11 @@ class AwkwardTables:
             whole = json.dumps(body())
             return self.rarely(self.rarely(whole, whole[:-1], whole[: len(whole) // 2], whole + " x"), *BROKEN_BODIES)
 
-        return self.with_repeats([document(next(self.ids), text(), **request()) for _ in range(count)])
+        def fetched(doc_id):
+            """Over four days and not in order of the ids, so that older documents also land after newer ones."""
+            return document(doc_id, text(), **request(), fetched_at=moment(AS_OF - doc_id * 5 % 8 * 43_200))
+
+        return self.with_repeats([fetched(next(self.ids)) for _ in range(count)])
 
     def entries(self, entry, most=12):
         return [self.rarely(entry(), None) for _ in range(self.random.randrange(most))]
@@ -236,6 +241,13 @@ class AwkwardTables:
             *self.documents(20, lambda: {"resources": self.entries(resource, 4)}, of_account("entity")),
         ]
 
+    def calorific_values(self):
+        def row(number):
+            value = self.rarely(exact(self.random.randrange(380_000, 410_000) / 10_000), None, exact(0), exact(-1))
+            return number, self.pick("A", "a", " A ", "B"), self.pick(*BUSY_DAYS) // 86400 * 86400, value
+
+        return [row(number) for number in range(30)] * 2
+
 
 def write_awkward_tables(folder, seed=1):
     tables = AwkwardTables(seed)

@@ -37,7 +37,8 @@ def test_gas_in_cubic_metres_is_recognised_and_converted_for_the_bill(spark):
     fast = [settled[0] | {"meter": "fast-feed", "consumption": 11}, settled[1] | {"meter": "fast-feed"}]
     delivered = frame(spark, "meter_readings", settled + fast)
 
-    bills = monthly_gas_bills(delivered, book_of(spark, [agreement(GAS_FLAT)], [rate(20, GAS_FLAT)]))
+    book = book_of(spark, [agreement(GAS_FLAT)], [rate(20, GAS_FLAT)])
+    bills = monthly_gas_bills(delivered, book, frame(spark, "calorific_values", []))
 
     assert tuples(gas_unit_audit(delivered), "meter_point", "unit") == [("a", "m3"), ("b", "kwh"), ("c", "unknown")]
     assert tuples(bills) == [(1, "2025-01", 3, Decimal("13.2206"), Decimal("11.2206"), 1, Decimal("2.776326"))]

@@ -1,11 +1,13 @@
 """The dated lookup finds what a scan over all rows finds, on every path that it can take."""
 
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import DAY
-from tallywatt.operators.joins import BROADCAST_ROWS_SETTING
+from tallywatt.operators.joins import BROADCAST_BYTES_SETTING, SALTS
 from tallywatt.operators.lookup import SMALL_GROUP, DatedLookup
 from tallywatt.operators.precedence import claims, ranges_of_any_groups, ranges_of_small_groups, timeline
 from tallywatt.schemas import NO_END
@@ -39,7 +41,7 @@ def winner(rows, owner, start, end):
 @pytest.mark.parametrize("dense", [False, True], ids=["by key", "by day"])
 def test_lookup_agrees_with_a_scan(spark, dense, largest, broadcast):
     session = spark.newSession()
-    session.conf.set(BROADCAST_ROWS_SETTING, "1000000" if broadcast else "0")
+    session.conf.set(BROADCAST_BYTES_SETTING, "100000000" if broadcast else "0")
     dice = random.Random(largest + dense)
     rows = dated_rows(dice, [largest, 1, 2, 3, 5, 8, 13])
     starts = [dice.choice([instant(dice)] * 9 + [0, NO_END - 1]) for _ in range(1500)]
@@ -52,6 +54,26 @@ def test_lookup_agrees_with_a_scan(spark, dense, largest, broadcast):
     assert tuples(found) == [(*fact, winner(rows, *fact)) for fact in sorted(facts)]
 
 
+def test_one_day_of_a_hot_account_spreads_over_all_salts_and_other_accounts_over_none(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "97")
+    facts = session.range(9000, numPartitions=2).selectExpr(
+        "IF(id % 3 = 0, 0, id % 900) AS owner", "string(id % 7) AS meter_point", f"{ORIGIN} + id % 47 * 1800 AS instant"
+    )
+    dated = frame(session, DATED, [(owner, 0, NO_END, "a") for owner in range(900)])
+
+    found = DatedLookup(dated, ["owner"], ["label"]).at(facts, "instant")
+
+    placed = found.select("owner", F.spark_partition_id(), "label").collect()
+    assert [label for *_, label in placed] == ["a"] * 9000
+    tasks = Counter(owner for owner, *_ in set(placed))
+    # Two salts may hash to one partition.
+    assert tasks.pop(0) >= SALTS - 3 and set(tasks.values()) == {1}
+
+
 @pytest.mark.parametrize("resolve", [ranges_of_small_groups, ranges_of_any_groups])
 def test_nested_rows_give_at_most_two_ranges_each(spark, resolve):
     nested = frame(spark, DATED, [(1, depth, 1000 - depth, "a") for depth in range(100)])
