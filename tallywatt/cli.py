@@ -1,6 +1,7 @@
 """The command line: ``python -m tallywatt <command>``, or the same module under ``spark-submit``."""
 
 import argparse
+import inspect
 import time
 from collections.abc import Callable, Sequence
 from decimal import Decimal
@@ -11,14 +12,17 @@ from zoneinfo import available_timezones
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.functions.clock import BILLING_ZONE
+from tallywatt.functions.periods import HALF_HOURLY, Period
 from tallywatt.functions.tariff_codes import USUAL_NIGHT, NightWindow
 from tallywatt.jobs.create_tables import USUAL_SOURCES, create_tables
-from tallywatt.jobs.gap_fill import import_fast_feed
+from tallywatt.jobs.gap_fill import import_fast_feed, retire_overtaken
 from tallywatt.jobs.refresh import refresh_daily_bills
 from tallywatt.jobs.supplier_import import DEFAULT_OPTIONS, ImportOptions, import_supplier_feed
 from tallywatt.jobs.upgrade import upgrade_rate_table
 from tallywatt.jobs.usage import price_history, retry_unpriced, stored_price_book
 from tallywatt.jobs.views import publish_views, summarise_views
+from tallywatt.plans.pricing import supply_status
+from tallywatt.plans.readings import usage_by_period
 from tallywatt.session import build_session
 from tallywatt.sources import fast_feed
 from tallywatt.sources.exports import EXPORT_FORMATS, export
@@ -56,7 +60,7 @@ _STREAMS = {
     "usage": "meter_readings",
     "daily-bills": "meter_readings",
     "settlement-differences": "meter_readings",
-    "half-hours": "energy_samples",
+    "sums": "energy_samples",
     "reporting-spells": "energy_samples",
     "consumption-pages": "consumption_pages",
     "current-readings": fast_feed.SOURCE,
@@ -80,7 +84,8 @@ _OPTIONS = {
     "--now": {"type": int, "help": "the current time in epoch seconds; by default the clock's"},
     "--zone": {"type": time_zone, "default": BILLING_ZONE, "help": "time zone of the reports"},
     "--newest-first": {"action": "store_true", "help": "sort the views"},
-    "--bill-provisional": {"action": "store_true", "help": "include provisional readings in the bill views"},
+    "--settled-only": {"action": "store_true", "help": "leave provisional readings out of the bill views"},
+    "--period": {"type": Period, "default": HALF_HOURLY, "help": "what to sum samples over, such as PT15M or P1D"},
     "--sql": {"help": "a query over the views; by default each view is summarised"},
     "--out": {"help": "new folder for the whole result; by default its first rows are shown"},
     "--format": {"type": str.lower, "choices": EXPORT_FORMATS, "default": "csv", "help": "format of the output files"},
@@ -149,6 +154,11 @@ def _import_fast_feed(spark: SparkSession, args: Arguments) -> None:
     import_fast_feed(_store(spark, args), _input(spark, args), _now(args), args.night)
 
 
+def _retire_overtaken(spark: SparkSession, args: Arguments) -> None:
+    """Remove the provisional readings that later settled ones have overtaken."""
+    retire_overtaken(_store(spark, args))
+
+
 def _refresh(spark: SparkSession, args: Arguments) -> None:
     """Import both feeds and publish the daily bills."""
     refresh_daily_bills(_store(spark, args), _input(spark, args), _now(args), _import_options(args), args.zone)
@@ -156,7 +166,7 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
 
 def _views(spark: SparkSession, args: Arguments) -> None:
     """Publish the report views, and query or summarise them."""
-    names = publish_views(_store(spark, args), args.zone, args.newest_first, args.bill_provisional)
+    names = publish_views(_store(spark, args), args.zone, args.newest_first, args.settled_only)
     _deliver(spark.sql(args.sql) if args.sql else summarise_views(spark, names), args)
 
 
@@ -172,7 +182,19 @@ def _resources(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Show or export the result of a ready-made query over Parquet input tables."""
-    _deliver(args.query(spark, args.input), args)
+    options = {"now": _now(args), "zone": args.zone, "period": args.period}
+    accepted = {name: options[name] for name in inspect.signature(args.query).parameters if name in options}
+    _deliver(args.query(spark, args.input, **accepted), args)
+
+
+def _status(spark: SparkSession, args: Arguments) -> None:
+    """Show or export each supply's tariff, period awaiting settlement and spend in the month."""
+    _deliver(supply_status(spark, args.input, _now(args), args.zone), args)
+
+
+def _resample(spark: SparkSession, args: Arguments) -> None:
+    """Show or export the fine samples, summed over a period."""
+    _deliver(usage_by_period(spark, args.input, args.period, args.zone), args)
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
@@ -183,7 +205,7 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
         "usage": partial(readings.maintain_usage, current_book=book, clock=partial(_now, args)),
         "daily-bills": partial(readings.maintain_daily_bills, current_book=book, zone=args.zone),
         "settlement-differences": readings.maintain_settlement_differences,
-        "half-hours": samples.maintain_half_hours,
+        "sums": partial(samples.maintain_sums, period=args.period),
         "reporting-spells": samples.maintain_reporting_spells,
         "consumption-pages": responses.maintain_landed_readings,
         "current-readings": responses.maintain_current_readings,
@@ -198,12 +220,15 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "retry-unpriced": (_retry_unpriced, (*_STORE, "--night")),
     "import-supplier": (_import_supplier, _IMPORT),
     "import-fast-feed": (_import_fast_feed, (*_STORE, *_INPUT, "--night", "--now")),
+    "retire-overtaken": (_retire_overtaken, _STORE),
     "refresh": (_refresh, (*_IMPORT, "--now", "--zone")),
-    "views": (_views, (*_STORE, "--zone", "--newest-first", "--bill-provisional", "--sql", *_OUTPUT)),
+    "views": (_views, (*_STORE, "--zone", "--newest-first", "--settled-only", "--sql", *_OUTPUT)),
     "current": (_current, (*_INPUT, *_OUTPUT)),
     "resources": (_resources, (*_INPUT, *_OUTPUT)),
-    "query": (_query, ("query", "--input", *_OUTPUT)),
-    "stream": (_stream, ("table", *_STORE, *_INPUT, "--night", "--now", "--zone", "--every")),
+    "status": (_status, ("--input", "--now", "--zone", *_OUTPUT)),
+    "resample": (_resample, ("--input", "--period", "--zone", *_OUTPUT)),
+    "query": (_query, ("query", "--input", "--now", "--zone", "--period", *_OUTPUT)),
+    "stream": (_stream, ("table", *_STORE, *_INPUT, "--night", "--now", "--zone", "--period", "--every")),
 }
 
 

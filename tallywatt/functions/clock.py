@@ -107,9 +107,14 @@ def week_label(date: Column | str) -> Column:
     return F.format_string("%04dwk%02d", F.extract(F.lit("YEAROFWEEK"), date), F.weekofyear(date))
 
 
+def clock_label(seconds: Column | str) -> Column:
+    """A count of seconds as a date and time, like ``2025-01-03T23:30:00``."""
+    return F.translate(clock_face(seconds).cast("string"), " ", "T")
+
+
 def iso_label(seconds: Column | str) -> Column:
     """An instant in UTC, like ``2025-01-03T23:30:00+00:00``."""
-    return F.concat(F.translate(clock_face(seconds).cast("string"), " ", "T"), F.lit("+00:00"))
+    return F.concat(clock_label(seconds), F.lit("+00:00"))
 
 
 def parse_instant(text: Column, blank: int | None = None) -> Column:

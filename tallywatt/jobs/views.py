@@ -1,46 +1,135 @@
-"""The eleven reports as views that analysts can query in SQL."""
+"""The eleven reports as lasting views that analysts can query in SQL.
+
+A view in the catalog is kept as text, so the rules of ``operators.reports`` and ``operators.billing`` are stated here
+once more in SQL. The views outlive the session as far as the catalog does: with a metastore, for good.
+"""
 
 from collections.abc import Iterable
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywatt.functions.clock import BILLING_ZONE
-from tallywatt.jobs.upgrade import with_registers
-from tallywatt.operators import reports
-from tallywatt.operators.billing import GRAINS, bill_lines, roll_up
-from tallywatt.operators.tariffs import attach_threshold
-from tallywatt.schemas import BILLED_KWH_SUM, POUNDS_SUM, SETTLED
+from tallywatt.functions.clock import BILLING_ZONE, DAY
+from tallywatt.jobs.upgrade import upgrade_rate_table
+from tallywatt.operators.reports import POINTS_PER_PENNY
+from tallywatt.schemas import BILLED_KWH, BILLED_KWH_SUM, ELECTRICITY, NO_END, POUNDS, POUNDS_SUM, SETTLED
 from tallywatt.sources.store import PRICE, REDUCED_RATES, SAVING_SESSION, TARIFF, USAGE, Store
+from tallywatt.sources.table import Layout
 
 _BILL_PREFIX = "billing_e_"
 _BILL_TOTALS = {"kwh_total": BILLED_KWH_SUM, "kwh_offpeak": BILLED_KWH_SUM, "cost": POUNDS_SUM}
 
+# The label of each grain's period, from a line's local ``day`` and wall-clock ``period``.
+_PERIODS = {
+    "hour": "format_string('%s %02d:00:00', string(day), hour(period))",
+    "day": "string(day)",
+    "week": "format_string('%04dwk%02d', extract(YEAROFWEEK FROM day), weekofyear(day))",
+    "month": "substring_index(string(day), '-', 2)",
+    "year": "string(year(day))",
+}
+
 
 def publish_views(
-    store: Store, zone: str = BILLING_ZONE, newest_first: bool = False, bill_provisional: bool = False
+    store: Store, zone: str = BILLING_ZONE, newest_first: bool = False, settled_only: bool = False
 ) -> list[str]:
-    """Create or replace the report views in the store's session, and return their names.
+    """Create or replace the report views in the current database, and return their names. No row is touched.
 
-    The bills hold settled readings only, unless ``bill_provisional`` is set. The views show the tables as
-    they are now, whatever is imported meanwhile; publish again to catch up.
+    The views show whatever later jobs store, in every session of the catalog. The bills hold the readings of both
+    feeds unless ``settled_only`` is set. A filter on a bill's ``period`` reads only the partitions concerned; for
+    lines and hours, filter on their ``day``.
     """
-    usage, agreements = store[USAGE].read(), store[TARIFF].read()
-    billable = attach_threshold(usage if bill_provisional else usage.where(usage["feed"] == SETTLED), agreements)
-    lines = bill_lines(billable, zone)
+    upgrade_rate_table(store)
+    tables = {layout: store[layout].register() for layout in (USAGE, PRICE, REDUCED_RATES, TARIFF, SAVING_SESSION)}
+
+    def report(layout: Layout, columns: str, *instants: str) -> str:
+        readable = ", ".join(f"{_wall_clock(name, zone)} AS {name}" for name in instants)
+        return f"SELECT {columns.format(readable)} FROM {tables[layout]} stored"
+
+    def ordered(sql: str, column: str) -> str:
+        return f"{sql} ORDER BY {column} DESC" if newest_first else sql
+
+    validity, values = ("valid_from", "valid_to"), "{}, value_exc_vat, value_inc_vat, comment"
+    usage = """account_id, meter_point, {}, consumption, meter, tariff, fuel, rate_exc_vat, rate_inc_vat, price_exc_vat,
+        price_inc_vat, reduced_rate_inc_vat, reduced_rate_exc_vat, reduced_price_exc_vat, reduced_price_inc_vat"""
+    sessions = f"session_id, account_id, code, {{}}, points, floor(points / {POINTS_PER_PENNY}) AS reward"
+    lines = _lines(tables[USAGE], tables[TARIFF], zone, settled_only)
+    lines = _with_days(lines, store[USAGE].snapshot().partition_days)
     views = {
-        "usage_h": reports.usage_report(usage, zone),
-        "price_h": reports.price_report(with_registers(store[PRICE].read()), zone),
-        "reduced_rates_h": reports.reduced_rates_report(store[REDUCED_RATES].read(), zone, newest_first),
-        "tariff_h": reports.tariff_report(agreements, zone),
-        "saving_session_h": reports.saving_session_report(store[SAVING_SESSION].read(), zone, newest_first),
-        f"{_BILL_PREFIX}hh": bill_lines(billable, zone, newest_first),
-        **{_BILL_PREFIX + grain: roll_up(lines, grain, zone, newest_first) for grain in GRAINS},
+        "usage_h": report(USAGE, usage, "interval_start", "interval_end"),
+        "price_h": report(PRICE, f"{values}, tariff, rate_type", *validity),
+        "reduced_rates_h": ordered(report(REDUCED_RATES, values, *validity), "stored.valid_to"),
+        "tariff_h": report(TARIFF, "account_id, {}, tariff, offpeak_threshold", *validity),
+        "saving_session_h": ordered(report(SAVING_SESSION, sessions, "start_at", "end_at"), "stored.start_at"),
+        f"{_BILL_PREFIX}hh": ordered(lines, "interval_start"),
+        **{_BILL_PREFIX + grain: ordered(_totals(lines, grain), "period") for grain in _PERIODS},
     }
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
+    for name, sql in views.items():
+        store.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
     return list(views)
 
 
+def _wall_clock(seconds: str, zone: str) -> str:
+    local = f"unix_seconds(from_utc_timestamp(timestamp_seconds({seconds}), '{ZoneInfo(zone).key}'))"
+    return f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + CAST({local} AS INTERVAL SECOND)"
+
+
+def _lines(usage: str, agreements: str, zone: str, settled_only: bool) -> str:
+    """An account's agreements for one tariff are one row, in order of precedence, so no line is doubled."""
+    return f"""
+        SELECT account_id, meter_point, interval_start, interval_end, period, kwh_total,
+               IF(ppkwh > threshold, kwh_total, 0.000) AS kwh_peak,
+               IF(ppkwh <= threshold, kwh_total, 0.000) AS kwh_offpeak,
+               CAST(reduced_price_inc_vat * 0.01 AS {POUNDS}) AS cost, ppkwh, tariff AS tariffs, part
+        FROM (
+            SELECT *, {_wall_clock("interval_start", zone)} AS period,
+                   CAST(consumption AS {BILLED_KWH}) AS kwh_total, reduced_rate_inc_vat AS ppkwh,
+                   get(filter(held, one -> one.valid_from <= interval_start AND interval_end <= one.valid_to), 0)
+                       .offpeak_threshold AS threshold
+            FROM {usage} LEFT JOIN (
+                SELECT account_id, tariff,
+                       sort_array(collect_list(struct(~valid_from, valid_to, valid_from, offpeak_threshold))) AS held
+                FROM {agreements} GROUP BY account_id, tariff) USING (account_id, tariff)
+            WHERE fuel = '{ELECTRICITY}' {f"AND feed = '{SETTLED}'" if settled_only else ""})"""
+
+
+def _with_days(lines: str, partition_days: int) -> str:
+    """Add each line's local ``day`` from a calendar that names the partitions it can lie in.
+
+    A filter on the day then reaches the calendar, and Spark prunes the partitions by what is left of it. The days
+    before and after the calendar all lie in the two outermost partitions.
+    """
+    last = NO_END // DAY + 1
+    return f"""
+        SELECT /*+ BROADCAST(calendar) */ line.* EXCEPT (part), day
+        FROM ({lines}) line JOIN (
+            SELECT date_from_unix_date(int(id)) AS day,
+                   explode(sequence((id - 1) div {partition_days}, (id + 1) div {partition_days})) AS part
+            FROM range(-1, {last + 1})) calendar ON line.part = calendar.part AND date(period) = day
+        UNION ALL
+        SELECT * EXCEPT (part), date(period) FROM ({lines})
+        WHERE part IN (0, {NO_END // DAY // partition_days}) AND unix_date(date(period)) NOT BETWEEN -1 AND {last}"""
+
+
+def _totals(lines: str, grain: str) -> str:
+    more = {"hour": ", day", "week": ", concat_ws(' ~> ', string(min(day)), string(max(day))) AS dates"}
+    kwh = (f"CAST(sum({name}) AS {BILLED_KWH_SUM}) AS {name}" for name in ("kwh_total", "kwh_peak", "kwh_offpeak"))
+    offpeak_share = _ratio("sum(kwh_offpeak) * 100", "sum(kwh_total)", 1)
+    mean_rate, cost_per_kwh = _ratio("sum(ppkwh)", "count(ppkwh)", 2), _ratio("sum(cost) * 100", "sum(kwh_total)", 2)
+    return f"""
+        SELECT account_id, label AS period, {", ".join(kwh)},
+               CAST(nvl({offpeak_share}, 0) AS decimal(20,1)) AS percent_offpeak,
+               CAST(sum(cost) AS {POUNDS_SUM}) AS cost,
+               CAST(IF(min(ppkwh) = max(ppkwh) OR sum(kwh_total) = 0, {mean_rate}, {cost_per_kwh}) AS decimal(20,2))
+                   AS ppkwh,
+               array_join(sort_array(collect_set(tariffs)), ',') AS tariffs {more.get(grain, "")}
+        FROM (SELECT *, {_PERIODS[grain]} AS label FROM ({lines})) GROUP BY ALL"""
+
+
+def _ratio(numerator: str, denominator: str, places: int) -> str:
+    """As ``functions.money.rounded_ratio``."""
+    return f"round(({numerator} * {10 ** (places + 1)} div nullif({denominator}, 0)) * 1e-{places + 1}BD, {places})"
+
+
 def summarise_views(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """Each published view's row count and, for the bills, the totals that must agree between them."""
 

@@ -7,7 +7,7 @@ travel once for each block, and neighbouring readings come out together, so that
 combine early too. Any other interval is a block with one slot in use.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,23 @@ def per_reading(valid: DataFrame, keys: Sequence[str], aggregates: Mapping[str,
     plain = valid.groupBy(*keys, *INTERVAL).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
     if any(kind == "string" for name, kind in plain.dtypes if name in aggregates):
         return plain
+    return _as_readings(_as_blocks(valid, keys, aggregates), keys, aggregates)
 
+
+def last_per_reading(valid: DataFrame, keys: Sequence[str], label: str, value: str, order: str) -> DataFrame:
+    """The text ``label`` and the ``value`` of each reading's last version by ``order``, which only copies share.
+
+    Picking a text would make Spark sort all rows on both sides of the shuffle. So the label is part of a block's key,
+    and only the blocks are sorted, to take away the slots for which another label has a later version.
+    """
+    aggregates = {value: f"max_by({value}, {order})", order: f"max({order})"}
+    same_hours = f"OVER (PARTITION BY {', '.join(keys)}, first_start, first_end)"
+    won = (f"IF({order}[{slot}] = max({order}[{slot}]) {same_hours}, {1 << slot}, 0)" for slot in range(SLOTS))
+    blocks = _as_blocks(valid, [*keys, label], aggregates).withColumn("used", F.expr(" + ".join(won)))
+    return _as_readings(blocks, [*keys, label], aggregates)
+
+
+def _as_blocks(valid: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     slot = F.when(is_whole_half_hour(), step_number("interval_start", HALF_HOUR) % SLOTS).otherwise(0)
     arrays = [_per_slot(sql).alias(name) for name, sql in aggregates.items()]
     return (
@@ -43,13 +59,18 @@ def per_reading(valid: DataFrame, keys: Sequence[str], aggregates: Mapping[str,
             F.expr(f"interval_end - slot * {HALF_HOUR} AS first_end"),
         )
         .agg(F.expr("bit_or(shiftleft(1, slot)) AS used"), *arrays)
-        .selectExpr("*", f"explode(sequence(0, {SLOTS - 1})) AS slot")
+    )
+
+
+def _as_readings(blocks: DataFrame, keys: Sequence[str], values: Iterable[str]) -> DataFrame:
+    return (
+        blocks.selectExpr("*", f"explode(sequence(0, {SLOTS - 1})) AS slot")
         .where("getbit(used, slot) = 1")
         .selectExpr(
             *keys,
             f"first_start + slot * {HALF_HOUR} AS interval_start",
             f"first_end + slot * {HALF_HOUR} AS interval_end",
-            *(f"get({name}, slot) AS {name}" for name in aggregates),
+            *(f"get({name}, slot) AS {name}" for name in values),
         )
     )
 

@@ -22,6 +22,7 @@ from tallywatt.functions.quantiles import approximate_quantiles
 from tallywatt.functions.tariff_codes import NightWindow, has_two_registers, register_of
 from tallywatt.operators.provisional import FIRST_LOOKBACK
 from tallywatt.operators.readings import of_fuel, valid_readings, whole_half_hours, with_feed
+from tallywatt.operators.slots import each_half_hour
 from tallywatt.operators.tariffs import assign_tariff
 from tallywatt.schemas import ELECTRICITY, KWH, KWH_SUM, METER_POINT, RATE
 
@@ -39,10 +40,9 @@ def portfolio_demand(settled: DataFrame) -> DataFrame:
     length = F.expr("interval_end - interval_start")
     consumption = F.col("consumption")
     part = rounded_ratio(consumption * overlap.cast("int"), length, 4).cast(KWH)
-    slots = F.sequence(floor_to("interval_start", HALF_HOUR), F.col("interval_end") - 1, F.lit(HALF_HOUR))
     account_slot = ["fuel", "slot_start", "account_id"]
     return (
-        settled.withColumn("slot_start", F.explode(slots))
+        each_half_hour(settled, "slot_start", floor_to("interval_start", HALF_HOUR), F.col("interval_end") - 1)
         .select(*account_slot, "meter_point", F.when(overlap == length, consumption).otherwise(part).alias("share"))
         .repartition(*account_slot)
         .groupBy(*account_slot)

@@ -1,14 +1,18 @@
 """Validate delivered readings, keep the last version of each, and sum fine samples into readings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatt.functions.clock import HALF_HOUR, floor_to
+from tallywatt.functions.clock import BILLING_ZONE
+from tallywatt.functions.periods import HALF_HOURLY, Period
 from tallywatt.functions.validation import first_fault
-from tallywatt.operators.blocks import is_whole_half_hour, per_reading
+from tallywatt.operators.blocks import is_whole_half_hour, last_per_reading, per_reading
 from tallywatt.schemas import (
     FAST_FEED_METER,
     FUELS,
+    INTERVAL,
     KWH_SUM,
     NO_END,
     NO_START,
@@ -71,7 +75,9 @@ def latest_values(delivered: DataFrame) -> DataFrame:
 
 def latest_settled(delivered: DataFrame, with_meter: bool = False) -> DataFrame:
     """The last valid version of every reading from the supplier. Asking for its ``meter`` doubles the shuffle."""
-    return per_reading(valid_settled(delivered), SUPPLY, _LAST_WITH_METER if with_meter else _LAST_VALUE)
+    if with_meter:
+        return last_per_reading(valid_settled(delivered), SUPPLY, "meter", "consumption", "ingest_seq")
+    return per_reading(valid_settled(delivered), SUPPLY, _LAST_VALUE)
 
 
 def latest_provisional(delivered: DataFrame) -> DataFrame:
@@ -82,7 +88,8 @@ def latest_provisional(delivered: DataFrame) -> DataFrame:
 def paired_feeds(delivered: DataFrame, with_meter: bool = False) -> DataFrame:
     """Each interval's last value in both feeds, as ``<feed>_kwh`` and ``<feed>_seq``; null where a feed has none.
 
-    One aggregation picks the versions and pairs them, without a join. The ``meter`` is the settled one.
+    One aggregation picks the versions and pairs them, without a join. ``with_meter`` adds the settled ``meter``
+    and the times of arrival, ``<feed>_at``.
     """
 
     def last(column: str, feed: str) -> str:
@@ -91,6 +98,8 @@ def paired_feeds(delivered: DataFrame, with_meter: bool = False) -> DataFrame:
     aggregates = {"meter": last("meter", SETTLED)} if with_meter else {}
     for feed in (SETTLED, PROVISIONAL):
         aggregates |= {f"{feed}_kwh": last("consumption", feed), f"{feed}_seq": last("ingest_seq", feed)}
+        if with_meter:
+            aggregates[f"{feed}_at"] = last("received_at", feed)
     return per_reading(with_feed(valid_readings(delivered)), SUPPLY, aggregates)
 
 
@@ -110,11 +119,14 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return samples.where("sampled_at IS NOT NULL").select("sample_id", *SUPPLY, instant, "kwh").distinct()
 
 
-def resample(timed_samples: DataFrame, seconds: int = HALF_HOUR) -> DataFrame:
-    """Sum the rows of ``distinct_samples`` into readings of the given length. Empty periods give no row."""
+def resample(
+    timed_samples: DataFrame, periods: Sequence[Period] = (HALF_HOURLY,), zone: str = BILLING_ZONE
+) -> DataFrame:
+    """Sum the rows of ``distinct_samples`` into readings of each ``period``, in one pass. Empty ones give no row."""
+    intervals = [F.struct(F.lit(period.name), *period.bounds(F.col("instant"), zone)) for period in periods]
     return (
         timed_samples.where("kwh IS NOT NULL")
-        .groupBy(*SUPPLY, floor_to("instant", seconds).alias("interval_start"))
+        .select("*", F.inline(F.array(*intervals)).alias("period", *INTERVAL))
+        .groupBy("period", *SUPPLY, *INTERVAL)
         .agg(F.sum("kwh").cast(KWH_SUM).alias("consumption"), F.count("*").alias("samples"))
-        .selectExpr(*SUPPLY, "interval_start", f"interval_start + {seconds} AS interval_end", "consumption", "samples")
     )

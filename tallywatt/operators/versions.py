@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -16,3 +16,16 @@ def latest_version(rows: DataFrame, key: Sequence[str], order: Sequence[str] = (
     winner = F.expr(f"max(struct({', '.join([*order, *others])})) AS winner")
     columns = [name if name in key else f"winner.{name}" for name in rows.columns]
     return rows.groupBy(*key).agg(winner).selectExpr(*columns)
+
+
+def supersedes(new: str = "new", old: str = "old") -> Column:
+    """Whether one version of a reading is later than another of the same feed, going by their ``ORIGIN`` columns.
+
+    Deliveries are ordered by their numbers, and documents by theirs. An imported document replaces any delivery,
+    and a delivery replaces a document only if it arrived later, so replaying the history undoes no correction.
+    """
+    return F.expr(
+        f"""CASE WHEN {new}.doc_id IS NOT NULL THEN nvl({new}.doc_id > {old}.doc_id, true)
+                 WHEN {old}.doc_id IS NOT NULL THEN nvl({new}.arrived_at > {old}.arrived_at, false)
+                 ELSE nvl({new}.ingest_seq > {old}.ingest_seq, true) END"""
+    )

@@ -4,6 +4,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywatt.operators import meter_points
+from tallywatt.operators.readings import valid_settled
 from tallywatt.plans.inputs import read, store_at
 from tallywatt.session import scratch_path
 from tallywatt.sources import fast_feed, supplier_feed
@@ -29,6 +31,15 @@ def read_account_meters(spark: SparkSession, data_dir: str) -> DataFrame:
     return supplier_feed.account_meters(supplier_feed.ACCOUNT.parse(read(spark, data_dir, "account_docs")))
 
 
+def meter_point_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which supplies the import skips, which stay silent, and which deliver readings though nobody lists them."""
+    accounts = supplier_feed.ACCOUNT.parse(read(spark, data_dir, "account_docs"))
+    pages = supplier_feed.CONSUMPTION_PAGE.parse(read(spark, data_dir, "consumption_pages"))
+    delivered, landed = valid_settled(read(spark, data_dir, "meter_readings")), supplier_feed.consumption_entries(pages)
+    readings = delivered.unionByName(accepted(landed), allowMissingColumns=True)
+    return meter_points.meter_point_audit(supplier_feed.listed_points(accounts), readings)
+
+
 def read_rate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid dated rates on all rate pages."""
     return accepted(supplier_feed.rate_entries(_parsed_once(spark, data_dir, "rate_pages")))

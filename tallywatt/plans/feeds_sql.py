@@ -1,6 +1,7 @@
 """The queries of ``feeds`` as DuckDB SQL."""
 
 from tallywatt.plans.fragments_sql import SUPPLY
+from tallywatt.plans.readings_sql import SETTLED_READINGS
 
 
 def _documents(table: str) -> str:
@@ -81,6 +82,33 @@ READ_CONSUMPTION_PAGES = f"""
         FROM {_entries("consumption_pages", "$.results")})
     WHERE interval_start < interval_end AND consumption IS NOT NULL"""
 
+_LISTED_POINTS = " UNION ALL ".join(
+    f"""SELECT account_id, '{fuel}' AS fuel, point->>'{number}' AS meter_point,
+               meter_point = (doc->>'$.properties[0].{fuel}_meter_points[0].{number}') AS is_first,
+               json_extract_string(point, '$.meters[*].serial_number') AS serials
+        FROM (SELECT *, unnest(json_extract(doc, '$.properties[*].{fuel}_meter_points[*]')) AS point FROM bodies)"""
+    for fuel, number in {"electricity": "mpan", "gas": "mprn"}.items()
+)
+
+METER_POINT_AUDIT = f"""
+    WITH bodies AS (
+        SELECT account_id, doc FROM {_documents("account_docs")} WHERE {_is_list("$.properties")}
+        QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY doc_id DESC) = 1
+    ), listed AS (
+        SELECT {SUPPLY}, CASE WHEN bool_or(is_first) THEN 'first' ELSE 'other' END AS place,
+               len(list_distinct([serial FOR serial IN flatten(list(serials)) IF serial <> ''])) AS serials
+        FROM ({_LISTED_POINTS}) WHERE meter_point IS NOT NULL GROUP BY {SUPPLY}
+    ), heard AS (
+        SELECT {SUPPLY}, max(interval_end) AS last_reading_end
+        FROM (({SETTLED_READINGS}) UNION ALL BY NAME ({READ_CONSUMPTION_PAGES}))
+        WHERE fuel IN ('electricity', 'gas') GROUP BY ALL
+    )
+    SELECT {SUPPLY},
+           coalesce(place, CASE WHEN account_id IN (SELECT account_id FROM bodies) THEN 'unlisted' END, 'no_document')
+               AS listing,
+           coalesce(serials, 0) AS meters, last_reading_end
+    FROM listed FULL JOIN heard USING ({SUPPLY})"""
+
 READ_CHEAP_SLOTS = f"""
     SELECT * FROM (
         SELECT doc_id, entry_no,

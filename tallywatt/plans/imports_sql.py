@@ -10,7 +10,15 @@ from tallywatt.plans.feeds_sql import (
     iso_seconds,
 )
 from tallywatt.plans.fragments_sql import READING_KEY
-from tallywatt.plans.pricing_sql import PRICE_SETTLED_READINGS, USAGE, after_settled, priced_provisional, priced_settled
+from tallywatt.plans.pricing_sql import (
+    PRICE_SETTLED_READINGS,
+    UNPRICED_READINGS,
+    USAGE,
+    after_settled,
+    priced_provisional,
+    priced_settled,
+    with_tariff,
+)
 from tallywatt.plans.readings_sql import SETTLED_READINGS
 
 _AGREEMENT_KEY = "account_id, tariff, valid_from, valid_to"
@@ -91,7 +99,7 @@ UPSERT_REDUCED_RATES = f"""
     FROM landed UNION ALL FROM reduced_rates
     WHERE valid_from NOT IN (SELECT valid_from FROM landed) AND valid_to NOT IN (SELECT valid_to FROM landed)"""
 
-_NEW_PRICES = f"""
+NEW_PRICES = f"""
     new_agreements AS ({UPSERT_AGREEMENTS}),
     new_unit_rates AS ({UPSERT_UNIT_RATES}),
     new_reduced_rates AS ({UPSERT_REDUCED_RATES})"""
@@ -101,10 +109,10 @@ LANDED_READINGS = _last_entries(READ_CONSUMPTION_PAGES, READING_KEY)
 _IMPORTED_USAGE = f"""
     SELECT {USAGE} FROM ({priced_settled(LANDED_READINGS, "new_")}) WHERE fuel IN ('electricity', 'gas')"""
 
-IMPORT_SUPPLIER_FEED = f"WITH {_NEW_PRICES} {_IMPORTED_USAGE}"
+IMPORT_SUPPLIER_FEED = f"WITH {NEW_PRICES} {_IMPORTED_USAGE}"
 
 _MERGE = f"""
-    {_NEW_PRICES}, history AS ({PRICE_SETTLED_READINGS}), batch AS ({_IMPORTED_USAGE}), merged AS (
+    {NEW_PRICES}, history AS ({PRICE_SETTLED_READINGS}), batch AS ({_IMPORTED_USAGE}), merged AS (
         SELECT b.*, CASE WHEN h.meter IS NULL THEN 'inserted' WHEN h = b THEN 'unchanged' ELSE 'updated' END AS outcome
         FROM batch b LEFT JOIN history h USING ({READING_KEY})
         UNION ALL SELECT *, 'kept' FROM history ANTI JOIN batch USING ({READING_KEY})
@@ -112,26 +120,34 @@ _MERGE = f"""
 
 UPSERT_USAGE = f"WITH {_MERGE} FROM merged"
 
-_LANDED_PROVISIONAL = _last_entries(READ_PROVISIONAL_READINGS, READING_KEY)
+LANDED_PROVISIONAL = _last_entries(READ_PROVISIONAL_READINGS, READING_KEY)
 
 IMPORT_FAST_FEED = f"""
-    SELECT {USAGE} FROM ({priced_provisional(after_settled(_LANDED_PROVISIONAL, PRICE_SETTLED_READINGS))})"""
+    SELECT {USAGE} FROM ({priced_provisional(after_settled(LANDED_PROVISIONAL, PRICE_SETTLED_READINGS))})"""
 
 _BOTH_FEEDS = f"""
     SELECT {USAGE}, false AS provisional FROM merged
     UNION ALL
-    SELECT {USAGE}, true FROM ({priced_provisional(after_settled(_LANDED_PROVISIONAL, "FROM merged"), "new_")})"""
+    SELECT {USAGE}, true FROM ({priced_provisional(after_settled(LANDED_PROVISIONAL, "FROM merged"), "new_")})"""
 
-_PROVISIONAL_KWH = "coalesce(sum(l.kwh_total) FILTER (provisional), 0)::DECIMAL(22,3) AS provisional_kwh"
+PROVISIONAL_KWH = "coalesce(sum(l.kwh_total) FILTER (provisional), 0)::DECIMAL(22,3) AS provisional_kwh"
 
 REFRESH_DAILY_BILLS = f"""
-    WITH {_MERGE} {totals_of(lines_of(_BOTH_FEEDS, "new_", more="provisional"), "%Y-%m-%d", _PROVISIONAL_KWH)}"""
+    WITH {_MERGE} {totals_of(lines_of(_BOTH_FEEDS, "new_", more="provisional"), "%Y-%m-%d", PROVISIONAL_KWH)}"""
 
 REPRICE_AFTER_RATE_CHANGES = f"""
-    WITH {_NEW_PRICES}
+    WITH {NEW_PRICES}
     SELECT {READING_KEY}, consumption, o.tariff AS old_tariff, n.tariff AS new_tariff,
            o.reduced_price_inc_vat AS old_pence, n.reduced_price_inc_vat AS new_pence,
            (coalesce(new_pence, 0) - coalesce(old_pence, 0))::DECIMAL(26,4) AS adjustment_pence
     FROM ({PRICE_SETTLED_READINGS}) o FULL JOIN ({priced_settled(SETTLED_READINGS, "new_")}) n
     USING ({READING_KEY}, consumption)
     WHERE old_tariff IS DISTINCT FROM new_tariff OR old_pence IS DISTINCT FROM new_pence"""
+
+RETRY_UNPRICED = f"""
+    WITH {NEW_PRICES},
+    held AS (SELECT {READING_KEY}, meter, consumption, reason AS old_reason FROM ({UNPRICED_READINGS})),
+    moved AS (SELECT {USAGE}, old_reason, 'priced' AS outcome FROM ({priced_settled("FROM held", "new_")}))
+    FROM moved UNION ALL BY NAME
+    SELECT *, CASE WHEN tariff IS NULL THEN 'no_tariff' ELSE 'no_price' END AS outcome
+    FROM ({with_tariff(f"FROM held ANTI JOIN moved USING ({READING_KEY})", "new_")})"""

@@ -44,8 +44,8 @@ def reconciled_usage(spark: SparkSession, data_dir: str, now: int) -> DataFrame:
 
 
 def scratch_store(spark: SparkSession) -> Store:
-    """An empty store in the shared folder, for one run of a query that writes tables."""
-    return Store(spark, scratch_path(spark, "store"))
+    """An empty store in the shared folder, for one run of a query. Its tables are partitioned by week."""
+    return Store(spark, scratch_path(spark, "store"), partition_days=7)
 
 
 def store_at(spark: SparkSession, store_dir: str | None) -> Store:

@@ -1,27 +1,26 @@
 """Queries that price readings and samples."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywatt.functions.clock import BILLING_ZONE
 from tallywatt.functions.tariff_codes import NightWindow
+from tallywatt.jobs.gap_fill import add_provisional
 from tallywatt.jobs.usage import rebuild_usage
 from tallywatt.operators import demand, pricing, provisional
 from tallywatt.operators.readings import distinct_samples, of_fuel
-from tallywatt.plans.inputs import (
-    AS_OF,
-    price_book,
-    read,
-    reconciled_usage,
-    scratch_store,
-    settled_readings,
-    settled_usage,
-)
-from tallywatt.schemas import ELECTRICITY, GAS, RATE_COLUMNS, USAGE_COLUMNS
+from tallywatt.plans.inputs import AS_OF, price_book, read, scratch_store, settled_readings, settled_usage
+from tallywatt.schemas import ELECTRICITY, GAS, ORIGIN, RATE_COLUMNS, USAGE_COLUMNS
+from tallywatt.session import side_by_side
 from tallywatt.sources.store import USAGE
 
 COMPARED_NIGHTS = ("00:30-07:30", "22:30-04:30", "00:30-01:00")
 
+# The usual times and zones of a status: just after the spring clock change, and the default "now".
+STATUS_TIMES = ((1743336045, BILLING_ZONE), (AS_OF, "UTC"))
+
 
 def price_settled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every settled reading, write the result as the usage table, and return that table."""
@@ -50,9 +49,18 @@ def price_provisional_readings(spark: SparkSession, data_dir: str, now: int = AS
 
 def reconcile_usage(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
     """Write both feeds to one usage table, in which settled readings supersede provisional ones, and return it."""
-    usage = scratch_store(spark)[USAGE]
-    usage.replace(reconciled_usage(spark, data_dir, now))
-    return usage.read().drop("ingest_seq")
+    store, delivered, book = scratch_store(spark), read(spark, data_dir, "meter_readings"), price_book(spark, data_dir)
+    rebuild_usage(store, delivered, book)
+    add_provisional(store, delivered, book, now)
+    return store[USAGE].read().drop(*ORIGIN)
+
+
+def supply_status(spark: SparkSession, data_dir: str, now: int | None = None, zone: str = BILLING_ZONE) -> DataFrame:
+    """Each supply's tariff, period awaiting settlement and spend in the month, at ``now`` or the usual times."""
+    delivered, book = read(spark, data_dir, "meter_readings"), price_book(spark, data_dir)
+    requests = STATUS_TIMES if now is None else [(now, zone)]
+    answers = side_by_side(spark, *(partial(provisional.supply_status, delivered, book, *asked) for asked in requests))
+    return reduce(DataFrame.union, answers)
 
 
 def electricity_price_at(spark: SparkSession, data_dir: str) -> DataFrame:

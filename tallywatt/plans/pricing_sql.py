@@ -2,6 +2,7 @@
 
 from tallywatt.plans.fragments_sql import READING_KEY, SUPPLY, price, ratio, utc
 from tallywatt.plans.inputs import AS_OF
+from tallywatt.plans.pricing import STATUS_TIMES
 from tallywatt.plans.readings_sql import LATEST_READINGS, PROVISIONAL_READINGS, SETTLED_READINGS, TIMED_SAMPLES
 from tallywatt.plans.tariffs_sql import current_of, with_fuel
 from tallywatt.schemas import USAGE_COLUMNS
@@ -71,21 +72,21 @@ def _rated_at_instant(points: str, prefix: str = "") -> str:
     return _with_rates(held, at_night, _AT_INSTANT, "fuel = 'electricity'", prefix)
 
 
-def priced_provisional(readings: str, prefix: str = "") -> str:
+def priced_provisional(readings: str, prefix: str = "", now: int = AS_OF) -> str:
     """All the readings, with the rates of their start and the tariff of today."""
     prices = ", ".join(f"coalesce({price(rate)}, 0) AS {rate.replace('rate', 'price')}" for rate in _RATES)
     return f"""
         SELECT r.* EXCLUDE (tariff), coalesce(c.tariff, '') AS tariff, {prices}
         FROM ({_rated_at_instant(f"SELECT *, interval_start AS instant FROM ({readings})", prefix)}) r
-        LEFT JOIN ({current_of(f"{prefix}agreements")}) c USING (account_id, fuel)"""
+        LEFT JOIN ({current_of(f"{prefix}agreements", now)}) c USING (account_id, fuel)"""
 
 
-def after_settled(provisional: str, settled: str) -> str:
+def after_settled(provisional: str, settled: str, now: int = AS_OF) -> str:
     """The provisional readings between their supply's last settled end, or nine days ago, and now."""
     return f"""
         SELECT p.* FROM ({provisional}) p
         LEFT JOIN (SELECT {SUPPLY}, max(interval_end) AS mark FROM ({settled}) GROUP BY ALL) USING ({SUPPLY})
-        WHERE coalesce(mark, {AS_OF} - 777600) <= interval_start AND interval_start < {AS_OF}"""
+        WHERE coalesce(mark, {now // 60 * 60} - 777600) <= interval_start AND interval_start < {now // 60 * 60}"""
 
 
 PRICE_SETTLED_READINGS = f"SELECT {USAGE} FROM ({priced_settled(SETTLED_READINGS)})"
@@ -108,6 +109,33 @@ RECONCILE_USAGE = f"""
     SELECT *, 'settled' AS feed FROM ({PRICE_SETTLED_READINGS})
     UNION ALL SELECT *, 'provisional' FROM ({PRICE_PROVISIONAL_READINGS})"""
 
+
+def _status_at(now: int, zone: str) -> str:
+    def local(seconds: str | int, form: str) -> str:
+        return f"strftime(timezone('{zone}', to_timestamp({seconds})), '{form}')"
+
+    to_at, clock = now // 60 * 60, "%Y-%m-%dT%H:%M:%S"
+    provisional = priced_provisional(after_settled(PROVISIONAL_READINGS, "FROM settled", now), now=now)
+    return f"""(
+        WITH meter_readings AS (FROM main.meter_readings WHERE epoch(received_at) < {now}),
+        settled AS ({PRICE_SETTLED_READINGS}), windows AS (
+            SELECT {SUPPLY}, coalesce(max(interval_end), {to_at} - 777600) AS from_at
+            FROM (SELECT DISTINCT {SUPPLY} FROM ({LATEST_READINGS})) LEFT JOIN settled USING ({SUPPLY}) GROUP BY ALL
+        ), this_month AS (
+            FROM (SELECT *, false AS provisional FROM settled UNION ALL SELECT {USAGE}, true FROM ({provisional}))
+            WHERE {local("interval_start", "%Y-%m")} = {local(now, "%Y-%m")}
+        )
+        SELECT {now}::BIGINT AS as_of, '{zone}' AS zone, {SUPPLY}, c.tariff,
+               {local("from_at", clock)} AS fill_from, {local(to_at, clock)} AS fill_to,
+               coalesce(sum(consumption), 0)::DECIMAL(22,4) AS month_consumption,
+               coalesce(sum(reduced_price_inc_vat), 0)::DECIMAL(26,4) AS month_pence,
+               coalesce(sum(reduced_price_inc_vat) FILTER (provisional), 0)::DECIMAL(26,4) AS provisional_pence
+        FROM windows LEFT JOIN this_month USING ({SUPPLY})
+        LEFT JOIN ({current_of("agreements", now)}) c USING (account_id, fuel) GROUP BY ALL)"""
+
+
+SUPPLY_STATUS = " UNION ALL ".join(_status_at(*asked) for asked in STATUS_TIMES)
+
 _RATED_SAMPLES = f"""
     SELECT sample_id, account_id, instant, tariff, {", ".join(_RATES)}, comment
     FROM ({_rated_at_instant(TIMED_SAMPLES)})"""

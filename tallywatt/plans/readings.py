@@ -2,10 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywatt.functions.clock import BILLING_ZONE
+from tallywatt.functions.periods import Period
 from tallywatt.operators import audits, demand, gas, readings, saving_sessions
 from tallywatt.plans.inputs import read, settled_readings, store_at
 from tallywatt.sources.store import REJECTED_READINGS
 
+USUAL_PERIODS = tuple(map(Period, ("PT15M", "PT1H", "P1D", "P1W", "P1M")))
+
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last valid version of every reading in each feed."""
@@ -21,7 +25,15 @@ def rejected_readings(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def resample_half_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fast feed's fine samples, summed into half-hour readings."""
-    return readings.resample(readings.distinct_samples(read(spark, data_dir, "energy_samples")))
+    return readings.resample(readings.distinct_samples(read(spark, data_dir, "energy_samples"))).drop("period")
+
+
+def usage_by_period(
+    spark: SparkSession, data_dir: str, period: Period | None = None, zone: str = BILLING_ZONE
+) -> DataFrame:
+    """The fine samples summed over a period; without one, over each of the usual ones from 15 minutes to a month."""
+    samples = readings.distinct_samples(read(spark, data_dir, "energy_samples"))
+    return readings.resample(samples, [period] if period else USUAL_PERIODS, zone)
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,27 @@ RESAMPLE_HALF_HOURS = f"""
            sum(kwh)::DECIMAL(22,4) AS consumption, count(*) AS samples
     FROM ({TIMED_SAMPLES}) WHERE kwh IS NOT NULL GROUP BY {SUPPLY}, interval_start"""
 
+_PERIOD_BOUNDS = {
+    **{
+        name: [f"(floor(instant / {seconds})::BIGINT + {steps}) * {seconds}" for steps in (0, 1)]
+        for name, seconds in {"PT15M": 900, "PT1H": 3600}.items()
+    },
+    **{
+        name: [
+            f"epoch(timezone('Europe/London', date_trunc('{unit}', {london('instant')}) + INTERVAL {steps} {unit}))"
+            for steps in (0, 1)
+        ]
+        for name, unit in {"P1D": "day", "P1W": "week", "P1M": "month"}.items()
+    },
+}
+
+USAGE_BY_PERIOD = " UNION ALL ".join(
+    f"""SELECT '{name}' AS period, {SUPPLY}, ({start})::BIGINT AS interval_start, ({end})::BIGINT AS interval_end,
+               sum(kwh)::DECIMAL(22,4) AS consumption, count(*) AS samples
+        FROM ({TIMED_SAMPLES}) WHERE kwh IS NOT NULL GROUP BY ALL"""
+    for name, (start, end) in _PERIOD_BOUNDS.items()
+)
+
 READING_GAPS = f"""
     WITH gaps AS (
         SELECT {SUPPLY}, interval_start AS gap_end, max(interval_end) OVER (

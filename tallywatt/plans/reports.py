@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.functions.clock import BILLING_ZONE
+from tallywatt.jobs.gap_fill import add_provisional
+from tallywatt.jobs.usage import rebuild_usage
 from tallywatt.jobs.views import publish_views, summarise_views
 from tallywatt.operators import reports
-from tallywatt.plans.inputs import AS_OF, read, reconciled_usage, store_with_copies
+from tallywatt.plans.inputs import AS_OF, price_book, read, reconciled_usage, store_with_copies
+from tallywatt.session import checkpointed
 from tallywatt.sources.store import PRICE, REDUCED_RATES, SAVING_SESSION, TARIFF
 
 
@@ -39,7 +42,10 @@ def saving_session_report(
 
 
 def publish_report_views(spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, now: int = AS_OF) -> DataFrame:
-    """Store the priced usage, publish the eleven report views over it, and summarise each through its view."""
-    usage = reconciled_usage(spark, data_dir, now)
-    store = store_with_copies(spark, data_dir, TARIFF, PRICE, REDUCED_RATES, SAVING_SESSION, usage=usage)
-    return summarise_views(spark, publish_views(store, zone))
+    """Publish the eleven views over the settled usage, add the provisional, and summarise each through its view."""
+    delivered, book = read(spark, data_dir, "meter_readings"), price_book(spark, data_dir)
+    store = store_with_copies(spark, data_dir, TARIFF, PRICE, REDUCED_RATES, SAVING_SESSION)
+    rebuild_usage(store, delivered, book)
+    names = publish_views(store, zone)
+    add_provisional(store, delivered, book, now)
+    return checkpointed(summarise_views(spark, names))

@@ -1,6 +1,6 @@
 """The queries of ``reports`` as DuckDB SQL."""
 
-from tallywatt.plans.billing_sql import BILLING_HALF_HOUR
+from tallywatt.plans.billing_sql import lines_of
 from tallywatt.plans.fragments_sql import london
 from tallywatt.plans.pricing_sql import RECONCILE_USAGE
 
@@ -31,7 +31,7 @@ _ROLLUP_SUMMARIES = " ".join(
 )
 
 PUBLISH_REPORT_VIEWS = f"""
-    WITH bill AS ({BILLING_HALF_HOUR}), totals AS (
+    WITH bill AS ({lines_of(RECONCILE_USAGE)}), totals AS (
         SELECT coalesce(sum(kwh_total), 0)::DECIMAL(22,3) AS kwh_total,
                coalesce(sum(kwh_offpeak), 0)::DECIMAL(22,3) AS kwh_offpeak,
                coalesce(sum(cost), 0)::DECIMAL(26,6) AS cost

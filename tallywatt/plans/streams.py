@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywatt.functions.periods import HALF_HOURLY, Period
 from tallywatt.plans.inputs import AS_OF, price_book, scratch_store
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import USAGE
@@ -12,7 +13,7 @@ def stream_usage_import(spark: SparkSession, data_dir: str, now: int = AS_OF) ->
     """The priced usage table, kept current from the delivered readings of both feeds."""
     store, delivered = scratch_store(spark), DataFolder(spark, data_dir).stream("meter_readings")
     readings.maintain_usage(delivered, store, lambda: price_book(spark, data_dir), lambda: now).awaitTermination()
-    return store[USAGE].read()
+    return store[USAGE].read().drop("doc_id", "arrived_at")
 
 
 def stream_daily_bills(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +31,11 @@ def stream_settlement_differences(spark: SparkSession, data_dir: str) -> DataFra
     return store[readings.SETTLEMENT_DIFFERENCES].read()
 
 
-def stream_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The half-hour sums of the fine samples."""
-    store = scratch_store(spark)
-    samples.maintain_half_hours(DataFolder(spark, data_dir).stream("energy_samples"), store).awaitTermination()
-    return store[samples.HALF_HOUR_SUMS].read()
+def stream_resample(spark: SparkSession, data_dir: str, period: Period = HALF_HOURLY) -> DataFrame:
+    """The sums of the fine samples per half hour, or per another period that divides the day."""
+    store, arriving = scratch_store(spark), DataFolder(spark, data_dir).stream("energy_samples")
+    samples.maintain_sums(arriving, store, period=period).awaitTermination()
+    return store[samples.sums_layout(period)].read()
 
 
 def stream_reporting_spells(spark: SparkSession, data_dir: str) -> DataFrame:

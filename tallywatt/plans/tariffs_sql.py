@@ -14,11 +14,11 @@ def with_fuel(agreements: str) -> str:
         FROM {agreements} WHERE tariff LIKE 'E-%' OR tariff LIKE 'G-%'"""
 
 
-def current_of(agreements: str) -> str:
+def current_of(agreements: str, now: int = AS_OF) -> str:
     """The current agreement of each account and fuel."""
     return f"""
         SELECT account_id, fuel, tariff, valid_from, valid_to FROM ({with_fuel(agreements)})
-        WHERE {AS_OF} BETWEEN valid_from AND valid_to
+        WHERE {now} BETWEEN valid_from AND valid_to
         QUALIFY row_number() OVER (PARTITION BY account_id, fuel ORDER BY valid_from DESC, valid_to, tariff) = 1"""
 
 

@@ -17,6 +17,10 @@ class Files:
         """The full path, as Spark's readers and writers take it."""
         return f"{self._root}/{name}"
 
+    def address(self) -> str:
+        """The folder with its file system, which means the same from any working directory."""
+        return self._system.makeQualified(self._path_class(self._root)).toString()
+
     def exists(self, name: str) -> bool:
         """Whether there is such a file or folder."""
         return self._system.exists(self._path(name))

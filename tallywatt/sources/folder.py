@@ -1,5 +1,6 @@
 """A folder of input tables, read at rest or as a stream, always with the declared schemas."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ FORMATS = ("parquet", "json")
 # A broken line of a JSON file is a fault of the landing process, not of a response, so it stops the job.
 _READ_OPTIONS = {"mode": "FAILFAST"}
 
+_PATTERN_SIGN = re.compile(r"[\\*?\[\]{}]")
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -24,10 +27,17 @@ class DataFolder:
         if self.file_format not in FORMATS:
             raise ValueError(f"Input files must be one of {FORMATS}, not {self.file_format!r}")
 
-    def read(self, name: str) -> DataFrame:
-        """All rows of a table."""
+    def read(self, name: str, files: list[str] | None = None) -> DataFrame:
+        """All rows of a table, or those in some of its ``files``."""
         reader = self.spark.read.schema(INPUT_SCHEMAS[name]).options(**_READ_OPTIONS)
-        return reader.load(f"{self.path}/{name}.{self.file_format}", self.file_format)
+        if files is None:
+            return reader.load(f"{self.path}/{name}.{self.file_format}", self.file_format)
+        return reader.load([_PATTERN_SIGN.sub(r"\\\g<0>", path) for path in files], self.file_format)
+
+    def files(self, name: str) -> DataFrame:
+        """The ``path``, ``length`` and time ``modified_at`` of each file of a table. No file is opened."""
+        listing = self.spark.read.load(f"{self.path}/{name}.{self.file_format}", "binaryFile")
+        return listing.selectExpr("path", "length", "modificationTime AS modified_at")
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The rows of a table as its files arrive."""

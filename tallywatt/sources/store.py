@@ -9,11 +9,13 @@ from tallywatt.schemas import (
     BILLED_KWH_SUM,
     INPUT_SCHEMAS,
     KWH,
+    ORIGIN,
     PENCE,
     POUNDS_SUM,
     RATE,
     RATE_KEY,
     READING_KEY,
+    SUPPLY,
 )
 from tallywatt.sources.landed import REQUEST_COLUMNS
 from tallywatt.sources.table import Layout, Table
@@ -22,20 +24,27 @@ SUPPLY_SCHEMA = "account_id bigint, fuel string, meter_point string"
 READING_KEY_SCHEMA = f"{SUPPLY_SCHEMA}, interval_start bigint, interval_end bigint"
 
 TARIFF = Layout("tariff", INPUT_SCHEMAS["agreements"], AGREEMENT_KEY)
-PRICE = Layout("price", INPUT_SCHEMAS["unit_rates"], RATE_KEY)
-REDUCED_RATES = Layout("reduced_rates", INPUT_SCHEMAS["reduced_rates"], ("valid_from",))
 SAVING_SESSION = Layout("saving_session", INPUT_SCHEMAS["saving_sessions"], ("session_id",))
 
-# The delivery number ingest_seq is null for rows that came from landed responses.
+# An imported row notes its document, so that an older one which lands later can't replace it.
+PRICE = Layout("price", f"{INPUT_SCHEMAS['unit_rates']}, doc_id bigint", RATE_KEY, optional=("doc_id",))
+REDUCED_RATES = Layout(
+    "reduced_rates", f"{INPUT_SCHEMAS['reduced_rates']}, doc_id bigint", ("valid_from",), optional=("doc_id",)
+)
+
+# A reading has a delivery number or a document. A history that was priced in bulk has no time of arrival.
+_ORIGIN_SCHEMA = "ingest_seq bigint, doc_id bigint, arrived_at timestamp"
 USAGE = Layout(
     "usage",
     f"""{READING_KEY_SCHEMA}, consumption {KWH}, meter string, tariff string,
         rate_exc_vat {RATE}, rate_inc_vat {RATE}, price_exc_vat {PENCE}, price_inc_vat {PENCE},
         reduced_rate_exc_vat {RATE}, reduced_rate_inc_vat {RATE},
-        reduced_price_exc_vat {PENCE}, reduced_price_inc_vat {PENCE}, feed string, ingest_seq bigint""",
+        reduced_price_exc_vat {PENCE}, reduced_price_inc_vat {PENCE}, feed string, {_ORIGIN_SCHEMA}""",
     READING_KEY,
     time="interval_start",
+    optional=ORIGIN,
 )
+SETTLED_MARKS = Layout("ledgers/settled_marks", f"{SUPPLY_SCHEMA}, last_settled_end bigint", SUPPLY)
 
 BILL_SCHEMA = f"""
     account_id bigint, period string, kwh_total {BILLED_KWH_SUM}, kwh_peak {BILLED_KWH_SUM},
@@ -68,9 +77,10 @@ REJECTED_READINGS = Layout(
 UNPRICED_READINGS = Layout(
     "quarantine/unpriced_readings",
     f"""{READING_KEY_SCHEMA}, meter string, consumption {KWH}, tariff string, rate_type string, reason string,
-        ingest_seq bigint""",
+        {_ORIGIN_SCHEMA}""",
     READING_KEY,
     time="interval_start",
+    optional=ORIGIN,
 )
 REJECTED_AT_LOAD = Layout("quarantine/rejected_at_load", "table_name string, reason string, source_row string", ())
 
@@ -79,13 +89,13 @@ REJECTED_AT_LOAD = Layout("quarantine/rejected_at_load", "table_name string, rea
 class Store:
     """``store[layout]`` is the table of that layout, in a subfolder of the layout's name.
 
-    New tables get partitions of ``partition_days``. An upsert rewrites the partitions it touches, so a
-    very large portfolio or a frequent stream is better served by single days.
+    New tables get partitions of ``partition_days``. An upsert rewrites the partitions it changes, so single days
+    suit a store that is kept current, and longer ones a small store that is written once.
     """
 
     spark: SparkSession
     path: str
-    partition_days: int = 7
+    partition_days: int = 1
 
     def __getitem__(self, layout: Layout) -> Table:
         return Table(self.spark, f"{self.path}/{layout.name}", layout, self.partition_days)

@@ -99,6 +99,22 @@ def account_meters(accounts: DataFrame) -> DataFrame:
     return latest_version(listed, ["account_id", "meter"], ["entry_no"]).drop("entry_no")
 
 
+def listed_points(accounts: DataFrame) -> DataFrame:
+    """The meter points of every property in each account's last readable document, with their ``serials``.
+
+    ``is_first`` marks those that the import reads. An account that lists none has one row of nulls.
+    """
+    per_fuel = [
+        f"""transform(nvl(property.{fuel}_meter_points, array()), (point, point_no) -> struct(
+                '{fuel}' AS fuel, point.{number} AS meter_point, property_no + point_no = 0 AS is_first,
+                point.meters.serial_number AS serials))"""
+        for fuel, number in _POINT_NUMBERS.items()
+    ]
+    points = f"flatten(transform(content.properties, (property, property_no) -> concat({', '.join(per_fuel)})))"
+    documents = accounts.where("readable").selectExpr("account_id", "doc_id", f"{points} AS points")
+    return latest_version(documents, ["account_id"], ["doc_id"]).selectExpr("account_id", "inline_outer(points)")
+
+
 def rate_entries(pages: DataFrame) -> DataFrame:
     """The dated rates on every page. A missing bound is an open one; a malformed bound is a fault."""
     values = {
@@ -164,5 +180,5 @@ def page_summary(pages: DataFrame, source: str, limit: int) -> DataFrame:
         "doc_id",
         "page",
         F.array_size("content.results").alias("entries"),
-        F.expr(f"page >= {limit} AND nvl(content.next, '') <> '' AS cut_short"),
+        F.expr(f"page = {limit} AND nvl(content.next, '') <> '' AS cut_short"),
     ).distinct()

@@ -1,7 +1,7 @@
 """A Parquet table that can be upserted safely.
 
 Plain Parquet has no ``MERGE``, and overwriting partitions in place loses rows if the job stops halfway.
-So a change writes the partitions it touches to a new folder, and then publishes a small numbered file
+So a change writes the partitions it alters to a new folder, and then publishes a small numbered file
 that lists the folder of every partition. Until that file appears, readers see the table as it was.
 
 A table takes one writer at a time. Nothing is ever deleted here: ``superseded_folders`` tells a
@@ -12,7 +12,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ from pyspark.sql.types import DataType
 
 from tallywatt.functions.clock import DAY, time_cell
 from tallywatt.operators.joins import broadcast_if_small
-from tallywatt.operators.versions import latest_version
 from tallywatt.session import checkpointed
+from tallywatt.sources.catalog import CatalogEntry
 from tallywatt.sources.files import Files
 
 type Provenance = dict[str, int | str]
@@ -29,12 +29,16 @@ type Provenance = dict[str, int | str]
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, columns and key. It is partitioned by its ``time``, SQL for a row's epoch seconds, if any."""
+    """A table's name, columns and key. It is partitioned by its ``time``, SQL for a row's epoch seconds, if any.
+
+    The ``optional`` columns are null where a writer, or an older version of the table, leaves them out.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
     time: str | None = None
+    optional: tuple[str, ...] = ()
 
     def columns(self) -> dict[str, str]:
         """The declared type of each column."""
@@ -62,16 +66,15 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class Upsert:
-    """What an upsert did: the ``batch`` it merged, and the table ``before`` and ``after``."""
+    """What an upsert did: the ``batch`` it was given, and the table ``before`` and ``after``.
+
+    ``partitions`` are those that the batch and the removals lay in, whether or not they changed anything there.
+    """
 
     batch: DataFrame
     before: Snapshot
     after: Snapshot
-
-    @property
-    def partitions(self) -> set[int]:
-        """The partitions that were written or emptied."""
-        return self.after.changed_since(self.before)
+    partitions: set[int]
 
 
 class Table:
@@ -82,6 +85,7 @@ class Table:
         self._partition_days = partition_days
         self._spark = spark
         self._files = Files(spark, path)
+        self._entry = CatalogEntry(spark, self._files)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current version, or an earlier one."""
@@ -99,9 +103,18 @@ class Table:
         """The rows of some or all partitions. Later changes don't affect the result."""
         snapshot = snapshot or self.snapshot()
         wanted = [folder for number, folder in snapshot.folders.items() if partitions is None or number in partitions]
-        if not wanted:
-            return self._spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{snapshot.schema}>>))")
-        return self._spark.read.schema(snapshot.schema).parquet(*map(self._files.location, wanted))
+        if wanted:
+            rows = self._spark.read.schema(snapshot.schema).parquet(*map(self._files.location, wanted))
+        else:
+            rows = self._spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{snapshot.schema}>>))")
+        return self._with_optional(rows)
+
+    def register(self) -> str:
+        """Enter the table in Spark's catalog, where it follows every later change, and return its name there."""
+        snapshot = self.snapshot()
+        self._entry.create(self.layout.schema)
+        self._update_catalog(snapshot)
+        return self._entry.name
 
     def can_read(self, snapshot: Snapshot) -> bool:
         """Whether all folders of an earlier version are still there."""
@@ -123,35 +136,37 @@ class Table:
         newest_by: Sequence[str] = (),
         removing: DataFrame | None = None,
         built_from: Provenance | None = None,
+        replaces: Column | None = None,
     ) -> Upsert:
-        """Merge a batch with one row per key. Only the partitions that it touches are read and written.
+        """Merge a batch with one row per key. Only its partitions are read, and only those that change are written.
 
-        A batch row replaces the whole stored row; with ``newest_by``, only if it is greater in those
-        columns. Stored rows whose key is in ``removing`` go even if the batch has no row for them.
+        A batch row replaces the whole stored row: with ``newest_by`` only if it is greater in those columns, and
+        with ``replaces`` only if that holds for the rows ``new`` and ``old``. Stored rows whose key is in
+        ``removing`` go if the batch has no row for them.
         """
         before, key = self.snapshot(), list(self.layout.key)
         batch = self._conformed(batch)
         if not before.folders:
-            return Upsert(batch, before, self._commit(before, batch, (), built_from))
+            after = self._commit(before, batch, (), built_from)
+            return Upsert(batch, before, after, set(after.folders))
 
-        changes = batch.withColumn("incoming", F.lit(True))
+        requests = batch.withColumn("incoming", F.lit(True))
         if removing is not None:
-            changes = changes.unionByName(removing.select(*key), allowMissingColumns=True)
-        changes = checkpointed(changes)
-        batch = changes.where("incoming").drop("incoming")
-        touched = dict(changes.groupBy(self.layout.partition(before.partition_days).alias("part")).count().collect())
-        if not touched:
-            return Upsert(batch, before, before)
-
-        stored = self.read(touched, before)
-        changed_keys = broadcast_if_small(changes.select(*key), sum(touched.values()))
-        winners = batch
-        if newest_by:
-            holders = stored.join(changed_keys, key, "left_semi").withColumn("holds", F.lit(True))
-            rivals = batch.withColumn("holds", F.lit(False)).unionByName(holders)
-            winners = latest_version(rivals, key, [*newest_by, "holds"]).drop("holds")
-        merged = winners.unionByName(stored.join(changed_keys, key, "left_anti"))
-        return Upsert(batch, before, self._commit(before, merged, touched, built_from))
+            requests = requests.unionByName(removing.select(*key), allowMissingColumns=True)
+        requests = checkpointed(requests)
+        batch, reached = requests.where("incoming").drop("incoming"), self._rows_by_partition(requests, before)
+        altered, merged = {}, None
+        if reached:
+            requested_keys = broadcast_if_small(requests.select(*key), sum(reached.values()))
+            holders = self.read(reached, before).join(requested_keys, key, "left_semi")
+            wins = _is_newer(newest_by) if replaces is None else replaces
+            changes = checkpointed(_changes(batch, holders, key, wins))
+            altered = self._rows_by_partition(changes, before)
+        if altered:
+            changed_keys = broadcast_if_small(changes.select(*key), sum(altered.values()))
+            unchanged = self.read(altered, before).join(changed_keys, key, "left_anti")
+            merged = changes.where("incoming").drop("incoming").unionByName(unchanged)
+        return Upsert(batch, before, self._commit(before, merged, altered, built_from), set(reached))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version doesn't use. Ask only while no job is writing the table."""
@@ -166,21 +181,39 @@ class Table:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=lambda number: not self._files.exists(_commit_file(number)))
 
+    def _rows_by_partition(self, rows: DataFrame, snapshot: Snapshot) -> dict[int, int]:
+        return dict(rows.groupBy(self.layout.partition(snapshot.partition_days).alias("part")).count().collect())
+
+    def _with_optional(self, rows: DataFrame) -> DataFrame:
+        absent = [name for name in self.layout.optional if name not in rows.columns]
+        return rows.withColumns({name: F.lit(None).cast(self.layout.columns()[name]) for name in absent})
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.columns().items()))
+        columns = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.layout.columns().items())
+        return self._with_optional(rows).selectExpr(*columns)
 
     def _commit(
-        self, before: Snapshot, rows: DataFrame, replaced: Collection[int], built_from: Provenance | None
+        self, before: Snapshot, rows: DataFrame | None, replaced: Collection[int], built_from: Provenance | None
     ) -> Snapshot:
         kept = {number: folder for number, folder in before.folders.items() if number not in replaced}
-        written = self._write(self._conformed(rows), before.partition_days)
+        written = {} if rows is None else self._write(self._conformed(rows), before.partition_days)
         if kept.keys() & written.keys():
             raise ValueError(f"Rows for {self.layout.name} lie in stored partitions that aren't being replaced")
         schema = " ".join(self.layout.schema.split())
-        after = Snapshot(before.version + 1, schema, before.partition_days, kept | written, built_from or {})
-        self._files.publish_text(_commit_file(after.version), json.dumps(asdict(after)))
+        after = Snapshot(before.version, schema, before.partition_days, kept | written, built_from or {})
+        if after != before or not before.version:
+            after = replace(after, version=before.version + 1)
+            self._files.publish_text(_commit_file(after.version), json.dumps(asdict(after)))
+        self._update_catalog(after)
         return after
 
+    def _update_catalog(self, current: Snapshot) -> None:
+        """Also after an upsert that changed nothing, since the job before it may have stopped just short of this."""
+        shown = self._entry.version()
+        if shown is not None and shown != current.version:
+            moved = current.changed_since(self.snapshot(shown))
+            self._entry.update(current.version, {number: current.folders.get(number) for number in moved})
+
     def _write(self, rows: DataFrame, partition_days: int) -> dict[int, str]:
         """Write to a new folder. Rebalancing splits a hot day over many tasks and gathers quiet ones in one."""
         folder = f"data/{uuid.uuid4().hex}"
@@ -198,5 +231,19 @@ class Table:
         return {int(name.removeprefix("part=")): f"{folder}/{name}" for name in names}
 
 
+def _is_newer(order: Sequence[str]) -> Column:
+    new, old = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("new", "old"))
+    return new > old if order else F.lit(True)
+
+
+def _changes(batch: DataFrame, holders: DataFrame, key: list[str], replaces: Column) -> DataFrame:
+    """The ``incoming`` rows that make a difference, and the stored holders of a key for which the batch has none."""
+    row = F.struct(*batch.columns)
+    new, old = batch.select(*key, row.alias("new")), holders.select(*key, row.alias("old"))
+    differs = F.expr("new IS NULL OR old IS NULL") | F.expr("new <> old") & replaces
+    changes = new.join(old, key, "full").where(differs)
+    return changes.selectExpr("nvl(new, old) AS row", "new IS NOT NULL AS incoming").select("row.*", "incoming")
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"

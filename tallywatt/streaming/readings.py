@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallywatt.functions.clock import BILLING_ZONE
 from tallywatt.jobs.quarantine import quarantine_unpriced
+from tallywatt.jobs.usage import merge_usage
 from tallywatt.operators.audits import settlement_differences
 from tallywatt.operators.billing import bill_lines, roll_up
 from tallywatt.operators.pricing import PriceBook, has_rate, priced
@@ -28,16 +29,18 @@ from tallywatt.schemas import (
     KWH_SUM,
     METER_POINT,
     POUNDS,
+    PROVISIONAL,
     RATE,
     READING_KEY,
+    SETTLED,
     USAGE_COLUMNS,
-    USAGE_ORDER,
 )
 from tallywatt.session import checkpointed, side_by_side
 from tallywatt.sources.store import BILL_DAY, BILL_SCHEMA, READING_KEY_SCHEMA, REJECTED_READINGS, USAGE, Store
 from tallywatt.sources.table import Layout
 from tallywatt.streaming.batches import DerivedTable, for_each_batch
 
+_DELIVERY = ("ingest_seq", "arrived_at")
 _LINE_KEY = (*METER_POINT, *INTERVAL)
 _LINE_KEY_SCHEMA = "account_id bigint, meter_point string, interval_start bigint, interval_end bigint"
 
@@ -73,8 +76,8 @@ def maintain_usage(
 ) -> StreamingQuery:
     """Keep the usage table current with readings of both feeds, asking for the prices and the time at each batch.
 
-    A priced settled reading beats any provisional one, whichever arrives first. Invalid readings and
-    unpriced settled ones go to quarantine.
+    A priced settled reading beats any provisional one, whichever arrives first, and a delivery replaces an
+    imported reading only if it arrived later. Invalid readings and unpriced settled ones go to quarantine.
     """
 
     def step(batch: DataFrame) -> None:
@@ -89,18 +92,17 @@ def maintain_usage(
 
 def _import_readings(store: Store, batch: DataFrame, book: PriceBook, now: int) -> None:
     rated = checkpointed(book.rate_settled(paired_feeds(batch, with_meter=True)))
-    has_settled = F.col("settled_seq").isNotNull()
-    settled = rated.where(has_settled).withColumnsRenamed({"settled_kwh": "consumption", "settled_seq": "ingest_seq"})
-    unbeaten = rated.where(F.col("provisional_seq").isNotNull() & ~(has_settled & has_rate())).selectExpr(
-        *READING_KEY, f"'{FAST_FEED_METER}' AS meter", "provisional_kwh AS consumption", "provisional_seq AS ingest_seq"
-    )
-    columns = [*USAGE_COLUMNS, "ingest_seq"]
-    usage = priced(settled).select(*columns).union(book.price_provisional(unbeaten, now).select(*columns))
-    side_by_side(
-        store.spark,
-        lambda: store[USAGE].upsert(with_feed(usage), newest_by=USAGE_ORDER),
-        lambda: quarantine_unpriced(store, settled, newest_by=["ingest_seq"]),
-    )
+
+    def version_of(feed: str) -> DataFrame:
+        names = {f"{feed}_kwh": "consumption", f"{feed}_seq": "ingest_seq", f"{feed}_at": "arrived_at"}
+        return rated.withColumnsRenamed(names).where("ingest_seq IS NOT NULL").selectExpr("*", "bigint(NULL) AS doc_id")
+
+    unbeaten = version_of(PROVISIONAL).where(F.col("settled_seq").isNull() | ~has_rate())
+    unbeaten = unbeaten.selectExpr(*READING_KEY, f"'{FAST_FEED_METER}' AS meter", "consumption", *_DELIVERY)
+    settled, provisional = priced(version_of(SETTLED)), book.price_provisional(unbeaten, now)
+    columns = [*USAGE_COLUMNS, *_DELIVERY]
+    merge_usage(store, with_feed(settled.select(*columns).union(provisional.select(*columns))))
+    quarantine_unpriced(store, version_of(SETTLED))
 
 
 def maintain_daily_bills(

@@ -1,10 +1,14 @@
-"""Streams of the fast feed's fine samples: half-hour sums, and the spells in which a supply reports."""
+"""Streams of the fast feed's fine samples: sums per period, and the spells in which a supply reports."""
+
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallywatt.functions.clock import HALF_HOUR
+from tallywatt.functions.clock import DAY, HALF_HOUR
+from tallywatt.functions.periods import HALF_HOURLY, Period
 from tallywatt.operators.intervals import merge_intervals
 from tallywatt.operators.readings import distinct_samples, resample
 from tallywatt.schemas import KWH, KWH_SUM, SUPPLY
@@ -35,13 +39,22 @@ _SUMMED_SAMPLES = Layout("ledgers/summed_samples", _SAMPLE_SCHEMA, ("sample_id",
 _SPELL_SAMPLES = Layout("ledgers/spell_samples", f"{_SAMPLE_SCHEMA}, added_in bigint", ("sample_id",), time="instant")
 
 
-def maintain_half_hours(samples: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each supply's half-hour sums current. A sample counts once, and corrects its half hour however late."""
-    half_hour = [*SUPPLY, f"instant - pmod(instant, {HALF_HOUR}) AS interval_start"]
-    sums = DerivedTable(_SUMMED_SAMPLES, HALF_HOUR_SUMS, half_hour, resample)
-    return for_each_batch(
-        samples, store, HALF_HOUR_SUMS.name, lambda batch: sums.absorb(store, distinct_samples(batch)), every
-    )
+def sums_layout(period: Period) -> Layout:
+    """The table of the sums over a period that divides the day. Longer sums are ``usage_by_period``'s."""
+    if not period.seconds or DAY % period.seconds:
+        raise ValueError(f"A stream keeps sums over periods that divide the day, which {period.name} doesn't")
+    return HALF_HOUR_SUMS if period == HALF_HOURLY else replace(HALF_HOUR_SUMS, name=f"sums_{period.name.lower()}")
+
+
+def maintain_sums(
+    samples: DataFrame, store: Store, every: str | None = None, period: Period = HALF_HOURLY
+) -> StreamingQuery:
+    """Keep each supply's sums per period current. A sample counts once, and corrects its period however late."""
+    interval = [*SUPPLY, f"instant - pmod(instant, {period.seconds}) AS interval_start"]
+    result = sums_layout(period)
+    ledger = _SUMMED_SAMPLES if period == HALF_HOURLY else replace(_SUMMED_SAMPLES, name=f"ledgers/{result.name}")
+    sums = DerivedTable(ledger, result, interval, partial(resample, periods=[period]))
+    return for_each_batch(samples, store, result.name, lambda batch: sums.absorb(store, distinct_samples(batch)), every)
 
 
 def recent_sums(samples: DataFrame, delay: str, seconds: int = HALF_HOUR) -> DataFrame:

@@ -99,6 +99,13 @@ def write_parquet(path, schema, rows):
     pq.write_table(arrow_table(schema, rows), path)
 
 
+def write_tables(folder, **tables):
+    """All input tables; those that aren't given are empty."""
+    for name in INPUT_SCHEMAS:
+        write_parquet(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
 def write_json(path, rows):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(json.dumps(row, default=datetime.isoformat) + "\n" for row in rows))

@@ -11,6 +11,7 @@ from tallywatt.sources import fast_feed, supplier_feed
 from tallywatt.sources.exports import export
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.landed import accepted, refused, unreadable
+from tallywatt.sources.store import REDUCED_RATES
 from tests.support import FLAT, GAS_FLAT, at, document, frame, iso, override, tuples
 
 NOON = at("2024-01-04 12:00")
@@ -33,6 +34,11 @@ def test_why_a_body_is_unreadable(spark):
         '{"results": []}}': "not_json",
         '{"results": []} and more': "not_json",
         '{"results": []}{"results": []}': "not_json",
+        '{"results": [{"consumption": 1}]},"next":null': "not_json",
+        '{"results": []},"ended":true}<html>': "not_json",
+        '{"results": []},"body":{"results": []}': "not_json",
+        '{"results": []},"1":null}}<html>': "not_json",
+        '"error","code":5': "not_json",
         "{'results': []}": "not_json",
         '{"results": [{"consumption": NaN}]}': "not_json",
         '{"detail": "Not found."}': "wrong_shape",
@@ -95,11 +101,11 @@ def test_promotions_become_whole_half_hours_and_replace_by_either_bound(spark):
 
     slots = override_slots(accepted(supplier_feed.promotion_entries(lists)))
 
-    merged = merge_overrides(frame(spark, "reduced_rates", stored), slots)
+    merged = merge_overrides(frame(spark, REDUCED_RATES.schema, stored), slots)
     assert tuples(merged, "valid_from", "value_exc_vat") == [(NOON + 60, 9), (NOON + 600, 1), (NOON + 2400, 3)]
 
 
-@pytest.mark.parametrize(("source", "kept"), [("rate_pages", []), ("consumption_pages", [(1, True)])])
+@pytest.mark.parametrize(("source", "kept"), [("rate_pages", []), ("consumption_pages", [(1, False)])])
 def test_a_meter_keeps_its_first_page_under_any_limit(spark, source, kept):
     pages = frame(spark, source, [document(page, {"next": "more", "results": []}, page=page) for page in (1, 2)])
     assert tuples(supplier_feed.page_summary(pages, source, limit=0), "page", "cut_short") == kept

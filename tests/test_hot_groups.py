@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import HOUR
-from tallywatt.operators.blocks import SLOTS, per_reading
+from tallywatt.operators.blocks import SLOTS, last_per_reading, per_reading
 from tallywatt.operators.intervals import merge_intervals
-from tallywatt.operators.joins import BROADCAST_ROWS_SETTING, Spans, join_dimension
+from tallywatt.operators.joins import BROADCAST_BYTES_SETTING, Spans, fits_broadcast, join_dimension
 from tallywatt.operators.ordering import with_running_totals
+from tallywatt.operators.slots import each_half_hour
 from tallywatt.operators.versions import latest_version
-from tests.support import frame, reading, tuples
+from tests.support import frame, physical_plan, reading, tuples
 
 
 @settings(max_examples=10, deadline=None)
@@ -53,10 +54,10 @@ def test_running_totals_carry_over_from_chunk_to_chunk(spark):
     ]
 
 
-@pytest.mark.parametrize("limit", ["1000", "0"], ids=["broadcast", "shuffled"])
+@pytest.mark.parametrize("limit", ["100000", "0"], ids=["broadcast", "shuffled"])
 def test_spans_total_only_the_readings_wholly_inside(spark, limit):
     session = spark.newSession()
-    session.conf.set(BROADCAST_ROWS_SETTING, limit)
+    session.conf.set(BROADCAST_BYTES_SETTING, limit)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     periods = frame(session, "owner int, first bigint, last bigint", [(1, 20 * HOUR, 50 * HOUR), (2, 0, HOUR)])
     hours = [(1, hour * HOUR, (hour + 2) * HOUR) for hour in (19, 20, 23, 48, 49)]
@@ -70,20 +71,40 @@ def test_spans_total_only_the_readings_wholly_inside(spark, limit):
 
 def test_a_hot_key_of_a_shuffled_join_is_split_beyond_its_salts(spark):
     session = spark.newSession()
-    session.conf.set(BROADCAST_ROWS_SETTING, "0")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     facts = session.range(90_000, numPartitions=10).selectExpr("id", "IF(id % 3 = 0, 0, id) AS owner")
-    owners = session.range(1000).selectExpr("id AS known")
+    owners = session.range(1000).selectExpr("id AS owner").alias("known")
 
-    joined = join_dimension(facts, owners, F.expr("owner = known"), at_most=1000, spread_by=F.col("owner"))
+    joined = join_dimension(facts.alias("fact"), owners, F.expr("fact.owner = known.owner"), 1000, ["owner"], ["owner"])
 
     per_task = [rows for _, rows, _ in joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")).collect()]
     assert sum(per_task) == 90_000 and max(per_task) < 9_000
 
 
+def test_wide_rows_reach_the_broadcast_limit_sooner(spark):
+    narrow, wide = frame(spark, "id bigint", []), frame(spark, "meter_readings", [])
+    assert fits_broadcast(narrow, 4_000_000) and fits_broadcast(wide, 500_000) and not fits_broadcast(wide, 4_000_000)
+
+
+def test_a_period_of_centuries_is_cut_whole_and_by_many_tasks(spark):
+    lengths = [1, 1024, 1025, 2049, 3_000_000]
+    periods = frame(spark, "length bigint", [(length,) for length in lengths])
+
+    slots = each_half_hour(periods, "start", F.lit(7).cast("bigint"), F.col("length") * 1800)
+
+    tasks = slots.withColumn("task", F.spark_partition_id()).groupBy("length", "task").agg(F.count("*"), F.sum("start"))
+    found = tasks.collect()
+    assert max(count for _, _, count, _ in found) < 1_000_000
+    for length in lengths:
+        counts, sums = zip(*((count, total) for own, _, count, total in found if own == length), strict=True)
+        assert (sum(counts), sum(sums)) == (length, sum(range(7, length * 1800, 1800)))
+
+
 def test_blocks_give_what_a_plain_aggregation_gives(spark):
     dice = random.Random(9)
     starts = [1800 * dice.randrange(3 * SLOTS) + dice.choice([0, 0, 0, 1, 900]) for _ in range(600)]
@@ -96,6 +117,17 @@ def test_blocks_give_what_a_plain_aggregation_gives(spark):
     assert tuples(per_reading(delivered, ["account_id"], aggregates)) == tuples(plain)
 
 
+def test_of_several_meters_in_one_block_each_reading_gets_the_last_without_a_sort_of_all_rows(spark):
+    dice = random.Random(2)
+    rows = [reading(1800 * dice.randrange(5 * SLOTS), seq, seq, meter=dice.choice("ABC")) for seq in range(120)]
+    expected = {row["interval_start"]: (row["interval_start"], row["meter"], row["consumption"]) for row in rows}
+
+    found = last_per_reading(frame(spark, "meter_readings", rows * 2), ["fuel"], "meter", "consumption", "ingest_seq")
+
+    assert tuples(found, "interval_start", "meter", "consumption") == sorted(expected.values())
+    assert "SortAggregate" not in physical_plan(found)
+
+
 def test_the_latest_version_is_a_whole_row(spark):
     rows = frame(spark, "id int, note string, version int", [(1, "old", 1), (1, None, 2), (1, None, 2), (2, "x", 1)])
     assert tuples(latest_version(rows, ["id"], ["version"])) == [(1, None, 2), (2, "x", 1)]

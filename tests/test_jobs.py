@@ -1,9 +1,12 @@
 """The batch jobs from end to end, on JSON files. The responses are made up for these tests."""
 
 import json
+from datetime import timedelta
 from decimal import Decimal
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallywatt.cli import main
 from tallywatt.functions.clock import DAY, HOUR
@@ -18,18 +21,22 @@ from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import DAILY_BILLS, PRICE, REDUCED_RATES, TARIFF, UNPRICED_READINGS, USAGE, Store
 from tests.support import (
     DUAL,
+    FETCHED,
     FLAT,
     agreement,
     at,
     document,
     frame,
     iso,
+    moment,
     rate,
     reading,
+    sample,
     stopping_after,
     tuples,
     write_json,
     write_parquet,
+    write_tables,
 )
 
 NOON = at("2025-01-09 12:00")
@@ -47,8 +54,8 @@ def rate_page(doc_id, rate_type, pence, start):
     return document(doc_id, {"results": [entry]}, tariff=DUAL, rate_type=rate_type, page=1)
 
 
-def consumption_page(doc_id, page, *intervals):
-    results = [{"interval_start": iso(start), "interval_end": iso(end), "consumption": 1} for start, end in intervals]
+def consumption_page(doc_id, page, *intervals, kwh=1):
+    results = [{"interval_start": iso(start), "interval_end": iso(end), "consumption": kwh} for start, end in intervals]
     return document(doc_id, {"results": results}, meter="M1", page=page, **SUPPLY)
 
 
@@ -106,19 +113,24 @@ def test_what_cannot_be_imported_is_quarantined_once(refreshed):
 
 
 def test_a_run_that_keeps_being_stopped_ends_with_the_same_tables(store, landing, refreshed):
-    for commits in (2, 6, 7, 8):
+    for commits in (2, 3, 2, 1, 2, 1):
         with stopping_after(commits):
             refresh_daily_bills(store, landing, NOW, WITH_PROMOTIONS)
     refresh_daily_bills(store, landing, NOW, WITH_PROMOTIONS)
     assert contents(store) == contents(refreshed)
 
 
-def test_a_later_run_retires_overtaken_readings_and_releases_priced_ones(spark, store, tmp_path):
+def test_overtaken_and_quarantined_readings_stay_until_they_are_retired_and_retried(spark, store, tmp_path):
     landing = DataFolder(spark, land(tmp_path), "json")
     refresh_daily_bills(store, landing, NOW)
     write_json(tmp_path / "rate_pages.json" / "later.json", [rate_page(9, "day", 20, 0)])
     write_json(tmp_path / "consumption_pages.json" / "later.json", [consumption_page(9, 1, (NOON + HOUR, NOW - 1800))])
 
+    refresh_daily_bills(store, landing, NOW)
+    assert store[USAGE].read().where("feed = 'provisional'").count() == 4
+    assert store[UNPRICED_READINGS].read().count() == 1
+    main(["retire-overtaken", "--store", store.path])
+    main(["retry-unpriced", "--store", store.path])
     refresh_daily_bills(store, landing, NOW)
 
     assert tuples(store[USAGE].read().where("feed = 'provisional'"), "interval_start") == [(NOW - 1800,)]
@@ -126,13 +138,71 @@ def test_a_later_run_retires_overtaken_readings_and_releases_priced_ones(spark,
     assert store[UNPRICED_READINGS].read().isEmpty()
 
 
-def test_quarantined_readings_are_priced_once_their_rate_arrives(spark, store, tmp_path):
+def test_a_run_reads_only_new_files_and_writes_only_the_days_that_change(spark, store, tmp_path):
+    landing = DataFolder(spark, land(tmp_path), "json")
+    refresh_daily_bills(store, landing, NOW, WITH_PROMOTIONS)
+    before = {layout: store[layout].snapshot() for layout in WRITTEN_BY_REFRESH}
+    with mock.patch.object(DataFolder, "read", side_effect=AssertionError("Nothing is new")):
+        assert refresh_daily_bills(store, landing, NOW + DAY, WITH_PROMOTIONS).isEmpty()
+    assert {layout: store[layout].snapshot() for layout in WRITTEN_BY_REFRESH} == before
+
+    promotion = {"start": iso(NOON), "end": iso(NOON + 1800), "price_exc_vat": 77, "price_inc_vat": 77}
+    older_but_later = {
+        "rate_pages": [rate_page(0, "day", 77, NOON - HOUR)],
+        "cheap_slot_docs": [document(0, {"past": [promotion]})],
+        "fast_feed_docs": [document(0, {"data": [[NOON + HOUR, 77]]}, endpoint="readings", **SUPPLY)],
+        "consumption_pages": [consumption_page(0, 1, (NOON, NOON + 1800), kwh=77)],
+    }
+    for source, rows in older_but_later.items():
+        write_json(tmp_path / f"{source}.json" / "older [1] 100%.json", rows)
+    new_day = NOON + 5 * DAY
+    write_json(tmp_path / "consumption_pages.json" / "new.json", [consumption_page(9, 1, (new_day, new_day + 1800))])
+
+    changed = refresh_daily_bills(store, landing, NOW, WITH_PROMOTIONS)
+
+    assert tuples(changed, "period", "cost", "previous_cost") == [("2025-01-14", Decimal("0.3"), None)]
+    written = {layout.name: store[layout].snapshot().changed_since(earlier) for layout, earlier in before.items()}
+    assert written == dict.fromkeys(written, set()) | {"usage": {new_day // DAY}, "daily_bills": {new_day // DAY}}
+
+
+def test_pages_beyond_an_earlier_limit_are_read_once_it_is_lifted(store, landing):
+    import_supplier_feed(store, landing, ImportOptions(page_limit=1))
+    assert store[UNPRICED_READINGS].read().isEmpty()
+    import_supplier_feed(store, landing)
+    assert tuples(store[UNPRICED_READINGS].read(), "doc_id") == [(2,)]
+
+
+def test_a_stream_of_deliveries_undoes_an_imported_correction_only_with_a_later_one(spark, store, tmp_path):
+    where = ["--store", store.path, "--input", str(tmp_path)]
+    store[TARIFF].upsert(frame(spark, "agreements", [agreement()]))
+    store[PRICE].upsert(frame(spark, "unit_rates", [rate(20)]))
+    write_parquet(tmp_path / "meter_readings.parquet" / "1.parquet", "meter_readings", [reading(NOON, 5)])
+    main(["price-history", *where])
+    import_supplier_feed(store, DataFolder(spark, land(tmp_path), "json"))
+    at_noon = F.col("interval_start") == NOON
+
+    main(["stream", "usage", *where])
+    assert tuples(store[USAGE].read().where(at_noon), "consumption") == [(1,)]
+
+    later = reading(NOON, 7, seq=2, received_at=FETCHED + timedelta(seconds=1))
+    write_parquet(tmp_path / "meter_readings.parquet" / "2.parquet", "meter_readings", [later])
+    main(["stream", "usage", *where])
+    assert tuples(store[USAGE].read().where(at_noon), "consumption") == [(7,)]
+
+
+def test_quarantined_readings_are_priced_once_their_rate_arrives_wherever_that_stops(spark, store, tmp_path):
     write_parquet(tmp_path / "meter_readings.parquet", "meter_readings", [reading(NOON, kwh, kwh) for kwh in (1, 2)])
     store[TARIFF].upsert(frame(spark, "agreements", [agreement()]))
     main(["price-history", "--store", store.path, "--input", str(tmp_path)])
     assert tuples(store[UNPRICED_READINGS].read(), "consumption", "reason") == [(2, "no_price")]
 
     store[PRICE].upsert(frame(spark, "unit_rates", [rate(20)]))
+    with mock.patch("tallywatt.jobs.usage.merge_usage", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        main(["retry-unpriced", "--store", store.path])
+    for commits in (0, 1):
+        with stopping_after(commits):
+            main(["retry-unpriced", "--store", store.path])
+        assert store[UNPRICED_READINGS].read().count() == 1
     main(["retry-unpriced", "--store", store.path])
 
     assert tuples(store[USAGE].read(), "price_exc_vat", "feed", "ingest_seq") == [(40, "settled", 2)]
@@ -223,17 +293,17 @@ def test_existing_tables_are_replaced_only_when_confirmed(store, awkward_tables)
 
 def test_views_are_replaced_without_touching_the_tables(spark, refreshed):
     before = refreshed[USAGE].snapshot()
-    assert len(publish_views(refreshed)) == 11
+    assert len(publish_views(refreshed, settled_only=True)) == 11
     assert tuples(spark.sql("SELECT period, kwh_total FROM billing_e_day")) == [("2025-01-09", 2)]
 
-    publish_views(refreshed, "Pacific/Kiritimati", bill_provisional=True)
+    publish_views(refreshed, "Pacific/Kiritimati")
 
     assert tuples(spark.sql("SELECT period, kwh_total FROM billing_e_day")) == [("2025-01-10", 10)]
     assert refreshed[USAGE].snapshot() == before
 
 
 def test_the_command_line_exports_views_and_live_readings(refreshed, landing, tmp_path):
-    sql = "SELECT period FROM billing_e_hour"
+    sql = "SELECT min(period) AS period FROM billing_e_hour"
     main(["views", "--store", refreshed.path, "--zone=Asia/Tokyo", "--sql", sql, "--out", str(tmp_path / "hours")])
     main(["current", "--input", landing.path, "--input-format=json", "--format=JSON", "--out", str(tmp_path / "live")])
 
@@ -250,3 +320,25 @@ def test_the_command_line_runs_any_ready_made_query(spark, awkward_tables, tmp_p
     assert "électricité" in capsys.readouterr().out
     with pytest.raises(SystemExit, match="2"):
         main(["query", "tariffs.no_such_query", "--input", awkward_tables])
+
+
+def test_queries_take_the_time_the_zone_and_the_period_from_the_command_line(spark, tmp_path):
+    def answer(*command):
+        out = str(tmp_path / "out" / str(len(list(tmp_path.glob("out/*")))))
+        main([*command, "--input", str(tmp_path), "--format=parquet", "--out", out])
+        return spark.read.parquet(out)
+
+    write_tables(
+        tmp_path,
+        agreements=[agreement(FLAT, end=at("2025-06-01")), agreement(DUAL, start=at("2025-06-01"))],
+        unit_rates=[rate(20)],
+        meter_readings=[reading(NOON, received_at=moment(NOON + HOUR))],
+        energy_samples=[sample(1, NOON)],
+    )
+    assert tuples(answer("query", "tariffs.current_tariff"), "tariff") == [(DUAL,)]
+    assert tuples(answer("query", "tariffs.current_tariff", f"--now={NOW}"), "tariff") == [(FLAT,)]
+    status = answer("status", f"--now={NOW + 59}", "--zone=Asia/Tokyo")
+    assert tuples(status, "fill_from", "fill_to", "month_pence") == [("2025-01-09T21:30:00", "2025-01-10T00:00:00", 21)]
+    assert tuples(answer("resample"), "period", "interval_end") == [("PT30M", NOON + 1800)]
+    daily = answer("query", "readings.usage_by_period", "--period=P1D", "--zone=Asia/Tokyo")
+    assert tuples(daily, "interval_end") == [(NOW,)]

@@ -5,7 +5,8 @@ from unittest import mock
 
 import pytest
 
-from tallywatt.operators.joins import BROADCAST_ROWS_SETTING
+from tallywatt.operators.joins import BROADCAST_BYTES_SETTING
+from tallywatt.operators.pricing import PriceBook
 from tallywatt.plans import billing, billing_sql, feeds, pricing, reports, reports_sql, tariffs, tariffs_sql
 from tallywatt.session import scratch_path, shared_folder
 from tests.support import assert_matches_sql, physical_plan
@@ -30,6 +31,13 @@ def test_the_daily_bill_scans_the_readings_once_and_only_for_electricity(spark,
     assert "Sort" not in plan
 
 
+def test_both_feeds_together_price_the_settled_readings_once(spark, awkward_tables):
+    watched = mock.patch.object(PriceBook, "rate_under_tariff", autospec=True, side_effect=PriceBook.rate_under_tariff)
+    with watched as rate:
+        plan = physical_plan(reports.usage_report(spark, awkward_tables))
+    assert rate.call_count == len(re.findall("FileScan.*ingest_seq", plan)) == 1
+
+
 def test_the_costliest_lines_are_cut_down_before_the_shuffle(spark, awkward_tables):
     assert re.search("WindowGroupLimit.*Partial", physical_plan(billing.costliest_half_hours(spark, awkward_tables)))
 
@@ -50,7 +58,7 @@ def test_a_body_and_each_of_its_times_are_parsed_once(spark, awkward_tables):
 )
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward_tables, query, sql):
     session = spark.newSession()
-    session.conf.set(BROADCAST_ROWS_SETTING, "0")
+    session.conf.set(BROADCAST_BYTES_SETTING, "0")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = query(session, awkward_tables)
 

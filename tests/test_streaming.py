@@ -7,8 +7,10 @@ import pytest
 
 from tallywatt.cli import main
 from tallywatt.functions.clock import DAY, HOUR
+from tallywatt.functions.periods import Period
 from tallywatt.plans import feeds_sql, pricing_sql, readings_sql, streams_sql
 from tallywatt.plans.inputs import AS_OF, price_book
+from tallywatt.schemas import ORIGIN
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import PRICE, REJECTED_READINGS, TARIFF, UNPRICED_READINGS, UNREADABLE_DOCUMENTS, USAGE
 from tallywatt.streaming import readings, responses, samples
@@ -67,10 +69,11 @@ def test_usage(spark, store, feed_roughly, awkward_tables):
     book = price_book(spark, awkward_tables)
     feed_roughly(partial(readings.maintain_usage, current_book=lambda: book, clock=lambda: AS_OF), "meter_readings", 2)
 
-    assert_matches_sql(store[USAGE].read(), streams_sql.STREAM_USAGE_IMPORT, awkward_tables)
+    usage = store[USAGE].read().drop("doc_id", "arrived_at")
+    assert_matches_sql(usage, streams_sql.STREAM_USAGE_IMPORT, awkward_tables)
     rejected, unpriced = store[REJECTED_READINGS].read(), store[UNPRICED_READINGS].read()
     assert_matches_sql(rejected.drop("received_at"), readings_sql.REJECTED_READINGS, awkward_tables)
-    assert_matches_sql(unpriced.drop("ingest_seq"), pricing_sql.UNPRICED_READINGS, awkward_tables)
+    assert_matches_sql(unpriced.drop(*ORIGIN), pricing_sql.UNPRICED_READINGS, awkward_tables)
 
 
 def test_daily_bills(spark, store, feed_roughly, awkward_tables):
@@ -86,7 +89,7 @@ def test_settlement_differences(store, feed_roughly, awkward_tables):
 
 
 def test_half_hours(store, feed_roughly, awkward_tables):
-    feed_roughly(samples.maintain_half_hours, "energy_samples")
+    feed_roughly(samples.maintain_sums, "energy_samples")
     assert_matches_sql(store[samples.HALF_HOUR_SUMS].read(), streams_sql.STREAM_RESAMPLE, awkward_tables)
 
 
@@ -137,7 +140,7 @@ def test_a_polling_stream_takes_files_as_they_arrive(spark, store, tmp_path):
         (tmp_path / "draft.parquet").rename(tmp_path / "energy_samples.parquet" / f"{number}.parquet")
 
     (tmp_path / "energy_samples.parquet").mkdir()
-    running = samples.maintain_half_hours(DataFolder(spark, str(tmp_path)).stream("energy_samples"), store, "1 second")
+    running = samples.maintain_sums(DataFolder(spark, str(tmp_path)).stream("energy_samples"), store, "1 second")
     try:
         for number in (1, 2):
             land(number)
@@ -159,6 +162,17 @@ def test_each_batch_is_priced_by_the_tables_of_its_time(spark, store, tmp_path):
     assert tuples(store[USAGE].read(), "ingest_seq", "rate_exc_vat") == [(0, 20), (1, 40)]
 
 
+def test_sums_can_be_kept_for_any_period_that_divides_the_day(store, tmp_path):
+    rows = [sample(number, PARTITION_EDGE + 300 * number) for number in range(4)]
+    write_parquet(tmp_path / "energy_samples.parquet" / "first.parquet", "energy_samples", rows)
+    main(["stream", "sums", "--period=PT15M", "--store", store.path, "--input", str(tmp_path)])
+
+    sums = store[samples.sums_layout(Period("PT15M"))].read()
+    assert tuples(sums, "interval_end", "samples") == [(PARTITION_EDGE + 900, 3), (PARTITION_EDGE + 1800, 1)]
+    with pytest.raises(ValueError, match="divide the day"):
+        samples.sums_layout(Period("P1W"))
+
+
 def test_watermarked_sums_appear_once_their_half_hour_is_closed(spark, feed, tmp_path):
     def append_to_files(stream, _):
         sums = samples.recent_sums(stream, "1 hour").writeStream

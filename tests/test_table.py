@@ -1,10 +1,13 @@
 """Upserts into stored tables."""
 
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tallywatt.functions.clock import DAY
+from tallywatt.sources.catalog import CatalogEntry
 from tallywatt.sources.files import Files
 from tallywatt.sources.store import Store
 from tallywatt.sources.table import Layout
@@ -37,7 +40,7 @@ def test_an_upsert_replaces_whole_rows_and_leaves_other_partitions_alone(store,
     merge = table.upsert(notes((1, 1, None), (2 * WEEK, 1, "d")))
 
     assert tuples(table.read()) == [(0, 2, "a"), (1, 1, None), (WEEK, 2, "c"), (2 * WEEK, 1, "d")]
-    assert merge.partitions == {0, 2}
+    assert merge.partitions == {0, 14}
     assert table.superseded_folders() == [f"{store.path}/notes/{merge.before.folders[0]}"]
     assert tuples(earlier) == STORED
 
@@ -57,6 +60,27 @@ def test_an_empty_batch_writes_nothing(table, notes):
     assert table.upsert(notes()).after.version == 1
 
 
+def test_only_partitions_in_which_a_row_differs_are_written(table, notes):
+    assert table.upsert(notes(*STORED), removing=notes((2, 1, "absent"))).after.version == 1
+    merge = table.upsert(notes(STORED[0], (WEEK, 2, None)))
+    assert (merge.partitions, merge.after.changed_since(merge.before)) == ({0, 7}, {7})
+
+
+def test_a_registered_table_follows_changes_in_other_sessions_even_after_a_stop(spark, tmp_path, notes):
+    table = Store(spark, str(tmp_path / "Pat's store"))[NOTES]
+    other, name = spark.newSession(), table.register()
+    assert other.table(name).isEmpty()
+
+    table.upsert(notes(*STORED))
+    assert tuples(other.table(name).drop("part")) == STORED
+    change = partial(table.upsert, notes((1, 3, "new"), (DAY, 1, "d")), removing=notes(STORED[2]))
+    with mock.patch.object(CatalogEntry, "update", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        change()
+    change()
+    assert tuples(other.table(name).drop("part")) == [STORED[0], (1, 3, "new"), (DAY, 1, "d")]
+    assert tuples(table.read(snapshot=table.snapshot(1))) == STORED
+
+
 def test_a_stop_before_publishing_loses_nothing_and_a_rerun_completes(table, notes):
     with stopping_after(0):
         table.upsert(notes((0, 3, "new")))
@@ -73,8 +97,8 @@ def test_rows_outside_the_replaced_partitions_are_refused(table, notes):
 
 
 def test_a_table_keeps_the_partition_width_it_was_created_with(spark, store, notes):
-    Store(spark, store.path, partition_days=1)[NOTES].upsert(notes(*STORED))
-    assert store[NOTES].upsert(notes((WEEK, 3, "new"))).partitions == {7}
+    Store(spark, store.path, partition_days=7)[NOTES].upsert(notes(*STORED))
+    assert store[NOTES].upsert(notes((WEEK, 3, "new"))).partitions == {1}
     assert store[NOTES].read().count() == 3
 
 
