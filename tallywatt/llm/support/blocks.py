@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallywatt.llm.support.columns import LAST_ID, id_order, parts_for, text
@@ -56,13 +57,15 @@ class Blocks:
         """The documents with the columns that ``compute`` returns for each block and its rows of ``mail``."""
         read, schema = self._read, arrow_schema(ddl)
         names = {column: name for column, name in zip(self._carried, self._names) if name.lower() not in schema.names}
+        fields = StructType([*(self._rows.schema[column] for column in names), *StructType.fromDDL(ddl)])
+        expected = to_arrow_schema(fields)
 
         def extended(key: tuple[pa.Scalar], rows: pa.Table, received: pa.Table) -> pa.Table:
             block, places = read(key[0].as_py(), rows)
             results = record_batch(schema, compute(block, received)).take(places)
-            return pa.table([*rows.select(list(names)).columns, *results.columns], [*names, *schema.names])
+            # Timestamps arrive in the session's zone and must go back in UTC.
+            return pa.table([*rows.select(list(names)).columns, *results.columns], expected.names).cast(expected)
 
-        fields = StructType([*(self._rows.schema[column] for column in names), *StructType.fromDDL(ddl)])
         return cogrouped(self._rows, mail).applyInArrow(extended, fields).toDF(*names.values(), *schema.names)
 
 

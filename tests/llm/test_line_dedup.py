@@ -33,5 +33,11 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_passes_columns_on(found, "n_lines")
 
 
+def test_columns_of_any_kind_are_passed_on(spark):
+    others = "timestamp_seconds(7) AS at", "map('a', array(struct(timestamp_seconds(7), 1.5))) AS deep", "NULL AS void"
+    docs = documents(spark, [(1, "a")]).selectExpr("*", *others)
+    assert drop_repeated_lines(docs).select(docs.columns).collect() == docs.collect()
+
+
 def test_an_empty_table_stays_empty(spark):
     assert tuples(drop_repeated_lines(documents(spark, [])), *RESULT) == []
