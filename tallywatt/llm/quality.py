@@ -1,7 +1,8 @@
 """Score the quality of texts by logistic regression over hashed word n-grams.
 
 Besides the words themselves, their *shapes* form n-grams: how a word starts and ends, with all letters of one case
-and all digits alike. Shapes let a few examples of shouting or markup stand for all words and languages.
+and all digits alike, and whether it repeats the word before. Shapes let a few examples of shouting, markup or
+stammering stand for all words and languages.
 
 Training uses follow-the-regularised-leader updates (McMahan et al., 2013). Shards of the examples are learnt side by
 side on the executors and their weights are averaged. Scoring is one sparse dot product a text and needs no shuffle.
@@ -113,10 +114,11 @@ class QualityClassifier:
 def _vectors(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features, values and how many each text has. A value is the root of the n-gram's share, and the bias is 1."""
     words = Texts.of(texts).words()
-    owners = owners_of(words.counts)
-    shapes = mix(_SHAPE_OF_BYTE[words.data[words.starts]] << 8 | _SHAPE_OF_BYTE[words.data[words.ends - 1]])
+    owners, hashes = owners_of(words.counts), words.hashes()
+    shapes = _SHAPE_OF_BYTE[words.data[words.starts]] << 9 | _SHAPE_OF_BYTE[words.data[words.ends - 1]] << 1
+    shapes[1:] |= (hashes[1:] == hashes[:-1]) & (owners[1:] == owners[:-1])
     keys = [np.arange(len(texts)) << _FEATURE_BITS + 1 | _BIAS]
-    for tokens in (words.hashes(), shapes):
+    for tokens in (hashes, mix(shapes)):
         for width in range(1, order + 1):
             grams = sliding(tokens, width, combine)
             own = owners[: len(grams)]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tallywatt.llm.quality import Ftrl, QualityClassifier
-from tests.llm.corpora import assert_passes_columns_on, documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import assert_passes_columns_on, documents, odd_rows, prose, with_clashing_columns, words
 from tests.support import frame, tuples
 
 LABELS = "doc_id long, quality int"
@@ -22,6 +22,13 @@ def test_only_word_order_is_enough_to_learn_from_several_shards(spark):
     assert tuples(again.score(docs.where("doc_id >= 4200")), "doc_id", "score") == held_out
 
 
+def test_stammering_is_recognised_in_words_that_were_never_seen(spark):
+    texts = [" ".join(word for word in words(seed, 12) for _ in range(2 - seed % 2)) for seed in range(60)]
+    docs, labels = documents(spark, enumerate(texts)), frame(spark, LABELS, [(n, n % 2) for n in range(40)])
+    scores = tuples(QualityClassifier.train(docs, labels).score(docs), "doc_id", "score")
+    assert [round(score) for _, score in scores] == [0, 1] * 30
+
+
 def test_updates_approach_the_share_of_positive_labels_and_leave_weak_features_at_zero():
     examples = [(np.array([0, 1]), np.array([1, 1e-6]))] * 4
     weights = Ftrl().fit(examples, [1, 1, 0, 1])
