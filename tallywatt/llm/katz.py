@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallywatt.llm.ngram_tables import NumberedTexts, Shards, gram_keys, summed, word_blocks
 from tallywatt.llm.support.arrays import number_distinct, offsets_of
 from tallywatt.llm.support.columns import parts_for
-from tallywatt.llm.support.parcels import PARCELS, Parcel, at_targets, contents, deal, each_parcel, pack
+from tallywatt.llm.support.parcels import PARCELS, Parcel, at_targets, contents, each_parcel, pack
 from tallywatt.llm.support.scratch import Scratch, stored
 from tallywatt.session import scratch_path
 
@@ -35,21 +35,28 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 
 
 class _Entries(NamedTuple):
-    """What a table holds for an n-gram, all 0 if it is absent.
+    """What a table holds for some n-grams, all 0 where one is absent, and the row of each in those columns.
 
     If nothing that follows a context is discounted, one ``spare`` occurrence is added to its count, so that no word
     is impossible there.
     """
 
-    count: np.ndarray
+    rows: np.ndarray
+    counts: np.ndarray
     spare: np.ndarray
-    log_backoff_bits: np.ndarray
+    log_backoffs: np.ndarray
 
-    def total(self, at: np.ndarray | slice) -> np.ndarray:
-        return self.count[at] + self.spare[at]
+    def seen(self, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return self.counts.take(self.rows[at])
 
+    def total(self, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return (self.counts + self.spare).take(self.rows[at])
 
-_WIDTH = len(_Entries._fields)
+    def log_backoff(self, at: np.ndarray) -> np.ndarray:
+        return self.log_backoffs.view(float).take(self.rows[at])
+
+
+_WIDTH = len(_Entries._fields) - 1
 
 
 @dataclass(frozen=True)
@@ -126,7 +133,8 @@ class KatzModel:
             scratch.release(texts)
             statistics = Statistics(shards.count, tokens, _tallies(counted, order, documents))
             _store_tables(statistics, counted, f"{path}/ngrams")
-        stored(spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(statistics))).alias("json")), f"{path}/about")
+        about = F.lit(json.dumps(asdict(statistics))).alias("json")
+        stored(spark.range(1, numPartitions=1).select(about), f"{path}/about")
         return cls.load(spark, path)
 
     @classmethod
@@ -147,8 +155,8 @@ class KatzModel:
         with Scratch(docs.sparkSession) as scratch:
             blocks = scratch.table(word_blocks(docs, block_bytes))
             waves = max(1, min(waves, blocks.count()))
-            numbered = shards.numbered(blocks, self.vocabulary).withColumn("wave", F.pmod(F.hash("target"), F.lit(waves)))
-            numbered = scratch.table(numbered, partition_by=["wave"])
+            numbered = shards.numbered(blocks, self.vocabulary)
+            numbered = scratch.table(numbered.withColumn("wave", F.pmod(F.hash("target"), F.lit(waves))), ["wave"])
             scratch.release(blocks)
 
             scored = []
@@ -162,20 +170,20 @@ class KatzModel:
 def _count_block(shards: Shards, highest: int, block: int, rows: pa.Table) -> Iterator[Parcel]:
     texts = NumberedTexts(*contents(rows, 4))
     for order in range(1, highest + 1):
-        grams, (counts,) = summed(texts.grams(order), None)
-        yield from deal(shards.of(grams), block, *grams, counts)
+        grams = shards.dealt(texts.grams(order))
+        yield from grams.parcels(block, grams.counts)
 
 
 def _merge_counts(shards: Shards, singletons_up_to: int, shard: int, parcels: pa.Table) -> list[tuple]:
     order = shards.order_of(shard)
     *grams, counts = contents(parcels, order + 1)
-    grams, (counts,) = summed(grams, counts)
-    counts = counts.astype(np.int64)
+    firsts, counts = summed(grams, counts)
     tally = np.bincount(np.minimum(counts, _MOST_DISCOUNTED + 2))
     kept = np.flatnonzero(counts > (order > singletons_up_to))
-    kept = kept[grams[0][kept].argsort()]
-    unset = np.zeros_like(kept)
-    return [(shard, shard, pack(*(column[kept] for column in grams), counts[kept], unset, unset), tally, order)]
+    # In order of their first words, the n-grams compress better.
+    kept = kept[grams[0][firsts[kept]].argsort()]
+    rows, unset = firsts[kept], np.zeros_like(kept)
+    return [(shard, shard, pack(*(column[rows] for column in grams), counts[kept], unset, unset), tally, order)]
 
 
 def _tallies(counted: DataFrame, order: int, documents: int) -> list[list[int]]:
@@ -214,14 +222,14 @@ def _sum_by_context(statistics: Statistics, shard: int, table: pa.Table, answers
     shards = Shards(statistics.shards)
     order = shards.order_of(shard)
     *grams, counts = contents(table, order + _WIDTH)[: order + 1]
-    shorter = next(shards.read(grams[1:], answers, _WIDTH))
+    shorter = _Entries(*shards.read(grams[1:], answers, _WIDTH)).seen()
     if order == 2:
         below = statistics.word_probabilities(shorter)
     else:
         contexts = _Entries(*shards.read(grams[1:-1], answers, _WIDTH))
-        below = statistics.discounted(order - 1, shorter) / contexts.total(slice(None))
-    contexts, sums = summed(grams[:-1], statistics.discounted(order, counts), below)
-    return deal(shards.of(contexts), shard, *contexts, *sums)
+        below = statistics.discounted(order - 1, shorter) / contexts.total()
+    own = shards.dealt(grams[:-1])
+    return own.parcels(shard, *map(partial(np.bincount, own.numbers()), (statistics.discounted(order, counts), below)))
 
 
 def _weigh_contexts(shards: Shards, shard: int, table: pa.Table, sums: pa.Table) -> list[Parcel]:
@@ -242,26 +250,30 @@ def _ask_for_texts(statistics: Statistics, block: int, rows: pa.Table) -> Iterat
 
 
 def _score_block(statistics: Statistics, _: int, rows: pa.Table, answers: pa.Table) -> Iterator[tuple]:
-    texts, entries = NumberedTexts(*contents(rows, 4)), {}
+    texts, entries, ends = NumberedTexts(*contents(rows, 4)), {}, {}
     for order in range(1, statistics.order + 1):
-        entries[order], ends = _Entries(*np.zeros((_WIDTH, len(texts.words)), np.int64)), texts.ends(order)
-        for column, found in zip(entries[order], Shards(statistics.shards).read(texts.grams(order), answers, _WIDTH)):
-            column[ends] = found
+        found = _Entries(*Shards(statistics.shards).read(texts.grams(order), answers, _WIDTH))
+        entries[order], ends[order] = found._replace(rows=np.zeros(len(texts.words), np.int32)), texts.ends(order)
+        entries[order].rows[ends[order]] = found.rows
 
     def log_probabilities(order: int, at: np.ndarray) -> np.ndarray:
         """Of the tokens at some positions, given the ``order - 1`` before each."""
-        counts = entries[order].count[at]
+        counts = entries[order].seen(at)
         if order == 1:
             return np.log10(statistics.word_probabilities(counts))
-        contexts, is_seen, logs = entries[order - 1], counts > 0, np.empty(len(at))
-        seen, unseen = at[is_seen], at[~is_seen]
-        logs[is_seen] = np.log10(statistics.discounted(order, counts[is_seen]) / contexts.total(seen - 1))
-        logs[~is_seen] = contexts.log_backoff_bits[unseen - 1].view(float) + log_probabilities(order - 1, unseen)
+        contexts, logs = entries[order - 1], np.empty(len(at))
+        seen, unseen = np.flatnonzero(counts > 0), np.flatnonzero(counts == 0)
+        logs[seen] = np.log10(statistics.discounted(order, counts[seen]) / contexts.total(at[seen] - 1))
+        logs[unseen] = contexts.log_backoff(at[unseen] - 1) + log_probabilities(order - 1, at[unseen])
         return logs
 
-    tokens, starts = texts.ends(2), offsets_of(texts.sizes - 1)[:-1]
-    counts = entries[1].count[tokens]
+    # A text's first tokens have shorter contexts than the model could use.
+    tokens, starts = np.flatnonzero(texts.ends(2)), offsets_of(texts.sizes - 1)[:-1]
+    longest, scores = np.sum(list(ends.values()), axis=0, dtype=np.uint8)[tokens], np.empty(len(tokens))
+    for order in entries:
+        scores[longest == order] = log_probabilities(order, tokens[longest == order])
+    counts = entries[1].seen(tokens)
     base = np.log10((counts + 1) / (statistics.tokens + statistics.distinct_tokens + 1))
-    per_token = np.sign(counts), base, log_probabilities(statistics.order, tokens)
+    per_token = np.sign(counts), base, scores
     ids = pa.array(texts.ids, mask=texts.has_id == 0).to_pylist()
     return zip(ids, texts.sizes - 1, *(np.add.reduceat(values, starts) for values in per_token), strict=True)

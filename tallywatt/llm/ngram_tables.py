@@ -4,21 +4,33 @@ No frequent word or phrase makes a shard larger than another, and a block asks o
 however often that occurs. Frequent words get small numbers, which is what makes tables and shuffles compact.
 """
 
+import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatt.llm.support.arrays import number_distinct, offsets_of, ranges
+from tallywatt.llm.support.arrays import number_distinct, offsets_of, ranges, rows_of, runs, slices_of
 from tallywatt.llm.support.columns import text
-from tallywatt.llm.support.hashing import combine, mix
-from tallywatt.llm.support.parcels import Parcel, at_targets, contents, deal, dealing_order, each_parcel, opened, pack
-from tallywatt.llm.support.tasks import Columns, map_slices
+from tallywatt.llm.support.hashing import permutations
+from tallywatt.llm.support.parcels import (
+    Parcel,
+    at_targets,
+    by_origin,
+    contents,
+    deal,
+    each_parcel,
+    pack,
+    pack_pieces,
+    packed_length,
+    unpack,
+)
+from tallywatt.llm.support.tasks import SLICE_BYTES, Columns, map_slices
 from tallywatt.llm.support.texts import Texts
 
 # The hashes of the marks around every text. No word has them, short of a 64-bit collision.
@@ -36,15 +48,21 @@ def word_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
 
 def _number_words(texts: pa.Array, ids: pa.Array) -> list[Columns]:
+    slices = (texts.slice(*part) for part in slices_of(pc.binary_length(texts).to_numpy(), SLICE_BYTES))
+    hashes, sizes = map(np.concatenate, zip(*map(_marked_hashes, slices), strict=True))
+    numbers, firsts = number_distinct(hashes)
+    has_id = ids.is_valid().cast(pa.int64()).to_numpy()
+    payload = pack(hashes[firsts], numbers, sizes, ids.fill_null(0).to_numpy(), has_id)
+    return [([0], [payload], [len(ids)], [len(hashes) - len(ids)])]
+
+
+def _marked_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Texts.of(texts).lowered().words()
     bounds = offsets_of(words.counts + 2)
     hashes = np.full(bounds[-1], _END)
     hashes[bounds[:-1]] = _START
     hashes[ranges(bounds[:-1] + 1, words.counts)] = words.hashes()
-    numbers, firsts = number_distinct(hashes)
-    has_id = ids.is_valid().cast(pa.int64()).to_numpy()
-    payload = pack(hashes[firsts], numbers, words.counts + 2, ids.fill_null(0).to_numpy(), has_id)
-    return [([0], [payload], [len(ids)], [len(hashes) - len(ids)])]
+    return hashes, words.counts + 2
 
 
 @dataclass(frozen=True)
@@ -57,24 +75,56 @@ class NumberedTexts:
     has_id: np.ndarray
 
     def ends(self, order: int) -> np.ndarray:
-        """Where the n-grams of an order end."""
-        return ranges(offsets_of(self.sizes)[:-1] + order - 1, np.maximum(self.sizes - order + 1, 0))
+        """Whether an n-gram of this order ends at each position."""
+        is_end = np.ones(len(self.words), bool)
+        is_end[ranges(offsets_of(self.sizes)[:-1], np.minimum(self.sizes, order - 1))] = False
+        return is_end
 
     def grams(self, order: int) -> list[np.ndarray]:
         """A column for each word of those n-grams."""
-        ends = self.ends(order)
-        return [self.words[ends - back] for back in reversed(range(order))]
+        return [self.words[np.roll(self.ends(order), -back)] for back in reversed(range(order))]
 
 
-def gram_keys(grams: Sequence[np.ndarray]) -> np.ndarray:
-    """What tells n-grams apart within a task."""
-    return reduce(combine, grams[1:], mix(grams[0]))
+def gram_keys(grams: Sequence[np.ndarray], family: int = 0) -> np.ndarray:
+    """What tells n-grams apart within a task: a multilinear hash, of which the two families are independent."""
+    multipliers = permutations(2 * len(grams))[family::2]
+    return sum(column * multiplier for column, multiplier in zip(grams, multipliers, strict=True))
 
 
-def summed(grams: Sequence[np.ndarray], *values: np.ndarray | None) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """The distinct n-grams, and each column of values summed over them. ``None`` counts them."""
+def summed(grams: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct n-gram first occurs, and the sum of its counts."""
     numbers, firsts = number_distinct(gram_keys(grams))
-    return [column[firsts] for column in grams], [np.bincount(numbers, column) for column in values]
+    return firsts, np.bincount(numbers, counts).astype(np.int64)
+
+
+class Dealt:
+    """The distinct ones among some n-grams, in order of shard, and their ``counts``. One sort gives both.
+
+    It sorts the leading bits of the hashes with the positions as their last. Should two hashes share those bits, an
+    n-gram may be listed twice, which changes neither sums nor answers.
+    """
+
+    def __init__(self, grams: Sequence[np.ndarray], shards: int) -> None:
+        keys, position_bits = gram_keys(grams, family=1), (1 << len(grams[0]).bit_length()) - 1
+        self._order = keys & ~position_bits | np.arange(len(keys))
+        self._order.sort()
+        self._order &= position_bits
+        keys = keys.take(self._order)
+        self._firsts, self.counts = runs(keys)
+        self._grams, self._keys, self._shards = grams, keys, shards
+
+    def numbers(self) -> np.ndarray:
+        """For each n-gram, its place among the distinct ones."""
+        numbers = np.empty(len(self._order), np.int32)
+        numbers[self._order] = np.arange(len(self.counts), dtype=np.int32).repeat(self.counts)
+        return numbers
+
+    def parcels(self, origin: int, *values: np.ndarray) -> Iterator[Parcel]:
+        """The distinct n-grams for their shards, each with its entry in the columns of ``values``."""
+        shards = ((self._keys.take(self._firsts) >> 32) + 2**31) * self._shards >> 32
+        shards += (len(self._grams) - 1) * self._shards
+        firsts = self._order.take(self._firsts)
+        return deal(shards, origin, *(column.take(firsts) for column in self._grams), *values)
 
 
 @dataclass(frozen=True)
@@ -83,51 +133,48 @@ class Shards:
 
     count: int
 
-    def of(self, grams: Sequence[np.ndarray]) -> np.ndarray:
-        return (len(grams) - 1) * self.count + reduce(combine, grams[::-1]) % self.count
+    def dealt(self, grams: Sequence[np.ndarray]) -> Dealt:
+        return Dealt(grams, self.count)
 
     def order_of(self, shard: int) -> int:
         return shard // self.count + 1
 
     def ask(self, origin: int, grams: Sequence[np.ndarray]) -> Iterator[Parcel]:
         """Questions about the distinct ones among some n-grams."""
-        distinct = summed(grams)[0]
-        return deal(self.of(distinct), origin, *distinct)
+        return self.dealt(grams).parcels(origin)
 
     def answers(self, tables: DataFrame, questions: DataFrame, width: int) -> DataFrame:
         """Send back the ``width`` values that follow each n-gram in its table; zeros if it isn't there."""
         return at_targets(partial(self._answer, width), tables, questions)
 
-    def read(self, grams: Sequence[np.ndarray], answers: pa.Table, width: int) -> Iterator[np.ndarray]:
-        """The values of the n-grams that were asked about, column by column and in their own order."""
-        numbers, firsts = number_distinct(gram_keys(grams))
-        places = np.empty(len(firsts), np.int64)
-        places[dealing_order(self.of([column[firsts] for column in grams]))] = np.arange(len(firsts))
-        places = places[numbers]
+    def read(self, grams: Sequence[np.ndarray], answers: pa.Table, width: int) -> tuple[np.ndarray, ...]:
+        """For n-grams that were asked about: the row of each in the answers, and then the answers' columns."""
         own = answers.filter(self.order_of(answers["origin"].to_numpy()) == len(grams))
-        return (column[places] for column in contents(own, width))
+        return self.dealt(grams).numbers(), *contents(own, width)
 
     def _answer(self, width: int, shard: int, table: pa.Table, questions: pa.Table) -> Iterator[Parcel]:
-        if not len(questions):
-            return
-        order = self.order_of(shard)
-        columns = contents(table, order + width)
-        index, values = pd.Index(gram_keys(columns[:order])), [np.append(column, 0) for column in columns[order:]]
-        for origin, grams in opened(questions):
-            rows = index.get_indexer(gram_keys(grams))
-            yield origin, shard, pack(*(column[rows] for column in values))
+        if asked := by_origin(questions):
+            order = self.order_of(shard)
+            columns = contents(table, order + width)
+            rows = rows_of(gram_keys(unpack(*asked.values())), gram_keys(columns[:order]))
+            found, values = np.flatnonzero(rows >= 0), np.zeros((width, len(rows)), np.int64)
+            for answer, column in zip(values, columns[order:], strict=True):
+                answer[found] = column.take(rows[found])
+            bounds = offsets_of(list(map(packed_length, asked.values()))).tolist()
+            yield from zip(asked, itertools.repeat(shard), pack_pieces(bounds, *values))
 
     def vocabulary(self, blocks: DataFrame) -> DataFrame:
         """A table from word hash to word number. Each shard numbers its own words, the most frequent first."""
 
         def count(block: int, rows: pa.Table) -> Iterator[Parcel]:
             hashes, numbers, *_ = contents(rows, 5)
-            return deal(self.of([hashes]), block, hashes, np.bincount(numbers))
+            words = self.dealt([hashes])
+            return words.parcels(block, np.bincount(words.numbers()[numbers]))
 
         def number(shard: int, parcels: pa.Table) -> list[Parcel]:
             hashes, counts = contents(parcels, 2)
-            (hashes,), (counts,) = summed([hashes], counts)
-            ranked = hashes[np.lexsort((hashes, -counts))]
+            firsts, counts = summed([hashes], counts)
+            ranked = hashes[firsts[np.argsort(-counts, kind="stable")]]
             return [(shard, shard, pack(ranked, np.arange(len(ranked)) * self.count + shard + 1))]
 
         return at_targets(number, each_parcel(count, blocks))
@@ -137,7 +184,8 @@ class Shards:
 
         def translate(block: int, rows: pa.Table, answers: pa.Table) -> list[Parcel]:
             hashes, numbers, *documents = contents(rows, 5)
-            return [(block, block, pack(next(self.read([hashes], answers, 1))[numbers], *documents))]
+            places, words = self.read([hashes], answers, 1)
+            return [(block, block, pack(words[places][numbers], *documents))]
 
         questions = each_parcel(lambda block, rows: self.ask(block, contents(rows, 5)[:1]), blocks)
         return at_targets(translate, blocks, self.answers(vocabulary, questions, 1))

@@ -38,6 +38,18 @@ def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, runs(np.maximum.accumulate(numbers))[0]
 
 
+def rows_of(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each wanted hash is among distinct ones, or -1. Their leading bits first rule out most on both sides."""
+    shift, rows = 60 - len(keys).bit_length(), np.full(len(wanted), -1)
+    occurs = np.zeros(1 << 64 - shift, np.uint8)
+    occurs[keys >> shift] = 1
+    hopeful = np.flatnonzero(occurs[wanted >> shift])
+    occurs[wanted[hopeful] >> shift] = 2
+    needed = np.flatnonzero(occurs[keys >> shift] == 2)
+    rows[hopeful] = np.append(needed, -1)[pd.Index(keys[needed]).get_indexer(wanted[hopeful])]
+    return rows
+
+
 def slices_of(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """The start and length of consecutive slices, each of which exceeds ``limit`` by its last item at most."""
     starts, lengths = runs(offsets_of(sizes)[:-1] // limit)

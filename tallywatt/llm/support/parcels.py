@@ -6,7 +6,7 @@ the partitioning, grouping and recovery.
 """
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,57 +20,83 @@ from tallywatt.llm.support.tasks import Columns, arrow_schema, map_slices, recor
 
 PARCELS = "target long, origin long, payload binary"
 
+# Byte planes have skewed values but few repeated strings, so next to no time goes into looking for those.
+_ENTROPY_CODING = zstandard.ZstdCompressionParameters(
+    strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=6, min_match=7
+)
+
 type Parcel = tuple[int, int, bytes]
 
 
 def pack(*columns: np.ndarray) -> bytes:
     """Compress columns of 64-bit values, each byte position on its own and without those that are always zero."""
-    columns = [np.ascontiguousarray(column).view(np.uint64) for column in columns]
-    shapes = [(len(column), (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]
-    stream = zstandard.ZstdCompressor(level=1).compressobj()
-    parts = [np.append(len(columns), shapes).astype("<i4").tobytes()]
-    for column, (_, width) in zip(columns, shapes, strict=True):
-        for plane in np.ascontiguousarray(column.view(np.uint8).reshape(-1, 8)[:, :width].T):
+    return next(pack_pieces([0, None], *columns))
+
+
+def pack_pieces(bounds: Sequence[int | None], *columns: np.ndarray) -> Iterator[bytes]:
+    """Pack what lies between each two bounds."""
+    columns = [_byte_planes(column) for column in columns]
+    compressor = zstandard.ZstdCompressor(compression_params=_ENTROPY_CODING)
+    for start, end in itertools.pairwise(bounds):
+        pieces, stream = [planes[:, start:end] for planes in columns], compressor.compressobj()
+        parts = [np.array([len(pieces), *(size for piece in pieces for size in piece.shape)], "<i4").tobytes()]
+        for plane in itertools.chain(*pieces):
             parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
-    return b"".join([*parts, stream.flush()])
-
-
-def unpack(payload: bytes) -> list[np.ndarray]:
-    """The packed columns as integers; view them as floats if they were."""
-    count = int.from_bytes(payload[:4], "little")
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(payload[4 + 8 * count :]), np.uint8)
-    columns = []
-    for length, width in np.frombuffer(payload, "<i4", 2 * count, 4).reshape(-1, 2).tolist():
-        column = np.zeros(length, np.int64)
-        for position in range(width):
-            column.view(np.uint8)[position::8], planes = planes[:length], planes[length:]
-        columns.append(column)
+        yield b"".join([*parts, stream.flush()])
+
+
+def _byte_planes(column: np.ndarray) -> np.ndarray:
+    values = np.ascontiguousarray(column).view(np.uint64)
+    width = (int(values.max(initial=0)).bit_length() + 7) // 8
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T)
+
+
+def unpack(*payloads: bytes) -> list[np.ndarray]:
+    """The columns of like payloads, end to end and as integers; view them as floats if they were."""
+    shapes, decompressor = [_shapes(payload) for payload in payloads], zstandard.ZstdDecompressor()
+    columns = [np.zeros(length, np.int64) for length in sum(shapes)[:, 1]]
+    unfilled = [column.view(np.uint8).reshape(-1, 8) for column in columns]
+    for payload, shape in zip(payloads, shapes, strict=True):
+        planes = np.frombuffer(decompressor.decompressobj().decompress(payload[4 + shape.nbytes :]), np.uint8)
+        for number, (width, length) in enumerate(shape.tolist()):
+            for position in range(width):
+                unfilled[number][:length, position], planes = planes[:length], planes[length:]
+            unfilled[number] = unfilled[number][length:]
     return columns
 
 
-def dealing_order(targets: np.ndarray) -> np.ndarray:
-    """The order in which :func:`deal` sends entries: by target, and otherwise as they come."""
-    return targets.astype(np.min_scalar_type(targets.max(initial=0))).argsort(kind="stable")
+def packed_length(payload: bytes) -> int:
+    """That of the first column."""
+    return int(_shapes(payload)[0, 1])
+
+
+def _shapes(payload: bytes) -> np.ndarray:
+    return np.frombuffer(payload, "<i4", 2 * int.from_bytes(payload[:4], "little"), 4).reshape(-1, 2)
 
 
 def deal(targets: np.ndarray, origin: int, *columns: np.ndarray) -> Iterator[Parcel]:
-    """One parcel for each distinct target, with the entries that are meant for it."""
-    order = dealing_order(targets)
-    for start, size in zip(*runs(targets[order]), strict=True):
-        entries = order[start : start + size]
-        yield int(targets[entries[0]]), origin, pack(*(column[entries] for column in columns))
+    """One parcel for each distinct target, with the entries that are meant for it in the order they come."""
+    if (targets[1:] < targets[:-1]).any():
+        order = targets.astype(np.min_scalar_type(targets.max())).argsort(kind="stable")
+        targets, columns = targets.take(order), [column.take(order) for column in columns]
+    starts = runs(targets)[0]
+    payloads = pack_pieces([*starts.tolist(), len(targets)], *columns)
+    return ((target, origin, payload) for target, payload in zip(targets[starts].tolist(), payloads, strict=True))
+
+
+def by_origin(parcels: pa.Table) -> dict[int, bytes]:
+    """The payloads in order of origin, so that a task which is run again sees the same."""
+    return dict(sorted(zip(parcels["origin"].to_pylist(), parcels["payload"].to_pylist(), strict=True)))
 
 
 def opened(parcels: pa.Table) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The origin and columns of each parcel, by origin, so that a task which is run again sees the same."""
-    for row in parcels["origin"].to_numpy().argsort().tolist():
-        yield parcels["origin"][row].as_py(), unpack(parcels["payload"][row].as_py())
+    """The origin and columns of each parcel."""
+    return ((origin, unpack(payload)) for origin, payload in by_origin(parcels).items())
 
 
 def contents(parcels: pa.Table, width: int) -> list[np.ndarray]:
     """The ``width`` columns of all parcels, end to end."""
-    each = [columns for _, columns in opened(parcels)] or [[np.empty(0, np.int64)] * width]
-    return [np.concatenate(pieces) for pieces in zip(*each, strict=True)]
+    return unpack(*by_origin(parcels).values()) if len(parcels) else [np.empty(0, np.int64)] * width
 
 
 def at_targets(compute: Callable[..., Iterable[tuple]], *sides: DataFrame, ddl: str = PARCELS) -> DataFrame:
