@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallywatt.llm.ngram_tables import NumberedTexts, Shards, gram_keys, summed, word_blocks
 from tallywatt.llm.support.arrays import number_distinct, offsets_of
 from tallywatt.llm.support.columns import parts_for
-from tallywatt.llm.support.parcels import PARCELS, Parcel, at_targets, contents, each_parcel, pack
+from tallywatt.llm.support.parcels import PARCELS, Parcel, at_targets, contents, each_parcel, pack, received
 from tallywatt.llm.support.scratch import Scratch, stored
 from tallywatt.session import scratch_path
 
@@ -127,7 +127,7 @@ class KatzModel:
             texts = scratch.table(shards.numbered(blocks, stored(shards.vocabulary(blocks), f"{path}/vocabulary")))
             scratch.release(blocks)
 
-            partials = each_parcel(partial(_count_block, shards, order), texts)
+            partials = shards.route.carry(each_parcel(partial(_count_block, shards, order), texts))
             merge, ddl = partial(_merge_counts, shards, singletons_up_to), f"{PARCELS}, tally array<long>, n int"
             counted = scratch.table(at_targets(merge, partials, ddl=ddl), partition_by=["n"])
             scratch.release(texts)
@@ -154,7 +154,8 @@ class KatzModel:
         statistics, shards = self.statistics, Shards(self.statistics.shards)
         with Scratch(docs.sparkSession) as scratch:
             blocks = scratch.table(word_blocks(docs, block_bytes))
-            waves = max(1, min(waves, blocks.count()))
+            count = blocks.count()
+            waves = max(1, min(waves, count))
             numbered = shards.numbered(blocks, self.vocabulary)
             numbered = scratch.table(numbered.withColumn("wave", F.pmod(F.hash("target"), F.lit(waves))), ["wave"])
             scratch.release(blocks)
@@ -162,8 +163,10 @@ class KatzModel:
             scored = []
             for wave in range(waves):
                 texts = numbered.where(F.col("wave") == wave)
-                answers = shards.answers(self.tables, each_parcel(partial(_ask_for_texts, statistics), texts), _WIDTH)
-                scored.append(stored(at_targets(partial(_score_block, statistics), texts, answers, ddl=_SCORES)))
+                questions = each_parcel(partial(_ask_for_texts, shards, statistics.order), texts)
+                answers = shards.answers(self.tables, questions, parts_for(count, waves), _WIDTH)
+                scores = at_targets(partial(_score_block, statistics, shards), texts, answers, ddl=_SCORES)
+                scored.append(stored(scores))
         return reduce(DataFrame.union, scored)
 
 
@@ -202,8 +205,8 @@ def _store_tables(statistics: Statistics, counted: DataFrame, path: str) -> None
     tables = [counted.where(F.col("n") == n).drop("tally", "n") for n in range(1, statistics.order + 1)]
     for n in range(1, statistics.order):
         shorter, longer = reduce(DataFrame.union, tables[max(n - 2, 0) : n]), tables[n]
-        answers = shards.answers(shorter, each_parcel(partial(_ask_for_shorter, shards), longer), _WIDTH)
-        sums = at_targets(partial(_sum_by_context, statistics), longer, answers)
+        answers = shards.answers(shorter, each_parcel(partial(_ask_for_shorter, shards), longer), shards.count, _WIDTH)
+        sums = shards.route.carry(at_targets(partial(_sum_by_context, statistics, shards), longer, answers))
         tables[n - 1] = stored(at_targets(partial(_weigh_contexts, shards), tables[n - 1], sums), f"{path}/n={n}")
     stored(tables[-1], f"{path}/n={statistics.order}")
 
@@ -217,16 +220,17 @@ def _ask_for_shorter(shards: Shards, shard: int, table: pa.Table) -> Iterator[Pa
         yield from shards.ask(shard, grams[1:-1])
 
 
-def _sum_by_context(statistics: Statistics, shard: int, table: pa.Table, answers: pa.Table) -> Iterator[Parcel]:
+def _sum_by_context(
+    statistics: Statistics, shards: Shards, shard: int, table: pa.Table, mail: pa.Table
+) -> Iterator[Parcel]:
     """For each context: the discounted counts of what follows it, and the probability of the same one order down."""
-    shards = Shards(statistics.shards)
-    order = shards.order_of(shard)
+    order, answers = shards.order_of(shard), received(mail, _WIDTH)
     *grams, counts = contents(table, order + _WIDTH)[: order + 1]
-    shorter = _Entries(*shards.read(grams[1:], answers, _WIDTH)).seen()
+    shorter = _Entries(*shards.read(grams[1:], answers)).seen()
     if order == 2:
         below = statistics.word_probabilities(shorter)
     else:
-        contexts = _Entries(*shards.read(grams[1:-1], answers, _WIDTH))
+        contexts = _Entries(*shards.read(grams[1:-1], answers))
         below = statistics.discounted(order - 1, shorter) / contexts.total()
     own = shards.dealt(grams[:-1])
     return own.parcels(shard, *map(partial(np.bincount, own.numbers()), (statistics.discounted(order, counts), below)))
@@ -243,16 +247,16 @@ def _weigh_contexts(shards: Shards, shard: int, table: pa.Table, sums: pa.Table)
     return [(shard, shard, pack(*grams, counts, spare, np.log10(weights)))]
 
 
-def _ask_for_texts(statistics: Statistics, block: int, rows: pa.Table) -> Iterator[Parcel]:
+def _ask_for_texts(shards: Shards, highest: int, block: int, rows: pa.Table) -> Iterator[Parcel]:
     texts = NumberedTexts(*contents(rows, 4))
-    for order in range(1, statistics.order + 1):
-        yield from Shards(statistics.shards).ask(block, texts.grams(order))
+    for order in range(1, highest + 1):
+        yield from shards.ask(block, texts.grams(order))
 
 
-def _score_block(statistics: Statistics, _: int, rows: pa.Table, answers: pa.Table) -> Iterator[tuple]:
-    texts, entries, ends = NumberedTexts(*contents(rows, 4)), {}, {}
+def _score_block(statistics: Statistics, shards: Shards, _: int, rows: pa.Table, mail: pa.Table) -> Iterator[tuple]:
+    texts, answers, entries, ends = NumberedTexts(*contents(rows, 4)), received(mail, _WIDTH), {}, {}
     for order in range(1, statistics.order + 1):
-        found = _Entries(*Shards(statistics.shards).read(texts.grams(order), answers, _WIDTH))
+        found = _Entries(*shards.read(texts.grams(order), answers))
         entries[order], ends[order] = found._replace(rows=np.zeros(len(texts.words), np.int32)), texts.ends(order)
         entries[order].rows[ends[order]] = found.rows
 

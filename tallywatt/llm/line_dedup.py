@@ -13,11 +13,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatt.llm.support.arrays import number_distinct, owners_of
+from tallywatt.llm.support.arrays import number_distinct, owners_of, runs
 from tallywatt.llm.support.blocks import BLOCK_BYTES, ROW_BYTES, Block, Blocks
 from tallywatt.llm.support.columns import text
 from tallywatt.llm.support.hashing import combine
-from tallywatt.llm.support.sketches import Partial, RepeatSketch
+from tallywatt.llm.support.sketches import RepeatSketch
 from tallywatt.llm.support.tasks import Columns
 from tallywatt.llm.support.texts import WHITE_SPACE, Spans, Texts
 
@@ -29,13 +29,18 @@ _PROBES = 3
 class BloomPair(RepeatSketch):
     """The once-seen and the twice-seen filter, which share their size and hash functions."""
 
+    @property
+    def cells(self) -> int:
+        return _BITS_PER_LINE * max(self.expected, 1)
+
     def cells_of(self, hashes: np.ndarray) -> list[np.ndarray]:
-        return [combine(hashes, probe) % (_BITS_PER_LINE * max(self.expected, 1)) for probe in range(_PROBES)]
+        return [combine(hashes, probe) % self.cells for probe in range(_PROBES)]
 
-    def merge(self, partials: list[Partial]) -> np.ndarray:
+    def merge(self, blocks: np.ndarray, cells: np.ndarray, hits: np.ndarray) -> np.ndarray:
         once, twice = np.zeros((2, self.shard_cells), bool)
-        for bits, hits in partials:
-            twice[bits] |= once[bits] | (hits > 1)
+        for start, size in zip(*runs(blocks), strict=True):
+            bits = cells[start : start + size]
+            twice[bits] |= once[bits] | (hits[start : start + size] > 1)
             once[bits] = True
         return twice
 

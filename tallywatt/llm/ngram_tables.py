@@ -4,7 +4,6 @@ No frequent word or phrase makes a shard larger than another, and a block asks o
 however often that occurs. Frequent words get small numbers, which is what makes tables and shuffles compact.
 """
 
-import itertools
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -18,18 +17,7 @@ from pyspark.sql import functions as F
 from tallywatt.llm.support.arrays import number_distinct, offsets_of, ranges, rows_of, runs, slices_of
 from tallywatt.llm.support.columns import text
 from tallywatt.llm.support.hashing import permutations
-from tallywatt.llm.support.parcels import (
-    Parcel,
-    at_targets,
-    by_origin,
-    contents,
-    deal,
-    each_parcel,
-    pack,
-    pack_pieces,
-    packed_length,
-    unpack,
-)
+from tallywatt.llm.support.parcels import Parcel, Route, at_targets, contents, each_parcel, pack, received
 from tallywatt.llm.support.tasks import SLICE_BYTES, Columns, map_slices
 from tallywatt.llm.support.texts import Texts
 
@@ -104,7 +92,7 @@ class Dealt:
     n-gram may be listed twice, which changes neither sums nor answers.
     """
 
-    def __init__(self, grams: Sequence[np.ndarray], shards: int) -> None:
+    def __init__(self, grams: Sequence[np.ndarray], shards: "Shards") -> None:
         keys, position_bits = gram_keys(grams, family=1), (1 << len(grams[0]).bit_length()) - 1
         self._order = keys & ~position_bits | np.arange(len(keys))
         self._order.sort()
@@ -121,20 +109,20 @@ class Dealt:
 
     def parcels(self, origin: int, *values: np.ndarray) -> Iterator[Parcel]:
         """The distinct n-grams for their shards, each with its entry in the columns of ``values``."""
-        shards = ((self._keys.take(self._firsts) >> 32) + 2**31) * self._shards >> 32
-        shards += (len(self._grams) - 1) * self._shards
+        shards = ((self._keys.take(self._firsts) >> 32) + 2**31) * self._shards.count >> 32
+        shards += (len(self._grams) - 1) * self._shards.count
         firsts = self._order.take(self._firsts)
-        return deal(shards, origin, *(column.take(firsts) for column in self._grams), *values)
+        return self._shards.route.deal(shards, origin, *(column.take(firsts) for column in self._grams), *values)
 
 
-@dataclass(frozen=True)
 class Shards:
     """Every order has ``count`` shards. They are numbered on from order to order, so orders can share a shuffle."""
 
-    count: int
+    def __init__(self, count: int) -> None:
+        self.count, self.route = count, Route(count)
 
     def dealt(self, grams: Sequence[np.ndarray]) -> Dealt:
-        return Dealt(grams, self.count)
+        return Dealt(grams, self)
 
     def order_of(self, shard: int) -> int:
         return shard // self.count + 1
@@ -143,25 +131,26 @@ class Shards:
         """Questions about the distinct ones among some n-grams."""
         return self.dealt(grams).parcels(origin)
 
-    def answers(self, tables: DataFrame, questions: DataFrame, width: int) -> DataFrame:
-        """Send back the ``width`` values that follow each n-gram in its table; zeros if it isn't there."""
-        return at_targets(partial(self._answer, width), tables, questions)
+    def answers(self, tables: DataFrame, questions: DataFrame, askers: int, width: int) -> DataFrame:
+        """Send back to so many ``askers`` the ``width`` values after each n-gram in its table, or else zeros."""
+        back = Route(askers)
+        return back.carry(at_targets(partial(self._answer, back, width), tables, self.route.carry(questions)))
 
-    def read(self, grams: Sequence[np.ndarray], answers: pa.Table, width: int) -> tuple[np.ndarray, ...]:
-        """For n-grams that were asked about: the row of each in the answers, and then the answers' columns."""
-        own = answers.filter(self.order_of(answers["origin"].to_numpy()) == len(grams))
-        return self.dealt(grams).numbers(), *contents(own, width)
+    def read(self, grams: Sequence[np.ndarray], answers: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+        """From the ``received`` answers, those about some n-grams: the row of each, and then the columns of values."""
+        shards, *values = answers
+        own = slice(*shards.searchsorted([(len(grams) - 1) * self.count, len(grams) * self.count]))
+        return self.dealt(grams).numbers(), *(column[own] for column in values)
 
-    def _answer(self, width: int, shard: int, table: pa.Table, questions: pa.Table) -> Iterator[Parcel]:
-        if asked := by_origin(questions):
+    def _answer(self, back: Route, width: int, shard: int, table: pa.Table, questions: pa.Table) -> Iterator[Parcel]:
+        if len(questions):
             order = self.order_of(shard)
-            columns = contents(table, order + width)
-            rows = rows_of(gram_keys(unpack(*asked.values())), gram_keys(columns[:order]))
+            (askers, *asked), columns = received(questions, order), contents(table, order + width)
+            rows = rows_of(gram_keys(asked), gram_keys(columns[:order]))
             found, values = np.flatnonzero(rows >= 0), np.zeros((width, len(rows)), np.int64)
             for answer, column in zip(values, columns[order:], strict=True):
                 answer[found] = column.take(rows[found])
-            bounds = offsets_of(list(map(packed_length, asked.values()))).tolist()
-            yield from zip(asked, itertools.repeat(shard), pack_pieces(bounds, *values))
+            yield from back.deal(askers, shard, *values)
 
     def vocabulary(self, blocks: DataFrame) -> DataFrame:
         """A table from word hash to word number. Each shard numbers its own words, the most frequent first."""
@@ -177,15 +166,15 @@ class Shards:
             ranked = hashes[firsts[np.argsort(-counts, kind="stable")]]
             return [(shard, shard, pack(ranked, np.arange(len(ranked)) * self.count + shard + 1))]
 
-        return at_targets(number, each_parcel(count, blocks))
+        return at_targets(number, self.route.carry(each_parcel(count, blocks)))
 
     def numbered(self, blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
         """Word blocks as parcels of :class:`NumberedTexts`."""
 
         def translate(block: int, rows: pa.Table, answers: pa.Table) -> list[Parcel]:
             hashes, numbers, *documents = contents(rows, 5)
-            places, words = self.read([hashes], answers, 1)
+            places, words = self.read([hashes], received(answers, 1))
             return [(block, block, pack(words[places][numbers], *documents))]
 
         questions = each_parcel(lambda block, rows: self.ask(block, contents(rows, 5)[:1]), blocks)
-        return at_targets(translate, blocks, self.answers(vocabulary, questions, 1))
+        return at_targets(translate, blocks, self.answers(vocabulary, questions, blocks.count(), 1))

@@ -16,8 +16,8 @@ from tallywatt.llm.support.arrays import number_distinct, offsets_of, owners_of,
 from tallywatt.llm.support.blocks import BLOCK_BYTES, ROW_BYTES, Block, Blocks
 from tallywatt.llm.support.columns import text, total
 from tallywatt.llm.support.hashing import combine, sliding
-from tallywatt.llm.support.parcels import Parcel, at_targets, contents, deal, opened, pack
-from tallywatt.llm.support.sketches import Partial, RepeatSketch
+from tallywatt.llm.support.parcels import Parcel, Route, at_targets, contents, received
+from tallywatt.llm.support.sketches import RepeatSketch
 from tallywatt.llm.support.tasks import Columns
 from tallywatt.llm.support.texts import Spans
 
@@ -29,16 +29,19 @@ _USUAL_WORD_BYTES = 6
 
 
 class CountMin(RepeatSketch):
-    """Rows of counters, laid end to end. They stop at two, since only "more than once" is ever asked."""
+    """Rows of counters, laid end to end. A window's estimate is the least of its counters."""
+
+    @property
+    def cells(self) -> int:
+        return _ROWS * _COUNTERS_PER_WINDOW * max(self.expected, 1)
 
     def cells_of(self, hashes: np.ndarray) -> list[np.ndarray]:
-        width = _COUNTERS_PER_WINDOW * max(self.expected, 1)
+        width = self.cells // _ROWS
         return [row * width + combine(hashes, row) % width for row in range(_ROWS)]
 
-    def merge(self, partials: list[Partial]) -> np.ndarray:
-        counters = np.zeros(self.shard_cells, np.uint8)
-        for cells, counts in partials:
-            counters[cells] = np.minimum(counters[cells] + counts, 2)
+    def merge(self, blocks: np.ndarray, cells: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        counters = np.zeros(self.shard_cells, np.uint32)
+        np.add.at(counters, cells, hits.astype(np.uint32))
         return counters > 1
 
 
@@ -57,8 +60,9 @@ def remove_repeated_windows(docs: DataFrame, window: int = 20, block_bytes: int
     blocks, sketch = Blocks(docs, size, block_bytes), CountMin(size // _USUAL_WORD_BYTES)
 
     estimates = sketch.build(blocks, lambda block: _window_hashes(block.texts.words(), window))
-    suspects = blocks.visit(partial(_suspects, sketch, window, blocks.count), estimates)
-    later = at_targets(_later_occurrences, suspects)
+    route = Route(blocks.count)
+    suspects = route.carry(blocks.visit(partial(_suspects, sketch, window, route, blocks.count), estimates))
+    later = route.carry(at_targets(partial(_later_occurrences, route), suspects))
     return blocks.with_results(partial(_without_windows, window), later, "text string, n_words long, n_removed long")
 
 
@@ -77,7 +81,9 @@ def _is_first(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return is_first
 
 
-def _suspects(sketch: CountMin, window: int, groups: int, block: Block, estimates: pa.Table) -> Iterator[Parcel]:
+def _suspects(
+    sketch: CountMin, window: int, route: Route, groups: int, block: Block, estimates: pa.Table
+) -> Iterator[Parcel]:
     """Send the block's first occurrence of each suspected window to the group of its fingerprint.
 
     Its further occurrences are settled already. They wait under a negative target, which is the block's alone.
@@ -89,27 +95,25 @@ def _suspects(sketch: CountMin, window: int, groups: int, block: Block, estimate
     starts = _window_starts(words, window)[suspected]
     first = _is_first(high, low)
     ids = block.ids[owners_of(words.counts)[starts[first]]]
-    numbers = np.full(len(ids), block.number)
-    yield from deal(high[first] % groups, block.number, high[first], low[first], ids, numbers, starts[first])
-    yield ~block.number, block.number, pack(starts[~first])
+    yield from route.deal(high[first] % groups, block.number, high[first], low[first], ids, starts[first])
+    yield from route.deal(np.full((~first).sum(), ~block.number), block.number, starts[~first])
 
 
-def _later_occurrences(group: int, parcels: pa.Table) -> Iterator[Parcel]:
+def _later_occurrences(route: Route, group: int, parcels: pa.Table) -> Iterator[Parcel]:
     """Tell each block where those of its windows start that aren't the first of their kind."""
     if group < 0:
-        yield ~group, group, parcels["payload"][0].as_py()
-        return
-    high, low, ids, blocks, starts = contents(parcels, 5)
-    order = ids.argsort(kind="stable")
-    later = order[~_is_first(high[order], low[order])]
-    yield from deal(blocks[later], group, starts[later])
+        blocks, starts = received(parcels, 1)
+        return route.deal(blocks, group, starts)
+    blocks, high, low, ids, starts = received(parcels, 4)
+    order, later = ids.argsort(kind="stable"), np.empty(len(ids), bool)
+    later[order] = ~_is_first(high[order], low[order])
+    return route.deal(blocks[later], group, starts[later])
 
 
 def _without_windows(window: int, block: Block, later: pa.Table) -> Columns:
-    words = block.texts.words()
+    words, (starts,) = block.texts.words(), contents(later, 1)
     steps = np.zeros(len(words.starts) + 1, np.int32)
-    for _, (starts,) in opened(later):
-        steps[starts] += 1
-        steps[starts + window] -= 1
+    steps[starts] += 1
+    steps[starts + window] -= 1
     kept = words.where(steps[:-1].cumsum() == 0)
     return kept.joined(" "), words.counts, words.counts - kept.counts

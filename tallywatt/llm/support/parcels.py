@@ -3,10 +3,15 @@
 A Spark row for every word of a corpus costs some thirty bytes in a shuffle, five times the word. A *parcel* is one
 row with all the entries that an ``origin`` has for a ``target``, at two to five bytes an entry. Spark still does
 the partitioning, grouping and recovery.
+
+With very many targets, a parcel for each would hold a handful of entries. They then go by a :class:`Route` through
+relays, which keeps every parcel large at the price of one more shuffle for each thousandfold of targets.
 """
 
 import itertools
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +19,16 @@ import zstandard
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
-from tallywatt.llm.support.arrays import runs
+from tallywatt.llm.support.arrays import number_distinct, runs
+from tallywatt.llm.support.hashing import mix
 from tallywatt.llm.support.shipping import ship_code
 from tallywatt.llm.support.tasks import Columns, arrow_schema, map_slices, record_batch
 
 PARCELS = "target long, origin long, payload binary"
 
+# The most parcels that one origin or relay makes of its entries.
+FAN_OUT = 1024
+
 # Byte planes have skewed values but few repeated strings, so next to no time goes into looking for those.
 _ENTROPY_CODING = zstandard.ZstdCompressionParameters(
     strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=6, min_match=7
@@ -30,11 +39,10 @@ type Parcel = tuple[int, int, bytes]
 
 def pack(*columns: np.ndarray) -> bytes:
     """Compress columns of 64-bit values, each byte position on its own and without those that are always zero."""
-    return next(pack_pieces([0, None], *columns))
+    return next(_pack_pieces([0, None], *columns))
 
 
-def pack_pieces(bounds: Sequence[int | None], *columns: np.ndarray) -> Iterator[bytes]:
-    """Pack what lies between each two bounds."""
+def _pack_pieces(bounds: Sequence[int | None], *columns: np.ndarray) -> Iterator[bytes]:
     columns = [_byte_planes(column) for column in columns]
     compressor = zstandard.ZstdCompressor(compression_params=_ENTROPY_CODING)
     for start, end in itertools.pairwise(bounds):
@@ -65,38 +73,70 @@ def unpack(*payloads: bytes) -> list[np.ndarray]:
     return columns
 
 
-def packed_length(payload: bytes) -> int:
-    """That of the first column."""
-    return int(_shapes(payload)[0, 1])
-
-
 def _shapes(payload: bytes) -> np.ndarray:
     return np.frombuffer(payload, "<i4", 2 * int.from_bytes(payload[:4], "little"), 4).reshape(-1, 2)
 
 
-def deal(targets: np.ndarray, origin: int, *columns: np.ndarray) -> Iterator[Parcel]:
-    """One parcel for each distinct target, with the entries that are meant for it in the order they come."""
+class Route:
+    """The way to about ``targets`` targets: direct if they are few, and otherwise through a butterfly of relays.
+
+    A relay serves one *lane* of the origins and one *class* of the targets. From each level to the next the lanes
+    merge as the classes split, so there are always as many relays as targets, and none gets more than a target does.
+    """
+
+    def __init__(self, targets: int) -> None:
+        self._levels = math.ceil(math.log(max(targets, 2), FAN_OUT)) - 1
+        self._fan_out = math.ceil(max(targets, 2) ** (1 / (self._levels + 1)))
+
+    def deal(self, targets: np.ndarray, origin: int, *columns: np.ndarray) -> Iterator[Parcel]:
+        """In a task: the parcels that send each entry of some columns on its way to its target."""
+        if not self._levels:
+            return _bundled(targets, origin, columns)
+        return self._onward(0, origin, [*columns, np.full(len(targets), origin), targets])
+
+    def carry(self, parcels: DataFrame) -> DataFrame:
+        """The parcels that reach the targets, from those that were dealt."""
+        for level in range(1, self._levels + 1):
+            parcels = at_targets(partial(self._relay, level), parcels)
+        return parcels
+
+    def _relay(self, level: int, relay: int, parcels: pa.Table) -> Iterator[Parcel]:
+        return self._onward(level, relay, unpack(*parcels.sort_by("origin")["payload"].to_pylist()))
+
+    def _onward(self, level: int, sender: int, columns: list[np.ndarray]) -> Iterator[Parcel]:
+        origins, targets = columns[-2:]
+        if level == self._levels:
+            return _bundled(targets, sender, columns[:-1])
+        lanes, classes = self._fan_out ** (self._levels - level), self._fan_out ** (level + 1)
+        # Entries with different numbers of columns have relays of their own.
+        relays = (len(columns) * lanes + mix(origins) % lanes) * classes + mix(targets) % classes
+        return _bundled(relays, sender, columns)
+
+
+def _bundled(targets: np.ndarray, origin: int, columns: Sequence[np.ndarray]) -> Iterator[Parcel]:
     if (targets[1:] < targets[:-1]).any():
-        order = targets.astype(np.min_scalar_type(targets.max())).argsort(kind="stable")
+        order = number_distinct(targets)[0].astype(np.uint16).argsort(kind="stable")
         targets, columns = targets.take(order), [column.take(order) for column in columns]
     starts = runs(targets)[0]
-    payloads = pack_pieces([*starts.tolist(), len(targets)], *columns)
+    payloads = _pack_pieces([*starts.tolist(), len(targets)], *columns)
     return ((target, origin, payload) for target, payload in zip(targets[starts].tolist(), payloads, strict=True))
 
 
-def by_origin(parcels: pa.Table) -> dict[int, bytes]:
-    """The payloads in order of origin, so that a task which is run again sees the same."""
-    return dict(sorted(zip(parcels["origin"].to_pylist(), parcels["payload"].to_pylist(), strict=True)))
-
-
-def opened(parcels: pa.Table) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The origin and columns of each parcel."""
-    return ((origin, unpack(payload)) for origin, payload in by_origin(parcels).items())
+def received(parcels: pa.Table, width: int) -> list[np.ndarray]:
+    """The origin of each entry and then its ``width`` columns: by origin, and within one as they were dealt."""
+    if not len(parcels):
+        return [np.empty(0, np.int64)] * (1 + width)
+    senders, payloads = zip(*sorted(zip(parcels["origin"].to_pylist(), parcels["payload"].to_pylist(), strict=True)))
+    columns = unpack(*payloads)
+    if len(columns) == width:
+        return [np.repeat(senders, [_shapes(payload)[0, 1] for payload in payloads]), *columns]
+    order = columns[-1].argsort(kind="stable")
+    return [column.take(order) for column in (columns[-1], *columns[:-1])]
 
 
 def contents(parcels: pa.Table, width: int) -> list[np.ndarray]:
-    """The ``width`` columns of all parcels, end to end."""
-    return unpack(*by_origin(parcels).values()) if len(parcels) else [np.empty(0, np.int64)] * width
+    """The same without the origins."""
+    return received(parcels, width)[1:]
 
 
 def at_targets(compute: Callable[..., Iterable[tuple]], *sides: DataFrame, ddl: str = PARCELS) -> DataFrame:

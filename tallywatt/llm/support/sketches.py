@@ -8,6 +8,7 @@ merges these partial sketches and tells each block which of its cells ended up m
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,7 @@ from pyspark.sql import DataFrame
 
 from tallywatt.llm.support.arrays import runs
 from tallywatt.llm.support.blocks import Block, Blocks
-from tallywatt.llm.support.parcels import Parcel, at_targets, opened, pack
-
-# A partial sketch within one shard: the distinct cells that were hit, and how often, counting no further than two.
-type Partial = tuple[np.ndarray, np.ndarray]
+from tallywatt.llm.support.parcels import Parcel, Route, at_targets, received
 
 
 @dataclass(frozen=True)
@@ -29,38 +27,57 @@ class RepeatSketch(ABC):
     expected: int
     shard_cells: int = 1 << 23
 
+    @property
+    @abstractmethod
+    def cells(self) -> int:
+        """How many cells there are."""
+
     @abstractmethod
     def cells_of(self, hashes: np.ndarray) -> list[np.ndarray]:
         """For each hash function of the sketch, the cell of every hash."""
 
     @abstractmethod
-    def merge(self, partials: list[Partial]) -> np.ndarray:
-        """For each cell of a shard, whether it was hit more than once."""
+    def merge(self, blocks: np.ndarray, cells: np.ndarray, hits: np.ndarray) -> np.ndarray:
+        """For each cell of a shard, whether it was hit more than once.
+
+        The partial sketches come end to end: a block's distinct ``cells``, and their ``hits`` counted up to two.
+        """
 
     def build(self, blocks: Blocks, hashes_of: Callable[[Block], np.ndarray]) -> DataFrame:
         """Each block's share of the merged sketch, as mail for the next pass."""
-        partials = blocks.visit(lambda block: self._partials(block.number, hashes_of(block)))
-        return at_targets(self._shares, partials)
+        out, back = Route(self.cells // self.shard_cells + 1), Route(blocks.count)
+        partials = blocks.visit(lambda block: self._partials(out, block.number, hashes_of(block)))
+        return back.carry(at_targets(partial(self._shares, back), out.carry(partials)))
 
     def suspects(self, hashes: np.ndarray, share: pa.Table) -> np.ndarray:
         """The positions of those of a block's hashes that may occur more than once in the corpus."""
-        repeated = [shard * self.shard_cells + gaps.cumsum() for shard, (gaps,) in opened(share)]
-        repeated, positions = pa.chunked_array(repeated, pa.int64()), np.arange(len(hashes))
+        shards, gaps = received(share, 1)
+        repeated, positions = pa.array(shards * self.shard_cells + _from_gaps(gaps, shards)), np.arange(len(hashes))
         for cells in self.cells_of(hashes):
             positions = positions[pc.is_in(cells[positions], repeated).to_numpy(zero_copy_only=False)]
         return positions
 
-    def _partials(self, block: int, hashes: np.ndarray) -> Iterator[Parcel]:
+    def _partials(self, route: Route, block: int, hashes: np.ndarray) -> Iterator[Parcel]:
         hit = np.sort(np.concatenate(self.cells_of(hashes)))
         firsts, counts = runs(hit)
         shards, cells = np.divmod(hit[firsts], self.shard_cells)
-        for start, size in zip(*runs(shards), strict=True):
-            own = slice(start, start + size)
-            yield int(shards[start]), block, pack(np.diff(cells[own], prepend=0), np.minimum(counts[own], 2))
-
-    def _shares(self, shard: int, parcels: pa.Table) -> Iterator[Parcel]:
-        partials = {block: (gaps.cumsum(), counts.astype(np.uint8)) for block, (gaps, counts) in opened(parcels)}
-        is_repeated = self.merge(list(partials.values()))
-        for block, (cells, _) in partials.items():
-            if len(repeated := cells[is_repeated[cells]]):
-                yield block, shard, pack(np.diff(repeated, prepend=0))
+        return route.deal(shards, block, _as_gaps(cells, shards), np.minimum(counts, 2))
+
+    def _shares(self, route: Route, shard: int, partials: pa.Table) -> Iterator[Parcel]:
+        blocks, gaps, hits = received(partials, 2)
+        cells = _from_gaps(gaps, blocks)
+        repeats = self.merge(blocks, cells, hits)[cells]
+        return route.deal(blocks[repeats], shard, _as_gaps(cells[repeats], blocks[repeats]))
+
+
+def _as_gaps(cells: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Each cell's distance from the one before it in its group, or from 0."""
+    gaps, firsts = np.diff(cells, prepend=0), runs(groups)[0]
+    gaps[firsts] = cells[firsts]
+    return gaps
+
+
+def _from_gaps(gaps: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    sums, (firsts, sizes) = gaps.cumsum(), runs(groups)
+    sums -= (sums[firsts] - gaps[firsts]).repeat(sizes)
+    return sums

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from tallywatt.llm.katz import KatzModel
+from tallywatt.llm.support import parcels
 from tests.llm.brute_force import Katz
 from tests.llm.corpora import documents, in_order, odd_rows, with_clashing_columns
 from tests.support import tuples
@@ -21,8 +22,11 @@ def assert_scores(found, expected):
         assert (row[:3], row[3:]) == (wanted[:3], pytest.approx(wanted[3:], rel=1e-9, abs=1e-9))
 
 
-@pytest.mark.parametrize(("order", "singletons_up_to"), [(1, 1), (3, 2), (4, 4)])
-def test_a_sharded_model_agrees_with_a_normalised_brute_force_one(spark, tmp_path, order, singletons_up_to):
+@pytest.mark.parametrize(("order", "singletons_up_to", "fan_out"), [(1, 1, 1024), (3, 2, 2), (4, 4, 1024)])
+def test_a_sharded_model_agrees_with_a_normalised_brute_force_one(
+    spark, tmp_path, monkeypatch, order, singletons_up_to, fan_out
+):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     training, scored = zipf_rows(1, 250), zipf_rows(1, 20) + zipf_rows(2, 60)
     plain = Katz([text for _, text in training], order, singletons_up_to)
     for context, _ in plain.tokens(scored[0][1]) + plain.tokens("w1 w1 w2 unheard w1 w800"):

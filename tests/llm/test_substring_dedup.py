@@ -1,6 +1,9 @@
 """Removing word windows that occurred before."""
 
+import pytest
+
 from tallywatt.llm.substring_dedup import remove_repeated_windows
+from tallywatt.llm.support import parcels
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passes_columns_on, documents, in_order, odd_rows, prose, with_clashing_columns
 from tests.support import physical_plan, tuples
@@ -20,7 +23,9 @@ def test_the_first_occurrence_stays_and_no_window_crosses_documents(spark):
     ]
 
 
-def test_many_blocks_agree_with_brute_force_and_the_texts_move_once(spark):
+@pytest.mark.parametrize("fan_out", [1024, 3], ids=["direct", "relayed"])
+def test_many_blocks_agree_with_brute_force_and_the_texts_move_once(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     rows = [(number, prose(number, 40, letters="abc", lengths=(1, 2))) for number in range(200)]
     rows += [(number, rows[7][1]) for number in range(-50, 0)]
     found = remove_repeated_windows(documents(spark, rows), window=5, block_bytes=4000)

@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 
 from tallywatt.llm.line_dedup import BloomPair
 from tallywatt.llm.substring_dedup import CountMin
+from tallywatt.llm.support import parcels
 from tallywatt.llm.support.blocks import Blocks
 from tallywatt.llm.support.components import EDGES, connected_components
-from tallywatt.llm.support.parcels import pack, unpack
+from tallywatt.llm.support.parcels import Route, at_targets, pack, received, unpack
 from tallywatt.llm.support.scratch import Scratch
 from tallywatt.llm.support.texts import Texts, shingle_sets
 from tallywatt.session import shared_folder
@@ -45,8 +46,28 @@ def test_packed_columns_come_back(columns):
     assert [column.tolist() for column in unpack(packed)] == columns
 
 
+def test_relays_deliver_every_entry_in_order_with_few_parcels(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
+    route, targets = Route(50), np.arange(200) * 7 % 50
+
+    def send(origin, _):
+        return route.deal(targets, origin, np.arange(200))
+
+    def show(target, mail):
+        return [(target, len(mail), *received(mail, 1))]
+
+    delivered = route.carry(at_targets(send, spark.range(30).toDF("target")))
+    found = at_targets(show, delivered, ddl="target long, parcels int, origins array<long>, sent array<long>").collect()
+    assert len(found) == 50
+    for row in found:
+        assert row.parcels <= 4
+        assert row.origins == sorted(list(range(30)) * 4)
+        assert row.sent == np.flatnonzero(targets == row.target).tolist() * 30
+
+
 @pytest.mark.parametrize("kind", [BloomPair, CountMin])
-def test_a_sharded_sketch_suspects_every_repeat_and_little_else(spark, kind):
+def test_a_sharded_sketch_suspects_every_repeat_and_little_else(spark, monkeypatch, kind):
+    monkeypatch.setattr(parcels, "FAN_OUT", 4)
     rows = [(number, f"text {number % 2000 if number < 2200 else number}") for number in range(4000)]
     blocks, sketch = Blocks(documents(spark, rows), size=7, block_bytes=1), kind(len(rows), shard_cells=5000)
 
