@@ -79,9 +79,10 @@ class Forest:
         raise ValueError(f"No forest reaches a recall of {self.recall} at a similarity of {self.threshold}")
 
     def groups(self, signed: DataFrame, scratch: Scratch) -> DataFrame:
-        """From (vertex, signature), the groups (leader, vertex) to compare in full. A leader is its group's smallest.
+        """From (vertex, signature, sketch), the groups (leader, vertex) to compare in full.
 
-        What the trees find under one leader is united, so a family of near copies isn't compared once for each tree.
+        A sketch has one byte of each token, which is enough to tell the members of a small node apart. A leader is its
+        group's smallest, and all groups of one leader are united, so a family isn't compared once for each tree.
         """
         roots = F.array(*map(F.lit, mix(np.arange(1, self.trees + 1)).tolist()))
         parents, found = signed.select("signature", "vertex", roots), []
@@ -90,8 +91,8 @@ class Forest:
             sizes = scratch.table(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
             is_large = F.col("size") > self.task_size
             small, large = (
-                members.join(sizes.where(side), "node").join(signed, "vertex").select("node", "vertex", "signature")
-                for side in (~is_large, is_large)
+                members.join(sizes.where(side), "node").join(signed, "vertex").select("node", "vertex", tokens)
+                for side, tokens in ((~is_large, "sketch"), (is_large, "signature"))
             )
             small = small.withColumn("level", F.lit(level))
             found.append(map_groups(small, "node", self._grow_subtrees, "leader long, vertex long", self.task_size))
@@ -124,11 +125,13 @@ class Forest:
 
     def _branch_rows(self, signature: pa.ListArray, vertices: pa.Array, parents: pa.ListArray) -> list[Columns]:
         rows = np.arange(len(vertices)).repeat(parents.value_lengths())
-        nodes, rows = self._branch(parents.flatten().to_numpy(), rows, _tokens(signature))
+        tokens = signature.flatten().to_numpy().reshape(-1, TOKENS)
+        nodes, rows = self._branch(parents.flatten().to_numpy(), rows, tokens)
         return [(nodes, vertices.take(rows))]
 
-    def _grow_subtrees(self, node: pa.Array, vertex: pa.Array, signature: pa.ListArray, levels: pa.Array) -> Columns:
-        nodes, vertices, tokens = node.to_numpy(), vertex.to_numpy(), _tokens(signature)
+    def _grow_subtrees(self, node: pa.Array, vertex: pa.Array, sketches: pa.Array, levels: pa.Array) -> Columns:
+        nodes, vertices = node.to_numpy(), vertex.to_numpy()
+        tokens = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, TOKENS)
         rows, found = np.arange(len(nodes)), []
         for level in range(levels[0].as_py(), self.depth + 1):
             order = np.lexsort((combine(nodes, vertices[rows]), nodes))
@@ -163,7 +166,3 @@ class Forest:
         np.minimum.at(leaders, groups, vertices)
         has_company = np.bincount(groups)[groups] > 1
         return leaders[groups[has_company]], vertices[has_company]
-
-
-def _tokens(signature: pa.ListArray) -> np.ndarray:
-    return signature.flatten().to_numpy().reshape(-1, TOKENS)

@@ -50,17 +50,18 @@ def near_duplicates(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     keyed = docs.select(text(), F.col("doc_id").cast("long"), document_key().alias("key"))
-    ddl = "doc_id long, key binary, n_shingles long, fingerprint binary, signature array<int>"
+    ddl = "doc_id long, key binary, n_shingles long, fingerprint binary, signature array<int>, sketch binary"
     with Scratch(docs.sparkSession) as scratch:
         described = map_slices(keyed, partial(_describe_sets, width), ddl)
         described = scratch.table(described.withColumn("row", F.monotonically_increasing_id()))
         # An empty set equals no other, so its document's key stands in for its fingerprint.
-        rows = described.withColumn("fingerprint", F.expr("if(n_shingles > 0, fingerprint, key)")).drop("signature")
+        rows = described.withColumn("fingerprint", F.expr("if(n_shingles > 0, fingerprint, key)"))
         firsts = rows.groupBy("fingerprint").agg(F.min("row").alias("vertex"))
-        rows = scratch.table(rows.join(firsts, "fingerprint").drop("fingerprint"))
+        rows = scratch.table(rows.join(firsts, "fingerprint").drop("fingerprint", "signature", "sketch"))
         vertices = rows.where("row = vertex AND n_shingles > 0").select("vertex", "key", "n_shingles")
 
-        signed = scratch.table(described.selectExpr("row AS vertex", "signature").join(vertices, "vertex", "left_semi"))
+        signed = described.selectExpr("row AS vertex", "signature", "sketch")
+        signed = scratch.table(signed.join(vertices, "vertex", "left_semi"))
         groups = Forest(signed.count(), threshold, recall, **tree_options).groups(signed, scratch)
         texts = vertices.join(groups, "vertex", "left_semi").join(keyed, "key").dropDuplicates(["key"])
         places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
@@ -83,8 +84,9 @@ def _describe_sets(width: int, texts: pa.Array, ids: pa.Array, keys: pa.Array) -
     sets = shingle_sets(texts, width)
     bounds = offsets_of(sets.counts)
     sums = np.column_stack([np.diff(offsets_of(hashes)[bounds]) for hashes in (sets.hashes, mix(sets.hashes))])
-    tokens = pa.FixedSizeListArray.from_arrays(signatures(sets).ravel(), TOKENS)
-    return [(ids, keys, sets.counts, [pair.tobytes() for pair in sums], tokens)]
+    tokens = signatures(sets)
+    fingerprints, sketches = ([row.tobytes() for row in rows] for rows in (sums, tokens.astype(np.uint8)))
+    return [(ids, keys, sets.counts, fingerprints, pa.FixedSizeListArray.from_arrays(tokens.ravel(), TOKENS), sketches)]
 
 
 class _Tiles:
@@ -124,7 +126,8 @@ class _Tiles:
 
     def _links(self, placed: DataFrame) -> DataFrame:
         placed = placed.toDF("leader", "vertex", "x", "y").selectExpr("xxhash64(leader, x, y) AS tile", "vertex")
-        tiles = placed.join(self._texts, "vertex").select("tile", "vertex", "text")
+        # Spark sizes the members before they are copied for their tiles, and might broadcast all the copies.
+        tiles = placed.join(self._texts.hint("merge"), "vertex").select("tile", "vertex", "text")
         return map_groups(tiles, "tile", self._link, EDGES, _TEXTS_PER_BATCH)
 
 
