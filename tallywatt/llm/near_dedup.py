@@ -56,7 +56,7 @@ def near_duplicates(
         described = scratch.table(described.withColumn("row", F.monotonically_increasing_id()))
         # An empty set equals no other, so its document's key stands in for its fingerprint.
         rows = described.withColumn("fingerprint", F.expr("if(n_shingles > 0, fingerprint, key)"))
-        firsts = rows.groupBy("fingerprint").agg(F.min("row").alias("vertex"))
+        firsts = scratch.table(rows.groupBy("fingerprint").agg(F.min("row").alias("vertex")))
         rows = scratch.table(rows.join(firsts, "fingerprint").drop("fingerprint", "signature", "sketch"))
         vertices = rows.where("row = vertex AND n_shingles > 0").select("vertex", "key", "n_shingles")
 
@@ -68,7 +68,7 @@ def near_duplicates(
         tiles = _Tiles(scratch.table(texts.select("vertex", "text", places)), threshold, width, chunk_size, scratch)
 
         rows = rows.join(tiles.components(groups), "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
-        keepers = rows.groupBy("root").agg(F.min(F.struct(id_order(), "key", "doc_id")).alias("keeper"))
+        keepers = scratch.table(rows.groupBy("root").agg(F.min(F.struct(id_order(), "key", "doc_id")).alias("keeper")))
         columns = "doc_id", "key", "n_shingles", "keeper.doc_id AS component_id", "key = keeper.key AS kept"
         return stored(rows.join(keepers, "root").selectExpr(*columns))
 
@@ -99,7 +99,7 @@ class _Tiles:
     def components(self, groups: DataFrame) -> DataFrame:
         members = groups.join(self._texts.select("vertex", "places"), "vertex")
         sizes = members.groupBy("leader").agg(F.count("*").alias("size"), self._chunks().alias("chunks"))
-        members = self._scratch.table(members.join(sizes, "leader"))
+        members = self._scratch.table(members.join(self._scratch.table(sizes), "leader"))
         is_pivot = F.pmod(F.xxhash64("vertex"), F.col("size")) < _PIVOTS
         chunks = F.when(is_pivot, _all_of("chunks")).otherwise(F.array(_own_of("chunks")))
         linked = self._links(members.select("leader", "vertex", F.lit(0), F.explode(chunks)))
@@ -116,7 +116,7 @@ class _Tiles:
         shares = members.groupBy("leader", "root").count()
         mains = shares.groupBy("leader").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
         outsiders = self._scratch.table(members.join(mains, ["leader", "root"], "left_anti"))
-        outer = outsiders.groupBy("leader").agg(self._chunks().alias("outer"))
+        outer = self._scratch.table(outsiders.groupBy("leader").agg(self._chunks().alias("outer")))
         across = outsiders.join(outer, "leader").select("leader", "vertex", _own_of("outer"), _each_of("chunks"))
         down = members.join(outer, "leader").select("leader", "vertex", _each_of("outer"), _own_of("chunks"))
         return across.union(down)

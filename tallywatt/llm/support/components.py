@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame, scratch: Scratch, task_edges: int = 1
         edges = scratch.table(edges.repartition(parts_for(edges.count(), task_edges)).mapInArrow(_contract, EDGES))
         if _are_stars(edges):
             return edges
-        edges = _small_star(scratch.table(_large_star(edges)))
+        edges = scratch.table(_large_star(edges, scratch.table(_lowest_neighbours(edges))))
+        edges = _small_star(edges, scratch.table(_lowest_neighbours(edges)))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,11 +49,11 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("vertex").agg(F.min("root").alias("lowest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    onward = edges.join(_lowest_neighbours(edges).withColumnRenamed("vertex", "root"), "root", "left")
+def _large_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    onward = edges.join(lowest.withColumnRenamed("vertex", "root"), "root", "left")
     return onward.select("vertex", F.coalesce("lowest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    moved = edges.join(_lowest_neighbours(edges), "vertex")
+def _small_star(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    moved = edges.join(lowest, "vertex")
     return moved.selectExpr("if(root = lowest, vertex, root) AS vertex", "lowest AS root").distinct()

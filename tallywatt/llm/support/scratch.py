@@ -27,7 +27,8 @@ def stored(rows: DataFrame, path: str | None = None, partition_by: Sequence[str]
 class Scratch:
     """The working tables of one run of an operator, in a new folder that it removes on leaving ``with``.
 
-    What the operator returns must therefore not read them: make that with :func:`stored`.
+    What the operator returns must therefore not read them: make that with :func:`stored`. Store an aggregate before
+    joining it back to its rows: adaptive execution splits a hot key of a join only if nothing else needs that shuffle.
     """
 
     def __init__(self, spark: SparkSession) -> None:
