@@ -86,6 +86,7 @@ _OPTIONS = {
     "--newest-first": {"action": "store_true", "help": "sort the views"},
     "--settled-only": {"action": "store_true", "help": "leave provisional readings out of the bill views"},
     "--period": {"type": Period, "default": HALF_HOURLY, "help": "what to sum samples over, such as PT15M or P1D"},
+    "--during": {"type": int, "nargs": 2, "metavar": ("FROM", "TO"), "help": "bill only these epoch seconds"},
     "--sql": {"help": "a query over the views; by default each view is summarised"},
     "--out": {"help": "new folder for the whole result; by default its first rows are shown"},
     "--format": {"type": str.lower, "choices": EXPORT_FORMATS, "default": "csv", "help": "format of the output files"},
@@ -182,7 +183,7 @@ def _resources(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Show or export the result of a ready-made query over Parquet input tables."""
-    options = {"now": _now(args), "zone": args.zone, "period": args.period}
+    options = {"now": _now(args), "zone": args.zone, "period": args.period, "during": args.during}
     accepted = {name: options[name] for name in inspect.signature(args.query).parameters if name in options}
     _deliver(args.query(spark, args.input, **accepted), args)
 
@@ -227,7 +228,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "resources": (_resources, (*_INPUT, *_OUTPUT)),
     "status": (_status, ("--input", "--now", "--zone", *_OUTPUT)),
     "resample": (_resample, ("--input", "--period", "--zone", *_OUTPUT)),
-    "query": (_query, ("query", "--input", "--now", "--zone", "--period", *_OUTPUT)),
+    "query": (_query, ("query", "--input", "--now", "--zone", "--period", "--during", *_OUTPUT)),
     "stream": (_stream, ("table", *_STORE, *_INPUT, "--night", "--now", "--zone", "--period", "--every")),
 }
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.functions.clock import BILLING_ZONE
 from tallywatt.operators import billing, gas, statements
-from tallywatt.plans.inputs import price_book, read, settled_readings, settled_usage
+from tallywatt.plans.inputs import During, price_book, read, settled_readings, settled_usage
 from tallywatt.session import scratch_path
 from tallywatt.sources.exports import export
 
@@ -13,37 +13,45 @@ LAST_BILLING_RUN = 1743465600
 
 
 def billing_half_hour(
-    spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False
+    spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False, during: During = None
 ) -> DataFrame:
     """The itemised bill: kWh, peak and off-peak split, cost and rate of every settled electricity reading."""
-    return billing.bill_lines(settled_usage(spark, data_dir), zone, newest_first)
+    return billing.bill_lines(settled_usage(spark, data_dir, during=during), zone, newest_first)
 
 
-def billing_hour(spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False) -> DataFrame:
+def billing_hour(
+    spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False, during: During = None
+) -> DataFrame:
     """Each account's bill per hour. The hour that the clock repeats in autumn is one period."""
-    return billing.roll_up(billing_half_hour(spark, data_dir, zone), "hour", zone, newest_first)
+    return billing.roll_up(billing_half_hour(spark, data_dir, zone, during=during), "hour", zone, newest_first)
 
 
-def billing_day(spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False) -> DataFrame:
+def billing_day(
+    spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False, during: During = None
+) -> DataFrame:
     """Each account's bill per day: kWh, off-peak share, cost, average rate and tariffs held."""
-    return billing.roll_up(billing_half_hour(spark, data_dir, zone), "day", zone, newest_first)
+    return billing.roll_up(billing_half_hour(spark, data_dir, zone, during=during), "day", zone, newest_first)
 
 
-def billing_week(spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False) -> DataFrame:
+def billing_week(
+    spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False, during: During = None
+) -> DataFrame:
     """Each account's bill per ISO week, with the first and last day that had lines."""
-    return billing.roll_up(billing_half_hour(spark, data_dir, zone), "week", zone, newest_first)
+    return billing.roll_up(billing_half_hour(spark, data_dir, zone, during=during), "week", zone, newest_first)
 
 
 def billing_month(
-    spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False
+    spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False, during: During = None
 ) -> DataFrame:
     """Each account's bill per month."""
-    return billing.roll_up(billing_half_hour(spark, data_dir, zone), "month", zone, newest_first)
+    return billing.roll_up(billing_half_hour(spark, data_dir, zone, during=during), "month", zone, newest_first)
 
 
-def billing_year(spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False) -> DataFrame:
+def billing_year(
+    spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, newest_first: bool = False, during: During = None
+) -> DataFrame:
     """Each account's bill per calendar year."""
-    return billing.roll_up(billing_half_hour(spark, data_dir, zone), "year", zone, newest_first)
+    return billing.roll_up(billing_half_hour(spark, data_dir, zone, during=during), "year", zone, newest_first)
 
 
 def gas_bill_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The steps that many queries start with."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ from tallywatt.sources.table import Layout
 # The default "now", 2025-04-10 12:00 UTC. No query reads the clock, so its result can be reproduced.
 AS_OF = 1744286400
 
+# Optional bounds on where readings start, from and up to. Unlike a filter on the result, they reach the scan.
+type During = Sequence[int] | None
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables."""
@@ -28,14 +32,17 @@ def price_book(spark: SparkSession, data_dir: str, promotions: bool = True) -> P
     return PriceBook(read(spark, data_dir, "agreements"), read(spark, data_dir, "unit_rates"), overrides)
 
 
-def settled_readings(spark: SparkSession, data_dir: str, with_meter: bool = False) -> DataFrame:
+def settled_readings(spark: SparkSession, data_dir: str, with_meter: bool = False, during: During = None) -> DataFrame:
     """The last valid version of every settled reading."""
-    return latest_settled(read(spark, data_dir, "meter_readings"), with_meter)
+    delivered = read(spark, data_dir, "meter_readings")
+    if during:
+        delivered = delivered.where(delivered["interval_start"].between(during[0], during[1] - 1))
+    return latest_settled(delivered, with_meter)
 
 
-def settled_usage(spark: SparkSession, data_dir: str, with_meter: bool = False) -> DataFrame:
+def settled_usage(spark: SparkSession, data_dir: str, with_meter: bool = False, during: During = None) -> DataFrame:
     """The settled readings that have a price, with their rates, prices and off-peak threshold."""
-    return price_book(spark, data_dir).price_settled(settled_readings(spark, data_dir, with_meter))
+    return price_book(spark, data_dir).price_settled(settled_readings(spark, data_dir, with_meter, during))
 
 
 def reconciled_usage(spark: SparkSession, data_dir: str, now: int) -> DataFrame:

@@ -21,13 +21,14 @@ def test_pricing_has_no_nested_loops_no_python_and_no_single_partition(spark, aw
     assert not re.findall("NestedLoop|Cartesian|Python|SinglePartition", plan)
 
 
-def test_the_daily_bill_scans_the_readings_once_and_only_for_electricity(spark, awkward_tables):
+def test_the_daily_bill_scans_the_readings_once_and_only_for_electricity_and_its_period(spark, awkward_tables):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "10000")
-    plan = physical_plan(billing.billing_day(session, awkward_tables))
+    plan = physical_plan(billing.billing_day(session, awkward_tables, during=(1000, 2000)))
 
     (scan,) = [line for line in plan.splitlines() if "meter_readings" in line]
     assert "EqualTo(fuel,electricity)" in scan and "received_at" not in scan
+    assert "GreaterThanOrEqual(interval_start,1000)" in scan and "LessThanOrEqual(interval_start,1999)" in scan
     assert "Sort" not in plan
 
 
