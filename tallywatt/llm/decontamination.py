@@ -55,6 +55,18 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return docs
 
 
+def with_remnants(benchmark: DataFrame, least_words: int = 8) -> DataFrame:
+    """The items and, under the same ids, what dropping shared lines can leave of them in a document.
+
+    That is any one of an item's lines, or its first and last, which run into the document's own text. A remnant of
+    fewer than ``least_words`` words could occur by chance and is left out.
+    """
+    lines = F.split(text(), "\n")
+    remnants = F.array_append(lines, F.concat_ws("\n", lines[0], F.element_at(lines, -1)))
+    telling = F.filter(remnants, lambda one: (F.size(lines) > 1) & (F.regexp_count(one, F.lit(r"\S+")) >= least_words))
+    return benchmark.select("item_id", F.explode(F.array_append(telling, text())).alias("text"))
+
+
 def _indexes(
     benchmark: DataFrame,
     threshold: float = 0.8,

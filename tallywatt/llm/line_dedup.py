@@ -95,10 +95,10 @@ def _suspects(filters: BloomPair, block: Block, twice_seen: pa.Table) -> Iterato
 
 def _without_lines(block: Block, confirmed: pa.Table) -> Columns:
     lines = block.texts.lines()
-    verdicts = pc.index_in(_keys(lines), confirmed["key"].cast(pa.large_string())).fill_null(-1).to_numpy()
-    stays = verdicts < 0
+    key_rows = pc.index_in(_keys(lines), confirmed["key"].cast(pa.large_string())).fill_null(-1).to_numpy()
+    stays = key_rows < 0
     repeated = np.flatnonzero(~stays)
-    firsts = repeated[number_distinct(verdicts[repeated])[1]]
-    stays[firsts] = confirmed["spares_first"].to_numpy()[verdicts[firsts]]
+    firsts = repeated[number_distinct(key_rows[repeated])[1]]
+    stays[firsts] = confirmed["spares_first"].to_numpy()[key_rows[firsts]]
     kept = lines.where(stays)
     return kept.joined("\n"), lines.counts, lines.counts - kept.counts

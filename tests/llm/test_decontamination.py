@@ -1,6 +1,7 @@
 """Finding benchmark items in documents."""
 
-from tallywatt.llm.decontamination import drop_contaminated, find_contamination
+from tallywatt.llm.decontamination import drop_contaminated, find_contamination, with_remnants
+from tallywatt.llm.line_dedup import drop_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_passes_columns_on,
@@ -36,6 +37,15 @@ def test_items_of_every_size_are_found_whole_cut_and_scattered_in_long_documents
     assert {row.doc_id for row in drop_contaminated(docs, benchmark, index_bytes=2000).collect()} == clean
 
 
+def test_an_item_that_lost_its_inner_lines_is_found_by_its_remnants(spark):
+    item = "\n".join(prose(seed, count) for seed, count in enumerate([5, 30, 4]))
+    rows = [(number, f"{number} {item} {number}") for number in range(10)] + [(10, prose(0, 5))]
+    docs = drop_repeated_lines(documents(spark, rows)).checkpoint()
+    benchmark = frame(spark, BENCHMARK, [(1, item), (2, None)])
+    assert drop_contaminated(docs, benchmark).count() == 11
+    assert tuples(drop_contaminated(docs, with_remnants(benchmark)), "doc_id") == [(10,)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     items = [(1, None), (2, " "), (None, prose(1, 20)), (3, prose(2, 15)), (3, prose(2, 15)), (3, "X")]
     docs = with_clashing_columns(documents(spark, odd_rows()))
