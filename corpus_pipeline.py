@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatt.llm import queries
-from tallywatt.llm.decontamination import drop_contaminated
+from tallywatt.llm.decontamination import drop_contaminated, with_remnants
 from tallywatt.llm.line_dedup import drop_repeated_lines
 from tallywatt.llm.near_dedup import drop_near_duplicates
 from tallywatt.llm.support.columns import unused_name
@@ -46,8 +46,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold four fifths of a benchmark item or more."""
-    return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold four fifths of a benchmark item, or of what the line stage leaves of one."""
+    return drop_contaminated(docs, with_remnants(queries.read(spark, sf_dir, "benchmark")))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
