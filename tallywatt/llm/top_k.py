@@ -59,7 +59,8 @@ def top_k(
 
         def over_tiles(state: DataFrame, reduce_tile: Callable[..., Columns], ddl: str) -> DataFrame:
             every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(candidate_blocks - 1))).alias("block")
-            tiles = _in_blocks(state, query_blocks).select("rows", every_block).join(packed, "block")
+            # Spark sizes the queries before they are copied for every block, and might broadcast all the copies.
+            tiles = _in_blocks(state, query_blocks).select("rows", every_block).join(packed.hint("merge"), "block")
             return map_slices(tiles.select("rows", "candidates"), partial(_score_tiles, bound, reduce_tile), ddl)
 
         # The kth score, shifted right, is among so many ``bins`` from ``low`` on, and there the ``wanted``-th highest.
