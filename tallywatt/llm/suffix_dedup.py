@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatt.llm.suffix_array import suffix_arrays
-from tallywatt.llm.support.arrays import owners_of, ranges, runs, slices_of
+from tallywatt.llm.support.arrays import offsets_of, owners_of, ranges, runs, slices_of
 from tallywatt.llm.support.columns import document_key, text, unused_name
 from tallywatt.llm.support.hashing import BYTE_MASKS, mix, octets, sliding
 from tallywatt.llm.support.scratch import Scratch, stored
@@ -44,7 +44,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400, shard_excerpts: in
     if length < 1:
         raise ValueError("A repeated string has one byte at least")
     texts = docs.select(text().cast("binary").alias("data"), document_key().alias("key"), F.lit(1).alias("copies"))
-    anchor_lengths = sorted({length - length // 2, length - length // 25, length})
+    anchor_lengths = sorted({-(-length // 3), length - length // 25, length})
     with Scratch(docs.sparkSession) as scratch:
         found = _repeated_spans(texts, length, anchor_lengths, shard_excerpts, scratch)
         found = stored(found.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
@@ -62,7 +62,8 @@ def _repeated_spans(
     anchor_length, *longer = anchor_lengths
     anchored = partial(_anchor_windows, length, anchor_length)
     places = scratch.table(map_slices(texts, anchored, "key binary, copies long, anchor long, start int, size int"))
-    shared = places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1")
+    # Stored first: Spark can split a hot anchor's partition of the join only if no aggregate shares that shuffle.
+    shared = scratch.table(places.groupBy("anchor").agg(F.sum("copies").alias("copies")).where("copies > 1"))
     wanted = places.join(shared, "anchor", "left_semi").groupBy("key")
     wanted = wanted.agg(F.sort_array(F.collect_set(F.struct("start", "size", "anchor"))).alias("places"))
     wanted = texts.join(scratch.table(wanted), "key").dropDuplicates(["key"]).select("data", "key", "copies", "places")
@@ -137,15 +138,14 @@ def _search_shards(
 
 
 def _cut_out(data: pa.Array, spans: pa.ListArray) -> Columns:
-    results = []
-    for content, found in zip(data.to_pylist(), spans.to_pylist(), strict=True):
-        removed = []
-        for span in found or ():
-            if removed and span["start"] <= removed[-1]["end"]:
-                removed[-1]["end"] = max(removed[-1]["end"], span["end"])
-            else:
-                removed.append(span)
-        bounds = [0, *(bound for span in removed for bound in (span["start"], span["end"])), len(content)]
-        kept = b"".join(content[start:end] for start, end in zip(bounds[0::2], bounds[1::2], strict=True))
-        results.append((len(content), len(content) - len(kept), removed, kept))
-    return list(zip(*results, strict=True))
+    """Merge the sorted spans of each text where they overlap or touch, and keep the bytes between them."""
+    texts, owners = Texts.of(data), owners_of(spans.value_lengths().fill_null(0).to_numpy())
+    starts, ends = (bound.to_numpy() + texts.offsets[owners] for bound in spans.flatten().flatten())
+    firsts = np.flatnonzero(starts > np.append(-1, np.maximum.accumulate(ends))[:-1])
+    gone = texts.spans(starts[firsts], np.maximum.reduceat(ends, firsts))
+    kept = texts.spans(np.sort(np.append(texts.offsets[:-1], gone.ends)), np.sort(np.append(gone.starts, texts.ends)))
+
+    origins = texts.offsets[owners[firsts]]
+    bounds = pa.StructArray.from_arrays([gone.starts - origins, gone.ends - origins], ["start", "end"])
+    lengths = np.diff(offsets_of(gone.ends - gone.starts)[offsets_of(gone.counts)])
+    return texts.sizes, lengths, pa.LargeListArray.from_arrays(offsets_of(gone.counts), bounds), kept.joined("")

@@ -80,12 +80,16 @@ class Texts:
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets) - 1
 
+    @property
+    def ends(self) -> np.ndarray:
+        return self.offsets[1:] - 1
+
     def lowered(self) -> Self:
         """With A to Z in lower case."""
         return replace(self, data=self.data | (self.data - ord("A") < 26).view(np.uint8) << 5)
 
     def hashes(self) -> np.ndarray:
-        return span_hashes(self.data, self.offsets[:-1], self.offsets[1:] - 1)
+        return span_hashes(self.data, self.offsets[:-1], self.ends)
 
     def words(self) -> Spans:
         """The longest runs of anything but ASCII white space."""
