@@ -102,7 +102,7 @@ class Forest:
             crowds = scratch.table(self._crowds(large, level))
             found.append(large.join(crowds, "node").select("leader", "vertex"))
             parents = large.join(crowds, "node", "left_anti").select("signature", "vertex", F.array("node"))
-        return scratch.table(reduce(DataFrame.union, found).distinct())
+        return reduce(DataFrame.union, found).distinct()
 
     def _crowds(self, members: DataFrame, level: int) -> DataFrame:
         """The crowds among nodes too large for a task. A few members decide, since a mistake costs only time."""

@@ -60,9 +60,13 @@ def near_duplicates(
         rows = scratch.table(rows.join(firsts, "fingerprint").drop("fingerprint", "signature", "sketch"))
         vertices = rows.where("row = vertex AND n_shingles > 0").select("vertex", "key", "n_shingles")
 
-        signed = described.selectExpr("row AS vertex", "signature", "sketch")
-        signed = scratch.table(signed.join(vertices, "vertex", "left_semi"))
-        groups = Forest(signed.count(), threshold, recall, **tree_options).groups(signed, scratch)
+        # Signatures and nodes take nearly as much room as the texts, and make way before those are shuffled.
+        with Scratch(docs.sparkSession) as trees:
+            signed = described.selectExpr("row AS vertex", "signature", "sketch")
+            signed = trees.table(signed.join(vertices, "vertex", "left_semi"))
+            scratch.release(described)
+            groups = scratch.table(Forest(signed.count(), threshold, recall, **tree_options).groups(signed, trees))
+
         texts = vertices.join(groups, "vertex", "left_semi").join(keyed, "key").dropDuplicates(["key"])
         places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
         tiles = _Tiles(scratch.table(texts.select("vertex", "text", places)), threshold, width, chunk_size, scratch)
