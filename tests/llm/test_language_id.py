@@ -26,7 +26,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def identifier(spark, training):
-    return LanguageIdentifier.train(with_clashing_columns(frame(spark, LABELLED, training)), steps=60)
+    return LanguageIdentifier.train(with_clashing_columns(frame(spark, LABELLED, training)))
 
 
 def test_backpropagation_matches_finite_differences():
