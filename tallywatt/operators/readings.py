@@ -124,9 +124,12 @@ def resample(
 ) -> DataFrame:
     """Sum the rows of ``distinct_samples`` into readings of each ``period``, in one pass. Empty ones give no row."""
     intervals = [F.struct(F.lit(period.name), *period.bounds(F.col("instant"), zone)) for period in periods]
+    interval = intervals[0] if len(intervals) == 1 else F.explode(F.array(*intervals))
     return (
         timed_samples.where("kwh IS NOT NULL")
-        .select("*", F.inline(F.array(*intervals)).alias("period", *INTERVAL))
+        .withColumn("bounds", interval)
+        .select("bounds.*", *SUPPLY, "kwh")
+        .toDF("period", *INTERVAL, *SUPPLY, "kwh")
         .groupBy("period", *SUPPLY, *INTERVAL)
         .agg(F.sum("kwh").cast(KWH_SUM).alias("consumption"), F.count("*").alias("samples"))
     )
