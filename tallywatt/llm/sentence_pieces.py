@@ -13,6 +13,7 @@ import os
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallywatt.llm.support.arrays import offsets_of, slices_of
 from tallywatt.llm.support.tasks import SLICE_BYTES, Columns, with_results
-from tallywatt.llm.support.texts import Texts
+from tallywatt.llm.support.texts import Spans, Texts
 
 # How a model file writes a space.
 WORD_MARK = "▁"
@@ -43,10 +44,6 @@ class Tokenizer:
     byte_ids: Sequence[int]
     by_merges: bool
 
-    def __post_init__(self) -> None:
-        if any(" " in piece.lstrip(" ") for piece in self.pieces):
-            raise ValueError("Pieces must not run from one word into the next")
-
     @classmethod
     def load(cls, path: str | os.PathLike) -> Self:
         """Read a model file. It must have byte fallback, mark the first word and leave texts as they are."""
@@ -92,18 +89,31 @@ class Tokenizer:
 
     def _encode(self, column: pa.Array) -> pa.ListArray:
         texts = Texts.of(pc.if_else(pc.equal(column, b""), b"", pc.binary_join_element_wise(b"", column, b" ")))
-        # A marked word is a run of spaces and all that follows up to the next space.
-        is_space = texts.data == ord(" ")
-        starts = np.flatnonzero(is_space & ~np.roll(is_space, 1))
-        text_ends = texts.offsets[texts.offsets.searchsorted(starts, "right")] - 1
-        words = texts.spans(starts, np.minimum(np.append(starts, len(texts.data))[1:], text_ends))
-
+        words = self._words(texts)
         numbered = words.strings().dictionary_encode()
         order = pc.sort_indices(numbered.dictionary)
         paths = pa.array(self._best_paths(numbered.dictionary.take(order).to_pylist()), pa.list_(pa.int32()))
         tokens = paths.take(pc.sort_indices(order)).take(numbered.indices)
         return pa.ListArray.from_arrays(tokens.offsets.take(offsets_of(words.counts)), tokens.values)
 
+    def _words(self, texts: Texts) -> Spans:
+        """Cut wherever no piece can reach across: before a word's mark, and usually around punctuation and lines."""
+        is_cut = np.ones(len(texts.data), bool)
+        is_cut[1:] = self._never_joined.take(texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:])
+        is_cut[texts.offsets[:-1]] = is_cut[texts.ends] = True
+        cuts = np.flatnonzero(is_cut)
+        firsts = np.delete(np.arange(len(cuts)), cuts.searchsorted(texts.ends))
+        return texts.spans(cuts[firsts], cuts[firsts + 1])
+
+    @cached_property
+    def _never_joined(self) -> np.ndarray:
+        """For each pair of bytes, whether the second starts a character and no piece holds the two in a row."""
+        apart = np.ones((256, 256), bool)
+        apart[:, 0x80:0xC0] = False
+        for first, second in {pair for piece in self.pieces for pair in pairwise(piece.encode())}:
+            apart[first, second] = False
+        return apart.ravel()
+
     def _best_paths(self, sorted_words: list[str]) -> Iterator[list[int]]:
         """The ids of each word. Entry n of the lattice has the score and last piece of the best path to depth n."""
         lattice, previous = [(0.0, "")], ""
@@ -120,16 +130,20 @@ class Tokenizer:
             previous = word
 
     def _best_step(self, lattice: list[tuple[float, str]], word: str, end: int) -> tuple[float, str]:
-        endings, may_follow, best = self._endings, self._may_follow, (-math.inf, "")
+        endings, steps = self._endings, []
         for start in range(end - 1, -1, -1):
             piece = word[start:end]
-            score = endings.get(piece, self._unknown_score if start == end - 1 else None)
+            score = endings.get(piece, None if steps else self._unknown_score)
             if score is None:
                 break
-            reached, last = lattice[start]
-            if score > -math.inf and reached + score >= best[0] and may_follow(last, piece):
-                best = reached + score, piece
-        return best
+            if score > -math.inf:
+                steps.append((lattice[start][0] + score, end - start, piece))
+        if not self.by_merges:
+            return max(steps)[::2]
+        # Exactly one step is allowed, most often the longest.
+        while len(steps) > 1 and not self._may_follow(lattice[end - steps[-1][1]][1], steps[-1][2]):
+            steps.pop()
+        return steps[-1][::2]
 
     def _trace_back(self, lattice: list[tuple[float, str]]) -> list[int]:
         ids, depth = [], len(lattice) - 1
@@ -154,16 +168,19 @@ class Tokenizer:
 
     @cached_property
     def _may_follow(self) -> Callable[[str, str], bool]:
-        return lru_cache(_REMEMBERED_STEPS)(self._survive_merging) if self.by_merges else lambda last, piece: True
+        return lru_cache(_REMEMBERED_STEPS)(self._survive_merging)
 
     def _survive_merging(self, last: str, piece: str) -> bool:
-        parts, absent = list(last + piece), (None, -math.inf)
-        while len(parts) > 1:
-            scores = [self.pieces.get(left + right, absent)[1] for left, right in zip(parts, parts[1:], strict=False)]
-            if (highest := max(scores)) == -math.inf:
-                break
+        parts, priority = list(last + piece), self._endings.get
+        scores = [priority(left + right, -math.inf) for left, right in pairwise(parts)]
+        while (highest := max(scores, default=-math.inf)) > -math.inf:
             at = scores.index(highest)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at:
+                scores[at - 1] = priority(parts[at - 1] + parts[at], -math.inf)
+            if at < len(scores):
+                scores[at] = priority(parts[at] + parts[at + 1], -math.inf)
         return parts == ([last, piece] if last else [piece])
 
     @cached_property
