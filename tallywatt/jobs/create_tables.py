@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatt.functions.validation import first_fault
+from tallywatt.jobs.arrivals import forget_imports
 from tallywatt.operators.readings import with_feed
 from tallywatt.operators.versions import latest_version
 from tallywatt.schemas import FUELS, INTERVAL, REGISTERS, STANDARD_REGISTER, USAGE_ORDER
@@ -112,6 +113,7 @@ def create_tables(store: Store, sources: Mapping[str, DataFrame], confirmed: boo
         all_rows.append(checked.selectExpr(f"'{name}'", "fault", "to_json(source_row)"))
 
     read = reduce(DataFrame.union, all_rows).toDF("table_name", "reason", "source_row")
+    forget_imports(store)
     side_by_side(store.spark, *steps, lambda: store[REJECTED_AT_LOAD].replace(read.where("reason IS NOT NULL")))
     return _row_counts(store, read)
 

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.codegen.cache.maxEntries": "5000",

@@ -14,6 +14,7 @@ from tallywatt.jobs.create_tables import create_tables
 from tallywatt.jobs.refresh import refresh_daily_bills
 from tallywatt.jobs.supplier_import import ImportOptions, import_supplier_feed
 from tallywatt.jobs.upgrade import PRICE_WITHOUT_REGISTERS, upgrade_rate_table
+from tallywatt.jobs.usage import price_history
 from tallywatt.jobs.views import publish_views
 from tallywatt.schemas import NO_END
 from tallywatt.sources import store as layouts
@@ -172,6 +173,16 @@ def test_pages_beyond_an_earlier_limit_are_read_once_it_is_lifted(store, landing
     assert tuples(store[UNPRICED_READINGS].read(), "doc_id") == [(2,)]
 
 
+def test_a_rebuilt_history_gets_the_landed_readings_again(spark, store, landing):
+    import_supplier_feed(store, landing)
+    imported = tuples(store[USAGE].read())
+    price_history(store, frame(spark, "meter_readings", []), confirmed=True)
+
+    import_supplier_feed(store, landing)
+
+    assert tuples(store[USAGE].read()) == imported != []
+
+
 def test_a_stream_of_deliveries_undoes_an_imported_correction_only_with_a_later_one(spark, store, tmp_path):
     where = ["--store", store.path, "--input", str(tmp_path)]
     store[TARIFF].upsert(frame(spark, "agreements", [agreement()]))
