@@ -4,6 +4,7 @@ Two Bloom filters record which line hashes were seen once and which twice. Only
 are grouped by their text, which confirms the repeats exactly and picks each one's first occurrence.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -67,16 +68,24 @@ def drop_repeated_lines(
     suspects = blocks.visit(
         partial(_suspects, filters), twice_seen, ddl="target long, key string, docs long, first_id long"
     )
-    same_key = Window.partitionBy("key")
-    place = F.struct("first_id", "target")
-    confirmed = (
-        suspects.where(F.length("key") >= min_length)
-        .withColumn("docs", F.sum("docs").over(same_key))
-        .withColumn("spares_first", F.lit(keep_first) & (place == F.min(place).over(same_key)))
-        .where(F.col("docs") >= min_docs)
-        .select("target", "key", "spares_first")
-    )
-    return blocks.with_results(_without_lines, confirmed, "text string, n_lines long, n_dropped long")
+    confirmed = _confirmed(suspects.where(F.length("key") >= min_length), min_docs, lanes=math.isqrt(blocks.count))
+    results = "text string, n_lines long, n_dropped long"
+    return blocks.with_results(partial(_without_lines, keep_first), confirmed, results)
+
+
+def _confirmed(suspects: DataFrame, min_docs: int, lanes: int) -> DataFrame:
+    """The suspects whose key ``min_docs`` documents have, and whether their block holds its first occurrence.
+
+    A footer may be reported by every block. So reports are added up, and answered, in ``lanes`` of blocks, and only
+    the lanes' sums meet under the key: some five thousand rows at either step for a hundred terabytes.
+    """
+    report, same_key = F.struct("first_id", "target", "docs"), Window.partitionBy("key")
+    # Both sides of the join read every column of this shuffle, so Spark makes it once.
+    dealt = suspects.withColumn("lane", F.hash(F.col("target") % lanes)).repartition("key", "lane")
+    sums = dealt.groupBy("key", "lane").agg(F.sum("docs").alias("total"), F.min(report).alias("first"))
+    totals = sums.withColumns({"total": F.sum("total").over(same_key), "first": F.min("first").over(same_key)})
+    answered = dealt.join(totals.where(F.col("total") >= min_docs), ["key", "lane"])
+    return answered.select("target", "key", (report == F.col("first")).alias("is_first"))
 
 
 def _keys(lines: Spans) -> pa.Array:
@@ -93,12 +102,13 @@ def _suspects(filters: BloomPair, block: Block, twice_seen: pa.Table) -> Iterato
         yield block.number, row["key"], row["doc_count_distinct"], block.ids[row["doc_min"]]
 
 
-def _without_lines(block: Block, confirmed: pa.Table) -> Columns:
+def _without_lines(keep_first: bool, block: Block, confirmed: pa.Table) -> Columns:
     lines = block.texts.lines()
     key_rows = pc.index_in(_keys(lines), confirmed["key"].cast(pa.large_string())).fill_null(-1).to_numpy()
     stays = key_rows < 0
-    repeated = np.flatnonzero(~stays)
-    firsts = repeated[number_distinct(key_rows[repeated])[1]]
-    stays[firsts] = confirmed["spares_first"].to_numpy()[key_rows[firsts]]
+    if keep_first:
+        repeated = np.flatnonzero(~stays)
+        firsts = repeated[number_distinct(key_rows[repeated])[1]]
+        stays[firsts] = confirmed["is_first"].to_numpy()[key_rows[firsts]]
     kept = lines.where(stays)
     return kept.joined("\n"), lines.counts, lines.counts - kept.counts

@@ -1,13 +1,14 @@
 """Dropping shared lines."""
 
 import random
+import re
 
 import pytest
 
 from tallywatt.llm.line_dedup import drop_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passes_columns_on, documents, in_order, odd_rows, with_clashing_columns
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 
@@ -27,6 +28,14 @@ def test_many_blocks_agree_with_brute_force(spark, options):
     assert tuples(found, *RESULT) == in_order(brute_force.line_dedup(rows, 4, **options))
 
 
+def test_the_reports_of_a_line_in_every_block_are_made_once_and_dealt_over_lanes(spark):
+    rows = [(number, f"footer\nown {number}") for number in range(400)]
+    found = drop_repeated_lines(documents(spark, rows), keep_first=True, block_bytes=1000)
+    assert [row.doc_id for row in found.collect() if not row.n_dropped] == [0]
+    executed = physical_plan(found).partition("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(key#\d+, lane#", executed)) == 1
+
+
 def test_odd_rows_and_clashing_columns(spark):
     found = drop_repeated_lines(with_clashing_columns(documents(spark, odd_rows())), min_docs=2, keep_first=True)
     assert tuples(found, *RESULT) == in_order(brute_force.line_dedup(odd_rows(), 2, keep_first=True))
