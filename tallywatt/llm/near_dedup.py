@@ -4,7 +4,8 @@ Documents with the same set become one vertex. The chosen-path join proposes gro
 then decided on the full sets, in *tiles* of bounded size. A tile returns a spanning forest, never all its pairs.
 
 A group too large for a tile is cut into chunks that share a few pivots, which connects a family of close copies
-in linear time. Only members that this leaves outside the group's main component are compared with all the others.
+in linear time. Members that this leaves outside the group's main component are then compared with the others, unless
+the shingles that they alone have rule a link out. That keeps a family of filled-in templates linear as well.
 """
 
 from fractions import Fraction
@@ -69,7 +70,8 @@ def near_duplicates(
 
         texts = vertices.join(groups, "vertex", "left_semi").join(keyed, "key").dropDuplicates(["key"])
         places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
-        tiles = _Tiles(scratch.table(texts.select("vertex", "text", places)), threshold, width, chunk_size, scratch)
+        texts = scratch.table(texts.select("vertex", "text", "n_shingles", places))
+        tiles = _Tiles(texts, threshold, width, chunk_size, scratch)
 
         rows = rows.join(tiles.components(groups), "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
         keepers = scratch.table(rows.groupBy("root").agg(F.min(F.struct(id_order(), "key", "doc_id")).alias("keeper")))
@@ -94,14 +96,14 @@ def _describe_sets(width: int, texts: pa.Array, ids: pa.Array, keys: pa.Array) -
 
 
 class _Tiles:
-    """Compares the members of groups (leader, vertex), given their ``texts`` (vertex, text, places)."""
+    """Compares the members of groups (leader, vertex), given their ``texts`` (vertex, text, n_shingles, places)."""
 
     def __init__(self, texts: DataFrame, threshold: float, width: int, chunk_size: int, scratch: Scratch) -> None:
         self._texts, self._chunk_size, self._scratch = texts, chunk_size, scratch
-        self._link = partial(_link_tiles, Fraction(threshold).limit_denominator(10**6), width)
+        self._threshold, self._width = Fraction(threshold).limit_denominator(10**6), width
 
     def components(self, groups: DataFrame) -> DataFrame:
-        members = groups.join(self._texts.select("vertex", "places"), "vertex")
+        members = groups.join(self._texts.drop("text"), "vertex")
         sizes = members.groupBy("leader").agg(F.count("*").alias("size"), self._chunks().alias("chunks"))
         members = self._scratch.table(members.join(self._scratch.table(sizes), "leader"))
         is_pivot = F.pmod(F.xxhash64("vertex"), F.col("size")) < _PIVOTS
@@ -116,14 +118,40 @@ class _Tiles:
         return connected_components(components.union(self._links(self._against_outsiders(cut))), self._scratch)
 
     def _against_outsiders(self, members: DataFrame) -> DataFrame:
-        """Tiles in which each chunk of a group meets each chunk of the members outside its largest component."""
+        """Tiles in which each member outside its group's largest component meets all that it might link with.
+
+        At a threshold t, both ends of a link share t of their shingles with the group, and the smaller end even
+        2t / (1 + t). Such a member is *typical*, and two that aren't never need to meet.
+        """
         shares = members.groupBy("leader", "root").count()
-        mains = shares.groupBy("leader").agg(F.max(F.struct("count", "root"))["root"].alias("root"))
-        outsiders = self._scratch.table(members.join(mains, ["leader", "root"], "left_anti"))
-        outer = self._scratch.table(outsiders.groupBy("leader").agg(self._chunks().alias("outer")))
-        across = outsiders.join(outer, "leader").select("leader", "vertex", _own_of("outer"), _each_of("chunks"))
-        down = members.join(outer, "leader").select("leader", "vertex", _each_of("outer"), _own_of("chunks"))
-        return across.union(down)
+        largest = F.max(F.struct("count", "root"))["root"].alias("main")
+        divided = shares.groupBy("leader").agg(largest, F.count("*").alias("parts")).where("parts > 1")
+        members = self._with_shared(members.join(self._scratch.table(divided), "leader"))
+
+        def has_in_common(share: Fraction) -> Column:
+            return F.col("shared") * share.denominator >= F.col("n_shingles") * share.numerator
+
+        members = self._scratch.table(members.where(has_in_common(self._threshold)))
+        outsiders, is_typical = members.where("root <> main"), has_in_common(2 / (1 + 1 / self._threshold))
+        with_all = self._meetings(outsiders.where(is_typical), members)
+        with_typical = self._meetings(outsiders.where(~is_typical), members.where(is_typical))
+        return with_all.union(with_typical.withColumn("x", -1 - F.col("x")))
+
+    def _with_shared(self, members: DataFrame) -> DataFrame:
+        """Add how many of each member's shingles another member of its group has too."""
+        texts = members.join(self._texts.select("vertex", "text"), "vertex").select("text", "leader", "vertex")
+        held = map_slices(texts, partial(_list_shingles, self._width), "leader long, vertex long, shingle long")
+        holders = held.groupBy("leader", "shingle").agg(F.min("vertex").alias("vertex"), F.count("*").alias("holders"))
+        own = holders.where("holders = 1").groupBy("leader", "vertex").agg(F.count("*").alias("own"))
+        return members.join(own, ["leader", "vertex"], "left").withColumn("shared", F.expr("n_shingles - nvl(own, 0)"))
+
+    def _meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Tiles (x, y) in which each chunk of a group's ``left`` members meets each chunk of its ``right`` ones."""
+        xs, ys = (side.groupBy("leader").agg(self._chunks()) for side in (left, right))
+        grid = self._scratch.table(xs.toDF("leader", "xs").join(ys.toDF("leader", "ys"), "leader"))
+        across = left.join(grid, "leader").select("leader", "vertex", _own_of("xs"), _each_of("ys"))
+        down = right.join(grid, "leader").select("leader", "vertex", _each_of("xs"), _own_of("ys"))
+        return across.union(down).toDF("leader", "vertex", "x", "y")
 
     def _chunks(self) -> Column:
         return F.ceil(F.sum("places") / self._chunk_size)
@@ -132,7 +160,7 @@ class _Tiles:
         placed = placed.toDF("leader", "vertex", "x", "y").selectExpr("xxhash64(leader, x, y) AS tile", "vertex")
         # Spark sizes the members before they are copied for their tiles, and might broadcast all the copies.
         tiles = placed.join(self._texts.hint("merge"), "vertex").select("tile", "vertex", "text")
-        return map_groups(tiles, "tile", self._link, EDGES, _TEXTS_PER_BATCH)
+        return map_groups(tiles, "tile", partial(_link_tiles, self._threshold, self._width), EDGES, _TEXTS_PER_BATCH)
 
 
 def _own_of(chunks: str) -> Column:
@@ -147,6 +175,12 @@ def _each_of(chunks: str) -> Column:
     return F.explode(_all_of(chunks))
 
 
+def _list_shingles(width: int, texts: pa.Array, leaders: pa.Array, vertices: pa.Array) -> list[Columns]:
+    sets = shingle_sets(texts, width)
+    owners = owners_of(sets.counts)
+    return [(leaders.take(owners), vertices.take(owners), sets.hashes)]
+
+
 def _link_tiles(threshold: Fraction, width: int, tiles: pa.Array, vertex: pa.Array, texts: pa.Array) -> Columns:
     sets, vertices = shingle_sets(texts, width), vertex.to_numpy()
     bounds, roots = offsets_of(sets.counts), vertices.copy()

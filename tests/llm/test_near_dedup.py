@@ -1,7 +1,9 @@
 """Grouping near copies."""
 
+from tallywatt.llm import near_dedup
 from tallywatt.llm.chosen_path import Forest
 from tallywatt.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tallywatt.llm.support.tasks import map_groups
 from tests.llm import brute_force
 from tests.llm.corpora import (
     assert_passes_columns_on,
@@ -39,6 +41,26 @@ def test_crowds_chains_and_templates_beyond_every_size_limit_agree_with_brute_fo
     assert tuples(found, *RESULT) == in_order(brute_force.near_dedup(rows, 85))
 
 
+def test_a_family_of_templates_keeps_its_few_links_without_all_members_meeting(spark, monkeypatch):
+    texts_in_tiles = []
+
+    def counting(tiles, *arguments):
+        texts_in_tiles.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(near_dedup, "map_groups", counting)
+    # The template has 100 shingles, so fillings of 4 and 21 words are just linked, and those of 4 and 22 just not.
+    fillings = [prose(10 + seed, length) for seed, length in enumerate([4] + [21] * 5 + [22] * 400)]
+    fillings += [f"{filling} again" for filling in fillings[-3:]]
+    rows = [(number, f"{prose(1, 104)} {filling}") for number, filling in enumerate(fillings)]
+    found = tuples(near_duplicates(documents(spark, rows), chunk_size=20), *RESULT)
+
+    assert found == in_order(brute_force.near_dedup(rows, 80))
+    assert [doc_id for doc_id, *_, kept in found if not kept] == [1, 2, 3, 4, 5, 406, 407, 408]
+    around_pivots, against_outsiders = texts_in_tiles
+    assert against_outsiders < 3 * around_pivots
+
+
 def test_more_recall_takes_more_trees():
     assert Forest(10**6, 0.8, 0.9).trees < Forest(10**6, 0.8, 0.999).trees < Forest(10**10, 0.8, 0.999).trees
 
