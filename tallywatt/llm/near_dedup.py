@@ -139,7 +139,7 @@ class _Tiles:
 
     def _with_shared(self, members: DataFrame) -> DataFrame:
         """Add how many of each member's shingles another member of its group has too."""
-        texts = members.join(self._texts.select("vertex", "text"), "vertex").select("text", "leader", "vertex")
+        texts = self._with_texts(members).select("text", "leader", "vertex")
         held = map_slices(texts, partial(_list_shingles, self._width), "leader long, vertex long, shingle long")
         holders = held.groupBy("leader", "shingle").agg(F.min("vertex").alias("vertex"), F.count("*").alias("holders"))
         own = holders.where("holders = 1").groupBy("leader", "vertex").agg(F.count("*").alias("own"))
@@ -156,10 +156,13 @@ class _Tiles:
     def _chunks(self) -> Column:
         return F.ceil(F.sum("places") / self._chunk_size)
 
+    def _with_texts(self, members: DataFrame) -> DataFrame:
+        # Spark sizes texts compressed and members before they are copied for their tiles, and might broadcast either.
+        return members.join(self._texts.select("vertex", "text").hint("merge"), "vertex")
+
     def _links(self, placed: DataFrame) -> DataFrame:
         placed = placed.toDF("leader", "vertex", "x", "y").selectExpr("xxhash64(leader, x, y) AS tile", "vertex")
-        # Spark sizes the members before they are copied for their tiles, and might broadcast all the copies.
-        tiles = placed.join(self._texts.hint("merge"), "vertex").select("tile", "vertex", "text")
+        tiles = self._with_texts(placed).select("tile", "vertex", "text")
         return map_groups(tiles, "tile", partial(_link_tiles, self._threshold, self._width), EDGES, _TEXTS_PER_BATCH)
 
 
