@@ -4,8 +4,8 @@ Documents with the same set become one vertex. The chosen-path join proposes gro
 then decided on the full sets, in *tiles* of bounded size. A tile returns a spanning forest, never all its pairs.
 
 A group too large for a tile is cut into chunks that share a few pivots, which connects a family of close copies
-in linear time. Members that this leaves outside the group's main component are then compared with the others, unless
-the shingles that they alone have rule a link out. That keeps a family of filled-in templates linear as well.
+in linear time. Members that this leaves outside the group's main component are then compared with the others. If they
+are many, as among filled-in templates, the shingles that only one member has first rule out most of those pairs.
 """
 
 from fractions import Fraction
@@ -28,6 +28,8 @@ from tallywatt.llm.support.texts import SHINGLE_WORDS, shingle_sets
 # A set takes one place in a chunk for every so many shingles, so long documents make smaller chunks.
 _SHINGLES_PER_PLACE = 1000
 _PIVOTS = 16
+# Meeting so many chunks of outsiders costs a group about as much as counting its shingles would.
+_FEW_OUTER_CHUNKS = 4
 _TEXTS_PER_BATCH = 256
 _SHINGLES_PER_PRODUCT = 4096
 
@@ -118,23 +120,30 @@ class _Tiles:
         return connected_components(components.union(self._links(self._against_outsiders(cut))), self._scratch)
 
     def _against_outsiders(self, members: DataFrame) -> DataFrame:
-        """Tiles in which each member outside its group's largest component meets all that it might link with.
+        """Tiles in which each member outside its group's largest component meets all that it might link with."""
+        shares = members.groupBy("leader", "root").agg(F.sum("places").alias("places"))
+        largest = F.max(F.struct("places", "root"))["root"].alias("main")
+        outer_chunks = F.ceil((F.sum("places") - F.max("places")) / self._chunk_size).alias("xs")
+        divided = self._scratch.table(shares.groupBy("leader").agg(largest, outer_chunks).where("xs > 0"))
+        has_few = F.col("xs") <= _FEW_OUTER_CHUNKS
+        close = members.join(divided.where(has_few), "leader").withColumnRenamed("chunks", "ys")
+        tiles, loose = _meetings(close.where("root <> main"), close), divided.where(~has_few).drop("xs")
+        return tiles if loose.isEmpty() else tiles.union(self._against_typical(members.join(loose, "leader")))
+
+    def _against_typical(self, members: DataFrame) -> DataFrame:
+        """The same for groups with many outsiders, without the pairs that can't be links.
 
         At a threshold t, both ends of a link share t of their shingles with the group, and the smaller end even
         2t / (1 + t). Such a member is *typical*, and two that aren't never need to meet.
         """
-        shares = members.groupBy("leader", "root").count()
-        largest = F.max(F.struct("count", "root"))["root"].alias("main")
-        divided = shares.groupBy("leader").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-        members = self._with_shared(members.join(self._scratch.table(divided), "leader"))
 
         def has_in_common(share: Fraction) -> Column:
             return F.col("shared") * share.denominator >= F.col("n_shingles") * share.numerator
 
-        members = self._scratch.table(members.where(has_in_common(self._threshold)))
+        members = self._scratch.table(self._with_shared(members).where(has_in_common(self._threshold)))
         outsiders, is_typical = members.where("root <> main"), has_in_common(2 / (1 + 1 / self._threshold))
-        with_all = self._meetings(outsiders.where(is_typical), members)
-        with_typical = self._meetings(outsiders.where(~is_typical), members.where(is_typical))
+        with_all = _meetings(*self._with_grid(outsiders.where(is_typical), members))
+        with_typical = _meetings(*self._with_grid(outsiders.where(~is_typical), members.where(is_typical)))
         return with_all.union(with_typical.withColumn("x", -1 - F.col("x")))
 
     def _with_shared(self, members: DataFrame) -> DataFrame:
@@ -145,13 +154,11 @@ class _Tiles:
         own = holders.where("holders = 1").groupBy("leader", "vertex").agg(F.count("*").alias("own"))
         return members.join(own, ["leader", "vertex"], "left").withColumn("shared", F.expr("n_shingles - nvl(own, 0)"))
 
-    def _meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Tiles (x, y) in which each chunk of a group's ``left`` members meets each chunk of its ``right`` ones."""
+    def _with_grid(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Add how many chunks a group has on the left, ``xs``, and on the right, ``ys``, if it has both."""
         xs, ys = (side.groupBy("leader").agg(self._chunks()) for side in (left, right))
         grid = self._scratch.table(xs.toDF("leader", "xs").join(ys.toDF("leader", "ys"), "leader"))
-        across = left.join(grid, "leader").select("leader", "vertex", _own_of("xs"), _each_of("ys"))
-        down = right.join(grid, "leader").select("leader", "vertex", _each_of("xs"), _own_of("ys"))
-        return across.union(down).toDF("leader", "vertex", "x", "y")
+        return left.join(grid, "leader"), right.join(grid, "leader")
 
     def _chunks(self) -> Column:
         return F.ceil(F.sum("places") / self._chunk_size)
@@ -166,6 +173,13 @@ class _Tiles:
         return map_groups(tiles, "tile", partial(_link_tiles, self._threshold, self._width), EDGES, _TEXTS_PER_BATCH)
 
 
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Tiles (x, y) in which each of a group's ``xs`` chunks on the left meets each of its ``ys`` on the right."""
+    across = left.select("leader", "vertex", _own_of("xs"), _each_of("ys"))
+    down = right.select("leader", "vertex", _each_of("xs"), _own_of("ys"))
+    return across.union(down).toDF("leader", "vertex", "x", "y")
+
+
 def _own_of(chunks: str) -> Column:
     return F.pmod(F.xxhash64("leader", "vertex"), F.col(chunks))
 

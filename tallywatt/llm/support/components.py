@@ -25,8 +25,9 @@ def connected_components(edges: DataFrame, scratch: Scratch, task_edges: int = 1
     ship_code(edges.sparkSession)
     while True:
         edges = scratch.table(edges)
-        edges = scratch.table(edges.repartition(parts_for(edges.count(), task_edges)).mapInArrow(_contract, EDGES))
-        if _are_stars(edges):
+        tasks = parts_for(edges.count(), task_edges)
+        edges = scratch.table(edges.repartition(tasks).mapInArrow(_contract, EDGES))
+        if tasks == 1 or _are_stars(edges):
             return edges
         edges = scratch.table(_large_star(edges, scratch.table(_lowest_neighbours(edges))))
         edges = _small_star(edges, scratch.table(_lowest_neighbours(edges)))
