@@ -105,17 +105,18 @@ class KatzModel:
         cls,
         docs: DataFrame,
         order: int = 3,
-        singletons_up_to: int = 2,
+        singletons_up_to: int | None = None,
         path: str | None = None,
         block_bytes: int = BLOCK_BYTES,
         shard_tokens: int = SHARD_TOKENS,
     ) -> Self:
         """Count all n-grams of all rows, repeated ones too, and store the model in the new folder ``path``.
 
-        N-grams of more than ``singletons_up_to`` words that were seen once enter the tallies but are discounted to
-        nothing, as Katz proposes; their mass goes to the backoff. A null or empty text is just an end. After an empty
-        table every token is the unknown word and has probability 1. The default path is in the shared folder.
+        Every n-gram is kept, unless ``singletons_up_to`` is given: longer ones that were seen once then enter only the
+        tallies, and their mass goes to the backoff. A null or empty text is just an end. After an empty table every
+        token is the unknown word and has probability 1. The default path is in the shared folder.
         """
+        singletons_up_to = order if singletons_up_to is None else singletons_up_to
         if order < 1 or singletons_up_to < 1:
             raise ValueError("A model holds all single words at least")
         spark = docs.sparkSession

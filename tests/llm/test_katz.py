@@ -22,7 +22,7 @@ def assert_scores(found, expected):
         assert (row[:3], row[3:]) == (wanted[:3], pytest.approx(wanted[3:], rel=1e-9, abs=1e-9))
 
 
-@pytest.mark.parametrize(("order", "singletons_up_to", "fan_out"), [(1, 1, 1024), (3, 2, 2), (4, 4, 1024)])
+@pytest.mark.parametrize(("order", "singletons_up_to", "fan_out"), [(1, 1, 1024), (3, 2, 2), (3, 3, 2), (4, 4, 1024)])
 def test_a_sharded_model_agrees_with_a_normalised_brute_force_one(
     spark, tmp_path, monkeypatch, order, singletons_up_to, fan_out
 ):
@@ -39,12 +39,21 @@ def test_a_sharded_model_agrees_with_a_normalised_brute_force_one(
     assert_scores(found, plain.scores(scored))
 
 
+def test_trigrams_seen_once_count_by_default(spark):
+    training, scored = [(1, "a b c"), (2, "d b e")], [(1, "a b c"), (2, "a b e")]
+    found = KatzModel.train(documents(spark, training)).score(documents(spark, scored))
+    # The two texts differ only in whether their middle trigram was seen.
+    (_, seen), (_, unseen) = tuples(found, "doc_id", "score")
+    assert seen > unseen + 0.1
+    assert_scores(found, Katz([text for _, text in training], 3, 3).scores(scored))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows() + [(20, "always the same")] * 9
     scored = [*rows, (21, "always different")]
     model = KatzModel.train(with_clashing_columns(documents(spark, rows)))
     found = model.score(with_clashing_columns(documents(spark, scored)))
-    assert_scores(found, Katz([text for _, text in rows], 3, 2).scores(scored))
+    assert_scores(found, Katz([text for _, text in rows], 3, 3).scores(scored))
 
 
 def test_empty_tables(spark):

@@ -39,7 +39,7 @@ def test_decontamination_matches_brute_force(spark, medium_tables):
 
 def test_language_model_scores_match_brute_force_and_beat_the_base(spark, medium_tables):
     rows, found = rows_of(medium_tables), sorted(queries.language_model_scores(spark, medium_tables).collect())
-    plain = brute_force.Katz([text for doc_id, text in rows if fold(doc_id, 7) != 2], 3, 2)
+    plain = brute_force.Katz([text for doc_id, text in rows if fold(doc_id, 7) != 2], 3, 3)
     tokens = plain.followers[()].total()
     for row, (doc_id, *counts, base, score) in zip(found, plain.scores(rows), strict=True):
         assert tuple(row) == pytest.approx((doc_id, fold(doc_id, 7) == 2, *counts, tokens, base, score), rel=1e-9)
