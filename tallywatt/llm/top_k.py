@@ -3,15 +3,20 @@
 Blocks of queries meet blocks of candidates in *tiles*, where one matrix product scores them all. Scores never leave
 their tile. A pass only adds up, for each query, a histogram of the range that holds its kth score, and the next
 pass looks inside the bin where that fell, until a bin is one value wide. A last pass lets through what reaches it.
+
+Pairs with an *oversized* vector, whose scores may not fit a long, have tiles of their own. Those are scored in
+unbounded integers, and the k best of each compete with what the last pass lets through.
 """
 
+import heapq
 import math
+import operator
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatt.llm.support.columns import parts_for
@@ -26,13 +31,16 @@ _SQUARED_LENGTH = "aggregate({}, 0D, (total, x) -> total + double(x) * x)"
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     """``vec_id`` and the integer ``vector`` of ``floor(scale * x)`` for each component x of ``embedding``.
 
-    Left out are rows with a null id, a null vector, a null or non-finite component, or a vector so long that its
-    scores could overflow a long.
+    Left out are rows with a null id, a null vector, or a null or non-finite component. Where the scores could
+    overflow a long, ``vector`` is null and ``oversized`` holds the scale and the embedding in its place.
     """
-    scaled = embeddings.selectExpr("bigint(vec_id) AS vec_id", f"transform(embedding, x -> {scale} * double(x)) AS xs")
-    # A null component makes the length null, and Spark orders NaN above every number.
-    usable = scaled.where(F.col("vec_id").isNotNull() & (F.expr(_SQUARED_LENGTH.format("xs")) < _LONGEST_SQUARED))
-    return usable.selectExpr("vec_id", "transform(xs, x -> floor(x)) AS vector")
+    rows = embeddings.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+    # A null component makes the test null, and Spark orders NaN above infinity.
+    usable = rows.where("vec_id IS NOT NULL AND forall(embedding, x -> abs(x) < double('inf'))")
+    fits = F.expr(_SQUARED_LENGTH.format(f"transform(embedding, x -> {scale} * x)")) < _LONGEST_SQUARED
+    vector = F.when(fits, F.expr(f"transform(embedding, x -> floor({scale} * x))"))
+    oversized = F.when(~fits, F.struct(F.lit(scale).alias("scale"), "embedding"))
+    return usable.select("vec_id", vector.alias("vector"), oversized.alias("oversized"))
 
 
 def top_k(
@@ -44,24 +52,25 @@ def top_k(
     id. A shorter vector counts as padded with zeros. Repeated rows each take part, as queries and as candidates.
     Other columns are ignored, and an empty side gives no rows. ``tile`` (queries, candidates) and ``bin_bits``
     trade memory against passes and don't change the result.
+
+    Scores are exact. They are longs if all the returned ones fit, else decimals of 38 digits, or else digit strings.
     """
     if k < 1:
         raise ValueError("k must be 1 or more")
     with Scratch(queries.sparkSession) as scratch:
-        queries, candidates = (
-            scratch.table(side.select(F.monotonically_increasing_id().alias("row"), "vec_id", "vector"))
+        sides = [
+            scratch.table(side.select(F.monotonically_increasing_id().alias("row"), "vec_id", "vector", "oversized"))
             for side in (queries, candidates)
-        )
-        (query_count, query_length), (candidate_count, candidate_length) = map(_census, (queries, candidates))
+        ]
+        (query_count, candidate_count), oversized, (query_length, candidate_length) = zip(*map(_census, sides))
+        queries, candidates = (side.where("oversized IS NULL").drop("oversized") for side in sides)
         bound = math.ceil(query_length * candidate_length * (1 + 1e-9))
         query_blocks, candidate_blocks = parts_for(query_count, tile[0]), parts_for(candidate_count, tile[1])
         packed = scratch.table(_in_blocks(candidates, candidate_blocks).toDF("block", "candidates"))
 
         def over_tiles(state: DataFrame, reduce_tile: Callable[..., Columns], ddl: str) -> DataFrame:
-            every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(candidate_blocks - 1))).alias("block")
-            # Spark sizes the queries before they are copied for every block, and might broadcast all the copies.
-            tiles = _in_blocks(state, query_blocks).select("rows", every_block).join(packed.hint("merge"), "block")
-            return map_slices(tiles.select("rows", "candidates"), partial(_score_tiles, bound, reduce_tile), ddl)
+            tiles = _tiles(state, query_blocks, packed, candidate_blocks)
+            return map_slices(tiles, partial(_score_tiles, bound, reduce_tile), ddl)
 
         # The kth score, shifted right, is among so many ``bins`` from ``low`` on, and there the ``wanted``-th highest.
         shift, bins = max(bound.bit_length() + 1 - bin_bits, 0), 1 << bin_bits
@@ -73,12 +82,29 @@ def top_k(
             shift, bins = shift - zoom, 1 << zoom
 
         survivors = over_tiles(state, _survivors, "row long, query_id long, vec_id long, score long")
-        rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
-        return stored(survivors.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k))
+        if not any(oversized):
+            return stored(_ranked(survivors, k, F.col("score")))
+        written_out = survivors.withColumn("score", F.col("score").cast("string"))
+        best = scratch.table(_ranked(written_out.union(_oversized_pairs(*sides, k, tile)), k, *_numeric_order()))
+        return stored(_with_narrowest_scores(best))
+
+
+def _census(vectors: DataFrame) -> tuple[int, int, float]:
+    """The numbers of ordinary and of oversized vectors, and the greatest length of an ordinary one."""
+    longest = f"sqrt(nvl(max({_SQUARED_LENGTH.format('vector')}), 0))"
+    return vectors.selectExpr("count(vector)", "count(oversized)", longest).first()
 
 
-def _census(vectors: DataFrame) -> tuple[int, float]:
-    return vectors.selectExpr("count(*)", f"sqrt(nvl(max({_SQUARED_LENGTH.format('vector')}), 0))").first()
+def _ranked(pairs: DataFrame, k: int, *by: Column) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(*map(F.desc, by), "vec_id"))
+    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _tiles(queries: DataFrame, query_blocks: int, packed: DataFrame, candidate_blocks: int) -> DataFrame:
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(candidate_blocks - 1))).alias("block")
+    # Spark sizes the queries before they are copied for every block, and might broadcast all the copies.
+    tiles = _in_blocks(queries, query_blocks).select("rows", every_block).join(packed.hint("merge"), "block")
+    return tiles.select("rows", "candidates")
 
 
 def _in_blocks(vectors: DataFrame, blocks: int) -> DataFrame:
@@ -137,3 +163,50 @@ def _survivors(state: dict[str, np.ndarray], ids: np.ndarray, scores: np.ndarray
     passes = (scores > state["low"]) & is_other | ties & (ties.cumsum(axis=1) <= state["wanted"])
     queries, candidates = passes.nonzero()
     return state["row"][queries, 0], state["vec_id"][queries, 0], ids[candidates], scores[passes]
+
+
+def _oversized_pairs(queries: DataFrame, candidates: DataFrame, k: int, tile: tuple[int, int]) -> DataFrame:
+    """Of the pairs with an oversized vector on either side, each query's best in each tile. Scores are digits."""
+
+    def tiles(left: DataFrame, right: DataFrame) -> DataFrame:
+        left_blocks, right_blocks = parts_for(left.count(), tile[0]), parts_for(right.count(), tile[1])
+        return _tiles(left, left_blocks, _in_blocks(right, right_blocks).toDF("block", "candidates"), right_blocks)
+
+    is_oversized = F.isnotnull("oversized")
+    as_queries = tiles(queries.where(is_oversized), candidates)
+    as_candidates = tiles(queries.where(~is_oversized), candidates.where(is_oversized))
+    ddl = "row long, query_id long, vec_id long, score string"
+    return map_slices(as_queries.union(as_candidates), partial(_best_of_tiles, k), ddl)
+
+
+def _best_of_tiles(k: int, query_blocks: pa.Array, candidate_blocks: pa.Array) -> Iterator[Columns]:
+    for queries, candidates in zip(query_blocks, candidate_blocks, strict=True):
+        others, best = [(row["vec_id"], _integers(row)) for row in candidates.as_py()], []
+        for query in queries.as_py():
+            own_id, own = query["vec_id"], _integers(query)
+            scores = ((sum(map(operator.mul, own, other)), -vec_id) for vec_id, other in others if vec_id != own_id)
+            best += [(query["row"], own_id, -negated, str(score)) for score, negated in heapq.nlargest(k, scores)]
+        if best:
+            yield list(zip(*best, strict=True))
+
+
+def _integers(row: dict) -> list[int]:
+    if row["oversized"] is None:
+        return row["vector"]
+    scale, embedding = row["oversized"]["scale"], row["oversized"]["embedding"]
+    # A component so large that scaling overflows a double is a whole number already.
+    return [math.floor(scale * x) if math.isfinite(scale * x) else scale * int(x) for x in embedding]
+
+
+def _numeric_order() -> tuple[Column, Column]:
+    """Keys by which scores written as digits sort like their numbers."""
+    length = F.expr("IF(startswith(score, '-'), -length(score), length(score))")
+    return length, F.expr("IF(startswith(score, '-'), translate(score, '0123456789', '9876543210'), score)")
+
+
+def _with_narrowest_scores(best: DataFrame) -> DataFrame:
+    for number_type in "long", "decimal(38, 0)":
+        score = F.col("score").try_cast(number_type)
+        if best.where(score.isNull()).isEmpty():
+            return best.withColumn("score", score)
+    return best

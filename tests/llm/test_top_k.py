@@ -2,6 +2,8 @@
 
 import math
 import random
+from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 
@@ -13,7 +15,7 @@ EMBEDDINGS = "vec_id long, embedding array<double>"
 
 
 def brute_force(rows, k):
-    vectors = [(vec_id, [math.floor(256 * x) for x in embedding]) for vec_id, embedding in rows]
+    vectors = [(vec_id, [math.floor(256 * Fraction(x)) for x in embedding]) for vec_id, embedding in rows]
     found = []
     for query_id, query in vectors:
         scores = [(sum(x * y for x, y in zip(query, vector, strict=False)), -vec_id) for vec_id, vector in vectors]
@@ -36,10 +38,22 @@ def test_many_tiles_and_ties_agree_with_brute_force(spark):
 
 def test_odd_vectors_and_scores_too_large_for_doubles(spark):
     usable = [(1, [1e6 + 0.01, 1.0]), (2, [-1e6 - 0.01, 0.01]), (3, [0.5]), (3, [0.5]), (4, [])]
-    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf]), (None, [1.0]), (9, [1e30])]
+    unusable = [(5, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf]), (None, [1.0]), (9, [math.inf])]
     assert search(spark, usable + unusable, 5, bin_bits=20) == brute_force(usable, 5)
 
 
-@pytest.mark.parametrize("rows", [[], [(1, [0.01])]])
+@pytest.mark.parametrize(
+    ("huge", "score_type"),
+    [([9e6], int), ([9e7, 9e7, -2e8], Decimal), ([1e30, 1e30, -1e30, -2e30, 1.7e308], str)],
+)
+def test_huge_vectors_take_part_as_queries_and_as_candidates(spark, huge, score_type):
+    rows = [(1, [0.5, 1.0]), (2, [-0.25, 0.01]), (3, [0.0, 2.0]), (3, [0.0, 2.0]), (4, [])]
+    rows += [(number, [x, number / 256]) for number, x in enumerate(huge, 10)]
+    found = search(spark, rows, 7, tile=(4, 9), bin_bits=20)
+    assert [(*ids, int(score)) for *ids, score in found] == brute_force(rows, 7)
+    assert {type(score) for *_, score in found} == {score_type}
+
+
+@pytest.mark.parametrize("rows", [[], [(1, [0.01])], [(1, [1e30])]])
 def test_without_candidates_there_are_no_rows(spark, rows):
     assert search(spark, rows, 5) == []
