@@ -5,32 +5,35 @@ Ensemble (Zhu et al., 2016), sizes are partitioned so that containment bounds it
 by powers of two, and for each class documents are cut into passages of matching size. An item whose minwise value
 equals that of some passage is a candidate, and its containment in the whole document is then counted exactly.
 
-The bound holds wherever in the document the item's shingles lie. Documents are never shuffled.
+The bound holds wherever in the document the item's shingles lie. A small benchmark is sent to every task, and
+documents are then never shuffled. A large one stays on the executors and is joined to the passages.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatt.llm.support.arrays import offsets_of, owners_of, ranges
 from tallywatt.llm.support.columns import parts_for, text, total, unused_name
 from tallywatt.llm.support.hashing import permutations
-from tallywatt.llm.support.scratch import stored
-from tallywatt.llm.support.tasks import Columns, with_results
+from tallywatt.llm.support.scratch import Scratch, stored
+from tallywatt.llm.support.tasks import Columns, map_slices, with_results
 from tallywatt.llm.support.texts import SHINGLE_WORDS, Shingles, Texts, shingles
 
-# The items that tasks hold at once. A larger benchmark takes one pass over the documents for each such block.
+# The items that tasks hold at once. A larger benchmark is joined to the documents.
 INDEX_BYTES = 16 << 20
 
 _ITEM_BYTES = 256
 _SIEVE_MASK = (1 << 22) - 1
-_MATCHES = "array<struct<item_id: long, n_shared: long, n_item_shingles: long, containment: double>>"
+_MATCH = "item_id: long, n_shared: long, n_item_shingles: long, containment: double"
+_SKETCH = "item_id long, width int, least long, shingles array<long>, minwise array<long>"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
@@ -42,17 +45,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: float)
     Null and wordless texts match nothing on either side, and ids may be null. Repeated items count once, repeated
     documents are each reported, other columns are left out, and an empty table on either side gives no rows.
     """
-    texts = docs.select("doc_id", "text")
-    passes = (index.mark(texts, "matches") for index in _indexes(benchmark, **options))
-    return reduce(DataFrame.union, passes).select("doc_id", F.inline("matches"))
+    texts, search = docs.select("doc_id", "text"), _Search(**options)
+    items, blocks = _counted_items(benchmark, search)
+    if blocks == 1:
+        return _Index(items.toArrow(), search).mark(texts, "matches").select("doc_id", F.inline("matches"))
+    keys = texts.select("doc_id", _text_key().alias("key"))
+    return keys.join(_joined_matches(texts, items, blocks, search), "key").drop("key")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
-    matches = unused_name(docs, "matches")
-    for number, index in enumerate(_indexes(benchmark, **options)):
-        docs = index.mark(stored(docs) if number else docs, matches).where(F.size(matches) == 0).drop(matches)
-    return docs
+    matches, search = unused_name(docs, "matches"), _Search(**options)
+    items, blocks = _counted_items(benchmark, search)
+    if blocks == 1:
+        return _Index(items.toArrow(), search).mark(docs, matches).where(F.size(matches) == 0).drop(matches)
+    found = _joined_matches(docs, items, blocks, search).select(F.col("key").alias(matches))
+    return docs.join(found, _text_key() == F.col(matches), "left_anti")
 
 
 def with_remnants(benchmark: DataFrame, least_words: int = 8) -> DataFrame:
@@ -67,39 +75,124 @@ def with_remnants(benchmark: DataFrame, least_words: int = 8) -> DataFrame:
     return benchmark.select("item_id", F.explode(F.array_append(telling, text())).alias("text"))
 
 
-def _indexes(
-    benchmark: DataFrame,
-    threshold: float = 0.8,
-    width: int = SHINGLE_WORDS,
-    recall: float = 0.999999,
-    index_bytes: int = INDEX_BYTES,
-) -> Iterator["_Index"]:
-    if not (0 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError("Threshold and recall must lie between 0 and 1")
+@dataclass(frozen=True)
+class _Search:
+    threshold: float = 0.8
+    width: int = SHINGLE_WORDS
+    recall: float = 0.999999
+    index_bytes: int = INDEX_BYTES
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("Threshold and recall must lie between 0 and 1")
+
+    def multipliers(self, least: int) -> np.ndarray:
+        """Enough permutations to reach the recall for items with ``least`` to twice as many shingles."""
+        # An item's least shingle must be in the document, and also be the least of the passage that holds it.
+        collision = self.threshold * least / (least + 2 * least - 1)
+        return permutations(math.ceil(math.log(1 - self.recall) / math.log(1 - collision)))
+
+    def item_sets(self, texts: pa.Array) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """For each item with words: its position, its shingle width, its size class and its distinct shingles."""
+        words = Texts.of(texts).lowered().words()
+        widths = np.minimum(words.counts, self.width)
+        for width in set(widths.tolist()) - {0}:
+            sets = shingles(words, width).distinct().per_text()
+            for item in np.flatnonzero(widths == width).tolist():
+                yield item, width, 1 << len(sets[item]).bit_length() - 1, sets[item]
+
+
+def _counted_items(benchmark: DataFrame, search: _Search) -> tuple[DataFrame, int]:
+    """The distinct items, and how many blocks of ``index_bytes`` they fill."""
     items = benchmark.select(F.col("item_id").cast("long"), text()).distinct()
-    blocks = parts_for(total(items, F.octet_length("text") + _ITEM_BYTES), index_bytes)
-    for block in range(blocks):
-        held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        yield _Index(held, threshold, width, recall)
+    return items, parts_for(total(items, F.octet_length("text") + _ITEM_BYTES), search.index_bytes)
+
+
+def _passages(documents: Shingles, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The document and the first shingle of each passage, as they are cut for a size class."""
+    passages = -(-documents.counts // (2 * least))
+    owners = owners_of(passages)
+    return owners, offsets_of(documents.counts)[owners] + 2 * least * ranges(0, passages)
+
+
+def _text_key() -> Column:
+    return F.substring(F.unhex(F.sha2(text(), 256)), 1, 16)
+
+
+def _joined_matches(docs: DataFrame, items: DataFrame, blocks: int, search: _Search) -> DataFrame:
+    """The matches of each distinct text, under its ``key``.
+
+    A minwise value travels as the shingle that gives it, so all permutations and size classes share their rows.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        sketches = map_slices(items.select("text", "item_id"), partial(_sketch_items, search), _SKETCH)
+        sketches = scratch.table(sketches.withColumn("item", F.monotonically_increasing_id()))
+        classes = dict(sketches.groupBy("width").agg(F.collect_set("least")).collect())
+        texts = scratch.table(docs.select(text()).distinct().withColumn("key", _text_key()))
+        passages = map_slices(texts, partial(_sketch_passages, search, classes), "key binary, shingle long")
+        # Spark sizes these tables by their compressed files, and might broadcast them.
+        minwise = sketches.select("item", F.explode("minwise").alias("shingle")).hint("merge")
+        pairs = passages.join(minwise, "shingle").select("key", "item").distinct().join(sketches.hint("merge"), "item")
+        # However many candidates a text has, a row holds one block of them at most.
+        by_block = pairs.groupBy("key", F.pmod(F.xxhash64("item"), F.lit(blocks)))
+        wanted = by_block.agg(F.collect_list(F.struct("item_id", "width", "shingles")).alias("items"))
+        candidates = texts.hint("merge").join(wanted, "key").select("text", "key", "items")
+        return stored(map_slices(candidates, partial(_confirm, search), f"struct<key: binary, {_MATCH}>"))
+
+
+def _sketch_items(search: _Search, texts: pa.Array, ids: pa.Array) -> Iterator[Columns]:
+    rows = []
+    for item, width, least, hashes in search.item_sets(texts):
+        minwise = np.unique(hashes[np.outer(search.multipliers(least), hashes).argmin(axis=1)])
+        rows.append((ids[item].as_py(), width, least, hashes, minwise))
+    if rows:
+        yield list(zip(*rows, strict=True))
+
+
+def _sketch_passages(
+    search: _Search, classes: dict[int, list[int]], texts: pa.Array, keys: pa.Array
+) -> Iterator[Columns]:
+    words = Texts.of(texts).lowered().words()
+    for width, sizes in classes.items():
+        documents = shingles(words, width)
+        is_least = np.zeros(len(documents.hashes), bool)
+        for least in sizes:
+            starts = _passages(documents, least)[1]
+            lengths = np.diff(starts, append=len(is_least))
+            for multiplier in search.multipliers(least):
+                permuted = documents.hashes * multiplier
+                is_least |= permuted == np.minimum.reduceat(permuted, starts).repeat(lengths)
+        counts = np.bincount(owners_of(documents.counts)[is_least], minlength=len(texts))
+        minwise = Shingles(documents.hashes[is_least], counts).distinct()
+        yield keys.take(owners_of(minwise.counts)), minwise.hashes
+
+
+def _confirm(search: _Search, texts: pa.Array, keys: pa.Array, candidates: pa.Array) -> Iterator[Columns]:
+    words, rows = Texts.of(texts).lowered().words(), []
+    widths = candidates.flatten().field("width").unique().to_pylist()
+    documents = {width: shingles(words, width).per_text() for width in widths}
+    for document, key in enumerate(keys.to_pylist()):
+        for item in candidates[document]:
+            wanted = item["shingles"].values.to_numpy()
+            shared = int(np.isin(wanted, documents[item["width"].as_py()][document]).sum())
+            if (containment := shared / len(wanted)) >= search.threshold:
+                rows.append((key, item["item_id"].as_py(), shared, len(wanted), containment))
+    if rows:
+        yield list(zip(*rows, strict=True))
 
 
 class _SizeClass:
     """The minwise values of the items with ``least`` to twice as many shingles."""
 
-    def __init__(self, least: int, sets: dict[int, np.ndarray], threshold: float, recall: float) -> None:
-        self._passage = 2 * least
-        # An item's least shingle must be in the document, and also be the least of the passage that holds it.
-        collision = threshold * least / (least + self._passage - 1)
-        self._multipliers = permutations(math.ceil(math.log(1 - recall) / math.log(1 - collision)))
+    def __init__(self, least: int, sets: dict[int, np.ndarray], search: _Search) -> None:
+        self._least, self._multipliers = least, search.multipliers(least)
         values = np.concatenate([np.outer(self._multipliers, hashes).min(axis=1) for hashes in sets.values()])
         order = values.argsort()
         self._values, self._items = values[order], np.repeat(list(sets), len(self._multipliers))[order]
 
     def candidates(self, documents: Shingles) -> set[tuple[int, int]]:
         """The pairs of a document and an item that share a minwise value in some passage."""
-        passages = -(-documents.counts // self._passage)
-        owners = owners_of(passages)
-        starts = offsets_of(documents.counts)[owners] + self._passage * ranges(0, passages)
+        owners, starts = _passages(documents, self._least)
         sieve = np.zeros(_SIEVE_MASK + 1, bool)
         sieve[self._values & _SIEVE_MASK] = True
         hits, permuted = set(), np.empty_like(documents.hashes)
@@ -112,22 +205,20 @@ class _SizeClass:
 
 
 class _Index:
-    """A block of items, by shingle width and size class."""
+    """The items of a small benchmark, by shingle width and size class."""
 
-    def __init__(self, items: pa.Table, threshold: float, width: int, recall: float) -> None:
-        self._ids, self._threshold = items["item_id"].to_pylist(), threshold
+    def __init__(self, items: pa.Table, search: _Search) -> None:
+        self._ids, self._threshold = items["item_id"].to_pylist(), search.threshold
         self._sets: dict[int, np.ndarray] = {}
-        self._classes: dict[int, list[_SizeClass]] = {}
-        words = Texts.of(items["text"]).lowered().words()
-        widths = np.minimum(words.counts, width)
-        for own_width in set(widths.tolist()) - {0}:
-            sets, by_size = shingles(words, own_width).distinct().per_text(), defaultdict(dict)
-            for item in np.flatnonzero(widths == own_width).tolist():
-                self._sets[item] = by_size[1 << len(sets[item]).bit_length() - 1][item] = sets[item]
-            self._classes[own_width] = [_SizeClass(*members, threshold, recall) for members in by_size.items()]
+        self._classes: dict[int, list[_SizeClass]] = defaultdict(list)
+        members = defaultdict(dict)
+        for item, width, least, hashes in search.item_sets(items["text"]):
+            self._sets[item] = members[width, least][item] = hashes
+        for (width, least), sets in members.items():
+            self._classes[width].append(_SizeClass(least, sets, search))
 
     def mark(self, docs: DataFrame, column: str) -> DataFrame:
-        return with_results(docs, [text()], self._search, f"{column} {_MATCHES}")
+        return with_results(docs, [text()], self._search, f"{column} array<struct<{_MATCH}>>")
 
     def _search(self, texts: pa.Array) -> Columns:
         words, matches = Texts.of(texts).lowered().words(), [[] for _ in range(len(texts))]

@@ -1,5 +1,7 @@
 """Finding benchmark items in documents."""
 
+from unittest import mock
+
 from tallywatt.llm.decontamination import drop_contaminated, find_contamination, with_remnants
 from tallywatt.llm.line_dedup import drop_repeated_lines
 from tests.llm import brute_force
@@ -58,6 +60,20 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_passes_columns_on(clean)
 
 
+def test_a_large_benchmark_is_never_collected(spark):
+    items = [(1, None), (2, " "), (None, prose(1, 20)), (3, prose(2, 15)), (3, prose(2, 15)), (3, "X")]
+    docs, benchmark = with_clashing_columns(documents(spark, odd_rows())), frame(spark, BENCHMARK, items)
+    with mock.patch.object(type(benchmark), "toArrow", side_effect=AssertionError("The items were collected")):
+        found = find_contamination(docs, benchmark, index_bytes=500)
+        clean = drop_contaminated(docs, benchmark, index_bytes=500)
+        assert find_contamination(documents(spark, [(1, None)]), benchmark, index_bytes=500).isEmpty()
+    assert tuples(found, *RESULT) == in_order(brute_force.contamination(odd_rows(), items)) != []
+    assert found.dtypes == find_contamination(docs, benchmark).dtypes
+    expected = [row for row in odd_rows() if not brute_force.contamination([row], items)]
+    assert tuples(clean, "doc_id", "text") == in_order(expected)
+    assert_passes_columns_on(clean)
+
+
 def test_an_empty_side_matches_nothing(spark):
     for rows, items in ([], [(1, "a")]), ([(1, "a")], []), ([(1, None)], [(1, "a")]):
         assert tuples(find_contamination(documents(spark, rows), frame(spark, BENCHMARK, items)), *RESULT) == []
