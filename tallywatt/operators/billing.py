@@ -83,12 +83,18 @@ def bill_lines(
 
 
 def roll_up(
-    lines: DataFrame, grain: str, zone: str = BILLING_ZONE, newest_first: bool = False, more_kwh: Sequence[str] = ()
+    lines: DataFrame,
+    grain: str,
+    zone: str = BILLING_ZONE,
+    newest_first: bool = False,
+    more_kwh: Sequence[str] = (),
+    within: Sequence[str] = (),
 ) -> DataFrame:
     """Total bill lines per account and period of one of the ``GRAINS``. A line counts wholly where it starts.
 
     ``ppkwh`` is the cost per kWh, or the plain mean rate where all rates are equal or nothing was used.
-    ``more_kwh`` names further kWh columns to add up.
+    ``more_kwh`` names further kWh columns to add up. Lines that are partitioned by their account and the columns
+    ``within`` are totalled where they lie.
     """
     period = GRAINS[grain]
     kwh_total = F.col("kwh_total")
@@ -109,11 +115,11 @@ def roll_up(
     if period.lists_dates:
         days = (local_date(instant, zone).cast("string") for instant in ("first_start", "last_start"))
         columns.append(F.concat_ws(" ~> ", *days).alias("dates"))
-    totals = _totals(lines, period, zone, summed=[*_KWH_COLUMNS, "cost", *more_kwh])
+    totals = _totals(lines, period, zone, [*_KWH_COLUMNS, "cost", *more_kwh], within)
     return newest_first_by(totals.select(*columns), "period", newest_first)
 
 
-def _totals(lines: DataFrame, period: Grain, zone: str, summed: Sequence[str]) -> DataFrame:
+def _totals(lines: DataFrame, period: Grain, zone: str, summed: Sequence[str], within: Sequence[str]) -> DataFrame:
     """The sums, helper measures and tariffs of each account and period.
 
     A period with many lines is first summed per tariff, which is a plain hash aggregation, so that listing
@@ -125,10 +131,11 @@ def _totals(lines: DataFrame, period: Grain, zone: str, summed: Sequence[str]) -
         "account_id",
         period.start(local_seconds("interval_start", zone)).alias("period_start"),
         "tariffs",
+        *within,
         *(F.expr(f"{of_line} AS {name}") for name, (_, of_line) in measures.items()),
     )
     if period.has_many_lines:
-        parts = parts.groupBy("account_id", "period_start", "tariffs").agg(*aggregates)
+        parts = parts.groupBy("account_id", "period_start", "tariffs", *within).agg(*aggregates)
     listed = F.expr("array_join(sort_array(collect_set(tariffs)), ',') AS tariffs")
     return parts.groupBy("account_id", "period_start").agg(*aggregates, listed)
 

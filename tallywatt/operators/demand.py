@@ -22,6 +22,7 @@ from tallywatt.functions.quantiles import approximate_quantiles
 from tallywatt.functions.tariff_codes import NightWindow, has_two_registers, register_of
 from tallywatt.operators.provisional import FIRST_LOOKBACK
 from tallywatt.operators.readings import of_fuel, valid_readings, whole_half_hours, with_feed
+from tallywatt.operators.skew import Salting
 from tallywatt.operators.slots import each_half_hour
 from tallywatt.operators.tariffs import assign_tariff
 from tallywatt.schemas import ELECTRICITY, KWH, KWH_SUM, METER_POINT, RATE
@@ -150,7 +151,9 @@ def cheapest_daily_window(usage: DataFrame, half_hours: int = 6) -> DataFrame:
     )
 
 
-def register_consumption(settled: DataFrame, agreements: DataFrame, windows: Sequence[NightWindow]) -> DataFrame:
+def register_consumption(
+    settled: DataFrame, agreements: DataFrame, windows: Sequence[NightWindow], salting: Salting | None = None
+) -> DataFrame:
     """Each account's two-register electricity, split into day and night under each of several night windows."""
     tariff, start = F.col("tariff"), F.col("interval_start")
     splits = [
@@ -161,7 +164,7 @@ def register_consumption(settled: DataFrame, agreements: DataFrame, windows: Seq
         for window in windows
     ]
     return (
-        assign_tariff(of_fuel(settled, ELECTRICITY), agreements)
+        assign_tariff(of_fuel(settled, ELECTRICITY), agreements, salting)
         .where(has_two_registers(tariff))
         .select("account_id", "consumption", F.inline(F.array(*splits)))
         .groupBy("account_id", "night_window", "rate_type")

@@ -11,6 +11,7 @@ from tallywatt.functions.tariff_codes import region_of
 from tallywatt.operators.joins import broadcast_if_small, join_dimension
 from tallywatt.operators.pricing import PriceBook, has_rate
 from tallywatt.operators.readings import latest_settled, of_fuel, paired_feeds
+from tallywatt.operators.skew import SketchedSalting
 from tallywatt.schemas import GAS, KWH_SUM, METER_POINT, POUNDS_SUM
 from tallywatt.session import checkpointed
 
@@ -62,7 +63,13 @@ def monthly_gas_bills(
     rated = book.rate_settled(latest_settled(of_fuel(delivered, GAS), with_meter=True)).where(has_rate())
     same_meter = F.expr(" AND ".join(f"reading.{name} = audited.{name}" for name in (*METER_POINT, "meter")))
     with_unit = join_dimension(
-        rated.alias("reading"), units.alias("audited"), same_meter, units.count(), METER_POINT, ["interval_start"]
+        rated.alias("reading"),
+        units.alias("audited"),
+        same_meter,
+        at_most=units.count(),
+        keys=METER_POINT,
+        spread_by=["interval_start"],
+        salting=SketchedSalting(of_fuel(delivered, GAS), METER_POINT),
     )
     factors = checkpointed(conversion_factors(calorific_values))
     placed = with_unit.withColumns({"region": region_of(F.col("tariff")), "day_start": floor_to("interval_start", DAY)})

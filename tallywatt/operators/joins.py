@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from tallywatt.functions.clock import HALF_HOURS_A_DAY, time_cell
+from tallywatt.operators.skew import Salting, SketchedSalting
 from tallywatt.session import checkpointed
 
 BROADCAST_BYTES_SETTING = "spark.tallywatt.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 256 << 20
-SALTS = 16
 
 # What a row of a broadcast hash table takes besides its fields, and what a code, serial or comment takes in it.
 _ROW_BYTES = 48
@@ -38,29 +38,27 @@ def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
 
 
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame, on: Column, at_most: int, keys: Sequence[str], spread_by: Sequence[str]
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: Column,
+    at_most: int,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Left-join a table of ``at_most`` rows to far more numerous facts. ``on`` makes both sides' ``keys`` equal.
 
-    A small dimension is broadcast. Otherwise the facts of each hot key are dealt out over the salts by the columns
+    A small dimension is broadcast. Otherwise the facts of each hot key are dealt out over its salts by the columns
     ``spread_by``, and only that key's rows of the dimension are copied. Adaptive execution picks the kind of join
-    and splits whatever is still too large.
+    and splits whatever is still too large. Without a ``salting`` over some of the keys the facts themselves are
+    sketched, which computes them twice: give one unless they come straight from storage.
     """
     if fits_broadcast(dimension, at_most):
         return facts.join(F.broadcast(dimension), on, "left")
-    key = F.xxhash64(F.lit(0), *(F.col(name).cast("string") for name in keys))
-    is_hot = key.isin(_hot_values(facts, key))
-    dealt = facts.withColumn("fact_salt", F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))).otherwise(0))
-    copied = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))))
-    return dealt.join(copied, on & (F.col("fact_salt") == F.col("salt")), "left").drop("fact_salt", "salt")
-
-
-def _hot_values(rows: DataFrame, key: Column) -> list[int]:
-    """The values that alone fill half a shuffle partition, of which there are at most twice as many as partitions."""
-    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = dict(rows.select(key.alias("key")).rollup("key").count().orderBy(F.desc("count")).head(most + 1))
-    total = counts.pop(None, 0)
-    return [value for value, count in counts.items() if count * most > total]
+    salting = salting or SketchedSalting(facts, keys)
+    dealt = facts.withColumn("fact_salt", salting.salt(*spread_by))
+    copied = dimension.withColumn("copy_salt", salting.every_salt())
+    return dealt.join(copied, on & F.expr("fact_salt = copy_salt"), "left").drop("fact_salt", "copy_salt")
 
 
 class Spans:

@@ -1,7 +1,8 @@
 """Find the dated row that applies to each reading, with one hash join and without moving the readings."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tallywatt.functions.clock import DAY, time_cell
 from tallywatt.operators.joins import join_dimension
 from tallywatt.operators.precedence import claims, ranges_of_any_groups, ranges_of_small_groups
+from tallywatt.operators.skew import EVENLY, Salting, SketchedSalting
 from tallywatt.schemas import NO_END, NO_START
 from tallywatt.session import checkpointed
 
@@ -23,7 +25,7 @@ type Span = tuple[int, int]
 
 
 @dataclass(frozen=True)
-class _Ranges:
+class Ranges:
     """Winning ranges that number ``at_most``. With a ``span``, they carry the ``cell`` of a day within it."""
 
     rows: DataFrame
@@ -31,29 +33,66 @@ class _Ranges:
     span: Span | None = None
 
 
+# Keeps a lookup's ranges between jobs. It is given the way to resolve them, for when it doesn't have them yet.
+type Shelf = Callable[[Callable[[], list[Ranges]]], list[Ranges]]
+
+
 class DatedLookup:
     """Rows with ``valid_from`` and ``valid_to``, prepared for finding the one that applies to an interval.
 
     Set ``dense`` if keys have many rows, as half-hourly rate series do; the day then becomes part of the
     join key. Building the lookup counts the rows and the fullest group. The first count decides whether to
     broadcast. The second sends crowded groups down a slower path that has no limit, so ``dense`` only
-    ever affects speed.
-    """
+    ever affects speed. A ``shelf`` spares all that for rows that were resolved before.
 
-    def __init__(self, dated: DataFrame, keys: Sequence[str], values: Sequence[str], dense: bool = False) -> None:
-        self._keys, self._values = keys, values
-        claimed = claims(dated, keys, values)
-        self._parts = [_ranges_by_day(claimed, keys)] if dense else _ranges_by_key(claimed, keys)
+    Where the ranges can't be broadcast, facts are dealt out by the ``salting`` that comes with them. The few keys of
+    a dense lookup are all hot, and need none.
+    """
 
-    def containing(self, facts: DataFrame, start: str = "interval_start", end: str = "interval_end") -> DataFrame:
+    def __init__(
+        self,
+        dated: DataFrame,
+        keys: Sequence[str],
+        values: Sequence[str],
+        dense: bool = False,
+        shelf: Shelf | None = None,
+    ) -> None:
+        def resolve() -> list[Ranges]:
+            claimed = claims(dated, keys, values)
+            return [_ranges_by_day(claimed, keys)] if dense else _ranges_by_key(claimed, keys, *_census(dated, keys))
+
+        self._keys, self._values, self._dense = keys, values, dense
+        self._parts = shelf(resolve) if shelf else resolve()
+
+    @property
+    def at_most(self) -> int:
+        """A bound on the ranges. Unless the lookup is dense, it also bounds the dated rows, empty ones included."""
+        return sum(part.at_most for part in self._parts)
+
+    def containing(self, facts: DataFrame, salting: Salting | None = None) -> DataFrame:
         """Add the values of the row that contains each fact's non-empty interval; nulls if none does."""
-        return self._attach(facts, f"fact.{start}", f"fact.{end}")
+        return self._attach(facts, "fact.interval_start", "fact.interval_end", salting)
 
-    def at(self, facts: DataFrame, instant: str) -> DataFrame:
+    def at(self, facts: DataFrame, instant: str, salting: Salting | None = None) -> DataFrame:
         """Add the values of the row with ``valid_from <= instant < valid_to``; nulls if there is none."""
-        return self._attach(facts, f"fact.{instant}", f"fact.{instant} + 1")
+        return self._attach(facts, f"fact.{instant}", f"fact.{instant} + 1", salting)
+
+    def in_force(self) -> DataFrame:
+        """What ``at`` finds at every instant, as disjoint spans from ``span_start`` up to ``span_end``."""
+
+        def spans(part: Ranges) -> DataFrame:
+            starts, ends = "start_from, end_after", "start_before, claim.valid_to"
+            if part.span:
+                first, last = (instant // DAY for instant in part.span)
+                starts += f", IF(cell > {first}, cell * {DAY}, NULL)"
+                ends += f", IF(cell < {last}, (cell + 1) * {DAY}, NULL)"
+            bounds = f"greatest({starts}) AS span_start", f"least({ends}) AS span_end"
+            return part.rows.selectExpr(*self._keys, *bounds, *(f"claim.{value}" for value in self._values))
+
+        return reduce(DataFrame.union, map(spans, self._parts)).where("span_start < span_end")
 
-    def _attach(self, facts: DataFrame, start: str, end: str) -> DataFrame:
+    def _attach(self, facts: DataFrame, start: str, end: str, salting: Salting | None) -> DataFrame:
+        salting = salting or (EVENLY if self._dense else SketchedSalting(facts, self._keys))
         sides = {f"dated_{number}": part for number, part in enumerate(self._parts)}
         joined = facts.alias("fact")
         spread_by = [start, "fact.meter_point"] if "meter_point" in facts.columns else [start]
@@ -67,23 +106,22 @@ class DatedLookup:
             if part.span:
                 on &= F.col(f"{side}.cell") == time_cell(start, span=part.span)
             ranges = part.rows.select("*", "claim.*").drop("claim", "age").alias(side)
-            joined = join_dimension(joined, ranges, on, part.at_most, self._keys, spread_by)
+            joined = join_dimension(joined, ranges, on, part.at_most, self._keys, spread_by, salting)
             joined = joined.drop(*(F.col(f"{side}.{key}") for key in self._keys))
         found = (f"coalesce({', '.join(f'{side}.{value}' for side in sides)}) AS {value}" for value in self._values)
         return joined.selectExpr("fact.*", *found)
 
 
-def _ranges_by_key(claimed: DataFrame, keys: Sequence[str]) -> list[_Ranges]:
+def _ranges_by_key(claimed: DataFrame, keys: Sequence[str], total: int, fullest: int) -> list[Ranges]:
     """The ranges of the ordinary keys and, apart from them and by day, those of any crowded keys."""
-    total, fullest = _census(claimed, keys)
     if fullest <= SMALL_GROUP:
-        return [_Ranges(ranges_of_small_groups(claimed, keys), 2 * total)]
+        return [Ranges(ranges_of_small_groups(claimed, keys), 2 * total)]
     crowded_keys = checkpointed(claimed.groupBy(*keys).count().where(F.col("count") > SMALL_GROUP))
     ordinary, crowded = (claimed.join(crowded_keys, list(keys), how) for how in ("left_anti", "left_semi"))
-    return [_Ranges(ranges_of_small_groups(ordinary, keys), 2 * total), _crowded_ranges(crowded, keys)]
+    return [Ranges(ranges_of_small_groups(ordinary, keys), 2 * total), _crowded_ranges(crowded, keys)]
 
 
-def _ranges_by_day(claimed: DataFrame, keys: Sequence[str]) -> _Ranges:
+def _ranges_by_day(claimed: DataFrame, keys: Sequence[str]) -> Ranges:
     """Resolve each day of each key on its own, which also spreads a long series over many tasks."""
     span = _busy_span(claimed, "valid_from", "valid_to")
     placed, group = _in_cells(claimed, "valid_from", "valid_to", span), [*keys, "cell"]
@@ -91,15 +129,15 @@ def _ranges_by_day(claimed: DataFrame, keys: Sequence[str]) -> _Ranges:
     if fullest > SMALL_GROUP:
         return _crowded_ranges(claimed, keys)
     reaches_cell = time_cell(F.col("start_before") - 1, span=span) >= F.col("cell")
-    return _Ranges(ranges_of_small_groups(placed, group).where(reaches_cell), 2 * total, span)
+    return Ranges(ranges_of_small_groups(placed, group).where(reaches_cell), 2 * total, span)
 
 
-def _crowded_ranges(claimed: DataFrame, keys: Sequence[str]) -> _Ranges:
+def _crowded_ranges(claimed: DataFrame, keys: Sequence[str]) -> Ranges:
     """Resolve first and cut into days afterwards, so that rows which never win aren't copied."""
     ranges = checkpointed(ranges_of_any_groups(claimed, keys))
     span = _busy_span(ranges, "start_from", "start_before")
     placed = _in_cells(ranges, "start_from", "start_before", span)
-    return _Ranges(placed, placed.count(), span)
+    return Ranges(placed, placed.count(), span)
 
 
 def _census(rows: DataFrame, group: Sequence[str]) -> tuple[int, int]:

@@ -5,16 +5,21 @@ be priced is still there to be reported.
 """
 
 from collections.abc import Sequence
-from functools import cached_property
+from copy import copy
+from dataclasses import dataclass
+from functools import cache
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatt.functions.money import price_of
 from tallywatt.functions.tariff_codes import USUAL_NIGHT, NightWindow, register_of
+from tallywatt.operators.intervals import merge_intervals
 from tallywatt.operators.joins import join_dimension
-from tallywatt.operators.lookup import DatedLookup
+from tallywatt.operators.lookup import DatedLookup, Shelf
 from tallywatt.operators.readings import valid_settled
+from tallywatt.operators.skew import Salting, SketchedSalting
 from tallywatt.operators.tariffs import HOLDER, current_tariff, tariff_lookup
 from tallywatt.operators.versions import latest_version
 from tallywatt.schemas import (
@@ -36,6 +41,19 @@ OVERRIDE_RATES = ("override_exc_vat", "override_inc_vat")
 _OVERRIDE_VALUES = {**dict.fromkeys(OVERRIDE_RATES, RATE), "comment": "string"}
 
 
+@dataclass(frozen=True)
+class Shelves:
+    """Where each of a price book's lookups is kept between jobs, if anywhere."""
+
+    tariffs: Shelf | None = None
+    strict_tariffs: Shelf | None = None
+    rates: Shelf | None = None
+    overrides: Shelf | None = None
+
+
+_NO_SHELVES = Shelves()
+
+
 class PriceBook:
     """The agreements, unit rates and overrides, prepared once for pricing any number of readings.
 
@@ -50,17 +68,30 @@ class PriceBook:
         overrides: DataFrame | None = None,
         night: NightWindow = USUAL_NIGHT,
         override_fuels: Sequence[str] = FUELS,
+        shelves: Shelves = _NO_SHELVES,
     ) -> None:
         self.agreements = agreements
         self.unit_rates = unit_rates
+        self.salting: Salting | None = None
         self._night = night
         self._override_fuels = override_fuels
         self._tariffs, self._rates, self._overrides = side_by_side(
             agreements.sparkSession,
-            lambda: tariff_lookup(agreements),
-            lambda: _rate_lookup(unit_rates),
-            lambda: None if overrides is None else _override_lookup(overrides),
+            lambda: tariff_lookup(agreements, shelf=shelves.tariffs),
+            lambda: _rate_lookup(unit_rates, shelves.rates),
+            lambda: None if overrides is None else _override_lookup(overrides, shelves.overrides),
         )
+        self._strict_tariffs = cache(lambda: tariff_lookup(agreements, strict=True, shelf=shelves.strict_tariffs))
+
+    def salted_by(self, salting: Salting) -> Self:
+        """This book for readings whose accounts are dealt out so, should the agreements be too many to broadcast."""
+        book = copy(self)
+        book.salting = salting
+        return book
+
+    def for_accounts_of(self, raw: DataFrame) -> Self:
+        """This book for whatever is derived from a raw table. One sketch of its accounts serves all the joins."""
+        return self.salted_by(SketchedSalting(raw))
 
     def rate_settled(self, readings: DataFrame) -> DataFrame:
         """Add the tariff, off-peak threshold, override, register and four rates that hold throughout each reading.
@@ -69,11 +100,13 @@ class PriceBook:
         """
         if self._overrides is None:
             return self.with_base_rates(readings)
-        return self.rate_under_tariff(self._overrides.containing(self._tariffs.containing(readings)).drop("comment"))
+        held = self._tariffs.containing(readings, self.salting)
+        return self.rate_under_tariff(self._overrides.containing(held).drop("comment"))
 
     def with_base_rates(self, readings: DataFrame) -> DataFrame:
         """Like ``rate_settled`` without promotions, which never decide whether a reading has a rate."""
-        return self.rate_under_tariff(_without_overrides(self._tariffs.containing(readings)).drop("comment"))
+        held = self._tariffs.containing(readings, self.salting)
+        return self.rate_under_tariff(_without_overrides(held).drop("comment"))
 
     def rate_under_tariff(self, readings: DataFrame) -> DataFrame:
         """Add the register and four rates to readings that already carry a ``tariff`` and the ``OVERRIDE_RATES``."""
@@ -90,7 +123,7 @@ class PriceBook:
 
         Gas has no promotions, which its empty comment shows.
         """
-        held = self._strict_tariffs.at(points, instant)
+        held = self._strict_tariffs().at(points, instant, self.salting)
         register = register_of(F.col("tariff"), self._night.holds_instant(F.col(instant)))
         rated = self._rates.at(held.withColumn("rate_type", register), instant)
         rated = self._overrides.at(rated, instant) if self._overrides else _without_overrides(rated)
@@ -111,20 +144,18 @@ class PriceBook:
             rated.alias("reading"),
             current_tariff(self.agreements, now).alias("held"),
             F.expr("reading.account_id = held.account_id AND reading.fuel = held.fuel"),
-            at_most=self._agreement_count,
+            at_most=self._strict_tariffs().at_most,
             keys=HOLDER,
             spread_by=["meter_point", "interval_start"],
+            salting=self.salting,
         ).selectExpr("reading.*", "coalesce(held.tariff, '') AS tariff")
         zero = F.lit(0).cast(PENCE)
         return labelled.withColumns({name: F.coalesce(price, zero) for name, price in _prices().items()})
 
-    @cached_property
-    def _strict_tariffs(self) -> DatedLookup:
-        return tariff_lookup(self.agreements, strict=True)
-
-    @cached_property
-    def _agreement_count(self) -> int:
-        return self.agreements.count()
+    def rates_in_force(self) -> DataFrame:
+        """Each series without its overlaps and stale copies: the longest spans in which its base rates hold."""
+        same_rates = [*RATE_SERIES, "rate_exc_vat", "rate_inc_vat"]
+        return merge_intervals(self._rates.in_force(), same_rates, "span_start", "span_end")
 
 
 def has_rate() -> Column:
@@ -156,14 +187,14 @@ def _prices() -> dict[str, Column]:
     return {rate.replace("rate", "price"): price_of(F.col(rate), F.col("consumption")) for rate in RATE_COLUMNS}
 
 
-def _rate_lookup(unit_rates: DataFrame) -> DatedLookup:
+def _rate_lookup(unit_rates: DataFrame, shelf: Shelf | None) -> DatedLookup:
     rates = unit_rates.selectExpr(*RATE_KEY, "value_exc_vat AS rate_exc_vat", "value_inc_vat AS rate_inc_vat")
-    return DatedLookup(rates, RATE_SERIES, ["rate_exc_vat", "rate_inc_vat"], dense=True)
+    return DatedLookup(rates, RATE_SERIES, ["rate_exc_vat", "rate_inc_vat"], dense=True, shelf=shelf)
 
 
-def _override_lookup(overrides: DataFrame) -> DatedLookup:
+def _override_lookup(overrides: DataFrame, shelf: Shelf | None) -> DatedLookup:
     renamed = overrides.withColumnsRenamed({"value_exc_vat": "override_exc_vat", "value_inc_vat": "override_inc_vat"})
-    return DatedLookup(renamed, [], list(_OVERRIDE_VALUES), dense=True)
+    return DatedLookup(renamed, [], list(_OVERRIDE_VALUES), dense=True, shelf=shelf)
 
 
 def _without_overrides(rated: DataFrame) -> DataFrame:

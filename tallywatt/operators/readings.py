@@ -73,11 +73,14 @@ def latest_values(delivered: DataFrame) -> DataFrame:
     return per_reading(with_feed(valid_readings(delivered)), [*SUPPLY, "feed"], _LAST_VALUE)
 
 
-def latest_settled(delivered: DataFrame, with_meter: bool = False) -> DataFrame:
-    """The last valid version of every reading from the supplier. Asking for its ``meter`` doubles the shuffle."""
+def latest_settled(delivered: DataFrame, with_meter: bool = False, within: Sequence[str] = ()) -> DataFrame:
+    """The last valid version of every reading from the supplier. Asking for its ``meter`` doubles the shuffle.
+
+    ``within`` names further columns by which the rows are partitioned, and in which all versions of a reading agree.
+    """
     if with_meter:
-        return last_per_reading(valid_settled(delivered), SUPPLY, "meter", "consumption", "ingest_seq")
-    return per_reading(valid_settled(delivered), SUPPLY, _LAST_VALUE)
+        return last_per_reading(valid_settled(delivered), [*SUPPLY, *within], "meter", "consumption", "ingest_seq")
+    return per_reading(valid_settled(delivered), [*SUPPLY, *within], _LAST_VALUE)
 
 
 def latest_provisional(delivered: DataFrame) -> DataFrame:

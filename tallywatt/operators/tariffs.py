@@ -7,40 +7,45 @@ from tallywatt.functions.clock import BILLING_ZONE, local_date, month_label
 from tallywatt.functions.tariff_codes import fuel_of, product_of, registers_of
 from tallywatt.operators.intervals import gaps_between, merge_intervals
 from tallywatt.operators.joins import join_dimension
-from tallywatt.operators.lookup import DatedLookup
+from tallywatt.operators.lookup import DatedLookup, Shelf
 from tallywatt.operators.precedence import timeline
+from tallywatt.operators.skew import EVENLY, Salting
 from tallywatt.schemas import RATE_SERIES
 from tallywatt.session import checkpointed
 
 HOLDER = ("account_id", "fuel")
+THRESHOLD_KEY = ("account_id", "tariff")
 
 
-def _with_fuel(agreements: DataFrame, strict: bool = True) -> DataFrame:
+def with_fuel(agreements: DataFrame, strict: bool = True) -> DataFrame:
+    """The agreements whose code names a ``fuel``."""
     return agreements.withColumn("fuel", fuel_of(F.col("tariff"), strict)).where("fuel IS NOT NULL")
 
 
-def tariff_lookup(agreements: DataFrame, strict: bool = False) -> DatedLookup:
+def tariff_lookup(agreements: DataFrame, strict: bool = False, shelf: Shelf | None = None) -> DatedLookup:
     """Finds the ``tariff`` and ``offpeak_threshold`` of an account and fuel.
 
     Settled readings go by a code's first letter alone. Everything that asks about an instant is ``strict``.
     """
-    return DatedLookup(_with_fuel(agreements, strict), HOLDER, ["tariff", "offpeak_threshold"])
+    return DatedLookup(with_fuel(agreements, strict), HOLDER, ["tariff", "offpeak_threshold"], shelf=shelf)
 
 
-def assign_tariff(readings: DataFrame, agreements: DataFrame) -> DataFrame:
+def assign_tariff(readings: DataFrame, agreements: DataFrame, salting: Salting | None = None) -> DataFrame:
     """Add the ``tariff`` and ``offpeak_threshold`` of the agreement that contains each reading, or nulls."""
-    return tariff_lookup(agreements).containing(readings)
+    return tariff_lookup(agreements).containing(readings, salting)
 
 
-def attach_threshold(usage: DataFrame, agreements: DataFrame) -> DataFrame:
+def attach_threshold(
+    usage: DataFrame, agreements: DataFrame, salting: Salting | None = None, shelf: Shelf | None = None
+) -> DataFrame:
     """Add the ``offpeak_threshold`` of the agreement for each row's own tariff that contains the row, or null."""
-    return DatedLookup(agreements, ["account_id", "tariff"], ["offpeak_threshold"]).containing(usage)
+    return DatedLookup(agreements, THRESHOLD_KEY, ["offpeak_threshold"], shelf=shelf).containing(usage, salting)
 
 
 def current_tariff(agreements: DataFrame, now: int) -> DataFrame:
     """The agreement of each account and fuel at ``now``. One that ends exactly now still counts."""
     return (
-        _with_fuel(agreements)
+        with_fuel(agreements)
         .where(F.lit(now).between(F.col("valid_from"), F.col("valid_to")))
         .groupBy(*HOLDER)
         .agg(F.expr("min(struct(~valid_from AS age, valid_to, tariff, valid_from)) AS winner"))
@@ -83,7 +88,7 @@ def agreement_timeline(agreements: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(*HOLDER).orderBy("span_start")
     gap_before = F.try_subtract("span_start", F.lag("span_end").over(in_order))
     return (
-        timeline(_with_fuel(agreements), HOLDER, ["tariff"])
+        timeline(with_fuel(agreements), HOLDER, ["tariff"])
         .withColumns({"gap_before": gap_before, "switched": F.lag("tariff").over(in_order) != F.col("tariff")})
         .withColumn("run", F.count_if(F.expr("switched OR gap_before > 0")).over(in_order))
         .groupBy(*HOLDER, "run", "tariff")
@@ -139,6 +144,7 @@ def rate_coverage_gaps(spans: DataFrame, unit_rates: DataFrame, period_start: in
             at_most=holes.count(),
             keys=RATE_SERIES,
             spread_by=["account_id"],
+            salting=EVENLY,
         )
         .selectExpr(
             *HOLDER,

@@ -2,7 +2,8 @@
 
 import itertools
 import json
-from contextlib import contextmanager
+import uuid
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -15,9 +16,11 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from tallywatt.operators.joins import BROADCAST_BYTES_SETTING
 from tallywatt.operators.pricing import PriceBook
 from tallywatt.schemas import INPUT_SCHEMAS, NO_END
 from tallywatt.sources.files import Files
+from tallywatt.sources.table import Table
 
 FLAT = "E-1R-FLAT-24-A"
 DUAL = "E-2R-DUAL-24-A"
@@ -155,6 +158,59 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def without_broadcasts(spark, beyond_bytes=0):
+    """A session in which tables behave as if they were too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES_SETTING, str(beyond_bytes))
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@contextmanager
+def jobs_run(spark):
+    """A list that afterwards holds the ids of the Spark jobs which ran meanwhile."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
+@contextmanager
+def partitions_read(layout):
+    """A set that gains each stored partition of a table that is asked for."""
+    read, seen = Table.read, set()
+
+    def watched(table, partitions=None, snapshot=None):
+        if table.layout == layout:
+            stored = (snapshot or table.snapshot()).folders
+            seen.update(number for number in stored if partitions is None or number in partitions)
+        return read(table, partitions, snapshot)
+
+    with mock.patch.object(Table, "read", watched):
+        yield seen
+
+
+def run_with_a_stop_at_every_change(job):
+    """Run a job again and again, each time letting one table change through. Returns its result and the stops."""
+    publish = Files.publish_text
+    for stops in range(40):
+        attempts = itertools.count()
+
+        def publish_or_stop(files, name, text, attempts=attempts):
+            # The ledgers only ever save work, and the job goes on as it would without them.
+            if "/ledgers/" not in files.location(name) and next(attempts):
+                raise InterruptedError("stopped on purpose")
+            publish(files, name, text)
+
+        with mock.patch.object(Files, "publish_text", publish_or_stop), suppress(InterruptedError):
+            return job(), stops
+    pytest.fail("The job makes no progress")
+
+
 @contextmanager
 def stopping_after(commits):
     """Let this many table changes through, and expect the job to stop just before it publishes the next."""

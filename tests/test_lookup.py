@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import DAY
-from tallywatt.operators.joins import BROADCAST_BYTES_SETTING, SALTS
+from tallywatt.operators.joins import BROADCAST_BYTES_SETTING
 from tallywatt.operators.lookup import SMALL_GROUP, DatedLookup
 from tallywatt.operators.precedence import claims, ranges_of_any_groups, ranges_of_small_groups, timeline
 from tallywatt.schemas import NO_END
@@ -70,8 +70,8 @@ def test_one_day_of_a_hot_account_spreads_over_all_salts_and_other_accounts_over
     placed = found.select("owner", F.spark_partition_id(), "label").collect()
     assert [label for *_, label in placed] == ["a"] * 9000
     tasks = Counter(owner for owner, *_ in set(placed))
-    # Two salts may hash to one partition.
-    assert tasks.pop(0) >= SALTS - 3 and set(tasks.values()) == {1}
+    # A third of 194 half partitions is 65 salts, some of which hash to the same partition.
+    assert tasks.pop(0) >= 40 and set(tasks.values()) == {1}
 
 
 @pytest.mark.parametrize("resolve", [ranges_of_small_groups, ranges_of_any_groups])
