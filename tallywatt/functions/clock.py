@@ -80,6 +80,14 @@ def start_of_local_day(instant: int, zone: str) -> int:
     return int(datetime.fromtimestamp(instant, ZoneInfo(zone)).replace(hour=0, minute=0, second=0, fold=0).timestamp())
 
 
+def local_days_of(day: int, zone: str) -> range:
+    """The days on the clock of ``zone`` that a UTC day overlaps, all numbered as by ``time_cell``."""
+    ends = (day * DAY, day * DAY + DAY - 1)
+    on_clock = (end + int(datetime.fromtimestamp(end, ZoneInfo(zone)).utcoffset().total_seconds()) for end in ends)
+    first, last = (min(max(seconds, NO_START), NO_END) // DAY for seconds in on_clock)
+    return range(first, last + 1)
+
+
 def local_month_bounds(instant: int, zone: str) -> tuple[int, int]:
     """The instants at which the month in ``zone`` that holds ``instant`` begins and ends."""
     local = datetime.fromtimestamp(instant, ZoneInfo(zone))

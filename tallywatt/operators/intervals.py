@@ -1,11 +1,14 @@
-"""Unions of intervals and the holes between them."""
+"""Unions of intervals, the holes between them, and how much of a reading they cover."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatt.functions.clock import floor_to, time_cell
+from tallywatt.functions.clock import DAY, floor_to, time_cell
+from tallywatt.schemas import INTERVAL
+
+_SWEPT_TOGETHER = 7 * DAY
 
 
 def merge_intervals(
@@ -29,6 +32,35 @@ def gaps_between(merged: DataFrame, keys: Sequence[str], start: str, end: str) -
     return gaps.where("gap_start < gap_end")
 
 
+def with_covered_seconds(readings: DataFrame, covering: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add how many of each distinct reading's seconds lie in any ``covering`` interval of its keys, each counted once.
+
+    No pairs are formed. A sweep through each week of a key knows at every instant how many seconds have been covered
+    so far, and a reading's share is the difference between its two ends.
+    """
+    first, last = (time_cell(instant, _SWEPT_TOGETHER) for instant in ("interval_start", F.col("interval_end") - 1))
+
+    def by_week(rows: DataFrame) -> DataFrame:
+        return rows.where("interval_start < interval_end").withColumn("week", F.explode(F.sequence(first, last)))
+
+    week = F.col("week")
+    start = F.when(week == first, F.col("interval_start")).otherwise(week * _SWEPT_TOGETHER)
+    end = F.when(week == last, F.col("interval_end")).otherwise((week + 1) * _SWEPT_TOGETHER)
+    both_ends = F.stack(F.lit(2), start, F.lit(-1), end, F.lit(1)).alias("instant", "sign")
+    probes = by_week(readings).select(*keys, *INTERVAL, "week", both_ends)
+    covers = by_week(covering).selectExpr(*keys, "week", "interval_start AS instant", "interval_end AS until")
+
+    in_order = Window.partitionBy(*keys, "week").orderBy("instant", "until")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.greatest(F.max("until").over(earlier), "instant")
+    gained = F.sum(F.greatest(F.col("until") - F.col("reached"), F.lit(0))).over(earlier)
+    swept = probes.unionByName(covers, allowMissingColumns=True).withColumn("reached", reached)
+    measured = swept.withColumn("so_far", F.coalesce(gained, F.lit(0)) - F.expr("reached - instant"))
+    covered = measured.where("sign IS NOT NULL").groupBy(*keys, *INTERVAL)
+    covered = covered.agg(F.expr("sum(sign * so_far) AS covered_seconds"))
+    return readings.join(covered, [*keys, *INTERVAL], "left").fillna({"covered_seconds": 0})
+
+
 def _merge(rows: DataFrame, keys: Sequence[str], start: str, end: str, sums: Sequence[str], bridge: int) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(start)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
