@@ -1,11 +1,13 @@
 """A folder of input tables, read at rest or as a stream, always with the declared schemas."""
 
 import re
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.schemas import INPUT_SCHEMAS
+from tallywatt.sources.arrival_folders import ArrivalFolders
 
 FORMATS = ("parquet", "json")
 
@@ -17,11 +19,15 @@ _PATTERN_SIGN = re.compile(r"[\\*?\[\]{}]")
 
 @dataclass(frozen=True)
 class DataFolder:
-    """Holds each table as ``<name>.parquet`` or ``<name>.json``: one file, or a folder of files."""
+    """Holds each table as ``<name>.parquet`` or ``<name>.json``: one file, or a folder of files or arrival folders.
+
+    With ``relist``, no arrival folder counts as sealed. That finds files which were overwritten in place behind a seal.
+    """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
+    relist: bool = False
 
     def __post_init__(self) -> None:
         if self.file_format not in FORMATS:
@@ -31,17 +37,41 @@ class DataFolder:
         """All rows of a table, or those in some of its ``files``."""
         reader = self.spark.read.schema(INPUT_SCHEMAS[name]).options(**_READ_OPTIONS)
         if files is None:
-            return reader.load(f"{self.path}/{name}.{self.file_format}", self.file_format)
-        return reader.load([_PATTERN_SIGN.sub(r"\\\g<0>", path) for path in files], self.file_format)
+            return reader.load(self._root(name), self.file_format, recursiveFileLookup=self._is_by_arrival(name))
+        return reader.load(list(map(_literally, files)), self.file_format)
+
+    def sealed_folders(self, name: str) -> dict[str, str]:
+        """The stamp of each of a table's sealed arrival folders."""
+        folders = ArrivalFolders(self.spark, self._root(name))
+        names = [] if self.relist else folders.names()
+        return {folder: stamp for folder in names if (stamp := folders.stamp(folder))}
 
-    def files(self, name: str) -> DataFrame:
-        """The ``path``, ``length`` and time ``modified_at`` of each file of a table. No file is opened."""
-        listing = self.spark.read.load(f"{self.path}/{name}.{self.file_format}", "binaryFile")
+    def files(self, name: str, skipped: Collection[str] = ()) -> DataFrame:
+        """The ``path``, ``length`` and time ``modified_at`` of each file of a table. No file is opened.
+
+        The ``skipped`` arrival folders aren't looked into.
+        """
+        wanted = [self._root(name)]
+        if skipped:
+            children = set(ArrivalFolders(self.spark, self._root(name)).names_in(".")) - set(skipped)
+            wanted = [f"{self._root(name)}/{_literally(child)}" for child in sorted(children) if child[0] not in "_."]
+        listing = self.spark.read.load(wanted, "binaryFile", recursiveFileLookup=True)
         return listing.selectExpr("path", "length", "modificationTime AS modified_at")
 
     def stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
         """The rows of a table as its files arrive."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[name]).options(**_READ_OPTIONS)
+        options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": self._is_by_arrival(name)}
         # The braces make the path a pattern, which a stream accepts for a single file as well as a folder.
-        pattern = f"{self.path}/{name}.{{{self.file_format}}}"
-        return reader.option("maxFilesPerTrigger", files_per_batch).load(pattern, self.file_format)
+        return reader.load(f"{self.path}/{name}.{{{self.file_format}}}", self.file_format, **options)
+
+    def _root(self, name: str) -> str:
+        return f"{self.path}/{name}.{self.file_format}"
+
+    def _is_by_arrival(self, name: str) -> bool:
+        """Spark would take arrival folders for partitions, add a column for them and ignore the files beside them."""
+        return bool(ArrivalFolders(self.spark, self._root(name)).names())
+
+
+def _literally(path: str) -> str:
+    return _PATTERN_SIGN.sub(r"\\\g<0>", path)
