@@ -1,6 +1,6 @@
 """A store: the folder that holds all the tables which the jobs maintain, and their layouts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +44,8 @@ USAGE = Layout(
     time="interval_start",
     optional=ORIGIN,
 )
+RETIRED_USAGE = replace(USAGE, name="archive/retired_usage")
+DROPPED_USAGE = replace(USAGE, name="archive/dropped_usage", key=(*READING_KEY, "tariff"))
 SETTLED_MARKS = Layout("ledgers/settled_marks", f"{SUPPLY_SCHEMA}, last_settled_end bigint", SUPPLY)
 
 BILL_SCHEMA = f"""
@@ -55,6 +57,15 @@ DAILY_BILLS = Layout(
     "daily_bills", f"{BILL_SCHEMA}, provisional_kwh {BILLED_KWH_SUM}", ("account_id", "period"), time=BILL_DAY
 )
 
+BILL_ADJUSTMENTS = Layout(
+    "bill_adjustments",
+    f"""correction bigint, account_id bigint, period string, outcome string,
+        old_kwh {BILLED_KWH_SUM}, new_kwh {BILLED_KWH_SUM}, old_offpeak {BILLED_KWH_SUM}, new_offpeak {BILLED_KWH_SUM},
+        old_cost {POUNDS_SUM}, new_cost {POUNDS_SUM}, adjustment {POUNDS_SUM}""",
+    ("correction", "account_id", "period"),
+    time=BILL_DAY,
+)
+
 UNREADABLE_DOCUMENTS = Layout(
     "quarantine/unreadable_documents",
     f"""source string, doc_id bigint, reason string,
