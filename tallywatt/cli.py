@@ -14,17 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatt.functions.clock import BILLING_ZONE
 from tallywatt.functions.periods import HALF_HOURLY, Period
 from tallywatt.functions.tariff_codes import USUAL_NIGHT, NightWindow
-from tallywatt.jobs.create_tables import USUAL_SOURCES, create_tables
-from tallywatt.jobs.gap_fill import import_fast_feed, retire_overtaken
+from tallywatt.jobs.archived import archive_deliveries, archived_bills
+from tallywatt.jobs.corrections import rebill_history
+from tallywatt.jobs.create_tables import CORE_TABLES, USUAL_SOURCES, create_tables
+from tallywatt.jobs.gap_fill import import_fast_feed
+from tallywatt.jobs.migration import dump_tables, load_dump, reconcile_bills
 from tallywatt.jobs.refresh import refresh_daily_bills
+from tallywatt.jobs.retirement import retire_overtaken
 from tallywatt.jobs.supplier_import import DEFAULT_OPTIONS, ImportOptions, import_supplier_feed
 from tallywatt.jobs.upgrade import upgrade_rate_table
 from tallywatt.jobs.usage import price_history, retry_unpriced, stored_price_book
 from tallywatt.jobs.views import publish_views, summarise_views
+from tallywatt.operators.billing import GRAINS
 from tallywatt.plans.pricing import supply_status
 from tallywatt.plans.readings import usage_by_period
 from tallywatt.session import build_session
 from tallywatt.sources import fast_feed
+from tallywatt.sources.archive import DeliveryArchive
 from tallywatt.sources.exports import EXPORT_FORMATS, export
 from tallywatt.sources.folder import FORMATS, DataFolder
 from tallywatt.sources.store import Store
@@ -72,6 +78,12 @@ _OPTIONS = {
     "--input": {"required": True, "help": "folder of the input tables or landed responses"},
     "--load": {"dest": "input", "help": "folder of input tables to load; without it the tables start empty"},
     "--input-format": {"choices": FORMATS, "default": "parquet", "help": "format of the input files"},
+    "--relist": {"action": "store_true", "help": "look into sealed arrival folders too"},
+    "--dump": {"required": True, "help": "folder of the five tables' dump files"},
+    "--archive": {"required": True, "help": "folder of the bucketed deliveries"},
+    "--buckets": {"type": int, "help": "buckets of a new archive; by default as many as a shuffle has partitions"},
+    "--grain": {"choices": list(GRAINS), "default": "day", "help": "length of the billing periods"},
+    "--publish": {"action": "store_true", "help": "also bring the stored table of current readings up to date"},
     "--confirm": {"action": "store_true", "help": "replace tables that exist already"},
     "--page-limit": {"type": int, "help": "read only this many pages of each series"},
     "--promotions": {"action": "store_true", "help": "import the promotion lists too"},
@@ -98,7 +110,7 @@ _OPTIONS = {
 _STORE = ("--store", "--partition-days")
 _INPUT = ("--input", "--input-format")
 _OUTPUT = ("--out", "--format")
-_IMPORT = (*_STORE, *_INPUT, "--page-limit", "--promotions", "--night", "--offpeak-threshold")
+_IMPORT = (*_STORE, *_INPUT, "--relist", "--page-limit", "--promotions", "--night", "--offpeak-threshold")
 
 
 def _store(spark: SparkSession, args: Arguments) -> Store:
@@ -106,7 +118,7 @@ def _store(spark: SparkSession, args: Arguments) -> Store:
 
 
 def _input(spark: SparkSession, args: Arguments) -> DataFolder:
-    return DataFolder(spark, args.input, args.input_format)
+    return DataFolder(spark, args.input, args.input_format, getattr(args, "relist", False))
 
 
 def _import_options(args: Arguments) -> ImportOptions:
@@ -156,8 +168,44 @@ def _import_fast_feed(spark: SparkSession, args: Arguments) -> None:
 
 
 def _retire_overtaken(spark: SparkSession, args: Arguments) -> None:
-    """Remove the provisional readings that later settled ones have overtaken."""
-    retire_overtaken(_store(spark, args))
+    """Archive the provisional readings that settled ones have covered, and correct the daily bills."""
+    _deliver(retire_overtaken(_store(spark, args), args.zone).where("retired"), args)
+
+
+def _rebill(spark: SparkSession, args: Arguments) -> None:
+    """Apply changed agreements, rates and promotions to the stored history, and list the adjustments."""
+    _deliver(rebill_history(_store(spark, args), args.night, args.zone), args)
+
+
+def _dump(spark: SparkSession, args: Arguments) -> None:
+    """Write the five core tables as tab-separated dump files."""
+    store = _store(spark, args)
+    upgrade_rate_table(store)
+    dump_tables({rules.layout: store[rules.layout].read() for rules in CORE_TABLES}, args.dump)
+
+
+def _migrate(spark: SparkSession, args: Arguments) -> None:
+    """Load the five core tables from dump files, and set the old monthly bills against the new ones."""
+    load_dump(_store(spark, args), args.dump, args.confirm)
+    _deliver(reconcile_bills(_store(spark, args), args.dump, args.zone), args)
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Add newly delivered readings to a bucketed archive."""
+    archive_deliveries(DeliveryArchive(spark, args.archive), _input(spark, args), args.buckets)
+
+
+def _bill_archive(spark: SparkSession, args: Arguments) -> None:
+    """Bill an archive's readings by a store's prices."""
+    archive, book = DeliveryArchive(spark, args.archive), stored_price_book(_store(spark, args), args.night)
+    _deliver(archived_bills(archive, book, args.grain, args.zone, args.during), args)
+
+
+def _live(spark: SparkSession, args: Arguments) -> None:
+    """Show or export the live readings from the state of their stream, which may be running."""
+    if args.publish:
+        responses.publish_current_readings(_store(spark, args))
+    _deliver(responses.served_readings(_store(spark, args)), args)
 
 
 def _refresh(spark: SparkSession, args: Arguments) -> None:
@@ -221,7 +269,13 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "retry-unpriced": (_retry_unpriced, (*_STORE, "--night")),
     "import-supplier": (_import_supplier, _IMPORT),
     "import-fast-feed": (_import_fast_feed, (*_STORE, *_INPUT, "--night", "--now")),
-    "retire-overtaken": (_retire_overtaken, _STORE),
+    "retire-overtaken": (_retire_overtaken, (*_STORE, "--zone", *_OUTPUT)),
+    "rebill": (_rebill, (*_STORE, "--night", "--zone", *_OUTPUT)),
+    "dump": (_dump, (*_STORE, "--dump")),
+    "migrate": (_migrate, (*_STORE, "--dump", "--confirm", "--zone", *_OUTPUT)),
+    "archive": (_archive, ("--archive", *_INPUT, "--relist", "--buckets")),
+    "bill-archive": (_bill_archive, ("--archive", *_STORE, "--grain", "--night", "--zone", "--during", *_OUTPUT)),
+    "live": (_live, (*_STORE, "--publish", *_OUTPUT)),
     "refresh": (_refresh, (*_IMPORT, "--now", "--zone")),
     "views": (_views, (*_STORE, "--zone", "--newest-first", "--settled-only", "--sql", *_OUTPUT)),
     "current": (_current, (*_INPUT, *_OUTPUT)),
@@ -245,5 +299,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except FileExistsError as error:
+    except (FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{error}\n")

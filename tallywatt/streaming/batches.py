@@ -16,6 +16,11 @@ from tallywatt.sources.store import Store
 from tallywatt.sources.table import Layout
 
 
+def checkpoint_of(store: Store, name: str) -> str:
+    """The folder in which a stream keeps its progress and its state."""
+    return f"{store.path}/checkpoints/{name}"
+
+
 def for_each_batch(
     stream: DataFrame, store: Store, name: str, step: Callable[[DataFrame], object], every: str | None = None
 ) -> StreamingQuery:
@@ -27,7 +32,7 @@ def for_each_batch(
     return (
         stream.writeStream.outputMode("update")
         .foreachBatch(lambda batch, _: step(batch))
-        .option("checkpointLocation", f"{store.path}/checkpoints/{name}")
+        .option("checkpointLocation", checkpoint_of(store, name))
         .trigger(**trigger)
         .start()
     )

@@ -83,14 +83,16 @@ def maintain_usage(
     def step(batch: DataFrame) -> None:
         side_by_side(
             store.spark,
-            lambda: _import_readings(store, batch, current_book(), clock()),
+            lambda: import_readings(store, batch, current_book(), clock()),
             lambda: store[REJECTED_READINGS].upsert(rejected_readings(batch)),
         )
 
     return for_each_batch(delivered, store, USAGE.name, step, every)
 
 
-def _import_readings(store: Store, batch: DataFrame, book: PriceBook, now: int) -> None:
+def import_readings(store: Store, batch: DataFrame, book: PriceBook, now: int) -> None:
+    """Price one batch of deliveries of both feeds into the usage table, and quarantine the unpriced settled ones."""
+    book = book.for_accounts_of(batch)
     rated = checkpointed(book.rate_settled(paired_feeds(batch, with_meter=True)))
 
     def version_of(feed: str) -> DataFrame:

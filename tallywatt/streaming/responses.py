@@ -13,6 +13,7 @@ from tallywatt.sources.store import READING_KEY_SCHEMA, SUPPLY_SCHEMA, Store
 from tallywatt.sources.supplier_feed import CONSUMPTION_PAGE, consumption_entries
 from tallywatt.sources.table import Layout
 from tallywatt.streaming.batches import for_each_batch
+from tallywatt.streaming.state import StreamState
 
 LANDED_READINGS = Layout(
     "landed_readings",
@@ -42,9 +43,29 @@ def maintain_landed_readings(pages: DataFrame, store: Store, every: str | None =
 
 
 def maintain_current_readings(responses: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each supply's live electricity reading. Spark's state is one row for each supply."""
+    """Keep each supply's live electricity reading in Spark's state, from where ``served_readings`` reads it.
+
+    A batch writes only the supplies that it heard from.
+    """
 
     def step(changed: DataFrame) -> None:
-        store[CURRENT_READINGS].upsert(changed, newest_by=LIVE_ORDER)
+        changed.write.save(format="noop", mode="append")
 
     return for_each_batch(current_readings(responses), store, CURRENT_READINGS.name, step, every)
+
+
+def served_readings(store: Store, after_batch: int | None = None) -> DataFrame:
+    """Each supply's reading as of the stream's last finished batch, whether the stream is running or not.
+
+    With ``after_batch``, only the supplies that were heard from in later batches.
+    """
+    state = StreamState(store, CURRENT_READINGS.name)
+    if state.last_batch is None or after_batch is not None and after_batch >= state.last_batch:
+        return store[CURRENT_READINGS].read(partitions=())
+    rows = state.rows() if after_batch is None else state.rows_written_after(after_batch)
+    return rows.toDF(*SUPPLY, "newest").select(*SUPPLY, "newest.*").select(*CURRENT_READINGS.columns())
+
+
+def publish_current_readings(store: Store) -> None:
+    """Copy the served readings to their table, for readers that have only Parquet. Do it as seldom as they allow."""
+    store[CURRENT_READINGS].upsert(served_readings(store), newest_by=LIVE_ORDER)

@@ -60,7 +60,7 @@ def maintain_sums(
 def recent_sums(samples: DataFrame, delay: str, seconds: int = HALF_HOUR) -> DataFrame:
     """A stream of sums held in Spark's own state, for dashboards that want them within seconds.
 
-    Unlike ``maintain_half_hours`` it may ignore samples that are more than ``delay`` late, so don't bill from it.
+    Unlike ``maintain_sums`` it may ignore samples that are more than ``delay`` late, so don't bill from it.
     """
     return (
         samples.where("sampled_at IS NOT NULL AND kwh IS NOT NULL")

@@ -2,8 +2,10 @@
 
 import random
 from functools import partial
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallywatt.cli import main
 from tallywatt.functions.clock import DAY, HOUR
@@ -18,6 +20,7 @@ from tests.support import (
     agreement,
     assert_matches_sql,
     at,
+    document,
     frame,
     rate,
     reading,
@@ -108,11 +111,45 @@ def test_consumption_pages(store, feed_roughly, awkward_tables):
     assert_matches_sql(store[UNREADABLE_DOCUMENTS].read().select("doc_id", "reason"), unreadable, awkward_tables)
 
 
-def test_current_readings(store, feed_roughly, awkward_tables):
-    feed_roughly(responses.maintain_current_readings, "fast_feed_docs", commits_before_stop=0)
+def test_current_readings(store, feed, awkward_tables):
+    deliver = partial(feed, responses.maintain_current_readings, "fast_feed_docs")
+    rows = table_rows(awkward_tables, "fast_feed_docs")
+    random.Random(7).shuffle(rows)
+    third, save = len(rows) // 3, DataFrameWriter.save
+
+    def save_and_stop(*arguments, **options):
+        save(*arguments, **options)
+        raise InterruptedError("stopped on purpose")
+
+    deliver(rows[:third])
+    served = tuples(responses.served_readings(store))
+    with mock.patch.object(DataFrameWriter, "save", save_and_stop), pytest.raises(Exception, match="on purpose"):
+        deliver(rows[third : 2 * third])
+    assert tuples(responses.served_readings(store)) == served
+    deliver(rows[2 * third :] + rows[: third // 2])
+    main(["live", "--store", store.path, "--publish"])
+
+    assert_matches_sql(responses.served_readings(store), streams_sql.STREAM_LATEST_READING, awkward_tables)
     assert_matches_sql(store[responses.CURRENT_READINGS].read(), streams_sql.STREAM_LATEST_READING, awkward_tables)
 
 
+def test_a_batch_for_one_supply_writes_only_that_supply(store, feed):
+    def live(doc_id, account_id, read_at, watts):
+        supply = {"account_id": account_id, "fuel": "electricity", "meter_point": "007"}
+        return document(doc_id, {"data": [[read_at, watts]]}, endpoint="current", **supply)
+
+    deliver = partial(feed, responses.maintain_current_readings, "fast_feed_docs")
+    assert responses.served_readings(store).isEmpty()
+    deliver([live(number, number, 100, 1) for number in range(50)])
+    deliver([live(50, 7, 200, 2)])
+    deliver([live(51, 7, 150, 3)])
+
+    assert tuples(responses.served_readings(store, after_batch=0)) == [(7, "electricity", "007", 200, 2, 50)]
+    assert responses.served_readings(store, after_batch=2).isEmpty()
+    assert tuples(responses.served_readings(store), "reading") == [(1,)] * 49 + [(2,)]
+    assert not store[responses.CURRENT_READINGS].exists()
+
+
 def test_a_correction_takes_a_difference_off_the_list(store, feed):
     deliver = partial(feed, readings.maintain_settlement_differences, "meter_readings")
     listed = store[readings.SETTLEMENT_DIFFERENCES]
