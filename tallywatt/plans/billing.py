@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.functions.clock import BILLING_ZONE
+from tallywatt.jobs.archived import archived_bills
 from tallywatt.operators import billing, gas, statements
-from tallywatt.plans.inputs import During, price_book, read, settled_readings, settled_usage
+from tallywatt.plans.inputs import During, price_book, read, scratch_archive, settled_readings, settled_usage
 from tallywatt.session import scratch_path
 from tallywatt.sources.exports import export
 
@@ -54,6 +55,13 @@ def billing_year(
     return billing.roll_up(billing_half_hour(spark, data_dir, zone, during=during), "year", zone, newest_first)
 
 
+def archived_daily_bills(
+    spark: SparkSession, data_dir: str, zone: str = BILLING_ZONE, during: During = None
+) -> DataFrame:
+    """Archive the deliveries in buckets, and bill each account's days from there."""
+    return archived_bills(scratch_archive(spark, data_dir), price_book(spark, data_dir), "day", zone, during)
+
+
 def gas_bill_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's gas bill per month, with the readings of meters that settle in cubic metres converted to kWh."""
     delivered, book = read(spark, data_dir, "meter_readings"), price_book(spark, data_dir, promotions=False)

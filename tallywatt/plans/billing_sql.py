@@ -43,6 +43,7 @@ BILLING_DAY = totals_of(BILLING_HALF_HOUR, "%Y-%m-%d")
 BILLING_WEEK = totals_of(BILLING_HALF_HOUR, "%Gwk%V", "min(l.period)::DATE || ' ~> ' || max(l.period)::DATE AS dates")
 BILLING_MONTH = totals_of(BILLING_HALF_HOUR, "%Y-%m")
 BILLING_YEAR = totals_of(BILLING_HALF_HOUR, "%Y")
+ARCHIVED_DAILY_BILLS = BILLING_DAY
 
 GAS_BILL_MONTH = f"""
     WITH factors AS (

@@ -25,3 +25,14 @@ def ratio(numerator: str, denominator: str, places: int, precision: int) -> str:
 def price(rate: str) -> str:
     """The pence for a row's consumption at a rate."""
     return f"round({rate}::DECIMAL(20,4) * consumption, 4)::DECIMAL(16,4)"
+
+
+def merged_spans(spans: str, keys: str) -> str:
+    """The union of each key's spans, ``span_start`` up to ``span_end``, in as few rows as it takes."""
+    in_order = f"PARTITION BY {keys} ORDER BY span_start"
+    return f"""
+        SELECT {keys}, min(span_start) AS span_start, max(span_end) AS span_end FROM (
+            SELECT *, count(*) FILTER (span_start > reached) OVER ({in_order}) AS run FROM (
+                SELECT *, max(span_end) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached
+                FROM {spans}))
+        GROUP BY {keys}, run"""

@@ -5,11 +5,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallywatt.jobs.archived import archive_deliveries
 from tallywatt.jobs.create_tables import USUAL_SOURCES
 from tallywatt.operators.pricing import PriceBook
 from tallywatt.operators.provisional import reconcile_usage
 from tallywatt.operators.readings import latest_settled
 from tallywatt.session import scratch_path, side_by_side
+from tallywatt.sources.archive import DeliveryArchive
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import USAGE, Store
 from tallywatt.sources.table import Layout
@@ -26,23 +28,31 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return DataFolder(spark, data_dir).read(name)
 
 
-def price_book(spark: SparkSession, data_dir: str, promotions: bool = True) -> PriceBook:
-    """The agreements and unit rates, and the overrides if ``promotions`` matter to the query."""
+def price_book(spark: SparkSession, data_dir: str, promotions: bool = True, raw: DataFrame | None = None) -> PriceBook:
+    """The agreements and unit rates, and the overrides if ``promotions`` matter to the query.
+
+    It expects accounts to be as hot as in the ``raw`` table that the query starts from, by default the deliveries.
+    """
     overrides = read(spark, data_dir, "reduced_rates") if promotions else None
-    return PriceBook(read(spark, data_dir, "agreements"), read(spark, data_dir, "unit_rates"), overrides)
+    book = PriceBook(read(spark, data_dir, "agreements"), read(spark, data_dir, "unit_rates"), overrides)
+    return book.for_accounts_of(deliveries(spark, data_dir) if raw is None else raw)
+
+
+def deliveries(spark: SparkSession, data_dir: str, during: During = None) -> DataFrame:
+    """The delivered readings of both feeds, with all their versions."""
+    delivered = read(spark, data_dir, "meter_readings")
+    return delivered.where(delivered["interval_start"].between(during[0], during[1] - 1)) if during else delivered
 
 
 def settled_readings(spark: SparkSession, data_dir: str, with_meter: bool = False, during: During = None) -> DataFrame:
     """The last valid version of every settled reading."""
-    delivered = read(spark, data_dir, "meter_readings")
-    if during:
-        delivered = delivered.where(delivered["interval_start"].between(during[0], during[1] - 1))
-    return latest_settled(delivered, with_meter)
+    return latest_settled(deliveries(spark, data_dir, during), with_meter)
 
 
 def settled_usage(spark: SparkSession, data_dir: str, with_meter: bool = False, during: During = None) -> DataFrame:
     """The settled readings that have a price, with their rates, prices and off-peak threshold."""
-    return price_book(spark, data_dir).price_settled(settled_readings(spark, data_dir, with_meter, during))
+    delivered = deliveries(spark, data_dir, during)
+    return price_book(spark, data_dir, raw=delivered).price_settled(latest_settled(delivered, with_meter))
 
 
 def reconciled_usage(spark: SparkSession, data_dir: str, now: int) -> DataFrame:
@@ -55,6 +65,13 @@ def scratch_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_path(spark, "store"), partition_days=7)
 
 
+def scratch_archive(spark: SparkSession, data_dir: str) -> DeliveryArchive:
+    """A bucketed archive of all deliveries in the shared folder."""
+    archive = DeliveryArchive(spark, scratch_path(spark, "archive"))
+    archive_deliveries(archive, DataFolder(spark, data_dir))
+    return archive
+
+
 def store_at(spark: SparkSession, store_dir: str | None) -> Store:
     """The store in a folder, or a scratch store if the caller doesn't want to keep what a query writes."""
     return Store(spark, store_dir) if store_dir else scratch_store(spark)

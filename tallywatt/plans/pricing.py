@@ -7,14 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.functions.clock import BILLING_ZONE
 from tallywatt.functions.tariff_codes import NightWindow
+from tallywatt.jobs import archived
 from tallywatt.jobs.gap_fill import add_provisional
-from tallywatt.jobs.usage import rebuild_usage
+from tallywatt.jobs.usage import rebuild_usage, stored_price_book
 from tallywatt.operators import demand, pricing, provisional
-from tallywatt.operators.readings import distinct_samples, of_fuel
-from tallywatt.plans.inputs import AS_OF, price_book, read, scratch_store, settled_readings, settled_usage
+from tallywatt.operators.readings import distinct_samples, latest_settled, of_fuel
+from tallywatt.operators.skew import SketchedSalting
+from tallywatt.plans.inputs import (
+    AS_OF,
+    price_book,
+    read,
+    scratch_archive,
+    scratch_store,
+    settled_usage,
+    store_with_copies,
+)
 from tallywatt.schemas import ELECTRICITY, GAS, ORIGIN, RATE_COLUMNS, USAGE_COLUMNS
 from tallywatt.session import side_by_side
-from tallywatt.sources.store import USAGE
+from tallywatt.sources.store import PRICE, USAGE
 
 COMPARED_NIGHTS = ("00:30-07:30", "22:30-04:30", "00:30-01:00")
 
@@ -29,6 +39,17 @@ def price_settled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return store[USAGE].read().select(*USAGE_COLUMNS)
 
 
+def archived_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the deliveries in buckets, and price the last version of every settled reading where it lies."""
+    usage = archived.archived_usage(scratch_archive(spark, data_dir), price_book(spark, data_dir), with_meter=True)
+    return usage.select(*USAGE_COLUMNS)
+
+
+def rates_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rate series as one clean history, read from the winning ranges that a store keeps for pricing."""
+    return stored_price_book(store_with_copies(spark, data_dir, PRICE)).rates_in_force()
+
+
 def unpriced_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settled readings that pricing drops, and why."""
     book = price_book(spark, data_dir, promotions=False)
@@ -76,7 +97,8 @@ def gas_price_at(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_consumption(spark: SparkSession, data_dir: str, nights: Sequence[str] = COMPARED_NIGHTS) -> DataFrame:
     """Two-register consumption, split into day and night under each of several night windows."""
     windows = [NightWindow.parse(night) for night in nights]
-    return demand.register_consumption(settled_readings(spark, data_dir), read(spark, data_dir, "agreements"), windows)
+    delivered, agreements = read(spark, data_dir, "meter_readings"), read(spark, data_dir, "agreements")
+    return demand.register_consumption(latest_settled(delivered), agreements, windows, SketchedSalting(delivered))
 
 
 def cheapest_daily_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +107,7 @@ def cheapest_daily_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rates_at_samples(spark: SparkSession, data_dir: str, fuel: str) -> DataFrame:
-    samples = distinct_samples(of_fuel(read(spark, data_dir, "energy_samples"), fuel))
-    rated = price_book(spark, data_dir, promotions=fuel == ELECTRICITY).rates_at(samples, "instant")
+    samples = of_fuel(read(spark, data_dir, "energy_samples"), fuel)
+    book = price_book(spark, data_dir, promotions=fuel == ELECTRICITY, raw=samples)
+    rated = book.rates_at(distinct_samples(samples), "instant")
     return rated.select("sample_id", "account_id", "instant", "tariff", *RATE_COLUMNS, "comment")

@@ -1,6 +1,6 @@
 """The queries of ``pricing`` as DuckDB SQL, with plain range joins that rank every match."""
 
-from tallywatt.plans.fragments_sql import READING_KEY, SUPPLY, price, ratio, utc
+from tallywatt.plans.fragments_sql import READING_KEY, SUPPLY, merged_spans, price, ratio, utc
 from tallywatt.plans.inputs import AS_OF
 from tallywatt.plans.pricing import STATUS_TIMES
 from tallywatt.plans.readings_sql import LATEST_READINGS, PROVISIONAL_READINGS, SETTLED_READINGS, TIMED_SAMPLES
@@ -91,6 +91,18 @@ def after_settled(provisional: str, settled: str, now: int = AS_OF) -> str:
 
 PRICE_SETTLED_READINGS = f"SELECT {USAGE} FROM ({priced_settled(SETTLED_READINGS)})"
 
+ARCHIVED_USAGE = PRICE_SETTLED_READINGS
+
+RATES_IN_FORCE = f"""
+    WITH pieces AS (
+        SELECT *, lead(span_start) OVER (PARTITION BY tariff, rate_type ORDER BY span_start) AS span_end
+        FROM (SELECT DISTINCT tariff, rate_type, unnest([valid_from, valid_to]) AS span_start FROM unit_rates)
+    ), won AS (
+        SELECT pieces.*, value_exc_vat AS rate_exc_vat, value_inc_vat AS rate_inc_vat
+        FROM pieces JOIN unit_rates USING (tariff, rate_type) WHERE valid_from <= span_start AND span_start < valid_to
+        QUALIFY row_number() OVER (PARTITION BY tariff, rate_type, span_start ORDER BY valid_from DESC, valid_to) = 1
+    ) {merged_spans("won", "tariff, rate_type, rate_exc_vat, rate_inc_vat")}"""
+
 UNPRICED_READINGS = f"""
     SELECT {READING_KEY}, meter, consumption, tariff, rate_type,
            CASE WHEN tariff IS NULL THEN 'no_tariff' ELSE 'no_price' END AS reason

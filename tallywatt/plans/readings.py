@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.functions.clock import BILLING_ZONE
 from tallywatt.functions.periods import Period
-from tallywatt.operators import audits, demand, gas, readings, saving_sessions
+from tallywatt.operators import audits, demand, gas, readings, saving_sessions, skew
 from tallywatt.plans.inputs import read, settled_readings, store_at
 from tallywatt.sources.store import REJECTED_READINGS
 
@@ -16,6 +16,11 @@ def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.latest_readings(read(spark, data_dir, "meter_readings"))
 
 
+def hot_accounts(spark: SparkSession, data_dir: str, pieces: int = 200) -> DataFrame:
+    """The accounts with more than one of so many equal pieces of all deliveries, and how many salts each needs."""
+    return skew.hot_keys(read(spark, data_dir, "meter_readings"), ["account_id"], pieces)
+
+
 def rejected_readings(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Quarantine the readings that fail validation, and list them with the reason."""
     quarantine = store_at(spark, store_dir)[REJECTED_READINGS]

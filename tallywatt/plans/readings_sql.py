@@ -23,6 +23,10 @@ SETTLED_READINGS = f"SELECT * FROM ({LATEST_READINGS}) WHERE feed = 'settled'"
 PROVISIONAL_READINGS = f"SELECT * FROM ({LATEST_READINGS}) WHERE feed = 'provisional'"
 SETTLED_HALF_HOURS = f"{SETTLED_READINGS} AND interval_end - interval_start = 1800 AND interval_start % 1800 = 0"
 
+HOT_ACCOUNTS = """
+    SELECT account_id, count(*) AS "rows", ceil(count(*) * 200 / sum(count(*)) OVER ())::BIGINT AS salts
+    FROM meter_readings GROUP BY account_id QUALIFY salts > 1"""
+
 REJECTED_READINGS = f"""
     SELECT DISTINCT ingest_seq, {SUPPLY}, meter, interval_start, interval_end, consumption,
            CASE WHEN fuel NOT IN ('electricity', 'gas') THEN 'bad_fuel'

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywatt.functions.periods import HALF_HOURLY, Period
-from tallywatt.plans.inputs import AS_OF, price_book, scratch_store
+from tallywatt.jobs.usage import PRICE_TABLES, stored_price_book
+from tallywatt.plans.inputs import AS_OF, price_book, scratch_store, store_with_copies
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import USAGE
 from tallywatt.streaming import readings, responses, samples
@@ -11,8 +12,9 @@ from tallywatt.streaming import readings, responses, samples
 
 def stream_usage_import(spark: SparkSession, data_dir: str, now: int = AS_OF) -> DataFrame:
     """The priced usage table, kept current from the delivered readings of both feeds."""
-    store, delivered = scratch_store(spark), DataFolder(spark, data_dir).stream("meter_readings")
-    readings.maintain_usage(delivered, store, lambda: price_book(spark, data_dir), lambda: now).awaitTermination()
+    store = store_with_copies(spark, data_dir, *PRICE_TABLES)
+    delivered = DataFolder(spark, data_dir).stream("meter_readings")
+    readings.maintain_usage(delivered, store, lambda: stored_price_book(store), lambda: now).awaitTermination()
     return store[USAGE].read().drop("doc_id", "arrived_at")
 
 
@@ -56,4 +58,5 @@ def stream_latest_reading(spark: SparkSession, data_dir: str, file_format: str =
     """Every supply's current live electricity reading."""
     store, landed = scratch_store(spark), DataFolder(spark, data_dir, file_format).stream("fast_feed_docs")
     responses.maintain_current_readings(landed, store).awaitTermination()
+    responses.publish_current_readings(store)
     return store[responses.CURRENT_READINGS].read()
