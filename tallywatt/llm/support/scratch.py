@@ -1,7 +1,10 @@
 """Intermediate tables in the shared folder. They cut lineage and outlive any executor."""
 
 import itertools
-from collections.abc import Sequence
+import threading
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +12,35 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatt.session import scratch_path
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ONE_AT_A_TIME = threading.Lock()
+_writers: Counter[SparkSession] = Counter()
+_settings_before: dict[SparkSession, str] = {}
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a write's shuffle files as soon as it ends. The session's last writer restores the setting."""
+    with _ONE_AT_A_TIME:
+        if not _writers[spark]:
+            _settings_before[spark] = spark.conf.get(_RELEASE_SHUFFLES)
+            spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _writers[spark] += 1
+    try:
+        yield
+    finally:
+        with _ONE_AT_A_TIME:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_RELEASE_SHUFFLES, _settings_before.pop(spark))
 
 
 def stored(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as a new table, by default in the shared folder, and release the shuffles that made them."""
     spark = rows.sparkSession
     path = path or scratch_path(spark, "result")
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(spark):
         rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -42,8 +62,11 @@ class Scratch:
     def __exit__(self, *_: object) -> None:
         self._remove(self._folder)
 
+    def new_path(self) -> str:
+        return f"{self._folder}/{next(self._numbers)}"
+
     def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        path = f"{self._folder}/{next(self._numbers)}"
+        path = self.new_path()
         table = stored(rows, path, partition_by)
         self._paths[table] = path
         return table
