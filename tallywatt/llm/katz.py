@@ -5,13 +5,15 @@ n-gram one word shorter, times the weight that makes the context's probabilities
 bottom, what the discounts take from single words goes to the unknown word.
 
 The model is a vocabulary and one sharded table for each order, in which an n-gram has its count and what it needs as
-a context. Neither is ever broadcast or collected: blocks of text ask the shards for the n-grams they have.
+a context. Neither is ever broadcast or collected: blocks of text ask the shards for the n-grams they have. The tables
+are stored in buckets, so only those questions and their answers are shuffled.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallywatt.llm.ngram_tables import NumberedTexts, Shards, gram_keys, summed, word_blocks
 from tallywatt.llm.support.arrays import number_distinct, offsets_of
+from tallywatt.llm.support.buckets import BucketedTable
 from tallywatt.llm.support.columns import parts_for
 from tallywatt.llm.support.parcels import PARCELS, Parcel, at_targets, contents, each_parcel, pack, received
 from tallywatt.llm.support.scratch import Scratch, stored
@@ -31,6 +34,9 @@ SHARD_TOKENS = 1_000_000
 
 # Counts above this are taken as they are.
 _MOST_DISCOUNTED = 5
+
+# The contexts of an order get their weights in so many waves, one after the other, to need less room for shuffles.
+_WEIGHING_WAVES = 2
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -58,6 +64,8 @@ class _Entries(NamedTuple):
 
 _WIDTH = len(_Entries._fields) - 1
 
+type _Following = Callable[[int, pa.Table], list[np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Statistics:
@@ -130,10 +138,11 @@ class KatzModel:
 
             partials = shards.route.carry(each_parcel(partial(_count_block, shards, order), texts))
             merge, ddl = partial(_merge_counts, shards, singletons_up_to), f"{PARCELS}, tally array<long>, n int"
-            counted = scratch.table(at_targets(merge, partials, ddl=ddl), partition_by=["n"])
+            counted = _in_buckets(spark, scratch.new_path(), shards.count, ddl)
+            counted.append(at_targets(merge, partials, ddl=ddl))
             scratch.release(texts)
-            statistics = Statistics(shards.count, tokens, _tallies(counted, order, documents))
-            _store_tables(statistics, counted, f"{path}/ngrams")
+            statistics = Statistics(shards.count, tokens, _tallies(counted.read(), order, documents))
+            _store_tables(statistics, counted.read(), _in_buckets(spark, f"{path}/ngrams", shards.count))
         about = F.lit(json.dumps(asdict(statistics))).alias("json")
         stored(spark.range(1, numPartitions=1).select(about), f"{path}/about")
         return cls.load(spark, path)
@@ -142,8 +151,8 @@ class KatzModel:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """A model that :meth:`train` has stored."""
         statistics = Statistics(**json.loads(spark.read.schema("json string").parquet(f"{path}/about").first()[0]))
-        vocabulary, tables = (spark.read.schema(PARCELS).parquet(f"{path}/{name}") for name in ("vocabulary", "ngrams"))
-        return cls(statistics, vocabulary, tables)
+        vocabulary = spark.read.schema(PARCELS).parquet(f"{path}/vocabulary")
+        return cls(statistics, vocabulary, _in_buckets(spark, f"{path}/ngrams", statistics.shards).read())
 
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, waves: int = 4) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its text.
@@ -171,6 +180,11 @@ class KatzModel:
         return reduce(DataFrame.union, scored)
 
 
+def _in_buckets(spark: SparkSession, path: str, shards: int, ddl: str = PARCELS) -> BucketedTable:
+    """A bucket holds about two shards of each order."""
+    return BucketedTable(spark, path, ddl, parts_for(shards, 2))
+
+
 def _count_block(shards: Shards, highest: int, block: int, rows: pa.Table) -> Iterator[Parcel]:
     texts = NumberedTexts(*contents(rows, 4))
     for order in range(1, highest + 1):
@@ -184,8 +198,8 @@ def _merge_counts(shards: Shards, singletons_up_to: int, shard: int, parcels: pa
     firsts, counts = summed(grams, counts)
     tally = np.bincount(np.minimum(counts, _MOST_DISCOUNTED + 2))
     kept = np.flatnonzero(counts > (order > singletons_up_to))
-    # In order of their first words, the n-grams compress better.
-    kept = kept[grams[0][firsts[kept]].argsort()]
+    # In order of their first words, the n-grams compress better. Sixteen bits are sorted in linear time.
+    kept = kept[grams[0][firsts[kept]].astype(np.uint16).argsort(kind="stable")]
     rows, unset = firsts[kept], np.zeros_like(kept)
     return [(shard, shard, pack(*(column[rows] for column in grams), counts[kept], unset, unset), tally, order)]
 
@@ -200,33 +214,45 @@ def _tallies(counted: DataFrame, order: int, documents: int) -> list[list[int]]:
     return tallies
 
 
-def _store_tables(statistics: Statistics, counted: DataFrame, path: str) -> None:
+def _store_tables(statistics: Statistics, counted: DataFrame, model: BucketedTable) -> None:
     """Give the contexts their backoff weights, the shortest first, since each order's rest on the one below."""
     shards = Shards(statistics.shards)
     tables = [counted.where(F.col("n") == n).drop("tally", "n") for n in range(1, statistics.order + 1)]
-    for n in range(1, statistics.order):
-        shorter, longer = reduce(DataFrame.union, tables[max(n - 2, 0) : n]), tables[n]
-        answers = shards.answers(shorter, each_parcel(partial(_ask_for_shorter, shards), longer), shards.count, _WIDTH)
-        sums = shards.route.carry(at_targets(partial(_sum_by_context, statistics, shards), longer, answers))
-        tables[n - 1] = stored(at_targets(partial(_weigh_contexts, shards), tables[n - 1], sums), f"{path}/n={n}")
-    stored(tables[-1], f"{path}/n={statistics.order}")
+    for n, (contexts, longer) in enumerate(pairwise(tables), 1):
+        weighed = [model.read().where(F.col("target") >= (n - 2) * shards.count)] if n > 1 else []
+        shorter, waves = reduce(DataFrame.union, weighed, contexts), min(_WEIGHING_WAVES, shards.count, n)
+        for wave in range(waves):
+            following = partial(_following, shards, wave, waves)
+            questions = each_parcel(partial(_ask_for_shorter, shards, following), longer)
+            answers = shards.answers(shorter, questions, shards.count, _WIDTH)
+            sums = at_targets(partial(_sum_by_context, statistics, shards, following), longer, answers)
+            own = contexts.where(F.col("target") % waves == wave)
+            model.append(at_targets(partial(_weigh_contexts, shards), own, shards.route.carry(sums)))
+    model.append(tables[-1])
+
+
+def _following(shards: Shards, wave: int, waves: int, shard: int, table: pa.Table) -> list[np.ndarray]:
+    """The words and counts of those n-grams of a shard whose contexts are weighed in this wave."""
+    order = shards.order_of(shard)
+    columns = contents(table, order + _WIDTH)[: order + 1]
+    rows = np.flatnonzero(shards.holding(columns[: order - 1]) % waves == wave)
+    return [column.take(rows) for column in columns]
 
 
-def _ask_for_shorter(shards: Shards, shard: int, table: pa.Table) -> Iterator[Parcel]:
+def _ask_for_shorter(shards: Shards, following: _Following, shard: int, table: pa.Table) -> Iterator[Parcel]:
     """Ask for each n-gram without its first word, and for the context of that."""
-    order = shards.order_of(shard)
-    grams = contents(table, order + _WIDTH)[:order]
+    *grams, _ = following(shard, table)
     yield from shards.ask(shard, grams[1:])
-    if order > 2:
+    if len(grams) > 2:
         yield from shards.ask(shard, grams[1:-1])
 
 
 def _sum_by_context(
-    statistics: Statistics, shards: Shards, shard: int, table: pa.Table, mail: pa.Table
+    statistics: Statistics, shards: Shards, following: _Following, shard: int, table: pa.Table, mail: pa.Table
 ) -> Iterator[Parcel]:
     """For each context: the discounted counts of what follows it, and the probability of the same one order down."""
     order, answers = shards.order_of(shard), received(mail, _WIDTH)
-    *grams, counts = contents(table, order + _WIDTH)[: order + 1]
+    *grams, counts = following(shard, table)
     shorter = _Entries(*shards.read(grams[1:], answers)).seen()
     if order == 2:
         below = statistics.word_probabilities(shorter)

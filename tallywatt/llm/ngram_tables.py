@@ -109,8 +109,7 @@ class Dealt:
 
     def parcels(self, origin: int, *values: np.ndarray) -> Iterator[Parcel]:
         """The distinct n-grams for their shards, each with its entry in the columns of ``values``."""
-        shards = ((self._keys.take(self._firsts) >> 32) + 2**31) * self._shards.count >> 32
-        shards += (len(self._grams) - 1) * self._shards.count
+        shards = self._shards.of_keys(self._keys.take(self._firsts), len(self._grams))
         firsts = self._order.take(self._firsts)
         return self._shards.route.deal(shards, origin, *(column.take(firsts) for column in self._grams), *values)
 
@@ -124,6 +123,14 @@ class Shards:
     def dealt(self, grams: Sequence[np.ndarray]) -> Dealt:
         return Dealt(grams, self)
 
+    def of_keys(self, keys: np.ndarray, order: int) -> np.ndarray:
+        """The shard of each hash of the second family. Greater hashes have later shards."""
+        return (((keys >> 32) + 2**31) * self.count >> 32) + (order - 1) * self.count
+
+    def holding(self, grams: Sequence[np.ndarray]) -> np.ndarray:
+        """The shard of each n-gram."""
+        return self.of_keys(gram_keys(grams, family=1), len(grams))
+
     def order_of(self, shard: int) -> int:
         return shard // self.count + 1
 
