@@ -53,7 +53,7 @@ def top_k(
     Other columns are ignored, and an empty side gives no rows. ``tile`` (queries, candidates) and ``bin_bits``
     trade memory against passes and don't change the result.
 
-    Scores are exact. They are longs if all the returned ones fit, else decimals of 38 digits, or else digit strings.
+    Scores are exact. ``score`` is null where it exceeds a long, and ``score_digits`` always has it written out.
     """
     if k < 1:
         raise ValueError("k must be 1 or more")
@@ -82,11 +82,8 @@ def top_k(
             shift, bins = shift - zoom, 1 << zoom
 
         survivors = over_tiles(state, _survivors, "row long, query_id long, vec_id long, score long")
-        if not any(oversized):
-            return stored(_ranked(survivors, k, F.col("score")))
-        written_out = survivors.withColumn("score", F.col("score").cast("string"))
-        best = scratch.table(_ranked(written_out.union(_oversized_pairs(*sides, k, tile)), k, *_numeric_order()))
-        return stored(_with_narrowest_scores(best))
+        pairs = survivors.withColumn("score", F.col("score").cast("string"))
+        return stored(_ranked(pairs.union(_oversized_pairs(*sides, k, tile)) if any(oversized) else pairs, k))
 
 
 def _census(vectors: DataFrame) -> tuple[int, int, float]:
@@ -95,9 +92,10 @@ def _census(vectors: DataFrame) -> tuple[int, int, float]:
     return vectors.selectExpr("count(vector)", "count(oversized)", longest).first()
 
 
-def _ranked(pairs: DataFrame, k: int, *by: Column) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("row").orderBy(*map(F.desc, by), "vec_id"))
-    return pairs.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(*map(F.desc, _numeric_order()), "vec_id"))
+    scores = F.col("score").try_cast("long").alias("score"), F.col("score").alias("score_digits")
+    return pairs.select("query_id", rank.alias("rank"), "vec_id", *scores).where(F.col("rank") <= k)
 
 
 def _tiles(queries: DataFrame, query_blocks: int, packed: DataFrame, candidate_blocks: int) -> DataFrame:
@@ -202,11 +200,3 @@ def _numeric_order() -> tuple[Column, Column]:
     """Keys by which scores written as digits sort like their numbers."""
     length = F.expr("IF(startswith(score, '-'), -length(score), length(score))")
     return length, F.expr("IF(startswith(score, '-'), translate(score, '0123456789', '9876543210'), score)")
-
-
-def _with_narrowest_scores(best: DataFrame) -> DataFrame:
-    for number_type in "long", "decimal(38, 0)":
-        score = F.col("score").try_cast(number_type)
-        if best.where(score.isNull()).isEmpty():
-            return best.withColumn("score", score)
-    return best

@@ -2,7 +2,6 @@
 
 import math
 import random
-from decimal import Decimal
 from fractions import Fraction
 
 import pytest
@@ -21,7 +20,7 @@ def brute_force(rows, k):
         scores = [(sum(x * y for x, y in zip(query, vector, strict=False)), -vec_id) for vec_id, vector in vectors]
         best = sorted((pair for pair in scores if pair[1] != -query_id), reverse=True)[:k]
         found += [(query_id, rank, -negated, score) for rank, (score, negated) in enumerate(best, 1)]
-    return sorted(found)
+    return [(*ids, score if -(2**63) <= score < 2**63 else None, str(score)) for *ids, score in sorted(found)]
 
 
 def search(spark, rows, k, **options):
@@ -42,16 +41,13 @@ def test_odd_vectors_and_scores_too_large_for_doubles(spark):
     assert search(spark, usable + unusable, 5, bin_bits=20) == brute_force(usable, 5)
 
 
-@pytest.mark.parametrize(
-    ("huge", "score_type"),
-    [([9e6], int), ([9e7, 9e7, -2e8], Decimal), ([1e30, 1e30, -1e30, -2e30, 1.7e308], str)],
-)
-def test_huge_vectors_take_part_as_queries_and_as_candidates(spark, huge, score_type):
+@pytest.mark.parametrize("huge", [[1.0], [9e6], [9e7, 9e7, -2e8, 1e17], [1e30, 1e30, -1e30, -2e37, 1.7e308]])
+def test_huge_vectors_take_part_as_queries_and_as_candidates(spark, huge):
     rows = [(1, [0.5, 1.0]), (2, [-0.25, 0.01]), (3, [0.0, 2.0]), (3, [0.0, 2.0]), (4, [])]
     rows += [(number, [x, number / 256]) for number, x in enumerate(huge, 10)]
     found = search(spark, rows, 7, tile=(4, 9), bin_bits=20)
-    assert [(*ids, int(score)) for *ids, score in found] == brute_force(rows, 7)
-    assert {type(score) for *_, score in found} == {score_type}
+    assert found == brute_force(rows, 7)
+    assert {type(score) for *_, score, _ in found} - {type(None)} == {int}
 
 
 @pytest.mark.parametrize("rows", [[], [(1, [0.01])], [(1, [1e30])]])
