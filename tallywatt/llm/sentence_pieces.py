@@ -35,6 +35,9 @@ _TRIE_BYTES = 8 << 20
 _REMEMBERED_STEPS = 1 << 17
 _UNKNOWN_PENALTY = 10
 
+# Makes each byte that isn't UTF-8 a character of its own, which no piece holds.
+_STRAY_BYTES = "surrogateescape"
+
 
 @dataclass(frozen=True)
 class Tokenizer:
@@ -64,8 +67,8 @@ class Tokenizer:
         """Add ``token_ids``, and with ``verify`` also ``round_trip``: whether they decode to the text.
 
         A null or empty text has no tokens. A word mark that the text itself holds is spelt in bytes, so that it doesn't
-        come back as a space. Of equally good paths, the one with the longer last piece wins. Only ``text`` is read, so
-        repeated rows get the same ids. Other columns are passed on.
+        come back as a space, and so is invalid UTF-8. Of equally good paths, the one with the longer last piece wins.
+        Only ``text`` is read, so repeated rows get the same ids. Other columns are passed on.
         """
 
         def compute(texts: pa.Array) -> Columns:
@@ -92,7 +95,9 @@ class Tokenizer:
         words = self._words(texts)
         numbered = words.strings().dictionary_encode()
         order = pc.sort_indices(numbered.dictionary)
-        paths = pa.array(self._best_paths(numbered.dictionary.take(order).to_pylist()), pa.list_(pa.int32()))
+        spelt = numbered.dictionary.take(order).cast(pa.large_binary()).to_pylist()
+        distinct = [word.decode(errors=_STRAY_BYTES) for word in spelt]
+        paths = pa.array(self._best_paths(distinct), pa.list_(pa.int32()))
         tokens = paths.take(pc.sort_indices(order)).take(numbered.indices)
         return pa.ListArray.from_arrays(tokens.offsets.take(offsets_of(words.counts)), tokens.values)
 
@@ -152,7 +157,7 @@ class Tokenizer:
             if piece in self.pieces:
                 ids.append(self.pieces[piece][0])
             else:
-                ids += (self.byte_ids[value] for value in reversed(piece.encode()))
+                ids += (self.byte_ids[value] for value in reversed(piece.encode(errors=_STRAY_BYTES)))
             depth -= len(piece)
         return ids[::-1]
 

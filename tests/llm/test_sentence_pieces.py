@@ -58,3 +58,11 @@ def test_odd_ids_decode_to_something(spark, tokenizer):
 def test_tables_without_text(spark, tokenizer):
     assert tokenizer.decode(tokenizer.encode(documents(spark, []))).count() == 0
     assert tuples(tokenizer.encode(documents(spark, [(1, None)]), verify=True)) == [(1, None, [], True)]
+
+
+def test_invalid_bytes_are_spelt_out(spark, tokenizer):
+    # Corrupted for the test: a stray byte, a stray continuation, and a character that is cut short.
+    docs = spark.sql("SELECT string(col) AS text FROM explode(array(X'6869FF206869', X'8068', X'68C3A9A9E282'))")
+    found = tuples(tokenizer.encode(docs, verify=True), "round_trip", "token_ids")
+    assert [restored for restored, _ in found] == [True] * 3
+    assert {tokenizer.byte_ids[value] for value in b"\xff\x80\xa9\xe2\x82"} <= {one for _, ids in found for one in ids}
