@@ -25,6 +25,7 @@ from tallywatt.llm.support.hashing import combine, mix, sliding
 from tallywatt.llm.support.parcels import at_targets
 from tallywatt.llm.support.tasks import SLICE_BYTES, Columns, with_results
 from tallywatt.llm.support.texts import Texts
+from tallywatt.session import checkpointed
 
 _FEATURE_BITS = 20
 _BIAS = 1 << _FEATURE_BITS
@@ -87,7 +88,8 @@ class QualityClassifier:
         nothing to learn from scores every text 0.5. Partitioning and row order don't change the model.
         """
         usable = labels.select("doc_id", F.col(label).cast("int").alias("label")).where("label IN (0, 1)").distinct()
-        sample = usable.orderBy(F.xxhash64("doc_id"), "label").limit(sample_rows)
+        usable = usable.join(docs.select("doc_id"), "doc_id", "left_semi")
+        sample = checkpointed(usable.orderBy(F.xxhash64("doc_id"), "label").limit(sample_rows))
         shard = F.pmod(F.xxhash64("doc_id"), F.lit(parts_for(sample.count(), _SHARD_ROWS))).alias("target")
         examples = docs.select("doc_id", text()).join(F.broadcast(sample), "doc_id")
         examples = examples.select(shard, F.xxhash64("text", "doc_id", "label").alias("turn"), "text", "label")

@@ -1,8 +1,14 @@
 """The quality classifier. The poor texts are made up for the tests."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallywatt.llm import quality
 from tallywatt.llm.quality import Ftrl, QualityClassifier
 from tests.llm.corpora import assert_passes_columns_on, documents, odd_rows, prose, with_clashing_columns, words
 from tests.support import frame, tuples
@@ -36,6 +42,41 @@ def test_updates_approach_the_share_of_positive_labels_and_leave_weak_features_a
     assert np.flatnonzero(weights).tolist() == [0]
 
 
+def plain_ftrl(examples, labels, epochs, alpha, beta, l1, l2):
+    """The proximal algorithm of McMahan et al. (2013), one coordinate at a time."""
+    z, n = Counter(), Counter()
+
+    def weight(i):
+        return 0 if abs(z[i]) <= l1 else (math.copysign(l1, z[i]) - z[i]) / ((beta + math.sqrt(n[i])) / alpha + l2)
+
+    for example, label in list(zip(examples, labels, strict=True)) * epochs:
+        error = 1 / (1 + math.exp(-sum(weight(i) * x for i, x in example.items()))) - label
+        for i, x in example.items():
+            z[i] += error * x - (math.sqrt(n[i] + (error * x) ** 2) - math.sqrt(n[i])) / alpha * weight(i)
+            n[i] += (error * x) ** 2
+    return [weight(i) for i in range(30)]
+
+
+def test_updates_equal_the_plain_algorithm():
+    dice, optimizer = random.Random(0), Ftrl(alpha=0.3, epochs=20)
+    examples = [{feature: dice.random() for feature in dice.sample(range(30), 4)} for _ in range(200)]
+    labels = [int(dice.random() < min(example) / 15) for example in examples]
+    weights = optimizer.fit([(np.array([*each]), np.array([*each.values()])) for each in examples], labels)
+    assert weights[:30] == pytest.approx(plain_ftrl(examples, labels, **optimizer._asdict()), abs=1e-9)
+
+
+def test_scores_are_plain_dot_products_and_labels_without_a_document_take_no_place_in_the_sample(spark):
+    texts = [f"{prose(number, 5)} {('junk', 'fine')[number % 2]}" for number in range(20)]
+    docs, labels = documents(spark, enumerate(texts)), frame(spark, LABELS, [(n, n % 2) for n in range(50_000)])
+    model = QualityClassifier.train(docs, labels, sample_rows=20)
+
+    weights = Counter(dict(zip(model.features.tolist(), model.weights.tolist(), strict=True)))
+    for number, score in tuples(model.score(docs), "doc_id", "score"):
+        features, values, _ = quality._vectors(pa.array([texts[number]]), model.order)
+        margin = sum(weights[feature] * value for feature, value in zip(features.tolist(), values, strict=True))
+        assert score == pytest.approx(1 / (1 + math.exp(-margin)), rel=1e-4) and round(score) == number % 2
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     labels = [(1, 0), (2, 0), (4, 1), (4, 1), (5, 0), (5, 1), (6, None), (None, 1), (8, 1), (77, 0)]
