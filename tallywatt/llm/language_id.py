@@ -7,6 +7,8 @@ over the languages, and a document's is the mean over all its bytes. Scoring nee
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -16,44 +18,53 @@ from pyspark.sql import functions as F
 
 from tallywatt.llm.recurrent import PADDING, Network
 from tallywatt.llm.support.arrays import offsets_of, owners_of, ranges
-from tallywatt.llm.support.columns import text
-from tallywatt.llm.support.tasks import Columns, with_results
+from tallywatt.llm.support.columns import parts_for, text
+from tallywatt.llm.support.scratch import Scratch
+from tallywatt.llm.support.tasks import Columns, map_slices, with_results
 from tallywatt.llm.support.texts import Texts
 
 UNDETERMINED = "und"
 MOST_LANGUAGES = 256
 
-_SEGMENT_BYTES = 128
-_EXCERPT_BYTES = 1024
-_TRAINING_BATCH = 48
-_SCORING_BATCH = 512
+_TRAINING_BATCH = 128
+_LEAST_STEPS = 120
+_SCORING_BYTES = 1 << 16
 _LEARNING_RATE = 0.04
 _LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A trained network, and the languages that its classes stand for."""
+    """A trained network, the languages of its classes, and the bytes after which its state starts afresh."""
 
     languages: tuple[str, ...]
     network: Network
+    segment_bytes: int
 
     @classmethod
-    def train(cls, docs: DataFrame, sample_rows: int = 20_000, hidden: int = 8, steps: int = 120) -> Self:
-        """Learn from ``text`` and ``lang``, on a kilobyte each of at most ``sample_rows`` rows, even across languages.
-
-        Rows without a language or a letter are ignored, and if no other is left every text will be undetermined.
-        The sample goes by a hash of the text, so ids, partitioning and row order don't change the model.
+    def train(
+        cls, docs: DataFrame, sample_rows: int = 2000, hidden: int = 8, epochs: int = 1, segment_bytes: int = 128
+    ) -> Self:
+        """Learn from ``text`` and ``lang`` of at most ``sample_rows`` rows, even across languages.
+
+        An epoch passes over every byte of those texts, which arrive as a stream of segments; a small sample gets more
+        epochs. Rows without a language or a letter are ignored, and if no other is left every text will be
+        undetermined. More than ``MOST_LANGUAGES`` raise ``ValueError``. Sample and order go by hashes of the texts, so
+        ids, repeated rows, partitioning and row order don't change the model.
         """
         labelled = docs.select(F.col("lang").cast("string"), text()).where(F.col("lang").isNotNull())
         sample = _sample(labelled.where(F.col("text").rlike(_LETTER)), sample_rows)
-        languages, counts = np.unique(sample["lang"].to_numpy(), return_counts=True)
-        generator = np.random.default_rng(0)
-        network = Network.random(hidden, max(len(languages), 1), generator)
-        if len(languages) > 1:
-            rates = np.linspace(_LEARNING_RATE, _LEARNING_RATE / 10, steps).tolist()
-            network = network.trained(_batches(Texts.of(sample["excerpt"]), counts, generator), rates)
-        return cls(tuple(languages), network)
+        with Scratch(docs.sparkSession) as scratch:
+            cut = partial(_cut, segment_bytes)
+            segments = scratch.table(map_slices(sample, cut, "segment binary, lang string, draw double, start long"))
+            counts = dict(sorted(segments.groupBy("lang").count().collect()))
+            network = Network.random(hidden, max(len(counts), 1), np.random.default_rng(0))
+            if len(counts) > 1:
+                epochs = max(epochs, parts_for(_LEAST_STEPS * _TRAINING_BATCH, sum(counts.values())))
+                steps = parts_for(epochs * sum(counts.values()), _TRAINING_BATCH)
+                rates = np.linspace(_LEARNING_RATE, _LEARNING_RATE / 10, steps).tolist()
+                network = network.trained(_batches(segments, list(counts), epochs, segment_bytes), rates)
+        return cls(tuple(counts), network, segment_bytes)
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred``, its probability ``score``, and ``byte_langs``: for each byte, its language's index.
@@ -66,14 +77,12 @@ class LanguageIdentifier:
         return with_results(docs, [text(), is_determined], self._label, results, slice_bytes=2 << 20)
 
     def _label(self, column: pa.Array, determined: pa.Array) -> Columns:
-        texts = Texts.of(column)
-        segments = -(-texts.sizes // _SEGMENT_BYTES)
-        owners = owners_of(segments)
-        starts = texts.offsets[owners] + _SEGMENT_BYTES * ranges(0, segments)
+        texts, together = Texts.of(column), parts_for(_SCORING_BYTES, self.segment_bytes)
+        owners, starts = _segment_starts(texts, self.segment_bytes)
         pooled, labels = np.zeros((len(texts), len(self.network.bias))), [b""]
-        for first in range(0, len(owners), _SCORING_BATCH):
-            batch = slice(first, first + _SCORING_BATCH)
-            sequences = _segments(texts, owners[batch], starts[batch])
+        for first in range(0, len(owners), together):
+            batch = slice(first, first + together)
+            sequences = _segments(texts, owners[batch], starts[batch], self.segment_bytes)
             is_real = sequences != PADDING
             probabilities = self.network.probabilities(sequences) * is_real
             np.add.at(pooled, owners[batch], probabilities.sum(axis=1).T)
@@ -86,33 +95,48 @@ class LanguageIdentifier:
         return names, scores, pa.Array.from_buffers(pa.large_binary(), len(texts), buffers)
 
 
-def _sample(labelled: DataFrame, sample_rows: int) -> pa.Table:
-    """Excerpts from anywhere in the sampled texts, sorted by language."""
+def _sample(labelled: DataFrame, sample_rows: int) -> DataFrame:
+    """The distinct whole texts with the lowest ``draw`` in each language."""
     counts = dict(labelled.groupBy("lang").count().head(MOST_LANGUAGES + 1))
     if len(counts) > min(MOST_LANGUAGES, sample_rows):
         raise ValueError(f"There are more than {min(MOST_LANGUAGES, sample_rows)} languages")
     quota = sample_rows // max(len(counts), 1)
     shares = F.create_map(*(F.lit(part) for lang, count in counts.items() for part in (lang, (2 * quota + 32) / count)))
     shares = shares.cast("map<string, double>")
-    start = F.pmod(F.hash("text"), F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))) + 1
-    excerpt = F.substring(F.col("text").cast("binary"), start, _EXCERPT_BYTES)
-    drawn = labelled.select("lang", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"), excerpt.alias("excerpt"))
+    drawn = labelled.select("text", "lang", (F.xxhash64("text") / 2.0**64 + 0.5).alias("draw"))
     # Thinning by the draw first leaves the window about twice the quota of each language.
     thinned = drawn.where(F.col("draw") <= shares[F.col("lang")]).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = thinned.withColumn("place", place).where(F.col("place") <= quota).toArrow()
-    return sample.sort_by([("lang", "ascending"), ("place", "ascending")])
+    return thinned.withColumn("place", place).where(F.col("place") <= quota).drop("place")
+
+
+def _cut(segment_bytes: int, column: pa.Array, languages: pa.Array, draws: pa.Array) -> list[Columns]:
+    texts = Texts.of(column)
+    owners, starts = _segment_starts(texts, segment_bytes)
+    segments = texts.spans(starts, np.minimum(starts + segment_bytes, texts.ends[owners])).strings()
+    return [(segments, languages.take(owners), draws.take(owners), starts - texts.offsets[owners])]
+
+
+def _batches(
+    segments: DataFrame, languages: list[str], epochs: int, segment_bytes: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Every segment once in each epoch, shuffled by Spark and fetched one partition at a time."""
+    repeated = segments.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
+    in_turn = repeated.orderBy("epoch", F.xxhash64("epoch", "lang", "draw", "start")).select("segment", "lang")
+    for rows in batched(in_turn.toLocalIterator(prefetchPartitions=True), _TRAINING_BATCH):
+        texts = Texts.of(pa.array([segment for segment, _ in rows]))
+        sequences = _segments(texts, np.arange(len(rows)), texts.offsets[:-1], segment_bytes)
+        yield sequences, np.array([languages.index(lang) for _, lang in rows])
 
 
-def _batches(texts: Texts, counts: np.ndarray, generator: np.random.Generator) -> Iterator[tuple[np.ndarray, ...]]:
-    while True:
-        labels = generator.integers(len(counts), size=_TRAINING_BATCH)
-        rows = offsets_of(counts)[labels] + generator.integers(counts[labels])
-        starts = texts.offsets[rows] + generator.integers(np.maximum(texts.sizes[rows] - _SEGMENT_BYTES, 0) + 1)
-        yield _segments(texts, rows, starts), labels
+def _segment_starts(texts: Texts, segment_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each segment, the number of its text and the position of its first byte."""
+    segments = -(-texts.sizes // segment_bytes)
+    owners = owners_of(segments)
+    return owners, texts.offsets[owners] + segment_bytes * ranges(0, segments)
 
 
-def _segments(texts: Texts, owners: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    positions = starts + np.arange(_SEGMENT_BYTES)[:, None]
+def _segments(texts: Texts, owners: np.ndarray, starts: np.ndarray, segment_bytes: int) -> np.ndarray:
+    positions = starts + np.arange(segment_bytes)[:, None]
     is_real = positions < texts.offsets[owners + 1] - 1
     return np.where(is_real, texts.data.take(positions, mode="clip"), np.intp(PADDING))

@@ -71,7 +71,7 @@ class Network(NamedTuple):
         """After one Adam step, with a clipped gradient, for each batch of sequences and labels."""
         network = self._make(map(np.copy, self))
         means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-        for step, (rate, batch) in enumerate(zip(rates, batches, strict=False), 1):
+        for step, (batch, rate) in enumerate(zip(batches, rates, strict=True), 1):
             gradient = network.gradient(*batch)
             length = np.sqrt(sum(np.square(part).sum() for part in gradient))
             for weights, slope, mean, square in zip(network, gradient, means, squares, strict=True):

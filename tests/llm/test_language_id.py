@@ -1,5 +1,7 @@
 """The recurrent network, and identifying languages with it. The languages are made up for the tests."""
 
+from itertools import batched
+
 import numpy as np
 import pytest
 
@@ -46,6 +48,42 @@ def test_backpropagation_matches_finite_differences():
         assert loss() - before == pytest.approx((slope * step).sum(), rel=1e-3)
 
 
+def plain_probabilities(network, data):
+    """Each byte's distribution, from a gated recurrent unit that reads one byte at a time."""
+
+    def softsign(values):
+        return values / (1 + abs(values))
+
+    def states(direction, symbols):
+        state = np.zeros(network.recurrence.shape[-1])
+        for symbol in symbols:
+            own, recalled = network.embedding[direction, :, symbol], state @ network.recurrence[direction]
+            update, reset = (1 + softsign(own[:2] + recalled[:2])) / 2
+            state = (1 - update) * state + update * softsign(own[2] + reset * recalled[2])
+            yield state
+
+    for forward, backward in zip(states(0, data), [*states(1, data[::-1])][::-1], strict=True):
+        odds = np.exp(network.readout[0] @ forward + network.readout[1] @ backward + network.bias[:, 0])
+        yield odds / odds.sum()
+
+
+def test_labels_and_pooled_scores_equal_a_plain_network(spark, identifier):
+    texts = ["b", sample("wide", 1, 3) + sample("up", 1, 5), sample("down", 2, 70) + sample("wide", 2, 30)]
+    for row in identifier.predict(documents(spark, enumerate(texts))).collect():
+        segments = batched(row.text.encode(), identifier.segment_bytes)
+        plain = np.array([each for segment in segments for each in plain_probabilities(identifier.network, segment)])
+        assert list(row.byte_langs) == plain.argmax(axis=1).tolist()
+        assert row.lang_pred == identifier.languages[plain.mean(axis=0).argmax()]
+        assert row.score == pytest.approx(plain.mean(axis=0).max(), rel=1e-4)
+
+
+def test_the_ends_of_long_texts_are_learnt_from(spark):
+    rows = [("12 " * 700 + sample(lang, seed, 400), lang) for lang in SYLLABLES for seed in range(3)]
+    identifier = LanguageIdentifier.train(frame(spark, LABELLED, rows), segment_bytes=32)
+    found = identifier.predict(frame(spark, LABELLED, [(sample(lang, 99), lang) for lang in SYLLABLES]))
+    assert tuples(found, "lang", "lang_pred") == [(lang, lang) for lang in SYLLABLES]
+
+
 def test_padding_changes_nothing():
     network = Network.random(4, 3, np.random.default_rng(1))
     padded = network.probabilities(np.array([[5], [6], [PADDING], [PADDING]]))
@@ -69,7 +107,7 @@ def test_every_byte_is_labelled_and_counts(spark, identifier):
 
 def test_row_order_and_partitioning_leave_the_model_alone(spark, training):
     tables = frame(spark, LABELLED, training), frame(spark, LABELLED, training[::-1] * 2).repartition(5)
-    one, other = (LanguageIdentifier.train(table, sample_rows=30, steps=2).network for table in tables)
+    one, other = (LanguageIdentifier.train(table, sample_rows=30, segment_bytes=16).network for table in tables)
     assert all(map(np.array_equal, one, other))
 
 
