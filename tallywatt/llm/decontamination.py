@@ -63,16 +63,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return docs.join(found, _text_key() == F.col(matches), "left_anti")
 
 
-def with_remnants(benchmark: DataFrame, least_words: int = 8) -> DataFrame:
-    """The items and, under the same ids, what dropping shared lines can leave of them in a document.
+def drop_once_contaminated(docs: DataFrame, originals: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
+    """Like :func:`drop_contaminated`, but a document also goes if its text among the ``originals`` held an item.
 
-    That is any one of an item's lines, or its first and last, which run into the document's own text. A remnant of
-    fewer than ``least_words`` words could occur by chance and is left out.
+    Cleaning can take the lines of a much-copied item out and leave its beginning and end. Where several originals
+    share an id, that counts only if each holds an item. A document with a null id or no original goes by its own text.
     """
-    lines = F.split(text(), "\n")
-    remnants = F.array_append(lines, F.concat_ws("\n", lines[0], F.element_at(lines, -1)))
-    telling = F.filter(remnants, lambda one: (F.size(lines) > 1) & (F.regexp_count(one, F.lit(r"\S+")) >= least_words))
-    return benchmark.select("item_id", F.explode(F.array_append(telling, text())).alias("text"))
+    texts, own_id = originals.select("doc_id", "text"), unused_name(docs, "original_id")
+    leaked = texts.select("doc_id").subtract(drop_contaminated(texts, benchmark, **options).select("doc_id"))
+    unleaked = docs.join(stored(leaked).toDF(own_id), F.col("doc_id") == F.col(own_id), "left_anti")
+    return drop_contaminated(unleaked, benchmark, **options)
 
 
 @dataclass(frozen=True)

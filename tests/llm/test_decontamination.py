@@ -2,7 +2,7 @@
 
 from unittest import mock
 
-from tallywatt.llm.decontamination import drop_contaminated, find_contamination, with_remnants
+from tallywatt.llm.decontamination import drop_contaminated, drop_once_contaminated, find_contamination
 from tallywatt.llm.line_dedup import drop_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpora import (
@@ -39,13 +39,16 @@ def test_items_of_every_size_are_found_whole_cut_and_scattered_in_long_documents
     assert {row.doc_id for row in drop_contaminated(docs, benchmark, index_bytes=2000).collect()} == clean
 
 
-def test_an_item_that_lost_its_inner_lines_is_found_by_its_remnants(spark):
+def test_an_item_that_lost_its_inner_lines_is_found_in_the_original_and_one_shared_line_is_harmless(spark):
     item = "\n".join(prose(seed, count) for seed, count in enumerate([5, 30, 4]))
     rows = [(number, f"{number} {item} {number}") for number in range(10)] + [(10, prose(0, 5))]
+    instruction = prose(3, 12)
+    rows += [(11, f"{instruction}\n{prose(4, 40)}"), (12, prose(5, 9)), (12, prose(6, 9)), (None, prose(7, 9))]
     docs = drop_repeated_lines(documents(spark, rows)).checkpoint()
-    benchmark = frame(spark, BENCHMARK, [(1, item), (2, None)])
-    assert drop_contaminated(docs, benchmark).count() == 11
-    assert tuples(drop_contaminated(docs, with_remnants(benchmark)), "doc_id") == [(10,)]
+    benchmark = frame(spark, BENCHMARK, enumerate([item, None, f"{instruction}\n{prose(8, 30)}", prose(5, 9)]))
+    assert drop_contaminated(docs, benchmark).count() == 14
+    kept = drop_once_contaminated(docs, documents(spark, rows), benchmark)
+    assert tuples(kept, "doc_id", "text") == in_order([rows[10], rows[11], rows[13], rows[14]])
 
 
 def test_odd_rows_and_clashing_columns(spark):
