@@ -1,15 +1,15 @@
 """From raw documents to token ids: drop poor texts, shared lines, near copies and benchmark leaks, then encode.
 
 A stage takes the session, what the stage before it kept, and the folder with the tables ``documents``, ``labels``
-and ``benchmark``. All but the last return the columns they were given. Nulls, repeated rows and empty tables are
-treated as :mod:`tallywatt.llm` describes.
+and ``benchmark``. All but the last return the columns they were given, whatever their names. Every stage works on
+whole texts, however long, takes a null text as an empty one, and makes an empty table of an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatt.llm import queries
-from tallywatt.llm.decontamination import drop_contaminated, with_remnants
+from tallywatt.llm.decontamination import drop_once_contaminated
 from tallywatt.llm.line_dedup import drop_repeated_lines
 from tallywatt.llm.near_dedup import drop_near_duplicates
 from tallywatt.llm.support.columns import unused_name
@@ -17,7 +17,10 @@ from tallywatt.llm.support.scratch import Scratch, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier of the folder's labelled documents rejects. Without labels, nothing is dropped."""
+    """Drop what the classifier of the folder's labelled documents rejects. Without labels, nothing is dropped.
+
+    A score exactly at the threshold passes. Wordless texts all get one score, and repeated rows stay or go together.
+    """
     score = unused_name(docs, "score")
     scored = queries.quality_classifier(spark, sf_dir).score(docs, score)
     return scored.where(F.col(score) >= queries.LEAST_QUALITY).drop(score)
@@ -27,6 +30,7 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Keep only the first occurrence of a line that ten documents share, and bring ``n_chars`` up to date.
 
     A document that this leaves blank goes. One that loses no line stays as it is, even if it is null or empty.
+    Repeated rows count as one document, and each gets its result.
     """
     others = {name: f"other_{position}" for position, name in enumerate(docs.columns) if name not in ("doc_id", "text")}
     marked = docs.toDF(*(others.get(name, name) for name in docs.columns)).withColumn("had_text", F.isnotnull("text"))
@@ -41,17 +45,27 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and every document without words."""
+    """Keep the document with the smallest id of each group of near copies, and every document without words.
+
+    Repeated rows are copies too, so one of them stays. A null id is the largest.
+    """
     return drop_near_duplicates(docs, threshold=0.8)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold four fifths of a benchmark item, or of what the line stage leaves of one."""
-    return drop_contaminated(docs, with_remnants(queries.read(spark, sf_dir, "benchmark")))
+    """Drop the documents that hold four fifths of a whole benchmark item, or did before they lost any lines.
+
+    Null and wordless texts hold none. Repeated rows stay or go together.
+    """
+    originals, benchmark = (queries.read(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return drop_once_contaminated(docs, originals, benchmark)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``token_ids`` and whether they decode to the text. A null or empty text has none."""
+    """``doc_id``, ``n_tokens``, ``token_ids`` and whether they decode to the text. A null or empty text has none.
+
+    Each repeated row is encoded, invalid UTF-8 is spelt in bytes, and other columns are left out.
+    """
     encoded = queries.tokenizer().encode(docs.select("doc_id", "text"), verify=True)
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "round_trip")
 
