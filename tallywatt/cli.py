@@ -21,7 +21,7 @@ from tallywatt.jobs.gap_fill import import_fast_feed
 from tallywatt.jobs.migration import dump_tables, load_dump, reconcile_bills
 from tallywatt.jobs.refresh import refresh_daily_bills
 from tallywatt.jobs.retirement import retire_overtaken
-from tallywatt.jobs.supplier_import import DEFAULT_OPTIONS, ImportOptions, import_supplier_feed
+from tallywatt.jobs.supplier_import import DEFAULT_OPTIONS, ImportOptions, import_price_data, import_supplier_feed
 from tallywatt.jobs.upgrade import upgrade_rate_table
 from tallywatt.jobs.usage import price_history, retry_unpriced, stored_price_book
 from tallywatt.jobs.views import publish_views, summarise_views
@@ -169,12 +169,18 @@ def _import_fast_feed(spark: SparkSession, args: Arguments) -> None:
 
 def _retire_overtaken(spark: SparkSession, args: Arguments) -> None:
     """Archive the provisional readings that settled ones have covered, and correct the daily bills."""
-    _deliver(retire_overtaken(_store(spark, args), args.zone).where("retired"), args)
+    _deliver(retire_overtaken(_store(spark, args)).where("retired"), args)
+
+
+def _import_prices(spark: SparkSession, args: Arguments) -> None:
+    """Import all landed accounts, rates and promotions, and no readings."""
+    options = ImportOptions(promotions=args.promotions, offpeak_threshold=args.offpeak_threshold)
+    import_price_data(_store(spark, args), _input(spark, args), options.price_sources, options)
 
 
 def _rebill(spark: SparkSession, args: Arguments) -> None:
     """Apply changed agreements, rates and promotions to the stored history, and list the adjustments."""
-    _deliver(rebill_history(_store(spark, args), args.night, args.zone), args)
+    _deliver(rebill_history(_store(spark, args), args.night), args)
 
 
 def _dump(spark: SparkSession, args: Arguments) -> None:
@@ -269,8 +275,9 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "retry-unpriced": (_retry_unpriced, (*_STORE, "--night")),
     "import-supplier": (_import_supplier, _IMPORT),
     "import-fast-feed": (_import_fast_feed, (*_STORE, *_INPUT, "--night", "--now")),
-    "retire-overtaken": (_retire_overtaken, (*_STORE, "--zone", *_OUTPUT)),
-    "rebill": (_rebill, (*_STORE, "--night", "--zone", *_OUTPUT)),
+    "retire-overtaken": (_retire_overtaken, (*_STORE, *_OUTPUT)),
+    "import-prices": (_import_prices, (*_STORE, *_INPUT, "--promotions", "--offpeak-threshold")),
+    "rebill": (_rebill, (*_STORE, "--night", *_OUTPUT)),
     "dump": (_dump, (*_STORE, "--dump")),
     "migrate": (_migrate, (*_STORE, "--dump", "--confirm", "--zone", *_OUTPUT)),
     "archive": (_archive, ("--archive", *_INPUT, "--relist", "--buckets")),

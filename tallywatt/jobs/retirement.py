@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatt.functions.clock import BILLING_ZONE, DAY
-from tallywatt.jobs.daily_bills import publish_daily_bills
+from tallywatt.functions.clock import DAY
+from tallywatt.jobs.daily_bills import reissue_daily_bills
 from tallywatt.jobs.stored_days import StoredDays
 from tallywatt.operators.intervals import with_covered_seconds
 from tallywatt.schemas import PENCE, PROVISIONAL, READING_KEY, SETTLED, SUPPLY
@@ -12,7 +12,7 @@ from tallywatt.session import checkpointed
 from tallywatt.sources.store import RETIRED_USAGE, USAGE, Store
 
 
-def retire_overtaken(store: Store, zone: str = BILLING_ZONE) -> DataFrame:
+def retire_overtaken(store: Store) -> DataFrame:
     """Move each provisional row whose whole interval has settled to the archive, and correct the daily bills.
 
     A row that is only partly covered stays, since the rest of its energy is billed nowhere else. Rows are archived
@@ -24,7 +24,7 @@ def retire_overtaken(store: Store, zone: str = BILLING_ZONE) -> DataFrame:
     retired = judged.where("retired")
     store[RETIRED_USAGE].upsert(retired)
     store[USAGE].upsert(store[USAGE].read(partitions=()), removing=retired)
-    publish_daily_bills(store, zone)
+    reissue_daily_bills(store)
     credit = f"CAST(nvl(IF(retired, reduced_price_inc_vat, 0), 0) AS {PENCE}) AS credit_pence"
     return judged.selectExpr(*READING_KEY, "consumption", "covered_seconds", "retired", credit)
 

@@ -124,7 +124,7 @@ def maintain_daily_bills(
     )
 
     def step(batch: DataFrame) -> None:
-        usage = current_book().price_settled(latest_settled(batch))
+        usage = current_book().for_accounts_of(batch).price_settled(latest_settled(batch))
         bills.absorb(store, bill_lines(usage, zone, keep=["ingest_seq"]))
 
     return for_each_batch(of_fuel(delivered, ELECTRICITY), store, SETTLED_DAILY_BILLS.name, step, every)

@@ -16,6 +16,8 @@ from tallywatt.jobs.supplier_import import ImportOptions, import_supplier_feed
 from tallywatt.jobs.upgrade import PRICE_WITHOUT_REGISTERS, upgrade_rate_table
 from tallywatt.jobs.usage import price_history
 from tallywatt.jobs.views import publish_views
+from tallywatt.plans.imports import run_scheduled_imports
+from tallywatt.plans.pricing import supply_status
 from tallywatt.schemas import NO_END
 from tallywatt.sources import store as layouts
 from tallywatt.sources.folder import DataFolder
@@ -166,6 +168,38 @@ def test_a_run_reads_only_new_files_and_writes_only_the_days_that_change(spark,
     assert written == dict.fromkeys(written, set()) | {"usage": {new_day // DAY}, "daily_bills": {new_day // DAY}}
 
 
+def test_three_scheduled_runs_worked_by_hand(spark, tmp_path):
+    rates = [rate(20, DUAL, rate_type="day")]
+    tables = write_tables(tmp_path, agreements=[agreement(DUAL)], unit_rates=rates, meter_readings=[reading(NOON)])
+    two_half_hours = {"data": [[NOON + 1800, 2], [NOON + HOUR, 2]]}
+    landed_before_each_run = [
+        {"fast_feed_docs": [document(1, two_half_hours, endpoint="readings", **SUPPLY)]},
+        {
+            "rate_pages": [rate_page(1, "day", 8, NOON)],
+            "consumption_pages": [consumption_page(5, 1, (NOON + 1800, NOON + HOUR), kwh=3)],
+        },
+        {"consumption_pages": [consumption_page(4, 1, (NOON + 1800, NOON + HOUR), (NOON + DAY, NOON + DAY + 1800))]},
+    ]
+
+    def runs():
+        for day, landed in enumerate(landed_before_each_run):
+            for source in ("account_docs", "cheap_slot_docs", "rate_pages", "consumption_pages", "fast_feed_docs"):
+                write_json(tmp_path / f"{source}.json" / f"arrived=2025-01-1{day}" / "1.json", landed.get(source, []))
+            yield NOW + day * DAY, DataFolder(spark, str(tmp_path), "json")
+
+    # The new rate of 8p is off-peak and applies only to what is imported after it. The older page changes nothing.
+    assert tuples(run_scheduled_imports(spark, tables, runs()).drop("account_id")) == [
+        (NOW, "2025-01-09", 5, 0, Decimal("1.05"), 4, Decimal("0.21")),
+        (NOW + DAY, "2025-01-09", 6, 3, Decimal("0.87"), 2, Decimal("1.05")),
+        (NOW + 2 * DAY, "2025-01-10", 1, 1, Decimal("0.08"), 0, None),
+    ]
+
+
+def test_prices_can_be_imported_without_readings(store, landing):
+    main(["import-prices", "--store", store.path, "--input", landing.path, "--input-format=json", "--promotions"])
+    assert [store[layout].read().count() for layout in (TARIFF, PRICE, REDUCED_RATES, USAGE)] == [1, 2, 1, 0]
+
+
 def test_pages_beyond_an_earlier_limit_are_read_once_it_is_lifted(store, landing):
     import_supplier_feed(store, landing, ImportOptions(page_limit=1))
     assert store[UNPRICED_READINGS].read().isEmpty()
@@ -353,3 +387,21 @@ def test_queries_take_the_time_the_zone_and_the_period_from_the_command_line(spa
     assert tuples(answer("resample"), "period", "interval_end") == [("PT30M", NOON + 1800)]
     daily = answer("query", "readings.usage_by_period", "--period=P1D", "--zone=Asia/Tokyo")
     assert tuples(daily, "interval_end") == [(NOW,)]
+
+
+def test_a_status_counts_what_arrived_before_its_time_in_the_month_of_its_zone(spark, tmp_path):
+    midnight = at("2025-05-01")
+    now, earlier = midnight + 2 * HOUR, moment(midnight + HOUR)
+    readings = [
+        reading(midnight - 1800, 1, seq=1, received_at=earlier),
+        reading(midnight, 2, seq=2, received_at=earlier, meter="fast-feed"),
+        reading(midnight, 7, seq=3, received_at=moment(now)),
+    ]
+    tables = write_tables(tmp_path, agreements=[agreement()], unit_rates=[rate(20)], meter_readings=readings)
+
+    def status(*asked):
+        return tuples(supply_status(spark, tables, *asked), "fill_from", "month_pence", "provisional_pence")
+
+    assert status(now, "UTC") == [("2025-05-01T00:00:00", 42, 42)]
+    assert status(now, "Europe/London") == [("2025-05-01T01:00:00", 63, 42)]
+    assert status(now + 1, "UTC") == [("2025-05-01T00:30:00", 147, 0)]

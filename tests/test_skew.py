@@ -1,5 +1,6 @@
 """Hot accounts are found by one sketch of the raw keys, and spread in proportion to their share."""
 
+import math
 import re
 from collections import Counter
 from unittest import mock
@@ -8,8 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywatt.operators import skew
+from tallywatt.operators.readings import latest_settled
+from tallywatt.operators.tariffs import assign_tariff
 from tallywatt.plans import billing, billing_sql, pricing, pricing_sql
-from tests.support import assert_matches_sql, physical_plan, tuples, without_broadcasts
+from tallywatt.sources.folder import DataFolder
+from tests.support import assert_matches_sql, physical_plan, query, tuples, without_broadcasts
 
 
 def portfolio(spark):
@@ -38,7 +42,7 @@ def test_hot_keys_are_counted_exactly_and_even_or_empty_tables_have_none(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "sql"),
+    ("ready_made", "sql"),
     [
         (billing.billing_day, billing_sql.BILLING_DAY),
         (pricing.price_provisional_readings, pricing_sql.PRICE_PROVISIONAL_READINGS),
@@ -47,15 +51,32 @@ def test_hot_keys_are_counted_exactly_and_even_or_empty_tables_have_none(spark):
     ],
     ids=["bills", "provisional", "electricity", "gas"],
 )
-def test_without_broadcasts_a_query_sketches_once_and_only_a_raw_scan(spark, awkward_tables, query, sql):
+def test_without_broadcasts_a_query_sketches_once_and_only_a_raw_scan(spark, awkward_tables, ready_made, sql):
     with mock.patch.object(skew, "frequent_keys", wraps=skew.frequent_keys) as sketch:
-        assert_matches_sql(query(without_broadcasts(spark), awkward_tables), sql, awkward_tables)
+        assert_matches_sql(ready_made(without_broadcasts(spark), awkward_tables), sql, awkward_tables)
 
     (((rows, keys, _), _),) = sketch.call_args_list
     plan = physical_plan(rows.select(*keys))
     assert "Exchange" not in plan and re.search("ReadSchema: struct<account_id:bigint(,fuel:string)?>", plan)
 
 
+def test_the_versions_are_shuffled_once_and_the_largest_account_spreads_by_its_share(spark, medium_tables):
+    shares = "SELECT account_id, count(*) / sum(count(*)) OVER () FROM meter_readings GROUP BY 1 ORDER BY 2 DESC"
+    (landlord, share), session = query(medium_tables, shares)[0], without_broadcasts(spark)
+    session.conf.set("spark.sql.shuffle.partitions", "61")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    delivered = DataFolder(session, medium_tables).read("meter_readings")
+    agreements = DataFolder(session, medium_tables).read("agreements").where(F.col("account_id") == landlord)
+
+    held = assign_tariff(latest_settled(delivered), agreements, skew.SketchedSalting(delivered))
+
+    assert len(re.findall(r"Exchange hashpartitioning\(account_id\S+ fuel\S+ meter_point", physical_plan(held))) == 1
+    placed = held.select("account_id", "fuel", F.spark_partition_id()).toArrow().to_pydict().values()
+    tasks = Counter(task for *holder, task in zip(*placed, strict=True) if holder == [landlord, "electricity"])
+    # Some salts hash to the same partition.
+    assert 0.7 * 122 * share <= len(tasks) <= math.ceil(122 * share)
+
+
 def test_nothing_is_sketched_while_the_agreements_are_broadcast(spark, awkward_tables):
     with mock.patch.object(skew, "frequent_keys", side_effect=AssertionError("No join needs salts")):
         billing.billing_day(spark, awkward_tables)
