@@ -2,6 +2,10 @@
 
 Two Bloom filters record which line hashes were seen once and which twice. Only the lines that the second suspects
 are grouped by their text, which confirms the repeats exactly and picks each one's first occurrence.
+
+While the filter and the confirmed repeats are small enough to broadcast, which is up to 268 million lines by default,
+no text is shuffled: see :mod:`tallywatt.llm.line_scan`. Beyond that a broadcast filter would suspect everything. It
+then stays sharded, and the texts are dealt once into blocks, to which the shards' answers can be addressed.
 """
 
 import math
@@ -14,40 +18,24 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywatt.llm.support.arrays import number_distinct, owners_of, runs
+from tallywatt.llm.line_filters import BloomPair, line_keys
+from tallywatt.llm.line_scan import LINE_RESULTS, drop_lines_in_place
+from tallywatt.llm.support.arrays import number_distinct, owners_of
 from tallywatt.llm.support.blocks import BLOCK_BYTES, ROW_BYTES, Block, Blocks
 from tallywatt.llm.support.columns import text
-from tallywatt.llm.support.hashing import combine
-from tallywatt.llm.support.sketches import RepeatSketch
 from tallywatt.llm.support.tasks import Columns
-from tallywatt.llm.support.texts import WHITE_SPACE, Spans, Texts
-
-# With these, about one unique line in two hundred is suspected.
-_BITS_PER_LINE = 16
-_PROBES = 3
-
-
-class BloomPair(RepeatSketch):
-    """The once-seen and the twice-seen filter, which share their size and hash functions."""
-
-    @property
-    def cells(self) -> int:
-        return _BITS_PER_LINE * max(self.expected, 1)
+from tallywatt.llm.support.texts import Texts
 
-    def cells_of(self, hashes: np.ndarray) -> list[np.ndarray]:
-        return [combine(hashes, probe) % self.cells for probe in range(_PROBES)]
-
-    def merge(self, blocks: np.ndarray, cells: np.ndarray, hits: np.ndarray) -> np.ndarray:
-        once, twice = np.zeros((2, self.shard_cells), bool)
-        for start, size in zip(*runs(blocks), strict=True):
-            bits = cells[start : start + size]
-            twice[bits] |= once[bits] | (hits[start : start + size] > 1)
-            once[bits] = True
-        return twice
+BROADCAST_BYTES = 128 << 20
 
 
 def drop_repeated_lines(
-    docs: DataFrame, min_docs: int = 10, min_length: int = 1, keep_first: bool = False, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    min_docs: int = 10,
+    min_length: int = 1,
+    keep_first: bool = False,
+    block_bytes: int = BLOCK_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Replace ``text`` by the lines that stay, and add ``n_lines`` (before) and ``n_dropped``.
 
@@ -56,21 +44,25 @@ def drop_repeated_lines(
     points or more that ``min_docs`` documents have loses all its lines, except, with ``keep_first``, the first one
     in the document with the smallest id. Repeated rows count as one document and all get its result; different
     texts under one id tie in a fixed order. Other columns are passed on, and an empty table stays empty.
+    ``block_bytes`` and ``broadcast_bytes`` bound memory.
     """
     if min_docs < 2:
         raise ValueError("A repeated line is in two documents at least")
     size = F.octet_length(text())
     lines = size - F.octet_length(F.replace(text(), F.lit("\n"))) + 1
     total_size, total_lines = docs.agg(F.sum(size + ROW_BYTES), F.sum(lines)).first()
-    blocks, filters = Blocks(docs, total_size or 0, block_bytes), BloomPair(total_lines or 0)
+    in_place = drop_lines_in_place(docs, total_lines or 0, min_docs, min_length, keep_first, broadcast_bytes)
+    if in_place is not None:
+        return in_place
 
-    twice_seen = filters.build(blocks, lambda block: Texts.of(_keys(block.texts.lines())).hashes())
+    blocks, filters = Blocks(docs, total_size or 0, block_bytes), BloomPair(total_lines or 0)
+    twice_seen = filters.build(blocks, lambda block: Texts.of(line_keys(block.texts.lines())).hashes())
     suspects = blocks.visit(
-        partial(_suspects, filters), twice_seen, ddl="target long, key string, docs long, first_id long"
+        partial(_suspects, filters), twice_seen, ddl="target long, key binary, docs long, first_id long"
     )
-    confirmed = _confirmed(suspects.where(F.length("key") >= min_length), min_docs, lanes=math.isqrt(blocks.count))
-    results = "text string, n_lines long, n_dropped long"
-    return blocks.with_results(partial(_without_lines, keep_first), confirmed, results)
+    long_enough = suspects.where(f"length(string(key)) >= {min_length}")
+    confirmed = _confirmed(long_enough, min_docs, lanes=math.isqrt(blocks.count))
+    return blocks.with_results(partial(_without_lines, keep_first), confirmed, LINE_RESULTS)
 
 
 def _confirmed(suspects: DataFrame, min_docs: int, lanes: int) -> DataFrame:
@@ -88,14 +80,10 @@ def _confirmed(suspects: DataFrame, min_docs: int, lanes: int) -> DataFrame:
     return answered.select("target", "key", (report == F.col("first")).alias("is_first"))
 
 
-def _keys(lines: Spans) -> pa.Array:
-    return pc.ascii_lower(pc.ascii_trim(lines.strings(), WHITE_SPACE))
-
-
 def _suspects(filters: BloomPair, block: Block, twice_seen: pa.Table) -> Iterator[tuple[int, bytes, int, int]]:
     """One row for each suspected key of a block, with how many of its documents have it, and which first."""
     lines = block.texts.lines()
-    keys = _keys(lines).cast(pa.large_binary())
+    keys = line_keys(lines).cast(pa.large_binary())
     found = pa.table({"key": keys, "doc": owners_of(lines.counts)})
     found = found.take(filters.suspects(Texts.of(keys).hashes(), twice_seen))
     for row in found.group_by("key", False).aggregate([("doc", "count_distinct"), ("doc", "min")]).to_pylist():
@@ -104,7 +92,8 @@ def _suspects(filters: BloomPair, block: Block, twice_seen: pa.Table) -> Iterato
 
 def _without_lines(keep_first: bool, block: Block, confirmed: pa.Table) -> Columns:
     lines = block.texts.lines()
-    key_rows = pc.index_in(_keys(lines), confirmed["key"].cast(pa.large_string())).fill_null(-1).to_numpy()
+    keys, repeats = line_keys(lines).cast(pa.large_binary()), confirmed["key"].cast(pa.large_binary())
+    key_rows = pc.index_in(keys, repeats).fill_null(-1).to_numpy()
     stays = key_rows < 0
     if keep_first:
         repeated = np.flatnonzero(~stays)

@@ -2,10 +2,11 @@
 
 import random
 import re
+from functools import partial
 
 import pytest
 
-from tallywatt.llm.line_dedup import drop_repeated_lines
+from tallywatt.llm.line_dedup import BROADCAST_BYTES, drop_repeated_lines
 from tests.llm import brute_force
 from tests.llm.corpora import assert_passes_columns_on, documents, in_order, odd_rows, with_clashing_columns
 from tests.support import physical_plan, tuples
@@ -13,40 +14,59 @@ from tests.support import physical_plan, tuples
 RESULT = ("doc_id", "text", "n_lines", "n_dropped")
 
 
-def test_a_line_goes_from_the_tenth_document_on_however_it_is_padded(spark):
+@pytest.fixture(params=[BROADCAST_BYTES, 0], ids=["in place", "in blocks"])
+def drop_lines(request):
+    return partial(drop_repeated_lines, broadcast_bytes=request.param)
+
+
+def test_a_line_goes_from_the_tenth_document_on_however_it_is_padded(spark, drop_lines):
     rows = [(number, f"Nine\n own {number}\n\n\tMENU \r") for number in range(9)] + [(9, "menu\n" + "often\n" * 12)]
     expected = [(number, f"Nine\n own {number}\n", 4, 1) for number in range(9)] + [(9, "often\n" * 12, 14, 1)]
-    assert tuples(drop_repeated_lines(documents(spark, rows)), *RESULT) == expected
+    assert tuples(drop_lines(documents(spark, rows)), *RESULT) == expected
 
 
 @pytest.mark.parametrize("options", [{}, {"keep_first": True, "min_length": 3}])
-def test_many_blocks_agree_with_brute_force(spark, options):
+def test_many_blocks_agree_with_brute_force(spark, drop_lines, options):
     generator = random.Random(1)
     lines = ["hot line"] * 150 + ["".join(generator.choices("aAéÉ \t", k=4)) for _ in range(300)]
     rows = [(number, "\n".join(generator.choices(lines, k=5))) for number in generator.sample(range(999), 200)]
-    found = drop_repeated_lines(documents(spark, rows), min_docs=4, block_bytes=2000, **options)
+    found = drop_lines(documents(spark, rows), min_docs=4, block_bytes=2000, **options)
     assert tuples(found, *RESULT) == in_order(brute_force.line_dedup(rows, 4, **options))
 
 
 def test_the_reports_of_a_line_in_every_block_are_made_once_and_dealt_over_lanes(spark):
     rows = [(number, f"footer\nown {number}") for number in range(400)]
-    found = drop_repeated_lines(documents(spark, rows), keep_first=True, block_bytes=1000)
+    found = drop_repeated_lines(documents(spark, rows), keep_first=True, block_bytes=1000, broadcast_bytes=0)
     assert [row.doc_id for row in found.collect() if not row.n_dropped] == [0]
     executed = physical_plan(found).partition("Initial Plan")[0]
     assert len(re.findall(r"- Exchange hashpartitioning\(key#\d+, lane#", executed)) == 1
 
 
-def test_odd_rows_and_clashing_columns(spark):
-    found = drop_repeated_lines(with_clashing_columns(documents(spark, odd_rows())), min_docs=2, keep_first=True)
+@pytest.mark.parametrize(("broadcast_bytes", "moves_texts"), [(3200, False), (3199, True)])
+def test_texts_move_only_if_the_repeats_are_too_many_to_broadcast(spark, broadcast_bytes, moves_texts):
+    rows = [(number, f"shared {number % 100}\nown {number}") for number in range(200)] * 2
+    found = drop_repeated_lines(documents(spark, rows), min_docs=2, keep_first=True, broadcast_bytes=broadcast_bytes)
+    assert ("Exchange" in physical_plan(found)) == moves_texts
+    assert tuples(found, *RESULT) == in_order(brute_force.line_dedup(rows, 2, keep_first=True))
+
+
+def test_invalid_bytes_are_compared_as_they_are(spark, drop_lines):
+    # Corrupted for the test: the lines end in different stray bytes.
+    docs = spark.sql("SELECT pos AS doc_id, string(col) AS text FROM posexplode(array(X'61FF0A62FF', X'41FF0A62FE'))")
+    assert tuples(drop_lines(docs, min_docs=2).selectExpr("hex(text)")) == [("62FE",), ("62FF",)]
+
+
+def test_odd_rows_and_clashing_columns(spark, drop_lines):
+    found = drop_lines(with_clashing_columns(documents(spark, odd_rows())), min_docs=2, keep_first=True)
     assert tuples(found, *RESULT) == in_order(brute_force.line_dedup(odd_rows(), 2, keep_first=True))
     assert_passes_columns_on(found, "n_lines")
 
 
-def test_columns_of_any_kind_are_passed_on(spark):
+def test_columns_of_any_kind_are_passed_on(spark, drop_lines):
     others = "timestamp_seconds(7) AS at", "map('a', array(struct(timestamp_seconds(7), 1.5))) AS deep", "NULL AS void"
     docs = documents(spark, [(1, "a")]).selectExpr("*", *others)
-    assert drop_repeated_lines(docs).select(docs.columns).collect() == docs.collect()
+    assert drop_lines(docs).select(docs.columns).collect() == docs.collect()
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert tuples(drop_repeated_lines(documents(spark, [])), *RESULT) == []
+def test_an_empty_table_stays_empty(spark, drop_lines):
+    assert tuples(drop_lines(documents(spark, [])), *RESULT) == []
