@@ -61,7 +61,7 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each text loses when all occurrences of every repeated 400 bytes are removed."""
     cleaned = remove_repeated_bytes(_texts(spark, data_dir), length=400)
     spans = F.size("removed").cast("long").alias("n_spans")
-    return cleaned.select("doc_id", "n_bytes", "n_removed", spans, _digest("kept"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", spans, _digest("kept"), "removed")
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,10 +83,15 @@ def _repeated_spans(
         crowded = distinct.join(sizes.where(is_crowded), "anchor", "left_semi")
         crowded = scratch.table(crowded.selectExpr("data", "digest AS key", "copies"))
         scratch.release(distinct)
-        spans = spans.union(_repeated_spans(crowded, length, longer, shard_excerpts, scratch))
+        spans = spans.union(scratch.table(_merged(_repeated_spans(crowded, length, longer, shard_excerpts, scratch))))
     return excerpts.join(spans, "digest").selectExpr("key", "at + start AS start", "at + end AS end")
 
 
+def _merged(spans: DataFrame) -> DataFrame:
+    """One span for each excerpt. An excerpt is shorter than two windows, so any spans in it overlap."""
+    return spans.groupBy("key").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+
+
 def _anchor_windows(length: int, anchor_length: int, data: pa.Array, keys: pa.Array, copies: pa.Array) -> list[Columns]:
     """A window's anchor starts where the next few bytes hash lowest, and leftmost among equals."""
     texts = Texts.of(data)
@@ -119,7 +124,10 @@ def _cut_excerpts(data: pa.Array, keys: pa.Array, copies: pa.Array, places: pa.L
 def _search_shards(
     length: int, anchors: pa.Array, data: pa.Array, digests: pa.Array, copies: pa.Array, _: pa.Array
 ) -> Columns:
-    """Sort the suffixes of each shard and compare the neighbours among those that start a whole window."""
+    """Sort the suffixes of each shard and compare the neighbours among those that start a whole window.
+
+    An excerpt's repeated windows all overlap, so they make one span.
+    """
     texts = Texts.of(data)
     owners = owners_of(texts.sizes + 1)
     shard_sizes = np.add.reduceat(texts.sizes + 1, runs(anchors.to_numpy())[0])
@@ -132,9 +140,11 @@ def _search_shards(
     is_repeated = np.zeros(len(texts.data), bool)
     is_repeated[windows] = occurrences[kinds] > 1
 
-    starts, ends = np.flatnonzero(np.diff(is_repeated, prepend=False)).reshape(-1, 2).T
+    repeated = np.flatnonzero(is_repeated)
+    firsts, counts = runs(owners[repeated])
+    starts, lasts = repeated[firsts], repeated[firsts + counts - 1]
     origins = texts.offsets[owners[starts]]
-    return digests.take(owners[starts]), starts - origins, ends - origins + length - 1
+    return digests.take(owners[starts]), starts - origins, lasts - origins + length
 
 
 def _cut_out(data: pa.Array, spans: pa.ListArray) -> Columns:

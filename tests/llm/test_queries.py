@@ -29,7 +29,9 @@ def test_a_query_matches_its_statement(spark, medium_tables, name):
 def test_suffix_array_dedup_matches_brute_force(spark, small_tables):
     expected = brute_force.suffix_dedup(rows_of(small_tables), 400)
     digests = [(*counts, hashlib.sha256(kept).hexdigest()) for *counts, kept in expected]
-    assert tuples(queries.suffix_array_dedup(spark, small_tables)) == digests
+    found = tuples(queries.suffix_array_dedup(spark, small_tables))
+    assert [row[:-1] for row in found] == digests
+    assert all(sum(end - start for start, end in spans) == removed for _, _, removed, *_, spans in found)
 
 
 def test_decontamination_matches_brute_force(spark, medium_tables):

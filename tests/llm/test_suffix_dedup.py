@@ -5,10 +5,19 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tallywatt.llm import suffix_dedup
 from tallywatt.llm.suffix_array import suffix_arrays
 from tallywatt.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
-from tests.llm.corpora import assert_passes_columns_on, documents, in_order, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import (
+    assert_passes_columns_on,
+    documents,
+    edited,
+    in_order,
+    odd_rows,
+    prose,
+    with_clashing_columns,
+)
 from tests.support import tuples
 
 
@@ -45,6 +54,23 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark):
     assert results(found) == in_order(brute_force.suffix_dedup(rows, 60))
 
 
+def test_a_family_of_near_copies_gets_one_span_for_each_excerpt(spark, monkeypatch):
+    search, sizes = suffix_dedup._repeated_spans, []
+
+    def counted(texts, length, anchor_lengths, *rest):
+        spans, columns = search(texts, length, anchor_lengths, *rest), texts.toArrow().combine_chunks().to_batches()[0]
+        ((excerpts, *_),) = suffix_dedup._anchor_windows(length, anchor_lengths[0], *columns.columns)
+        sizes.append((spans.count(), len(excerpts)))
+        return spans
+
+    monkeypatch.setattr(suffix_dedup, "_repeated_spans", counted)
+    rows = [(number, edited(prose(0, 60), number, 1)) for number in range(80)]
+    found = remove_repeated_bytes(documents(spark, rows), length=60, shard_excerpts=4)
+
+    assert results(found) == in_order(brute_force.suffix_dedup(rows, 60))
+    assert len(sizes) > 1 and all(spans <= excerpts for spans, excerpts in sizes)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     found = remove_repeated_bytes(with_clashing_columns(documents(spark, odd_rows())))
     assert results(found) == in_order(brute_force.suffix_dedup(odd_rows(), 400))
