@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywatt.llm.ngram_tables import NumberedTexts, Shards, gram_keys, summed, word_blocks
-from tallywatt.llm.support.arrays import number_distinct, offsets_of
+from tallywatt.llm.ngram_tables import WORD_BLOCKS, NumberedTexts, Shards, gram_keys, summed, word_blocks
+from tallywatt.llm.support.arrays import offsets_of, rows_of
 from tallywatt.llm.support.buckets import BucketedTable
 from tallywatt.llm.support.columns import parts_for
 from tallywatt.llm.support.parcels import PARCELS, Parcel, at_targets, contents, each_parcel, pack, received
@@ -163,12 +163,14 @@ class KatzModel:
         """
         statistics, shards = self.statistics, Shards(self.statistics.shards)
         with Scratch(docs.sparkSession) as scratch:
-            blocks = scratch.table(word_blocks(docs, block_bytes))
-            count = blocks.count()
-            waves = max(1, min(waves, count))
-            numbered = shards.numbered(blocks, self.vocabulary)
-            numbered = scratch.table(numbered.withColumn("wave", F.pmod(F.hash("target"), F.lit(waves))), ["wave"])
-            scratch.release(blocks)
+            with Scratch(docs.sparkSession) as until_numbered:
+                buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+                blocks = BucketedTable(docs.sparkSession, until_numbered.new_path(), WORD_BLOCKS, buckets)
+                blocks.append(word_blocks(docs, block_bytes))
+                count = blocks.read().count()
+                waves = max(1, min(waves, count))
+                numbered = shards.numbered(blocks.read(), self.vocabulary)
+                numbered = scratch.table(numbered.withColumn("wave", F.pmod(F.hash("target"), F.lit(waves))), ["wave"])
 
             scored = []
             for wave in range(waves):
@@ -267,7 +269,7 @@ def _weigh_contexts(shards: Shards, shard: int, table: pa.Table, sums: pa.Table)
     order = shards.order_of(shard)
     *grams, counts = contents(table, order + _WIDTH)[: order + 1]
     *contexts, used, below = contents(sums, order + 2)
-    rows = number_distinct(np.append(gram_keys(grams), gram_keys(contexts)))[0][len(counts) :]
+    rows = rows_of(gram_keys(contexts), gram_keys(grams))
     used, below = (np.bincount(rows, part.view(float), len(counts)) for part in (used, below))
     spare = (used >= counts).astype(np.int64)
     weights = (counts + spare - used) / (counts + spare) / np.maximum(1 - below, np.finfo(float).eps)

@@ -24,14 +24,16 @@ from tallywatt.llm.support.texts import Texts
 # The hashes of the marks around every text. No word has them, short of a 64-bit collision.
 _START, _END = 0, 1
 
+_BLOCK_CONTENTS = "origin long, payload binary, documents long, tokens long"
+WORD_BLOCKS = f"{_BLOCK_CONTENTS}, target long"
+
 
 def word_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     """A row for each block of texts, with its numbers of ``documents`` and ``tokens``. Store it before any use.
 
     Words have A to Z in lower case. The payload numbers them within the block and lists the hash of each number.
     """
-    ddl = "origin long, payload binary, documents long, tokens long"
-    blocks = map_slices(docs.select(text(), F.col("doc_id").cast("long")), _number_words, ddl, block_bytes)
+    blocks = map_slices(docs.select(text(), F.col("doc_id").cast("long")), _number_words, _BLOCK_CONTENTS, block_bytes)
     return blocks.withColumn("target", F.monotonically_increasing_id())
 
 
@@ -80,9 +82,11 @@ def gram_keys(grams: Sequence[np.ndarray], family: int = 0) -> np.ndarray:
 
 
 def summed(grams: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct n-gram first occurs, and the sum of its counts."""
-    numbers, firsts = number_distinct(gram_keys(grams))
-    return firsts, np.bincount(numbers, counts).astype(np.int64)
+    """One place of each distinct n-gram, and the sum of its counts, which are all positive."""
+    keys = gram_keys(grams)
+    sums = np.bincount(rows_of(keys, keys), counts)
+    places = np.flatnonzero(sums > 0)
+    return places, sums[places].astype(np.int64)
 
 
 class Dealt:

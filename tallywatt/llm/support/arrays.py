@@ -39,14 +39,20 @@ def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rows_of(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each wanted hash is among distinct ones, or -1. Their leading bits first rule out most on both sides."""
-    shift, rows = 60 - len(keys).bit_length(), np.full(len(wanted), -1)
-    occurs = np.zeros(1 << 64 - shift, np.uint8)
-    occurs[keys >> shift] = 1
-    hopeful = np.flatnonzero(occurs[wanted >> shift])
-    occurs[wanted[hopeful] >> shift] = 2
-    needed = np.flatnonzero(occurs[keys >> shift] == 2)
-    rows[hopeful] = np.append(needed, -1)[pd.Index(keys[needed]).get_indexer(wanted[hopeful])]
+    """One place, always the same, at which each wanted hash is among the keys, or -1.
+
+    Leading bits address a table directly. Only the few keys that another has pushed out of it need a hash table.
+    """
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    shift = 63 - len(keys).bit_length()
+    slots, places = np.full(1 << 64 - shift, -1, np.int32), keys >> shift
+    slots[places] = np.arange(len(keys), dtype=np.int32)
+    displaced = np.flatnonzero(keys.take(slots.take(places)) != keys)
+    rows = slots.take(wanted >> shift)
+    in_doubt = np.flatnonzero((rows >= 0) & (keys.take(rows) != wanted))
+    numbers, firsts = number_distinct(np.append(keys[displaced], wanted[in_doubt]))
+    rows[in_doubt] = np.append(displaced, -1).take(firsts[numbers[len(displaced) :]], mode="clip")
     return rows
 
 
