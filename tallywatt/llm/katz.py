@@ -107,6 +107,7 @@ class KatzModel:
     statistics: Statistics
     vocabulary: DataFrame
     tables: DataFrame
+    training_texts: DataFrame
 
     @classmethod
     def train(
@@ -122,7 +123,8 @@ class KatzModel:
 
         Every n-gram is kept, unless ``singletons_up_to`` is given: longer ones that were seen once then enter only the
         tallies, and their mass goes to the backoff. A null or empty text is just an end. After an empty table every
-        token is the unknown word and has probability 1. The default path is in the shared folder.
+        token is the unknown word and has probability 1. The default path is in the shared folder. The folder also keeps
+        the texts as word numbers.
         """
         singletons_up_to = order if singletons_up_to is None else singletons_up_to
         if order < 1 or singletons_up_to < 1:
@@ -133,14 +135,14 @@ class KatzModel:
             blocks = scratch.table(word_blocks(docs, block_bytes))
             documents, tokens = blocks.selectExpr("nvl(sum(documents), 0)", "nvl(sum(tokens), 0)").first()
             shards = Shards(parts_for(tokens, shard_tokens))
-            texts = scratch.table(shards.numbered(blocks, stored(shards.vocabulary(blocks), f"{path}/vocabulary")))
+            vocabulary = stored(shards.vocabulary(blocks), f"{path}/vocabulary")
+            texts = stored(shards.numbered(blocks, vocabulary), f"{path}/texts")
             scratch.release(blocks)
 
             partials = shards.route.carry(each_parcel(partial(_count_block, shards, order), texts))
             merge, ddl = partial(_merge_counts, shards, singletons_up_to), f"{PARCELS}, tally array<long>, n int"
             counted = _in_buckets(spark, scratch.new_path(), shards.count, ddl)
             counted.append(at_targets(merge, partials, ddl=ddl))
-            scratch.release(texts)
             statistics = Statistics(shards.count, tokens, _tallies(counted.read(), order, documents))
             _store_tables(statistics, counted.read(), _in_buckets(spark, f"{path}/ngrams", shards.count))
         about = F.lit(json.dumps(asdict(statistics))).alias("json")
@@ -151,15 +153,18 @@ class KatzModel:
     def load(cls, spark: SparkSession, path: str) -> Self:
         """A model that :meth:`train` has stored."""
         statistics = Statistics(**json.loads(spark.read.schema("json string").parquet(f"{path}/about").first()[0]))
-        vocabulary = spark.read.schema(PARCELS).parquet(f"{path}/vocabulary")
-        return cls(statistics, vocabulary, _in_buckets(spark, f"{path}/ngrams", statistics.shards).read())
+        vocabulary, texts = (spark.read.schema(PARCELS).parquet(f"{path}/{name}") for name in ("vocabulary", "texts"))
+        return cls(statistics, vocabulary, _in_buckets(spark, f"{path}/ngrams", statistics.shards).read(), texts)
 
-    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, waves: int = 4) -> DataFrame:
+    def score(
+        self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, waves: int = 4, with_training_rows: bool = False
+    ) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens``, ``n_known`` and two log10 probabilities of its text.
 
         ``score`` is the model's, and ``base_score`` that of single words with one added to every count. A null or
         empty text is one token. Ids may be null or repeated, other columns are left out, and an empty table stays
         empty. The blocks are scored in so many ``waves``, one after the other, to need less room for shuffles.
+        ``with_training_rows`` scores the rows that the model learnt from too, without reading their words again.
         """
         statistics, shards = self.statistics, Shards(self.statistics.shards)
         with Scratch(docs.sparkSession) as scratch:
@@ -167,14 +172,16 @@ class KatzModel:
                 buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
                 blocks = BucketedTable(docs.sparkSession, until_numbered.new_path(), WORD_BLOCKS, buckets)
                 blocks.append(word_blocks(docs, block_bytes))
-                count = blocks.read().count()
-                waves = max(1, min(waves, count))
-                numbered = shards.numbered(blocks.read(), self.vocabulary)
-                numbered = scratch.table(numbered.withColumn("wave", F.pmod(F.hash("target"), F.lit(waves))), ["wave"])
+                numbered = scratch.table(shards.numbered(blocks.read(), self.vocabulary))
+            if with_training_rows:
+                learnt_from = self.training_texts.withColumn("target", F.expr("2 * target + 1"))
+                numbered = numbered.withColumn("target", F.expr("2 * target")).union(learnt_from)
+            count = numbered.count()
+            waves = max(1, min(waves, count))
 
             scored = []
             for wave in range(waves):
-                texts = numbered.where(F.col("wave") == wave)
+                texts = numbered.where(F.pmod(F.xxhash64("target"), F.lit(waves)) == wave)
                 questions = each_parcel(partial(_ask_for_texts, shards, statistics.order), texts)
                 answers = shards.answers(self.tables, questions, parts_for(count, waves), _WIDTH)
                 scores = at_targets(partial(_score_block, statistics, shards), texts, answers, ddl=_SCORES)

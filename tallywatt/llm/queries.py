@@ -103,7 +103,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     model = KatzModel.train(docs.where(~held_out(7, 2)), order=3)
     trained_on = F.lit(model.statistics.tokens).cast("long").alias("train_tokens")
-    return model.score(docs).select("doc_id", held_out(7, 2), "n_tokens", "n_known", trained_on, "base_score", "score")
+    scores = model.score(docs.where(held_out(7, 2)), with_training_rows=True)
+    return scores.select("doc_id", held_out(7, 2), "n_tokens", "n_known", trained_on, "base_score", "score")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

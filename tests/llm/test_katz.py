@@ -60,6 +60,13 @@ def test_trigrams_seen_once_count_by_default(spark):
     assert_scores(found, Katz([text for _, text in training], 3, 3).scores(scored))
 
 
+def test_the_training_rows_are_scored_beside_others(spark):
+    training, others = zipf_rows(1, 60), zipf_rows(2, 30)
+    model = KatzModel.train(documents(spark, training), order=2, block_bytes=1000)
+    found = model.score(documents(spark, others), block_bytes=1000, waves=2, with_training_rows=True)
+    assert_scores(found, Katz([text for _, text in training], 2, 2).scores(training + others))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = odd_rows() + [(20, "always the same")] * 9
     scored = [*rows, (21, "always different")]
