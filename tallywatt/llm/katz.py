@@ -25,7 +25,16 @@ from tallywatt.llm.ngram_tables import WORD_BLOCKS, NumberedTexts, Shards, gram_
 from tallywatt.llm.support.arrays import offsets_of, rows_of
 from tallywatt.llm.support.buckets import BucketedTable
 from tallywatt.llm.support.columns import parts_for
-from tallywatt.llm.support.parcels import PARCELS, Parcel, at_targets, contents, each_parcel, pack, received
+from tallywatt.llm.support.parcels import (
+    PARCELS,
+    Parcel,
+    at_targets,
+    contents,
+    each_parcel,
+    first_columns,
+    pack,
+    received,
+)
 from tallywatt.llm.support.scratch import Scratch, stored
 from tallywatt.session import scratch_path
 
@@ -44,13 +53,13 @@ class _Entries(NamedTuple):
     """What a table holds for some n-grams, all 0 where one is absent, and the row of each in those columns.
 
     If nothing that follows a context is discounted, one ``spare`` occurrence is added to its count, so that no word
-    is impossible there.
+    is impossible there. The ``log_backoffs`` are the bulk of an answer, and are left out where nothing can back off.
     """
 
     rows: np.ndarray
     counts: np.ndarray
     spare: np.ndarray
-    log_backoffs: np.ndarray
+    log_backoffs: np.ndarray = np.empty(0, np.int64)
 
     def seen(self, at: np.ndarray | slice = slice(None)) -> np.ndarray:
         return self.counts.take(self.rows[at])
@@ -63,6 +72,7 @@ class _Entries(NamedTuple):
 
 
 _WIDTH = len(_Entries._fields) - 1
+_COUNTS_WIDTH = _WIDTH - 1
 
 type _Following = Callable[[int, pa.Table], list[np.ndarray]]
 
@@ -74,6 +84,7 @@ class Statistics:
     shards: int
     tokens: int
     tallies: list[list[int]]
+    has_every_gram: bool = False
 
     @property
     def order(self) -> int:
@@ -143,7 +154,8 @@ class KatzModel:
             merge, ddl = partial(_merge_counts, shards, singletons_up_to), f"{PARCELS}, tally array<long>, n int"
             counted = _in_buckets(spark, scratch.new_path(), shards.count, ddl)
             counted.append(at_targets(merge, partials, ddl=ddl))
-            statistics = Statistics(shards.count, tokens, _tallies(counted.read(), order, documents))
+            tallies = _tallies(counted.read(), order, documents)
+            statistics = Statistics(shards.count, tokens, tallies, has_every_gram=singletons_up_to >= order)
             _store_tables(statistics, counted.read(), _in_buckets(spark, f"{path}/ngrams", shards.count))
         about = F.lit(json.dumps(asdict(statistics))).alias("json")
         stored(spark.range(1, numPartitions=1).select(about), f"{path}/about")
@@ -166,28 +178,31 @@ class KatzModel:
         empty. The blocks are scored in so many ``waves``, one after the other, to need less room for shuffles.
         ``with_training_rows`` scores the rows that the model learnt from too, without reading their words again.
         """
-        statistics, shards = self.statistics, Shards(self.statistics.shards)
         with Scratch(docs.sparkSession) as scratch:
             with Scratch(docs.sparkSession) as until_numbered:
                 buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
                 blocks = BucketedTable(docs.sparkSession, until_numbered.new_path(), WORD_BLOCKS, buckets)
                 blocks.append(word_blocks(docs, block_bytes))
-                numbered = scratch.table(shards.numbered(blocks.read(), self.vocabulary))
+                numbered = scratch.table(Shards(self.statistics.shards).numbered(blocks.read(), self.vocabulary))
+            groups = [(numbered, numbered.count(), _WIDTH)]
             if with_training_rows:
-                learnt_from = self.training_texts.withColumn("target", F.expr("2 * target + 1"))
-                numbered = numbered.withColumn("target", F.expr("2 * target")).union(learnt_from)
-            count = numbered.count()
-            waves = max(1, min(waves, count))
-
+                width = _COUNTS_WIDTH if self.statistics.has_every_gram else _WIDTH
+                groups.append((self.training_texts, self.training_texts.count(), width))
+            blocks_a_wave = max(1, sum(count for _, count, _ in groups) / max(1, waves))
             scored = []
-            for wave in range(waves):
-                texts = numbered.where(F.pmod(F.xxhash64("target"), F.lit(waves)) == wave)
-                questions = each_parcel(partial(_ask_for_texts, shards, statistics.order), texts)
-                answers = shards.answers(self.tables, questions, parts_for(count, waves), _WIDTH)
-                scores = at_targets(partial(_score_block, statistics, shards), texts, answers, ddl=_SCORES)
-                scored.append(stored(scores))
+            for texts, count, width in groups:
+                scored += self._in_waves(texts, count, max(1, round(count / blocks_a_wave)), width)
         return reduce(DataFrame.union, scored)
 
+    def _in_waves(self, numbered: DataFrame, count: int, waves: int, width: int) -> Iterator[DataFrame]:
+        """The stored scores of each wave of so many blocks, which need ``width`` values about each n-gram."""
+        shards = Shards(self.statistics.shards)
+        for wave in range(waves):
+            texts = numbered.where(F.pmod(F.xxhash64("target"), F.lit(waves)) == wave)
+            questions = each_parcel(partial(_ask_for_texts, shards, self.statistics.order), texts)
+            answers = shards.answers(self.tables, questions, parts_for(count, waves), width)
+            yield stored(at_targets(partial(_score_block, self.statistics, shards, width), texts, answers, ddl=_SCORES))
+
 
 def _in_buckets(spark: SparkSession, path: str, shards: int, ddl: str = PARCELS) -> BucketedTable:
     """A bucket holds about two shards of each order."""
@@ -195,7 +210,7 @@ def _in_buckets(spark: SparkSession, path: str, shards: int, ddl: str = PARCELS)
 
 
 def _count_block(shards: Shards, highest: int, block: int, rows: pa.Table) -> Iterator[Parcel]:
-    texts = NumberedTexts(*contents(rows, 4))
+    texts = NumberedTexts(*first_columns(rows, 4))
     for order in range(1, highest + 1):
         grams = shards.dealt(texts.grams(order))
         yield from grams.parcels(block, grams.counts)
@@ -233,7 +248,7 @@ def _store_tables(statistics: Statistics, counted: DataFrame, model: BucketedTab
         for wave in range(waves):
             following = partial(_following, shards, wave, waves)
             questions = each_parcel(partial(_ask_for_shorter, shards, following), longer)
-            answers = shards.answers(shorter, questions, shards.count, _WIDTH)
+            answers = shards.answers(shorter, questions, shards.count, _COUNTS_WIDTH)
             sums = at_targets(partial(_sum_by_context, statistics, shards, following), longer, answers)
             own = contexts.where(F.col("target") % waves == wave)
             model.append(at_targets(partial(_weigh_contexts, shards), own, shards.route.carry(sums)))
@@ -243,7 +258,9 @@ def _store_tables(statistics: Statistics, counted: DataFrame, model: BucketedTab
 def _following(shards: Shards, wave: int, waves: int, shard: int, table: pa.Table) -> list[np.ndarray]:
     """The words and counts of those n-grams of a shard whose contexts are weighed in this wave."""
     order = shards.order_of(shard)
-    columns = contents(table, order + _WIDTH)[: order + 1]
+    columns = first_columns(table, order + 1)
+    if waves == 1:
+        return columns
     rows = np.flatnonzero(shards.holding(columns[: order - 1]) % waves == wave)
     return [column.take(rows) for column in columns]
 
@@ -260,7 +277,7 @@ def _sum_by_context(
     statistics: Statistics, shards: Shards, following: _Following, shard: int, table: pa.Table, mail: pa.Table
 ) -> Iterator[Parcel]:
     """For each context: the discounted counts of what follows it, and the probability of the same one order down."""
-    order, answers = shards.order_of(shard), received(mail, _WIDTH)
+    order, answers = shards.order_of(shard), received(mail, _COUNTS_WIDTH)
     *grams, counts = following(shard, table)
     shorter = _Entries(*shards.read(grams[1:], answers)).seen()
     if order == 2:
@@ -274,7 +291,7 @@ def _sum_by_context(
 
 def _weigh_contexts(shards: Shards, shard: int, table: pa.Table, sums: pa.Table) -> list[Parcel]:
     order = shards.order_of(shard)
-    *grams, counts = contents(table, order + _WIDTH)[: order + 1]
+    *grams, counts = first_columns(table, order + 1)
     *contexts, used, below = contents(sums, order + 2)
     rows = rows_of(gram_keys(contexts), gram_keys(grams))
     used, below = (np.bincount(rows, part.view(float), len(counts)) for part in (used, below))
@@ -284,13 +301,15 @@ def _weigh_contexts(shards: Shards, shard: int, table: pa.Table, sums: pa.Table)
 
 
 def _ask_for_texts(shards: Shards, highest: int, block: int, rows: pa.Table) -> Iterator[Parcel]:
-    texts = NumberedTexts(*contents(rows, 4))
+    texts = NumberedTexts(*first_columns(rows, 4))
     for order in range(1, highest + 1):
         yield from shards.ask(block, texts.grams(order))
 
 
-def _score_block(statistics: Statistics, shards: Shards, _: int, rows: pa.Table, mail: pa.Table) -> Iterator[tuple]:
-    texts, answers, entries, ends = NumberedTexts(*contents(rows, 4)), received(mail, _WIDTH), {}, {}
+def _score_block(
+    statistics: Statistics, shards: Shards, width: int, _: int, rows: pa.Table, mail: pa.Table
+) -> Iterator[tuple]:
+    texts, answers, entries, ends = NumberedTexts(*first_columns(rows, 4)), received(mail, width), {}, {}
     for order in range(1, statistics.order + 1):
         found = _Entries(*shards.read(texts.grams(order), answers))
         entries[order], ends[order] = found._replace(rows=np.zeros(len(texts.words), np.int32)), texts.ends(order)

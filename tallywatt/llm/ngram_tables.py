@@ -6,9 +6,11 @@ however often that occurs. Frequent words get small numbers, which is what makes
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import iadd
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -17,13 +19,25 @@ from pyspark.sql import functions as F
 from tallywatt.llm.support.arrays import number_distinct, offsets_of, ranges, rows_of, runs, slices_of
 from tallywatt.llm.support.columns import text
 from tallywatt.llm.support.hashing import permutations
-from tallywatt.llm.support.parcels import Parcel, Route, at_targets, contents, each_parcel, pack, received
+from tallywatt.llm.support.parcels import (
+    Parcel,
+    Route,
+    at_targets,
+    contents,
+    each_parcel,
+    first_columns,
+    pack,
+    received,
+)
 from tallywatt.llm.support.tasks import SLICE_BYTES, Columns, map_slices
 from tallywatt.llm.support.texts import Texts
 
 # The hashes of the marks around every text. No word has them, short of a 64-bit collision.
 _START, _END = 0, 1
 
+# A hash table for a block's words starts at this size, at which it fits a processor's caches, and grows if it must.
+_USUAL_DISTINCT_WORDS = 1 << 18
+
 _BLOCK_CONTENTS = "origin long, payload binary, documents long, tokens long"
 WORD_BLOCKS = f"{_BLOCK_CONTENTS}, target long"
 
@@ -72,13 +86,14 @@ class NumberedTexts:
 
     def grams(self, order: int) -> list[np.ndarray]:
         """A column for each word of those n-grams."""
-        return [self.words[np.roll(self.ends(order), -back)] for back in reversed(range(order))]
+        is_end = self.ends(order)
+        return [self.words[: -back or None][is_end[back:]] for back in reversed(range(order))]
 
 
 def gram_keys(grams: Sequence[np.ndarray], family: int = 0) -> np.ndarray:
     """What tells n-grams apart within a task: a multilinear hash, of which the two families are independent."""
     multipliers = permutations(2 * len(grams))[family::2]
-    return sum(column * multiplier for column, multiplier in zip(grams, multipliers, strict=True))
+    return reduce(iadd, (column * multiplier for column, multiplier in zip(grams, multipliers, strict=True)))
 
 
 def summed(grams: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,6 +133,20 @@ class Dealt:
         return self._shards.route.deal(shards, origin, *(column.take(firsts) for column in self._grams), *values)
 
 
+class DealtWords(Dealt):
+    """Single words repeat so much that it pays to find the distinct ones by hashing, and to sort only those."""
+
+    def __init__(self, words: np.ndarray, shards: "Shards") -> None:
+        self._places, distinct = pd.factorize(words, size_hint=_USUAL_DISTINCT_WORDS)
+        super().__init__([distinct], shards)
+        self.counts = np.bincount(self._places).take(self._order)
+
+    def numbers(self) -> np.ndarray:
+        numbers = np.empty(len(self._order), np.int32)
+        numbers[self._order] = np.arange(len(numbers), dtype=np.int32)
+        return numbers.take(self._places)
+
+
 class Shards:
     """Every order has ``count`` shards. They are numbered on from order to order, so orders can share a shuffle."""
 
@@ -125,7 +154,7 @@ class Shards:
         self.count, self.route = count, Route(count)
 
     def dealt(self, grams: Sequence[np.ndarray]) -> Dealt:
-        return Dealt(grams, self)
+        return DealtWords(*grams, self) if len(grams) == 1 else Dealt(grams, self)
 
     def of_keys(self, keys: np.ndarray, order: int) -> np.ndarray:
         """The shard of each hash of the second family. Greater hashes have later shards."""
@@ -143,7 +172,7 @@ class Shards:
         return self.dealt(grams).parcels(origin)
 
     def answers(self, tables: DataFrame, questions: DataFrame, askers: int, width: int) -> DataFrame:
-        """Send back to so many ``askers`` the ``width`` values after each n-gram in its table, or else zeros."""
+        """Send back to so many ``askers`` the first ``width`` values after each n-gram in its table, or else zeros."""
         back = Route(askers)
         return back.carry(at_targets(partial(self._answer, back, width), tables, self.route.carry(questions)))
 
@@ -156,7 +185,7 @@ class Shards:
     def _answer(self, back: Route, width: int, shard: int, table: pa.Table, questions: pa.Table) -> Iterator[Parcel]:
         if len(questions):
             order = self.order_of(shard)
-            (askers, *asked), columns = received(questions, order), contents(table, order + width)
+            (askers, *asked), columns = received(questions, order), first_columns(table, order + width)
             rows = rows_of(gram_keys(asked), gram_keys(columns[:order]))
             found, values = np.flatnonzero(rows >= 0), np.zeros((width, len(rows)), np.int64)
             for answer, column in zip(values, columns[order:], strict=True):
@@ -167,7 +196,7 @@ class Shards:
         """A table from word hash to word number. Each shard numbers its own words, the most frequent first."""
 
         def count(block: int, rows: pa.Table) -> Iterator[Parcel]:
-            hashes, numbers, *_ = contents(rows, 5)
+            hashes, numbers = first_columns(rows, 2)
             words = self.dealt([hashes])
             return words.parcels(block, np.bincount(words.numbers()[numbers]))
 
@@ -183,9 +212,9 @@ class Shards:
         """Word blocks as parcels of :class:`NumberedTexts`."""
 
         def translate(block: int, rows: pa.Table, answers: pa.Table) -> list[Parcel]:
-            hashes, numbers, *documents = contents(rows, 5)
+            hashes, numbers, *documents = first_columns(rows, 5)
             places, words = self.read([hashes], received(answers, 1))
             return [(block, block, pack(words[places][numbers], *documents))]
 
-        questions = each_parcel(lambda block, rows: self.ask(block, contents(rows, 5)[:1]), blocks)
+        questions = each_parcel(lambda block, rows: self.ask(block, first_columns(rows, 1)), blocks)
         return at_targets(translate, blocks, self.answers(vocabulary, questions, blocks.count(), 1))

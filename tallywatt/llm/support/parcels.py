@@ -59,14 +59,15 @@ def _byte_planes(column: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, :width].T)
 
 
-def unpack(*payloads: bytes) -> list[np.ndarray]:
-    """The columns of like payloads, end to end and as integers; view them as floats if they were."""
+def unpack(*payloads: bytes, leading: int | None = None) -> list[np.ndarray]:
+    """All or the ``leading`` columns of like payloads, end to end and as integers; view them as floats if they were."""
     shapes, decompressor = [_shapes(payload) for payload in payloads], zstandard.ZstdDecompressor()
-    columns = [np.zeros(length, np.int64) for length in sum(shapes)[:, 1]]
+    columns = [np.zeros(length, np.int64) for length in sum(shapes)[:leading, 1]]
     unfilled = [column.view(np.uint8).reshape(-1, 8) for column in columns]
     for payload, shape in zip(payloads, shapes, strict=True):
-        planes = np.frombuffer(decompressor.decompressobj().decompress(payload[4 + shape.nbytes :]), np.uint8)
-        for number, (width, length) in enumerate(shape.tolist()):
+        wanted, stream = shape[:leading].tolist(), decompressor.stream_reader(memoryview(payload)[4 + shape.nbytes :])
+        planes = np.frombuffer(stream.read(sum(width * length for width, length in wanted)), np.uint8)
+        for number, (width, length) in enumerate(wanted):
             for position in range(width):
                 unfilled[number][:length, position], planes = planes[:length], planes[length:]
             unfilled[number] = unfilled[number][length:]
@@ -139,6 +140,11 @@ def contents(parcels: pa.Table, width: int) -> list[np.ndarray]:
     return received(parcels, width)[1:]
 
 
+def first_columns(parcel: pa.Table, count: int) -> list[np.ndarray]:
+    """So many columns of a stored parcel. The others are not decompressed."""
+    return unpack(*parcel["payload"].to_pylist(), leading=count) if len(parcel) else [np.empty(0, np.int64)] * count
+
+
 def at_targets(compute: Callable[..., Iterable[tuple]], *sides: DataFrame, ddl: str = PARCELS) -> DataFrame:
     """The rows that ``compute`` yields when given each ``target`` and its rows from one or two DataFrames."""
     schema = arrow_schema(ddl)

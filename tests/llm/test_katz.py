@@ -60,11 +60,12 @@ def test_trigrams_seen_once_count_by_default(spark):
     assert_scores(found, Katz([text for _, text in training], 3, 3).scores(scored))
 
 
-def test_the_training_rows_are_scored_beside_others(spark):
+@pytest.mark.parametrize(("order", "singletons_up_to"), [(2, 2), (2, 1), (3, 3)])
+def test_the_training_rows_are_scored_beside_others(spark, order, singletons_up_to):
     training, others = zipf_rows(1, 60), zipf_rows(2, 30)
-    model = KatzModel.train(documents(spark, training), order=2, block_bytes=1000)
+    model = KatzModel.train(documents(spark, training), order, singletons_up_to, block_bytes=1000)
     found = model.score(documents(spark, others), block_bytes=1000, waves=2, with_training_rows=True)
-    assert_scores(found, Katz([text for _, text in training], 2, 2).scores(training + others))
+    assert_scores(found, Katz([text for _, text in training], order, singletons_up_to).scores(training + others))
 
 
 def test_odd_rows_and_clashing_columns(spark):
