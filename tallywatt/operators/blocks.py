@@ -5,6 +5,9 @@ scatters each supply's day over all partitions. Here consecutive half hours are
 row, which has a fixed number of fields. Repeats and versions still combine before the shuffle, the keys
 travel once for each block, and neighbouring readings come out together, so that later sums by day or month
 combine early too. Any other interval is a block with one slot in use.
+
+Readings that must go on to meet agreements too many to broadcast are ``dealt_by`` a salting while they are still
+blocks. They come out partitioned by account, fuel and ``SALT``, so that join moves none of them.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import HALF_HOUR, step_number
+from tallywatt.operators.skew import SALT, Salting
+from tallywatt.operators.tariffs import HOLDER
 from tallywatt.schemas import INTERVAL
 
 # More slots would take the widest aggregations past the 100 fields for which Spark generates code.
@@ -24,18 +29,22 @@ def is_whole_half_hour() -> Column:
     return F.expr(f"interval_start % {HALF_HOUR} = 0 AND try_subtract(interval_end, interval_start) = {HALF_HOUR}")
 
 
-def per_reading(valid: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
+def per_reading(
+    valid: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], dealt_by: Salting | None = None
+) -> DataFrame:
     """Named SQL aggregates over the valid readings of each of the ``keys`` and interval.
 
     An aggregate that gives text makes Spark sort all rows first. Blocks gain nothing then and aren't used.
     """
     plain = valid.groupBy(*keys, *INTERVAL).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
     if any(kind == "string" for name, kind in plain.dtypes if name in aggregates):
-        return plain
-    return _as_readings(_as_blocks(valid, keys, aggregates), keys, aggregates)
+        return _dealt(plain, dealt_by, "interval_start") if dealt_by else plain
+    return _as_readings(_as_blocks(valid, keys, aggregates), keys, aggregates, dealt_by)
 
 
-def last_per_reading(valid: DataFrame, keys: Sequence[str], label: str, value: str, order: str) -> DataFrame:
+def last_per_reading(
+    valid: DataFrame, keys: Sequence[str], label: str, value: str, order: str, dealt_by: Salting | None = None
+) -> DataFrame:
     """The text ``label`` and the ``value`` of each reading's last version by ``order``, which only copies share.
 
     Picking a text would make Spark sort all rows on both sides of the shuffle. So the label is part of a block's key,
@@ -45,7 +54,7 @@ def last_per_reading(valid: DataFrame, keys: Sequence[str], label: str, value: s
     same_hours = f"OVER (PARTITION BY {', '.join(keys)}, first_start, first_end)"
     won = (f"IF({order}[{slot}] = max({order}[{slot}]) {same_hours}, {1 << slot}, 0)" for slot in range(SLOTS))
     blocks = _as_blocks(valid, [*keys, label], aggregates).withColumn("used", F.expr(" + ".join(won)))
-    return _as_readings(blocks, [*keys, label], aggregates)
+    return _as_readings(blocks, [*keys, label], aggregates, dealt_by)
 
 
 def _as_blocks(valid: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
@@ -62,7 +71,13 @@ def _as_blocks(valid: DataFrame, keys: Sequence[str], aggregates: Mapping[str, s
     )
 
 
-def _as_readings(blocks: DataFrame, keys: Sequence[str], values: Iterable[str]) -> DataFrame:
+def _dealt(rows: DataFrame, salting: Salting, start: str) -> DataFrame:
+    return rows.withColumn(SALT, salting.salt("meter_point", start)).repartition(*HOLDER, SALT)
+
+
+def _as_readings(blocks: DataFrame, keys: Sequence[str], values: Iterable[str], dealt_by: Salting | None) -> DataFrame:
+    if dealt_by:
+        blocks, keys = _dealt(blocks, dealt_by, "first_start"), [*keys, SALT]
     return (
         blocks.selectExpr("*", f"explode(sequence(0, {SLOTS - 1})) AS slot")
         .where("getbit(used, slot) = 1")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import DAY, time_cell
-from tallywatt.operators.joins import join_dimension
+from tallywatt.operators.joins import fits_broadcast, join_dimension
 from tallywatt.operators.precedence import claims, ranges_of_any_groups, ranges_of_small_groups
 from tallywatt.operators.skew import EVENLY, Salting, SketchedSalting
 from tallywatt.schemas import NO_END, NO_START
@@ -32,6 +32,10 @@ class Ranges:
     at_most: int
     span: Span | None = None
 
+    def flat(self) -> DataFrame:
+        """The rows as they are joined, with the winner's end and values as columns."""
+        return self.rows.select("*", "claim.*").drop("claim", "age")
+
 
 # Keeps a lookup's ranges between jobs. It is given the way to resolve them, for when it doesn't have them yet.
 type Shelf = Callable[[Callable[[], list[Ranges]]], list[Ranges]]
@@ -69,6 +73,11 @@ class DatedLookup:
         """A bound on the ranges. Unless the lookup is dense, it also bounds the dated rows, empty ones included."""
         return sum(part.at_most for part in self._parts)
 
+    @property
+    def moves_facts(self) -> bool:
+        """Whether the ordinary keys' ranges are too many to broadcast, so that the facts must come to them."""
+        return not fits_broadcast(self._parts[0].flat(), self._parts[0].at_most)
+
     def containing(self, facts: DataFrame, salting: Salting | None = None) -> DataFrame:
         """Add the values of the row that contains each fact's non-empty interval; nulls if none does."""
         return self._attach(facts, "fact.interval_start", "fact.interval_end", salting)
@@ -105,8 +114,7 @@ class DatedLookup:
             on = F.expr(" AND ".join(tests))
             if part.span:
                 on &= F.col(f"{side}.cell") == time_cell(start, span=part.span)
-            ranges = part.rows.select("*", "claim.*").drop("claim", "age").alias(side)
-            joined = join_dimension(joined, ranges, on, part.at_most, self._keys, spread_by, salting)
+            joined = join_dimension(joined, part.flat().alias(side), on, part.at_most, self._keys, spread_by, salting)
             joined = joined.drop(*(F.col(f"{side}.{key}") for key in self._keys))
         found = (f"coalesce({', '.join(f'{side}.{value}' for side in sides)}) AS {value}" for value in self._values)
         return joined.selectExpr("fact.*", *found)

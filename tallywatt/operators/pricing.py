@@ -18,8 +18,8 @@ from tallywatt.functions.tariff_codes import USUAL_NIGHT, NightWindow, register_
 from tallywatt.operators.intervals import merge_intervals
 from tallywatt.operators.joins import join_dimension
 from tallywatt.operators.lookup import DatedLookup, Shelf
-from tallywatt.operators.readings import valid_settled
-from tallywatt.operators.skew import Salting, SketchedSalting
+from tallywatt.operators.readings import latest_settled, valid_settled
+from tallywatt.operators.skew import SALT, Salting, SketchedSalting
 from tallywatt.operators.tariffs import HOLDER, current_tariff, tariff_lookup
 from tallywatt.operators.versions import latest_version
 from tallywatt.schemas import (
@@ -118,6 +118,17 @@ class PriceBook:
         """The settled readings that have a tariff and a rate, with their four rates and four prices."""
         return priced(self.rate_settled(readings))
 
+    def price_latest(self, delivered: DataFrame, with_meter: bool = False) -> DataFrame:
+        """Like ``price_settled`` for the last valid version of each reading among some deliveries.
+
+        Where the agreements can't be broadcast, the readings travel to them in blocks and not one by one.
+        """
+        if not self._tariffs.moves_facts:
+            return self.price_settled(latest_settled(delivered, with_meter))
+        salting = self.salting or SketchedSalting(delivered)
+        readings = latest_settled(delivered, with_meter, dealt_by=salting)
+        return self.salted_by(salting.as_stored()).price_settled(readings).drop(SALT)
+
     def rates_at(self, points: DataFrame, instant: str) -> DataFrame:
         """Add the tariff, four rates and promotion ``comment`` of each row's account and fuel at an instant.
 

@@ -9,6 +9,7 @@ from tallywatt.functions.clock import BILLING_ZONE
 from tallywatt.functions.periods import HALF_HOURLY, Period
 from tallywatt.functions.validation import first_fault
 from tallywatt.operators.blocks import is_whole_half_hour, last_per_reading, per_reading
+from tallywatt.operators.skew import Salting
 from tallywatt.schemas import (
     FAST_FEED_METER,
     FUELS,
@@ -73,14 +74,18 @@ def latest_values(delivered: DataFrame) -> DataFrame:
     return per_reading(with_feed(valid_readings(delivered)), [*SUPPLY, "feed"], _LAST_VALUE)
 
 
-def latest_settled(delivered: DataFrame, with_meter: bool = False, within: Sequence[str] = ()) -> DataFrame:
+def latest_settled(
+    delivered: DataFrame, with_meter: bool = False, within: Sequence[str] = (), dealt_by: Salting | None = None
+) -> DataFrame:
     """The last valid version of every reading from the supplier. Asking for its ``meter`` doubles the shuffle.
 
     ``within`` names further columns by which the rows are partitioned, and in which all versions of a reading agree.
+    Readings that are ``dealt_by`` a salting carry their salt, and lie where a join with the agreements needs them.
     """
+    valid, keys = valid_settled(delivered), [*SUPPLY, *within]
     if with_meter:
-        return last_per_reading(valid_settled(delivered), [*SUPPLY, *within], "meter", "consumption", "ingest_seq")
-    return per_reading(valid_settled(delivered), [*SUPPLY, *within], _LAST_VALUE)
+        return last_per_reading(valid, keys, "meter", "consumption", "ingest_seq", dealt_by)
+    return per_reading(valid, keys, _LAST_VALUE, dealt_by)
 
 
 def latest_provisional(delivered: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # The salts of every key where the shares aren't known.
 SALTS = 16
 
+# The column in which rows that are already dealt out keep their salt.
+SALT = "salt"
+
 # No key is cut finer than this share of the table, which bounds the sketches and the list of hot keys.
 _MOST_PIECES = 4096
 
@@ -44,6 +47,10 @@ class Salting:
             return F.col(self._stored_as)
         return F.pmod(F.xxhash64(*spread_by), self._salts()).cast("int")
 
+    def as_stored(self) -> "Salting":
+        """The same salts, for rows that have theirs in the column ``SALT``."""
+        return Salting(self.keys, self.hot, self._usual, stored_as=SALT)
+
     def every_salt(self) -> Column:
         """A copy of the row for each salt of its key."""
         return F.explode(F.sequence(F.lit(0), self._salts() - 1))

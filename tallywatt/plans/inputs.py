@@ -52,7 +52,7 @@ def settled_readings(spark: SparkSession, data_dir: str, with_meter: bool = Fals
 def settled_usage(spark: SparkSession, data_dir: str, with_meter: bool = False, during: During = None) -> DataFrame:
     """The settled readings that have a price, with their rates, prices and off-peak threshold."""
     delivered = deliveries(spark, data_dir, during)
-    return price_book(spark, data_dir, raw=delivered).price_settled(latest_settled(delivered, with_meter))
+    return price_book(spark, data_dir, raw=delivered).price_latest(delivered, with_meter)
 
 
 def reconciled_usage(spark: SparkSession, data_dir: str, now: int) -> DataFrame:

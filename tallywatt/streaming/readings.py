@@ -12,14 +12,7 @@ from tallywatt.jobs.usage import merge_usage
 from tallywatt.operators.audits import settlement_differences
 from tallywatt.operators.billing import bill_lines, roll_up
 from tallywatt.operators.pricing import PriceBook, has_rate, priced
-from tallywatt.operators.readings import (
-    latest_settled,
-    latest_values,
-    of_fuel,
-    paired_feeds,
-    rejected_readings,
-    with_feed,
-)
+from tallywatt.operators.readings import latest_values, of_fuel, paired_feeds, rejected_readings, with_feed
 from tallywatt.schemas import (
     BILLED_KWH,
     ELECTRICITY,
@@ -124,7 +117,7 @@ def maintain_daily_bills(
     )
 
     def step(batch: DataFrame) -> None:
-        usage = current_book().for_accounts_of(batch).price_settled(latest_settled(batch))
+        usage = current_book().for_accounts_of(batch).price_latest(batch)
         bills.absorb(store, bill_lines(usage, zone, keep=["ingest_seq"]))
 
     return for_each_batch(of_fuel(delivered, ELECTRICITY), store, SETTLED_DAILY_BILLS.name, step, every)

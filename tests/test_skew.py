@@ -12,6 +12,7 @@ from tallywatt.operators import skew
 from tallywatt.operators.readings import latest_settled
 from tallywatt.operators.tariffs import assign_tariff
 from tallywatt.plans import billing, billing_sql, pricing, pricing_sql
+from tallywatt.plans.inputs import deliveries, price_book
 from tallywatt.sources.folder import DataFolder
 from tests.support import assert_matches_sql, physical_plan, query, tuples, without_broadcasts
 
@@ -77,6 +78,34 @@ def test_the_versions_are_shuffled_once_and_the_largest_account_spreads_by_its_s
     assert 0.7 * 122 * share <= len(tasks) <= math.ceil(122 * share)
 
 
+def rows_sent_to_the_agreements(usage):
+    """Run a query, and count what each exchange of readings by account, fuel and salt wrote."""
+    execution = usage._jdf.queryExecution()
+    execution.toRdd().count()
+
+    def written(node):
+        children = [node.children().apply(number) for number in range(node.children().size())]
+        is_salted = re.match(r"Exchange hashpartitioning\(account_id\S+ fuel\S+ (fact_)?salt", node.simpleString(9))
+        own = [node.metrics().apply("shuffleRecordsWritten").value()] if is_salted else []
+        return own + [count for child in children for count in written(child)]
+
+    return written(execution.executedPlan())
+
+
+@pytest.mark.parametrize("with_meter", [False, True])
+def test_readings_travel_to_unbroadcast_agreements_in_blocks(spark, small_tables, with_meter):
+    session = without_broadcasts(spark)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    book, delivered = price_book(session, small_tables), deliveries(session, small_tables)
+
+    in_blocks = book.price_latest(delivered, with_meter)
+    one_by_one = book.price_settled(latest_settled(delivered, with_meter))
+
+    (blocks,), (readings,) = map(rows_sent_to_the_agreements, (in_blocks, one_by_one))
+    assert 0 < blocks < readings / 8
+    assert in_blocks.dtypes == one_by_one.dtypes and Counter(in_blocks.collect()) == Counter(one_by_one.collect())
+
+
 def test_nothing_is_sketched_while_the_agreements_are_broadcast(spark, awkward_tables):
     with mock.patch.object(skew, "frequent_keys", side_effect=AssertionError("No join needs salts")):
         billing.billing_day(spark, awkward_tables)
