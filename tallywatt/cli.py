@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywatt.functions.clock import BILLING_ZONE
 from tallywatt.functions.periods import HALF_HOURLY, Period
 from tallywatt.functions.tariff_codes import USUAL_NIGHT, NightWindow
-from tallywatt.jobs.archived import archive_deliveries, archived_bills
+from tallywatt.jobs.archived import archive_deliveries, archived_bills, repack_archive
 from tallywatt.jobs.corrections import rebill_history
 from tallywatt.jobs.create_tables import CORE_TABLES, USUAL_SOURCES, create_tables
 from tallywatt.jobs.gap_fill import import_fast_feed
@@ -81,6 +81,7 @@ _OPTIONS = {
     "--relist": {"action": "store_true", "help": "look into sealed arrival folders too"},
     "--dump": {"required": True, "help": "folder of the five tables' dump files"},
     "--archive": {"required": True, "help": "folder of the bucketed deliveries"},
+    "--into": {"required": True, "help": "folder of the new archive"},
     "--buckets": {"type": int, "help": "buckets of a new archive; by default as many as a shuffle has partitions"},
     "--grain": {"choices": list(GRAINS), "default": "day", "help": "length of the billing periods"},
     "--publish": {"action": "store_true", "help": "also bring the stored table of current readings up to date"},
@@ -201,6 +202,16 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
     archive_deliveries(DeliveryArchive(spark, args.archive), _input(spark, args), args.buckets)
 
 
+def _archive_balance(spark: SparkSession, args: Arguments) -> None:
+    """Show how evenly an archive's buckets are filled, and the largest account in each."""
+    _deliver(DeliveryArchive(spark, args.archive).balance(), args)
+
+
+def _repack_archive(spark: SparkSession, args: Arguments) -> None:
+    """Copy an archive to a new one that is laid out for the accounts as they are now."""
+    repack_archive(DeliveryArchive(spark, args.archive), DeliveryArchive(spark, args.into), args.buckets)
+
+
 def _bill_archive(spark: SparkSession, args: Arguments) -> None:
     """Bill an archive's readings by a store's prices."""
     archive, book = DeliveryArchive(spark, args.archive), stored_price_book(_store(spark, args), args.night)
@@ -281,6 +292,8 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "dump": (_dump, (*_STORE, "--dump")),
     "migrate": (_migrate, (*_STORE, "--dump", "--confirm", "--zone", *_OUTPUT)),
     "archive": (_archive, ("--archive", *_INPUT, "--relist", "--buckets")),
+    "archive-balance": (_archive_balance, ("--archive", *_OUTPUT)),
+    "repack-archive": (_repack_archive, ("--archive", "--into", "--buckets")),
     "bill-archive": (_bill_archive, ("--archive", *_STORE, "--grain", "--night", "--zone", "--during", *_OUTPUT)),
     "live": (_live, (*_STORE, "--publish", *_OUTPUT)),
     "refresh": (_refresh, (*_IMPORT, "--now", "--zone")),

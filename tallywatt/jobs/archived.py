@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tallywatt.functions.clock import BILLING_ZONE
-from tallywatt.jobs.arrivals import Arrivals
+from tallywatt.jobs.arrivals import IMPORTED_FILES, IMPORTED_FOLDERS, Arrivals
 from tallywatt.operators.billing import bill_lines, roll_up
 from tallywatt.operators.pricing import PriceBook
 from tallywatt.operators.readings import latest_settled
@@ -22,6 +22,23 @@ def archive_deliveries(archive: DeliveryArchive, landing: DataFolder, buckets: i
     arrivals.mark_imported()
 
 
+def repack_archive(archive: DeliveryArchive, into: DeliveryArchive, buckets: int | None = None) -> None:
+    """Copy an archive to a new one with salts for the accounts as they are now, and leave the old one as it is.
+
+    Every version of a reading is kept, but a repeated delivery only once. The ledgers of archived files follow last,
+    so the new archive takes up where the old one was, and a copy that was stopped is simply made again.
+    """
+    if into.address() == archive.address():
+        raise ValueError("An archive is repacked into another folder")
+    old, new = Store(archive.spark, archive.path), Store(into.spark, into.path)
+    # Taken before the rows, the ledgers name no file that the copy lacks.
+    ledgers = {ledger: old[ledger].read() for ledger in (IMPORTED_FILES, IMPORTED_FOLDERS) if old[ledger].exists()}
+    into.lay_out_for(archive.read(), buckets)
+    into.add(archive.read().distinct())
+    for ledger, rows in ledgers.items():
+        new[ledger].upsert(rows)
+
+
 def archived_usage(
     archive: DeliveryArchive, book: PriceBook, with_meter: bool = False, during: Sequence[int] | None = None
 ) -> DataFrame:

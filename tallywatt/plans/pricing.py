@@ -45,6 +45,11 @@ def archived_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.select(*USAGE_COLUMNS)
 
 
+def archive_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the deliveries in buckets, and show how full each is and which account is its largest."""
+    return scratch_archive(spark, data_dir).balance()
+
+
 def rates_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rate series as one clean history, read from the winning ranges that a store keeps for pricing."""
     return stored_price_book(store_with_copies(spark, data_dir, PRICE)).rates_in_force()

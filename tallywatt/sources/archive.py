@@ -29,19 +29,23 @@ class DeliveryArchive:
     """A folder to which deliveries are only ever added. Its buckets and salts are fixed by the first of them.
 
     It describes itself, so any application can open it, with or without a metastore. A delivery that is added twice
-    is a repeat like any other, so an addition that was stopped is simply made again. When the portfolio has outgrown
-    the layout, add ``read()`` to a new archive.
+    is a repeat like any other, so an addition that was stopped is simply made again. ``balance`` shows when the
+    portfolio has outgrown the layout, and ``jobs.archived.repack_archive`` then makes a new one.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark, self.path, self._files = spark, path, Files(spark, path)
 
-    def add(self, delivered: DataFrame, buckets: int | None = None) -> None:
-        """Store rows of ``meter_readings``. A new archive gets so many ``buckets``, by default a shuffle's number."""
+    def lay_out_for(self, delivered: DataFrame, buckets: int | None = None) -> None:
+        """Fix the buckets of a new archive, and its salts by the accounts' shares of some deliveries."""
         if not self._files.exists(_LAYOUT_FILE):
             buckets = buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             hot = SketchedSalting(delivered, partitions=buckets).hot
             self._files.publish_text(_LAYOUT_FILE, json.dumps({"buckets": buckets, "hot": list(hot.items())}))
+
+    def add(self, delivered: DataFrame, buckets: int | None = None) -> None:
+        """Store rows of ``meter_readings``. A new archive gets so many ``buckets``, by default a shuffle's number."""
+        self.lay_out_for(delivered, buckets)
         layout, table = self._layout(), self._table()
         salt = Salting(["account_id"], dict(layout["hot"])).salt("meter_point", time_cell("interval_start"))
         placed = delivered.withColumns({"salt": salt, "part": time_cell("interval_start", _PARTITION)})
@@ -62,6 +66,26 @@ class DeliveryArchive:
         """Makes a join copy an account's rows to each bucket that holds some of its readings."""
         return Salting(["account_id"], dict(self._layout()["hot"]), stored_as="salt")
 
+    def balance(self) -> DataFrame:
+        """For each ``bucket`` in use: its ``deliveries``, their ``load`` as a multiple of an even share, and the
+        ``largest_account`` there with its ``largest_deliveries``; of equal accounts, the smallest id.
+
+        Billing takes as long as its fullest bucket. Only the key columns are read, and only counts are shuffled.
+        """
+        buckets = self._layout()["buckets"]
+        keys = self.read().groupBy(*BUCKET_KEY).count().withColumn("bucket", F.pmod(F.hash(*BUCKET_KEY), buckets))
+        accounts = keys.groupBy("bucket", "account_id").agg(F.sum("count").alias("count"))
+        loads = accounts.groupBy("bucket").agg(
+            F.sum("count").alias("deliveries"),
+            F.min_by("account_id", F.struct(-F.col("count"), "account_id")).alias("largest_account"),
+            F.max("count").alias("largest_deliveries"),
+        )
+        return loads.withColumn("load", F.try_divide(F.col("deliveries") * buckets, F.lit(self.read().count())))
+
+    def address(self) -> str:
+        """The folder's full name, however its path was written."""
+        return self._files.address()
+
     def _layout(self) -> dict:
         if not self._files.exists(_LAYOUT_FILE):
             raise FileNotFoundError(f"No delivery has been archived in {self.path}")

@@ -1,14 +1,15 @@
 """The bucketed archive: readings are shuffled when they are added and never again."""
 
 import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallywatt.cli import main
 from tallywatt.functions.clock import DAY
-from tallywatt.jobs.archived import archive_deliveries, archived_bills, archived_usage
-from tallywatt.plans import billing_sql
+from tallywatt.jobs.archived import archive_deliveries, archived_bills, archived_usage, repack_archive
+from tallywatt.plans import billing_sql, pricing
 from tallywatt.sources.archive import DeliveryArchive
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import PRICE, REDUCED_RATES, TARIFF
@@ -95,6 +96,47 @@ def test_an_archive_is_opened_without_its_catalog_entry_and_read_for_a_period(sp
     assert "PartitionFilters: [isnotnull(part" in physical_plan(rows)
 
 
+def test_the_balance_counts_what_the_files_of_each_bucket_hold(spark, archive_path, awkward_tables):
+    archive = DeliveryArchive(spark, archive_path)
+    bucket = F.regexp_extract(F.input_file_name(), r"_(\d+)\.c", 1).cast("int").alias("bucket")
+    held = defaultdict(Counter)
+    for number, account in tuples(archive.read().select(bucket, "account_id")):
+        held[number][account] += 1
+
+    assert tuples(archive.balance()) == [
+        (number, accounts.total(), *accounts.most_common(1)[0], accounts.total() * BUCKETS / 24_000)
+        for number, accounts in held.items()
+    ]
+    counted = pricing.archive_balance(spark, awkward_tables).agg(F.sum("deliveries")).first()[0]
+    assert counted == len(table_rows(awkward_tables, "meter_readings"))
+
+
+def test_repacking_splits_a_landlord_who_came_later_and_keeps_the_bills_and_the_ledger(spark, tmp_path):
+    old, new = (DeliveryArchive(spark, str(tmp_path / name)) for name in ("old", "new"))
+    landing, book = DataFolder(spark, str(tmp_path)), book_of(spark, [agreement(account_id=LANDLORD)], [rate(20)])
+    households = [reading(START, 1, account, account_id=account) for account in range(1, 801)]
+    flats = [
+        reading(START, kwh, 1000 * kwh + flat, account_id=LANDLORD, meter_point=str(flat))
+        for flat in range(400)
+        for kwh in (1, 2)
+    ]
+    for number, rows in enumerate([households, flats + households[:50]]):
+        write_parquet(tmp_path / "meter_readings.parquet" / f"{number}.parquet", "meter_readings", rows)
+        archive_deliveries(old, landing, 8)
+    load, account = max(tuples(old.balance(), "load", "largest_account"))
+    assert load > 4 and account == LANDLORD
+
+    main(["repack-archive", "--archive", old.path, "--into", new.path, "--buckets=8"])
+    archive_deliveries(new, landing)
+
+    assert max(tuples(new.balance(), "load"))[0] < load / 1.5
+    assert (old.read().count(), new.read().count()) == (1650, 1600)
+    before, after = (archived_bills(archive, book, "day", "UTC") for archive in (old, new))
+    assert tuples(before) == tuples(after) and tuples(after, "kwh_total") == [(800,)]
+    with pytest.raises(ValueError, match="another folder"):
+        repack_archive(old, DeliveryArchive(spark, f"{old.path}/"))
+
+
 def test_files_are_archived_once_and_a_stopped_run_bills_nothing_twice(spark, store, awkward_tables, tmp_path):
     rows = table_rows(awkward_tables, "meter_readings")
     random.Random(3).shuffle(rows)
