@@ -3,6 +3,7 @@
 A visitor flattens each turn's parts into *pieces*: text, or an attachment that shows as a numbered placeholder.
 The turns of a conversation are gathered in *segments* of bounded length, so an endless conversation spreads over many
 tasks. Texts are shuffled once; only the counts of each segment meet, to carry the numbering on. Nothing leaves the JVM.
+Where very many rows share their turn numbers, or have none, those alone are sorted across tasks and cut by rank.
 """
 
 from collections.abc import Sequence
@@ -12,6 +13,12 @@ from pyspark.sql import functions as F
 
 from tallywatt.llm.chat_template import INSTRUCT, ChatTemplate
 from tallywatt.llm.content_parts import ATTACHMENT_KINDS, TEXT, Flattener, PartVisitor, is_attachment, parts_of, piece
+from tallywatt.llm.support.ranks import with_rank
+from tallywatt.llm.support.scratch import Scratch, stored
+from tallywatt.operators.joins import broadcast_if_small
+
+# A stretch of turn numbers is crowded if it has more than so many rows for each.
+CROWD = 8
 
 _MARKER = "marker"
 _USUAL_FLATTENER = Flattener()
@@ -27,7 +34,8 @@ def format_chats(
     """Format rows of ``conv_id``, ``turn``, ``role`` and either typed ``parts`` or a plain ``text``.
 
     There is a row for each ``conv_id`` and ``segment``, from 0 up to ``n_segments``, which holds a stretch of
-    ``segment_turns`` turn numbers. In order, their ``formatted`` texts are the whole conversation. Each comes with
+    ``segment_turns`` turn numbers, or at most that many rows of a stretch with over ``CROWD`` times as many.
+    In order, their ``formatted`` texts are the whole conversation. Each comes with
     ``n_turns``, the ``loss_spans`` (start, end) over the texts of the ``trained_roles``, its ``attachments`` (number,
     kind, uri, tokens, turn_no, start, end) and their total ``attachment_tokens``. Positions count code points of
     the segment from 0, and numbers run through the conversation from 1. No marker or placeholder is under the mask.
@@ -39,13 +47,16 @@ def format_chats(
     if segment_turns < 1:
         raise ValueError("A segment holds one turn number at least")
     number = F.col("turn").cast("long")
+    stretch = F.call_function("div", number, F.lit(segment_turns)).alias("stretch")
     rows = turns.select(
-        F.struct("conv_id", F.call_function("div", number, F.lit(segment_turns)).alias("stretch")).alias("key"),
+        F.struct("conv_id", stretch, F.lit(0).cast("long").alias("cut")).alias("key"),
         number.alias("turn"),
         F.make_valid_utf8(F.coalesce(F.col("role").cast("string"), F.lit(""))).alias("role"),
         parts_of(turns).alias("parts"),
     )
-    flat = rows.select("key", "turn", "role", F.transform("parts", flattener.visit).alias("pieces"))
+    pieces = F.transform("parts", flattener.visit)
+    rows = _with_crowds_cut(rows, pieces, segment_turns)
+    flat = rows.select("key", "turn", "role", pieces.alias("pieces"))
     in_order = Window.partitionBy("key").orderBy(F.asc_nulls_last("turn"), "role", "pieces")
     turn_no = F.col("turns_before") + F.row_number().over(in_order)
     numbered = flat.join(_segments(rows), "key").withColumn("turn_no", turn_no)
@@ -87,11 +98,28 @@ def chat_digests(chats: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFra
     )
 
 
+def _with_crowds_cut(rows: DataFrame, pieces: Column, segment_turns: int) -> DataFrame:
+    """Give each run of ``segment_turns`` rows of a crowded stretch its own ``key.cut``. Finding those reads no text."""
+    crowded = rows.groupBy("key").count().where(F.col("count") > CROWD * segment_turns).select("key")
+    count = crowded.count()
+    if not count:
+        return rows
+    crowded = broadcast_if_small(stored(crowded), count)
+    with Scratch(rows.sparkSession) as scratch:
+        # Without a number of its own for each, all copies of a row would be sorted in one task.
+        extras = {"pieces": pieces, "copy": F.monotonically_increasing_id()}
+        crowds = scratch.table(rows.join(crowded, "key", "left_semi").withColumns(extras))
+        ranked = with_rank(crowds, ["key", F.asc_nulls_last("turn"), "role", *extras], scratch)
+        key = F.col("key").withField("cut", F.expr(f"rank div {segment_turns}"))
+        cut = stored(ranked.withColumn("key", key).select(*rows.columns))
+    return rows.join(crowded, "key", "left_anti").union(cut)
+
+
 def _segments(rows: DataFrame) -> DataFrame:
     """Where each segment stands in its conversation, and how many turns and attachments precede it."""
     attached = F.size(F.filter("parts.type", is_attachment))
     counts = rows.groupBy("key").agg(F.count("*").alias("turns"), F.sum(attached).alias("attached"))
-    conversation = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.stretch"))
+    conversation = Window.partitionBy("key.conv_id").orderBy(F.asc_nulls_last("key.stretch"), "key.cut")
     whole = conversation.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.select(
         "key",

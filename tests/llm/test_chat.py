@@ -71,6 +71,26 @@ def test_typed_parts_become_numbered_placeholders_with_references_and_token_coun
     assert (chat.n_turns, chat.attachment_tokens) == (3, 4542)
 
 
+def test_rows_that_share_a_turn_number_or_have_none_are_cut_into_bounded_segments(spark):
+    tied = [(None, 1, ("user", "assistant")[number % 2], f"tie {number}") for number in range(150)]
+    copies = [(1, None, "assistant", "again</s>")] * 200
+    rows = [*tied, *copies, (None, 0, "system", None), (None, 9, "user", "end"), (1, 0, "user", ""), (2, 0, None, "a")]
+    random.Random(1).shuffle(rows)
+    turns = frame(spark, TURNS, rows).withColumns({name: F.lit("mine") for name in ("rank", "copy", "pieces", "key")})
+
+    chats = format_chats(turns, segment_turns=4)
+
+    assert max(tuples(chats, "n_turns")) == (4,) and "Python" not in physical_plan(chats)
+    assert_digests_match(chats, rows)
+
+
+def test_attachments_are_numbered_on_through_the_cuts_of_a_crowd(spark):
+    rows = [(1, 0, "user", None, [{"type": "image", "uri": f"{number:02}.png"}]) for number in range(40, 0, -1)]
+    chats = format_chats(frame(spark, TYPED_TURNS, rows), segment_turns=3)
+    attached = tuples(chats.select("segment", F.inline("attachments")), "number", "uri", "turn_no", "segment")
+    assert attached == [(number, f"{number:02}.png", number, (number - 1) // 3) for number in range(1, 41)]
+
+
 def test_odd_parts_have_a_defined_size(spark):
     sized = [
         ({"type": "image", "width": 3136, "height": 56}, 56),
