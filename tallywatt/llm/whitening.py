@@ -116,7 +116,8 @@ def whitening_report(vectors: DataFrame, components: int = 32, padding: int = 0)
 
     Beside ``whitened`` stand the number ``n`` of vectors, the share of variance ``explained``, the measured
     ``identity_error``, and the ``deviation``: the squared distance from the mean times n squared, which is a whole
-    number. It is exact, or null where it exceeds a long. Odd rows are treated as by :meth:`Whitener.fit`.
+    number. It is exact, or null where it exceeds a long, as it will in a large table; ``wide_deviation`` has it up to
+    38 digits. Odd rows are treated as by :meth:`Whitener.fit`.
     """
     vectors = usable(vectors).select("vec_id", "embedding")
     whitener, whole = Whitener.fit(vectors, components, padding=padding), "try_cast(embedding AS array<bigint>)"
@@ -127,8 +128,11 @@ def whitening_report(vectors: DataFrame, components: int = 32, padding: int = 0)
     distances = f"""zip_with({whole}, CAST(array({listed}) AS array<bigint>),
         (x, total) -> try_subtract(try_multiply({n}L, try_subtract(nvl(x, {padding}), {padding})), total))"""
     deviation = F.expr(f"aggregate({distances}, 0L, (total, each) -> try_add(total, try_multiply(each, each)))")
-    rows = whitener.transform(vectors).select("vec_id", deviation.alias("deviation"), "whitened")
-    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+    square = "try_multiply(CAST(each AS decimal(19,0)), CAST(each AS decimal(19,0)))"
+    wide = F.expr(f"aggregate({distances}, CAST(0 AS decimal(38,0)), (total, each) -> try_add(total, {square}))")
+    rows = whitener.transform(vectors).withColumn("deviation", deviation)
+    rows = rows.withColumn("wide_deviation", F.coalesce("deviation", wide))
+    return rows.select("vec_id", "deviation", "wide_deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(n).cast("long").alias("n"),
@@ -136,6 +140,7 @@ def whitening_report(vectors: DataFrame, components: int = 32, padding: int = 0)
         "whitened",
         F.lit(whitener.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
         F.lit(whitener.identity_error(vectors)).alias("identity_error"),
+        "wide_deviation",
     )
 
 

@@ -68,7 +68,9 @@ def test_whitening_equals_plain_arithmetic_far_from_zero(spark):
     odd = [(-1, None), (-2, [None] * 12), (-3, [float("nan")] * 12), (-4, [float("-inf")] * 12)]
     vectors = frame(spark, VECTORS, [*enumerate((near + 1e12).tolist()), *odd]).repartition(5)
 
-    found = np.array(tuples(whitening_report(vectors, components=5))).reshape(900, 5, 7)
+    report = tuples(whitening_report(vectors, components=5))
+    assert all(row[3] == row[-1] for row in report)
+    found = np.array([row[:-1] for row in report]).reshape(900, 5, 7)
 
     centred = near - near.mean(axis=0)
     values, axes = (part[..., :-6:-1] for part in np.linalg.eigh(centred.T @ centred / 900))
@@ -97,13 +99,22 @@ def test_short_vectors_flat_directions_ties_and_clashing_columns(spark):
 def test_a_deviation_beyond_a_long_is_null(spark):
     report = whitening_report(frame(spark, VECTORS, [(1, [3e30]), (2, [1e30])]))
     assert tuples(report, "deviation", "whitened") == [(None, pytest.approx(-1)), (None, pytest.approx(1))]
+    assert tuples(report, "wide_deviation") == [(None,), (None,)]
+
+
+def test_the_wide_deviation_is_exact_within_a_long_and_beyond(spark):
+    far = 10**15 + 1
+    report = whitening_report(frame(spark, "vec_id long, embedding array<long>", [(1, [far]), (2, [-far]), (3, [3])]))
+    expected = [(1, None, (3 * far - 3) ** 2), (2, None, (3 * far + 3) ** 2), (3, 36, 36)]
+    assert tuples(report, "vec_id", "deviation", "wide_deviation") == expected
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [])], [(1, [0.1, 7.0])] * 3], ids=range(4))
 def test_without_variance_there_are_no_components(spark, rows):
     report = whitening_report(frame(spark, VECTORS, rows))
     assert report.isEmpty()
-    assert [kind for _, kind in report.dtypes] == ["bigint", "int", "bigint", "bigint", "double", "double", "double"]
+    kinds = ["bigint", "int", "bigint", "bigint", "double", "double", "double", "decimal(38,0)"]
+    assert [kind for _, kind in report.dtypes] == kinds
 
 
 def test_a_vector_too_long_for_a_covariance_is_refused(spark):
