@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatt.llm.support.arrays import number_distinct, offsets_of, ranges, rows_of, runs, slices_of
+from tallywatt.llm.support.arrays import (
+    number_distinct,
+    offsets_of,
+    ranges,
+    representatives,
+    rows_of_some,
+    runs,
+    slices_of,
+)
 from tallywatt.llm.support.columns import text
 from tallywatt.llm.support.hashing import permutations
 from tallywatt.llm.support.parcels import (
@@ -98,8 +106,7 @@ def gram_keys(grams: Sequence[np.ndarray], family: int = 0) -> np.ndarray:
 
 def summed(grams: Sequence[np.ndarray], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct n-gram, and the sum of its counts, which are all positive."""
-    keys = gram_keys(grams)
-    sums = np.bincount(rows_of(keys, keys), counts)
+    sums = np.bincount(representatives(gram_keys(grams)), counts)
     places = np.flatnonzero(sums > 0)
     return places, sums[places].astype(np.int64)
 
@@ -186,10 +193,11 @@ class Shards:
         if len(questions):
             order = self.order_of(shard)
             (askers, *asked), columns = received(questions, order), first_columns(table, order + width)
-            rows = rows_of(gram_keys(asked), gram_keys(columns[:order]))
-            found, values = np.flatnonzero(rows >= 0), np.zeros((width, len(rows)), np.int64)
-            for answer, column in zip(values, columns[order:], strict=True):
-                answer[found] = column.take(rows[found])
+            rows = rows_of_some(gram_keys(asked), gram_keys(columns[:order]))
+            values = [column.take(rows) if len(column) else np.empty(len(rows), np.int64) for column in columns[order:]]
+            absent = np.flatnonzero(rows < 0)
+            for answer in values:
+                answer[absent] = 0
             yield from back.deal(askers, shard, *values)
 
     def vocabulary(self, blocks: DataFrame) -> DataFrame:

@@ -45,17 +45,47 @@ def rows_of(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """
     if not len(keys):
         return np.full(len(wanted), -1)
-    shift = 63 - len(keys).bit_length()
-    slots, places = np.full(1 << 64 - shift, -1, np.int32), keys >> shift
-    slots[places] = np.arange(len(keys), dtype=np.int32)
-    displaced = np.flatnonzero(keys.take(slots.take(places)) != keys)
-    rows = slots.take(wanted >> shift)
+    slots, _, displaced = _slotted(keys)
+    rows = slots.take(wanted >> _slot_shift(keys))
     in_doubt = np.flatnonzero((rows >= 0) & (keys.take(rows) != wanted))
     numbers, firsts = number_distinct(np.append(keys[displaced], wanted[in_doubt]))
     rows[in_doubt] = np.append(displaced, -1).take(firsts[numbers[len(displaced) :]], mode="clip")
     return rows
 
 
+def rows_of_some(wanted: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Like :func:`rows_of`, and faster if most keys aren't wanted: a table of flags rules those out first."""
+    if not 0 < len(wanted) < len(keys):
+        return rows_of(wanted, keys)
+    shift = _slot_shift(keys)
+    is_wanted = np.zeros(1 << 64 - shift, bool)
+    is_wanted[wanted >> shift] = True
+    candidates = np.flatnonzero(is_wanted.take(keys >> shift))
+    return np.append(candidates, -1).take(rows_of(wanted, keys.take(candidates)))
+
+
+def representatives(keys: np.ndarray) -> np.ndarray:
+    """For each hash, one place at which it is among them; the same for all that are equal."""
+    _, rows, displaced = _slotted(keys)
+    numbers, firsts = number_distinct(keys.take(displaced))
+    rows[displaced] = displaced.take(firsts).take(numbers)
+    return rows
+
+
+def _slot_shift(keys: np.ndarray) -> int:
+    return 63 - len(keys).bit_length()
+
+
+def _slotted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The place of the key that holds each slot, that of each key's slot holder, and the keys which differ from it."""
+    shift, own = _slot_shift(keys), np.arange(len(keys), dtype=np.int32)
+    slots, places = np.full(1 << 64 - shift, -1, np.int32), keys >> shift
+    slots[places] = own
+    holders = slots.take(places)
+    others = np.flatnonzero(holders != own)
+    return slots, holders, others[keys.take(holders.take(others)) != keys.take(others)]
+
+
 def slices_of(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """The start and length of consecutive slices, each of which exceeds ``limit`` by its last item at most."""
     starts, lengths = runs(offsets_of(sizes)[:-1] // limit)

@@ -7,7 +7,7 @@ import pytest
 
 from tallywatt.llm.katz import KatzModel
 from tallywatt.llm.support import parcels
-from tallywatt.llm.support.arrays import rows_of
+from tallywatt.llm.support.arrays import representatives, rows_of, rows_of_some
 from tests.llm.brute_force import Katz
 from tests.llm.corpora import documents, in_order, odd_rows, with_clashing_columns
 from tests.support import tuples
@@ -41,14 +41,16 @@ def test_a_sharded_model_agrees_with_a_normalised_brute_force_one(
     assert_scores(found, plain.scores(scored))
 
 
-@pytest.mark.parametrize("count", [0, 1, 3, 5000])
-def test_hashes_are_found_in_one_place_each_even_if_they_repeat_or_share_their_leading_bits(count):
+@pytest.mark.parametrize("find", [rows_of, rows_of_some])
+@pytest.mark.parametrize("count", [0, 1, 3, 5000, 40_000])
+def test_hashes_are_found_in_one_place_each_even_if_they_repeat_or_share_their_leading_bits(count, find):
     generator = np.random.default_rng(count)
     pool = np.append(generator.integers(-(2**63), 2**63 - 1, count), np.arange(-20, 20))
     keys, wanted = generator.choice(pool, count), generator.choice(pool, 9000)
-    rows = rows_of(wanted, keys)
+    rows, own = find(wanted, keys), representatives(keys)
+    assert (keys[own] == keys).all() and len(set(own)) == len(set(keys))
     assert ((rows >= 0) == np.isin(wanted, keys)).all() and (keys[rows[rows >= 0]] == wanted[rows >= 0]).all()
-    assert len(set(zip(wanted, rows, strict=True))) == len(set(wanted)) and not len(rows_of(wanted[:0], keys))
+    assert len(set(zip(wanted, rows, strict=True))) == len(set(wanted)) and not len(find(wanted[:0], keys))
 
 
 def test_trigrams_seen_once_count_by_default(spark):
