@@ -41,6 +41,9 @@ from tallywatt.session import scratch_path
 BLOCK_BYTES = 5 << 20
 SHARD_TOKENS = 1_000_000
 
+# A task reads a bucket. With so many shards of each order in it, starting the task is a small part of its work.
+_SHARDS_A_BUCKET = 5
+
 # Counts above this are taken as they are.
 _MOST_DISCOUNTED = 5
 
@@ -79,12 +82,16 @@ type _Following = Callable[[int, pa.Table], list[np.ndarray]]
 
 @dataclass(frozen=True)
 class Statistics:
-    """The few numbers that describe a model. ``tallies[order - 1][r]`` n-grams were seen r times."""
+    """The few numbers that describe a model. ``tallies[order - 1][r]`` n-grams were seen r times.
+
+    The defaults hold for a model that was stored without those fields.
+    """
 
     shards: int
     tokens: int
     tallies: list[list[int]]
     has_every_gram: bool = False
+    shards_a_bucket: int = 2
 
     @property
     def order(self) -> int:
@@ -152,11 +159,11 @@ class KatzModel:
 
             partials = shards.route.carry(each_parcel(partial(_count_block, shards, order), texts))
             merge, ddl = partial(_merge_counts, shards, singletons_up_to), f"{PARCELS}, tally array<long>, n int"
-            counted = _in_buckets(spark, scratch.new_path(), shards.count, ddl)
+            counted = BucketedTable(spark, scratch.new_path(), ddl, parts_for(shards.count, _SHARDS_A_BUCKET))
             counted.append(at_targets(merge, partials, ddl=ddl))
             tallies = _tallies(counted.read(), order, documents)
-            statistics = Statistics(shards.count, tokens, tallies, has_every_gram=singletons_up_to >= order)
-            _store_tables(statistics, counted.read(), _in_buckets(spark, f"{path}/ngrams", shards.count))
+            statistics = Statistics(shards.count, tokens, tallies, singletons_up_to >= order, _SHARDS_A_BUCKET)
+            _store_tables(statistics, counted.read(), _ngrams_at(spark, path, statistics))
         about = F.lit(json.dumps(asdict(statistics))).alias("json")
         stored(spark.range(1, numPartitions=1).select(about), f"{path}/about")
         return cls.load(spark, path)
@@ -166,7 +173,7 @@ class KatzModel:
         """A model that :meth:`train` has stored."""
         statistics = Statistics(**json.loads(spark.read.schema("json string").parquet(f"{path}/about").first()[0]))
         vocabulary, texts = (spark.read.schema(PARCELS).parquet(f"{path}/{name}") for name in ("vocabulary", "texts"))
-        return cls(statistics, vocabulary, _in_buckets(spark, f"{path}/ngrams", statistics.shards).read(), texts)
+        return cls(statistics, vocabulary, _ngrams_at(spark, path, statistics).read(), texts)
 
     def score(
         self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, waves: int = 4, with_training_rows: bool = False
@@ -204,9 +211,8 @@ class KatzModel:
             yield stored(at_targets(partial(_score_block, self.statistics, shards, width), texts, answers, ddl=_SCORES))
 
 
-def _in_buckets(spark: SparkSession, path: str, shards: int, ddl: str = PARCELS) -> BucketedTable:
-    """A bucket holds about two shards of each order."""
-    return BucketedTable(spark, path, ddl, parts_for(shards, 2))
+def _ngrams_at(spark: SparkSession, path: str, statistics: Statistics) -> BucketedTable:
+    return BucketedTable(spark, f"{path}/ngrams", PARCELS, parts_for(statistics.shards, statistics.shards_a_bucket))
 
 
 def _count_block(shards: Shards, highest: int, block: int, rows: pa.Table) -> Iterator[Parcel]:
