@@ -15,7 +15,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywatt.functions.clock import HALF_HOUR, step_number
+from tallywatt.functions.clock import HALF_HOUR, HALF_HOURS_A_DAY, step_number
 from tallywatt.operators.skew import SALT, Salting
 from tallywatt.operators.tariffs import HOLDER
 from tallywatt.schemas import INTERVAL
@@ -38,7 +38,7 @@ def per_reading(
     """
     plain = valid.groupBy(*keys, *INTERVAL).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
     if any(kind == "string" for name, kind in plain.dtypes if name in aggregates):
-        return _dealt(plain, dealt_by, "interval_start") if dealt_by else plain
+        return dealt(plain, dealt_by)
     return _as_readings(_as_blocks(valid, keys, aggregates), keys, aggregates, dealt_by)
 
 
@@ -57,8 +57,20 @@ def last_per_reading(
     return _as_readings(blocks, [*keys, label], aggregates, dealt_by)
 
 
-def _as_blocks(valid: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
-    slot = F.when(is_whole_half_hour(), step_number("interval_start", HALF_HOUR) % SLOTS).otherwise(0)
+def distinct_intervals(valid: DataFrame, keys: Sequence[str], dealt_by: Salting | None = None) -> DataFrame:
+    """Each interval of each of the ``keys``, once. Without values a slot is one bit, so a block holds a whole day."""
+    return _as_readings(_as_blocks(valid, keys, {}, HALF_HOURS_A_DAY), keys, (), dealt_by, HALF_HOURS_A_DAY)
+
+
+def dealt(rows: DataFrame, dealt_by: Salting | None, start: str = "interval_start") -> DataFrame:
+    """The rows with their ``SALT``, where every join by account and fuel needs them. Without a salting they stay."""
+    if dealt_by is None:
+        return rows
+    return rows.withColumn(SALT, dealt_by.salt("meter_point", start)).repartition(*HOLDER, SALT)
+
+
+def _as_blocks(valid: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str], slots: int = SLOTS) -> DataFrame:
+    slot = F.when(is_whole_half_hour(), step_number("interval_start", HALF_HOUR) % slots).otherwise(0)
     arrays = [_per_slot(sql).alias(name) for name, sql in aggregates.items()]
     return (
         valid.withColumn("slot", slot.cast("int"))
@@ -67,19 +79,17 @@ def _as_blocks(valid: DataFrame, keys: Sequence[str], aggregates: Mapping[str, s
             F.expr(f"interval_start - slot * {HALF_HOUR} AS first_start"),
             F.expr(f"interval_end - slot * {HALF_HOUR} AS first_end"),
         )
-        .agg(F.expr("bit_or(shiftleft(1, slot)) AS used"), *arrays)
+        .agg(F.expr("bit_or(shiftleft(1L, slot)) AS used"), *arrays)
     )
 
 
-def _dealt(rows: DataFrame, salting: Salting, start: str) -> DataFrame:
-    return rows.withColumn(SALT, salting.salt("meter_point", start)).repartition(*HOLDER, SALT)
-
-
-def _as_readings(blocks: DataFrame, keys: Sequence[str], values: Iterable[str], dealt_by: Salting | None) -> DataFrame:
+def _as_readings(
+    blocks: DataFrame, keys: Sequence[str], values: Iterable[str], dealt_by: Salting | None, slots: int = SLOTS
+) -> DataFrame:
     if dealt_by:
-        blocks, keys = _dealt(blocks, dealt_by, "first_start"), [*keys, SALT]
+        blocks, keys = dealt(blocks, dealt_by, "first_start"), [*keys, SALT]
     return (
-        blocks.selectExpr("*", f"explode(sequence(0, {SLOTS - 1})) AS slot")
+        blocks.selectExpr("*", f"explode(sequence(0, {slots - 1})) AS slot")
         .where("getbit(used, slot) = 1")
         .selectExpr(
             *keys,

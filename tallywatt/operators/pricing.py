@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from tallywatt.functions.money import price_of
 from tallywatt.functions.tariff_codes import USUAL_NIGHT, NightWindow, register_of
+from tallywatt.operators.blocks import dealt, distinct_intervals
 from tallywatt.operators.intervals import merge_intervals
 from tallywatt.operators.joins import join_dimension
 from tallywatt.operators.lookup import DatedLookup, Shelf
-from tallywatt.operators.readings import latest_settled, valid_settled
+from tallywatt.operators.readings import latest_provisional, latest_settled, valid_settled
 from tallywatt.operators.skew import SALT, Salting, SketchedSalting
 from tallywatt.operators.tariffs import HOLDER, current_tariff, tariff_lookup
 from tallywatt.operators.versions import latest_version
@@ -26,6 +27,7 @@ from tallywatt.schemas import (
     ELECTRICITY,
     FUELS,
     GAS,
+    INTERVAL,
     ORIGIN,
     PENCE,
     RATE,
@@ -83,6 +85,11 @@ class PriceBook:
         )
         self._strict_tariffs = cache(lambda: tariff_lookup(agreements, strict=True, shelf=shelves.strict_tariffs))
 
+    @property
+    def moves_readings(self) -> bool:
+        """Whether the agreements are too many to broadcast, so that readings must be shuffled to meet them."""
+        return self._tariffs.moves_facts
+
     def salted_by(self, salting: Salting) -> Self:
         """This book for readings whose accounts are dealt out so, should the agreements be too many to broadcast."""
         book = copy(self)
@@ -118,16 +125,27 @@ class PriceBook:
         """The settled readings that have a tariff and a rate, with their four rates and four prices."""
         return priced(self.rate_settled(readings))
 
-    def price_latest(self, delivered: DataFrame, with_meter: bool = False) -> DataFrame:
-        """Like ``price_settled`` for the last valid version of each reading among some deliveries.
+    def rate_latest(self, delivered: DataFrame, with_meter: bool = False) -> DataFrame:
+        """Like ``rate_settled`` for the last valid version of each reading among some deliveries.
 
         Where the agreements can't be broadcast, the readings travel to them in blocks and not one by one.
         """
-        if not self._tariffs.moves_facts:
-            return self.price_settled(latest_settled(delivered, with_meter))
-        salting = self.salting or SketchedSalting(delivered)
-        readings = latest_settled(delivered, with_meter, dealt_by=salting)
-        return self.salted_by(salting.as_stored()).price_settled(readings).drop(SALT)
+        salting, book = self._dealing(delivered)
+        return book.rate_settled(latest_settled(delivered, with_meter, dealt_by=salting)).drop(SALT)
+
+    def price_latest(self, delivered: DataFrame, with_meter: bool = False) -> DataFrame:
+        """Those of ``rate_latest`` that have a tariff and a rate, with their four prices."""
+        return priced(self.rate_latest(delivered, with_meter))
+
+    def priceable(self, valid: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each interval of the ``keys``, a supply's and any more, at least once, and whether it ``has_rate``.
+
+        That doesn't depend on a reading's value or version. So nothing is shuffled while the agreements are broadcast,
+        and otherwise one row for each day of a supply.
+        """
+        salting, book = self._dealing(valid)
+        intervals = distinct_intervals(valid, keys, salting) if salting else valid
+        return book.with_base_rates(intervals).select(*keys, *INTERVAL, has_rate().alias("has_rate"))
 
     def rates_at(self, points: DataFrame, instant: str) -> DataFrame:
         """Add the tariff, four rates and promotion ``comment`` of each row's account and fuel at an instant.
@@ -150,23 +168,40 @@ class PriceBook:
 
         None is dropped: without a rate the prices are 0, and without a tariff the label is empty.
         """
-        rated = self.rates_at(readings, "interval_start").drop("tariff", "comment")
+        salting, book = self._dealing(readings)
+        return book._price_where_they_lie(dealt(readings, salting), now)
+
+    def price_latest_provisional(self, delivered: DataFrame, now: int) -> DataFrame:
+        """Like ``price_provisional`` for the last valid version of each. They travel in blocks, if they must."""
+        salting, book = self._dealing(delivered)
+        return book._price_where_they_lie(latest_provisional(delivered, salting), now)
+
+    def rates_in_force(self) -> DataFrame:
+        """Each series without its overlaps and stale copies: the longest spans in which its base rates hold."""
+        same_rates = [*RATE_SERIES, "rate_exc_vat", "rate_inc_vat"]
+        return merge_intervals(self._rates.in_force(), same_rates, "span_start", "span_end")
+
+    def _dealing(self, raw: DataFrame) -> tuple[Salting | None, Self]:
+        """The salting that takes readings to their agreements, if they must move, and the book for them once there."""
+        if not self.moves_readings:
+            return None, self
+        salting = self.salting or SketchedSalting(raw)
+        return salting, self.salted_by(salting.as_stored())
+
+    def _price_where_they_lie(self, provisional: DataFrame, now: int) -> DataFrame:
+        """Both joins by account come first, so that one partitioning serves them whatever the rates need."""
         labelled = join_dimension(
-            rated.alias("reading"),
+            provisional.alias("reading"),
             current_tariff(self.agreements, now).alias("held"),
             F.expr("reading.account_id = held.account_id AND reading.fuel = held.fuel"),
             at_most=self._strict_tariffs().at_most,
             keys=HOLDER,
             spread_by=["meter_point", "interval_start"],
             salting=self.salting,
-        ).selectExpr("reading.*", "coalesce(held.tariff, '') AS tariff")
-        zero = F.lit(0).cast(PENCE)
-        return labelled.withColumns({name: F.coalesce(price, zero) for name, price in _prices().items()})
-
-    def rates_in_force(self) -> DataFrame:
-        """Each series without its overlaps and stale copies: the longest spans in which its base rates hold."""
-        same_rates = [*RATE_SERIES, "rate_exc_vat", "rate_inc_vat"]
-        return merge_intervals(self._rates.in_force(), same_rates, "span_start", "span_end")
+        ).selectExpr("reading.*", "coalesce(held.tariff, '') AS held_now")
+        rated = self.rates_at(labelled, "interval_start").drop("tariff", "comment", SALT)
+        prices = {name: F.coalesce(price, F.lit(0).cast(PENCE)) for name, price in _prices().items()}
+        return rated.withColumns({"tariff": F.col("held_now"), **prices}).drop("held_now")
 
 
 def has_rate() -> Column:
@@ -189,8 +224,11 @@ def unpriced(rated: DataFrame) -> DataFrame:
 def unpriced_readings(delivered: DataFrame, book: PriceBook) -> DataFrame:
     """The last version of every settled reading that is ``unpriced``.
 
-    Whether a reading has a price doesn't depend on its version, so only the few without one are shuffled.
+    Whether a reading has a price doesn't depend on its version, so only the few without one are shuffled. If all must
+    move to meet their agreements, the versions are picked on the way and they move in blocks.
     """
+    if book.moves_readings:
+        return unpriced(book.rate_latest(delivered, with_meter=True))
     return latest_version(unpriced(book.rate_settled(valid_settled(delivered))), READING_KEY, ["ingest_seq"])
 
 

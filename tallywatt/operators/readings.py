@@ -88,9 +88,9 @@ def latest_settled(
     return per_reading(valid, keys, _LAST_VALUE, dealt_by)
 
 
-def latest_provisional(delivered: DataFrame) -> DataFrame:
-    """The last valid version of every reading from the fast feed."""
-    return per_reading(valid_readings(delivered).where(is_provisional()), [*SUPPLY, "meter"], _LAST_VALUE)
+def latest_provisional(delivered: DataFrame, dealt_by: Salting | None = None) -> DataFrame:
+    """The last valid version of every reading from the fast feed. ``dealt_by`` is as for ``latest_settled``."""
+    return per_reading(valid_readings(delivered).where(is_provisional()), [*SUPPLY, "meter"], _LAST_VALUE, dealt_by)
 
 
 def paired_feeds(delivered: DataFrame, with_meter: bool = False) -> DataFrame:

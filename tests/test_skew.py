@@ -8,13 +8,16 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from tallywatt.functions.clock import DAY, HALF_HOUR
 from tallywatt.operators import skew
-from tallywatt.operators.readings import latest_settled
+from tallywatt.operators.blocks import distinct_intervals
+from tallywatt.operators.readings import latest_provisional, latest_settled, valid_readings
 from tallywatt.operators.tariffs import assign_tariff
 from tallywatt.plans import billing, billing_sql, pricing, pricing_sql
-from tallywatt.plans.inputs import deliveries, price_book
+from tallywatt.plans.inputs import AS_OF, deliveries, price_book
+from tallywatt.schemas import INTERVAL, SUPPLY
 from tallywatt.sources.folder import DataFolder
-from tests.support import assert_matches_sql, physical_plan, query, tuples, without_broadcasts
+from tests.support import assert_matches_sql, frame, physical_plan, query, reading, tuples, without_broadcasts
 
 
 def portfolio(spark):
@@ -49,8 +52,10 @@ def test_hot_keys_are_counted_exactly_and_even_or_empty_tables_have_none(spark):
         (pricing.price_provisional_readings, pricing_sql.PRICE_PROVISIONAL_READINGS),
         (pricing.electricity_price_at, pricing_sql.ELECTRICITY_PRICE_AT),
         (pricing.gas_price_at, pricing_sql.GAS_PRICE_AT),
+        (pricing.backfill_window, pricing_sql.BACKFILL_WINDOW),
+        (pricing.unpriced_readings, pricing_sql.UNPRICED_READINGS),
     ],
-    ids=["bills", "provisional", "electricity", "gas"],
+    ids=["bills", "provisional", "electricity", "gas", "window", "unpriced"],
 )
 def test_without_broadcasts_a_query_sketches_once_and_only_a_raw_scan(spark, awkward_tables, ready_made, sql):
     with mock.patch.object(skew, "frequent_keys", wraps=skew.frequent_keys) as sketch:
@@ -106,6 +111,42 @@ def test_readings_travel_to_unbroadcast_agreements_in_blocks(spark, small_tables
     assert in_blocks.dtypes == one_by_one.dtypes and Counter(in_blocks.collect()) == Counter(one_by_one.collect())
 
 
+@pytest.fixture
+def fixed_plans(spark):
+    session = without_broadcasts(spark)
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    return session
+
+
+def test_provisional_readings_travel_once_for_both_their_tariffs_and_deliveries_in_blocks(fixed_plans, small_tables):
+    book, delivered = price_book(fixed_plans, small_tables), deliveries(fixed_plans, small_tables)
+
+    in_blocks = book.price_latest_provisional(delivered, AS_OF)
+    one_by_one = book.price_provisional(latest_provisional(delivered), AS_OF)
+
+    (blocks,), (readings,) = map(rows_sent_to_the_agreements, (in_blocks, one_by_one))
+    assert 0 < blocks < readings / 8
+    assert in_blocks.dtypes == one_by_one.dtypes and Counter(in_blocks.collect()) == Counter(one_by_one.collect())
+
+
+@pytest.mark.parametrize(
+    ("ready_made", "readings_a_row"), [(pricing.backfill_window, 24), (pricing.unpriced_readings, 8)]
+)
+def test_asking_what_has_a_price_moves_few_rows(fixed_plans, small_tables, ready_made, readings_a_row):
+    (sent,) = rows_sent_to_the_agreements(ready_made(fixed_plans, small_tables))
+
+    assert 0 < sent < valid_readings(deliveries(fixed_plans, small_tables)).count() / readings_a_row
+
+
+def test_days_of_bits_give_back_every_interval_once(spark):
+    half_hours = [reading(DAY + slot * HALF_HOUR) for slot in (-1, 0, 30, 31, 32, 47, 48)]
+    others = [reading(DAY + 60), reading(DAY, length=DAY), reading(DAY, length=1), reading(DAY, meter_point="008")]
+    rows = frame(spark, "meter_readings", 2 * (half_hours + others))
+
+    assert tuples(distinct_intervals(rows, SUPPLY)) == sorted(set(tuples(rows, *SUPPLY, *INTERVAL)))
+    assert distinct_intervals(rows.limit(0), SUPPLY).isEmpty()
+
+
 def test_nothing_is_sketched_while_the_agreements_are_broadcast(spark, awkward_tables):
     with mock.patch.object(skew, "frequent_keys", side_effect=AssertionError("No join needs salts")):
         billing.billing_day(spark, awkward_tables)
