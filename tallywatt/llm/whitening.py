@@ -5,6 +5,7 @@ share, so no vector is shuffled and only one matrix is collected, whose size dep
 :mod:`tallywatt.llm.spectrum` finds its leading eigenpairs.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -13,12 +14,12 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywatt.llm.spectrum import Spectrum
 from tallywatt.llm.support.shipping import ship_code
-from tallywatt.llm.support.tasks import Columns, map_slices, with_results
+from tallywatt.llm.support.tasks import Columns, arrow_schema, map_slices, record_batch, with_results
 
 # The covariance of this many dimensions takes 128 MB.
 MOST_DIMENSIONS = 4096
@@ -26,6 +27,8 @@ MOST_DIMENSIONS = 4096
 # A smaller share of the total variance can't be told from rounding.
 _LEAST_SHARE = 1e-11
 
+_STORED_MODEL = "matrix string, number int, entries array<double>"
+
 
 def usable(vectors: DataFrame, column: str = "embedding") -> DataFrame:
     """The rows whose vector is not null and holds no null, infinite or NaN entry."""
@@ -88,6 +91,27 @@ class Whitener:
         axes = np.array([pair.vector for pair in pairs]).reshape(len(pairs), len(moments.origin))
         return cls(moments, np.array([pair.value for pair in pairs]), axes)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        """A model that :meth:`save` has stored, to the last bit."""
+        rows, matrices = spark.read.schema(_STORED_MODEL).parquet(path).toArrow().sort_by("number"), defaultdict(list)
+        for name, entries in zip(rows["matrix"].to_pylist(), rows["entries"], strict=True):
+            matrices[name].append(entries.values.to_numpy())
+        (count, padding), origin, offset, variances = matrices["fit"]
+        covariance, components = (
+            np.reshape(matrices[name], (len(matrices[name]), len(origin))) for name in ("covariance", "components")
+        )
+        return cls(Moments(round(count), origin, offset, covariance, float(padding)), variances, components)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in the new folder ``path``, so that later jobs put their vectors into the same space."""
+        moments = self.moments
+        fit = [np.array([moments.count, moments.padding], float), moments.origin, moments.offset, self.variances]
+        matrices = {"fit": fit, "covariance": moments.covariance, "components": self.components}
+        rows = [(name, *numbered) for name, matrix in matrices.items() for numbered in enumerate(matrix)]
+        table = pa.table(record_batch(arrow_schema(_STORED_MODEL), list(zip(*rows, strict=True))))
+        spark.createDataFrame(table).write.parquet(path)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

@@ -1,9 +1,12 @@
 """Spectrum slicing against LAPACK, and whitening against plain matrix arithmetic. The vectors are made up."""
 
+from dataclasses import asdict
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallywatt.llm.spectrum import Spectrum
@@ -120,3 +123,19 @@ def test_without_variance_there_are_no_components(spark, rows):
 def test_a_vector_too_long_for_a_covariance_is_refused(spark):
     with pytest.raises(ValueError, match="dimensions"):
         Whitener.fit(frame(spark, VECTORS, [(1, [0.0] * (MOST_DIMENSIONS + 1))]))
+
+
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_a_stored_model_whitens_later_vectors_exactly_as_the_fitted_one(spark, tmp_path, count):
+    entries = np.random.default_rng(count).standard_normal((count + 3, 12)) + 1e6
+    rows, path = list(enumerate(entries.tolist())), str(tmp_path / "model")
+    fitted = Whitener.fit(frame(spark, VECTORS, rows[3:]), components=4, padding=1e6)
+    later = frame(spark, VECTORS, [*rows[:3], (-1, [1e6]), (-2, None)])
+
+    fitted.save(spark, path)
+    loaded = Whitener.load(spark, path)
+
+    np.testing.assert_equal(asdict(loaded), asdict(fitted))
+    assert tuples(loaded.transform(later)) == tuples(fitted.transform(later))
+    with pytest.raises(AnalysisException, match="already exists"):
+        fitted.save(spark, path)
