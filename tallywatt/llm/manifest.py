@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallywatt.llm.hash_forest import PROOF, Forest, fold
 from tallywatt.llm.support.ranks import with_rank
 from tallywatt.llm.support.scratch import Scratch, stored
+from tallywatt.operators.joins import fits_broadcast
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -109,6 +110,21 @@ class Manifest:
         surplus = self._tally(docs).where("found > listed")
         return surplus.selectExpr("id.doc_id", "leaf", "found - listed AS copies")
 
+    def changes_since(self, earlier: Self) -> DataFrame:
+        """Each ``doc_id`` that was ``added``, ``removed`` or ``altered``, as its ``change``. No text is needed.
+
+        ``rows_added`` and ``rows_removed`` count repeated rows one by one, and null ids are one id. A document that
+        moves to another source is altered. Either manifest may be empty. Different ``fields`` raise ``ValueError``.
+        """
+        if list(self.fields) != list(earlier.fields):
+            raise ValueError("Leaves over different fields can't be compared")
+        new, old = (manifest.entries.select("doc_id", "leaf", "subroot") for manifest in (self, earlier))
+        signed = _in_changed_sources(new.withColumn("sign", F.lit(1)).union(old.withColumn("sign", F.lit(-1))))
+        surplus = signed.groupBy("doc_id", "leaf").agg(F.sum("sign").alias("copies")).where("copies <> 0")
+        counts = F.expr("sum(greatest(copies, 0)) AS rows_added"), F.expr("sum(greatest(-copies, 0)) AS rows_removed")
+        change = "CASE WHEN rows_removed = 0 THEN 'added' WHEN rows_added = 0 THEN 'removed' ELSE 'altered' END"
+        return surplus.groupBy("doc_id").agg(*counts).withColumn("change", F.expr(change))
+
     def _tally(self, docs: DataFrame) -> DataFrame:
         """How often each row is listed and found. Its id is wrapped, so that null ids join too."""
         listed = self.entries.select("doc_id", "leaf", "rank")
@@ -120,6 +136,16 @@ class Manifest:
         )
 
 
+def _in_changed_sources(signed: DataFrame) -> DataFrame:
+    """Spare the shuffle each source whose subroot has both signs. If those are too many, their leaves cancel later."""
+    in_both = (F.min("sign") < F.max("sign")).alias("in_both")
+    unchanged = stored(signed.groupBy("subroot").agg(in_both).where("in_both").select("subroot"))
+    # A digest is up to twice as long as the texts that the size check reckons with.
+    if not fits_broadcast(unchanged, 2 * unchanged.count()):
+        return signed
+    return signed.join(F.broadcast(unchanged), "subroot", "left_anti")
+
+
 def _with_source_bounds(leaves: DataFrame, scratch: Scratch) -> DataFrame:
     """Add the ranks that each leaf's source covers. A large source is joined in stretches of ranks."""
     stretch = F.struct("source", F.expr(f"rank div {_RANKS_TOGETHER} AS number"))
