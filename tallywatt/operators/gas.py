@@ -10,7 +10,7 @@ from tallywatt.functions.money import rounded_ratio, sum_or_zero
 from tallywatt.functions.tariff_codes import region_of
 from tallywatt.operators.joins import broadcast_if_small, join_dimension
 from tallywatt.operators.pricing import PriceBook, has_rate
-from tallywatt.operators.readings import latest_settled, of_fuel, paired_feeds
+from tallywatt.operators.readings import of_fuel, paired_feeds
 from tallywatt.operators.skew import SketchedSalting
 from tallywatt.schemas import GAS, KWH_SUM, METER_POINT, POUNDS_SUM
 from tallywatt.session import checkpointed
@@ -60,7 +60,7 @@ def monthly_gas_bills(
     it can't tell count as kWh, and make up ``unverified_kwh``.
     """
     units = checkpointed(gas_unit_audit(delivered).where("unit <> 'kwh'").select(*METER_POINT, "meter", "unit"))
-    rated = book.rate_settled(latest_settled(of_fuel(delivered, GAS), with_meter=True)).where(has_rate())
+    rated = book.rate_latest(of_fuel(delivered, GAS), with_meter=True).where(has_rate())
     same_meter = F.expr(" AND ".join(f"reading.{name} = audited.{name}" for name in (*METER_POINT, "meter")))
     with_unit = join_dimension(
         rated.alias("reading"),
