@@ -1,80 +1,5 @@
-"""Intermediate tables in the shared folder. They cut lineage and outlive any executor."""
+"""The intermediate tables that the corpus operators share with the billing jobs."""
 
-import itertools
-import threading
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from typing import Self
+from tallywatt.scratch import Scratch, releasing_shuffles, stored
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tallywatt.session import scratch_path
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_ONE_AT_A_TIME = threading.Lock()
-_writers: Counter[SparkSession] = Counter()
-_settings_before: dict[SparkSession, str] = {}
-
-
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete a write's shuffle files as soon as it ends. The session's last writer restores the setting."""
-    with _ONE_AT_A_TIME:
-        if not _writers[spark]:
-            _settings_before[spark] = spark.conf.get(_RELEASE_SHUFFLES)
-            spark.conf.set(_RELEASE_SHUFFLES, "true")
-        _writers[spark] += 1
-    try:
-        yield
-    finally:
-        with _ONE_AT_A_TIME:
-            _writers[spark] -= 1
-            if not _writers[spark]:
-                del _writers[spark]
-                spark.conf.set(_RELEASE_SHUFFLES, _settings_before.pop(spark))
-
-
-def stored(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` as a new table, by default in the shared folder, and release the shuffles that made them."""
-    spark = rows.sparkSession
-    path = path or scratch_path(spark, "result")
-    with releasing_shuffles(spark):
-        rows.write.parquet(path, partitionBy=list(partition_by), compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-class Scratch:
-    """The working tables of one run of an operator, in a new folder that it removes on leaving ``with``.
-
-    What the operator returns must therefore not read them: make that with :func:`stored`. Store an aggregate before
-    joining it back to its rows: adaptive execution splits a hot key of a join only if nothing else needs that shuffle.
-    """
-
-    def __init__(self, spark: SparkSession) -> None:
-        self._spark, self._folder = spark, scratch_path(spark, "working")
-        self._numbers = itertools.count()
-        self._paths: dict[DataFrame, str] = {}
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._remove(self._folder)
-
-    def new_path(self) -> str:
-        return f"{self._folder}/{next(self._numbers)}"
-
-    def table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        path = self.new_path()
-        table = stored(rows, path, partition_by)
-        self._paths[table] = path
-        return table
-
-    def release(self, table: DataFrame) -> None:
-        """Free the space of a table from :meth:`table` early."""
-        self._remove(self._paths.pop(table))
-
-    def _remove(self, own_path: str) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(own_path)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+__all__ = ["Scratch", "releasing_shuffles", "stored"]

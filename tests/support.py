@@ -179,6 +179,31 @@ def jobs_run(spark):
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+@contextmanager
+def rows_shuffled(spark):
+    """A list that afterwards holds the number of rows that each stage wrote to a shuffle meanwhile."""
+    context, counts = spark.sparkContext, []
+    with jobs_run(spark) as jobs:
+        yield counts
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    known = (stage for stage in stages if context.statusTracker().getStageInfo(stage))
+    counts += (context._jsc.sc().statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+
+
+@contextmanager
+def columns_checkpointed(spark):
+    """A set that gains the columns of whatever is checkpointed meanwhile, and so stored row by row."""
+    kind, seen = type(spark.range(0)), set()
+    checkpoint = kind.checkpoint
+
+    def watched(rows):
+        seen.update(rows.columns)
+        return checkpoint(rows)
+
+    with mock.patch.object(kind, "checkpoint", watched):
+        yield seen
+
+
 @contextmanager
 def partitions_read(layout):
     """A set that gains each stored partition of a table that is asked for."""
