@@ -4,9 +4,21 @@ import pytest
 
 from tallywatt.jobs.create_tables import CORE_TABLES, USUAL_SOURCES
 from tallywatt.jobs.migration import dump_tables, load_dump
+from tallywatt.operators.changes import KeyDays
 from tallywatt.plans.inputs import read, settled_usage
-from tallywatt.sources.store import USAGE
-from tests.support import agreement, at, columns_checkpointed, rate, reading, rows_shuffled, write_tables
+from tallywatt.sources.store import USAGE, Store
+from tallywatt.sources.table import Layout
+from tests.support import (
+    agreement,
+    at,
+    columns_checkpointed,
+    rate,
+    reading,
+    rows_shuffled,
+    tuples,
+    without_broadcasts,
+    write_tables,
+)
 
 START = at("2025-03-06T00:00")
 ACCOUNTS, HALF_HOURS = 10, 4 * 48
@@ -36,3 +48,32 @@ def test_a_compressed_dump_is_loaded_with_one_shuffle_and_no_checkpoint(spark, h
 
     assert list(tmp_path.glob("usage.tsv/*.gz")) and store[USAGE].read().count() == READINGS
     assert shuffled.count(READINGS) == 1 and not checkpointed
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "most_shuffled"), [(2**20, 2000), (4000, 2000), (100, 40000), (0, 40000)])
+def test_an_upsert_is_exact_with_any_filter_and_leaves_other_rows_unshuffled(
+    spark, tmp_path, broadcast_bytes, most_shuffled
+):
+    session = without_broadcasts(spark, broadcast_bytes)
+    table = Store(session, str(tmp_path))[Layout("notes", "instant bigint, note string", ("instant",), "instant")]
+
+    def notes(note, *bounds):
+        return session.range(*bounds).selectExpr("id AS instant", f"'{note}' AS note")
+
+    table.replace(notes("old", 10000))
+    with rows_shuffled(spark) as shuffled:
+        table.upsert(notes("new", 9900, 10050), removing=notes("old", 20))
+
+    assert tuples(table.read()) == [(instant, "old" if instant < 9900 else "new") for instant in range(20, 10050)]
+    assert sum(shuffled) < most_shuffled
+
+
+def test_readings_of_days_without_a_change_are_not_shuffled(spark):
+    session = without_broadcasts(spark, 4000)
+    readings = session.range(10000).selectExpr("id AS account_id", "'007' AS meter_point", "0L AS interval_start")
+    pairs = KeyDays(session.range(100).selectExpr("id AS account_id", "0 AS day"), ["account_id"])
+    with rows_shuffled(spark) as shuffled:
+        marked = tuples(pairs.mark(readings, readings["interval_start"], "concerned"), "account_id", "concerned")
+
+    assert marked == [(account, account < 100) for account in range(10000)]
+    assert sum(shuffled) < 2000
