@@ -4,14 +4,19 @@ import pytest
 
 from tallywatt.jobs.create_tables import CORE_TABLES, USUAL_SOURCES
 from tallywatt.jobs.migration import dump_tables, load_dump
+from tallywatt.jobs.supplier_import import import_supplier_feed
+from tallywatt.jobs.usage import PRICE_TABLES
 from tallywatt.operators.changes import KeyDays
-from tallywatt.plans.inputs import read, settled_usage
+from tallywatt.plans.inputs import read, settled_usage, store_with_copies
+from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import USAGE, Store
 from tallywatt.sources.table import Layout
 from tests.support import (
     agreement,
     at,
     columns_checkpointed,
+    document,
+    iso,
     rate,
     reading,
     rows_shuffled,
@@ -77,3 +82,21 @@ def test_readings_of_days_without_a_change_are_not_shuffled(spark):
 
     assert marked == [(account, account < 100) for account in range(10000)]
     assert sum(shuffled) < 2000
+
+
+def consumption_page(kwh_by_start):
+    results = [
+        {"interval_start": iso(start), "interval_end": iso(start + 1800), "consumption": kwh}
+        for start, kwh in kwh_by_start.items()
+    ]
+    return document(1, {"results": results}, account_id=1, fuel="electricity", meter_point="007", meter="M1", page=1)
+
+
+def test_the_supplier_import_keeps_no_checkpoint_of_its_readings(spark, tmp_path):
+    folder = write_history(tmp_path, consumption_pages=[consumption_page({START: 2})])
+    store = store_with_copies(spark, folder, *PRICE_TABLES)
+    with columns_checkpointed(spark) as checkpointed:
+        merge = import_supplier_feed(store, DataFolder(spark, folder))
+
+    assert tuples(store[USAGE].read(), "consumption") == tuples(merge.batch, "consumption") == [(2,)]
+    assert "consumption" not in checkpointed
