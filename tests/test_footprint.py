@@ -7,6 +7,7 @@ from tallywatt.jobs.migration import dump_tables, load_dump
 from tallywatt.jobs.supplier_import import import_supplier_feed
 from tallywatt.jobs.usage import PRICE_TABLES
 from tallywatt.operators.changes import KeyDays
+from tallywatt.plans import pricing
 from tallywatt.plans.inputs import read, settled_usage, store_with_copies
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import USAGE, Store
@@ -100,3 +101,12 @@ def test_the_supplier_import_keeps_no_checkpoint_of_its_readings(spark, tmp_path
 
     assert tuples(store[USAGE].read(), "consumption") == tuples(merge.batch, "consumption") == [(2,)]
     assert "consumption" not in checkpointed
+
+
+def test_both_feeds_reach_their_table_without_a_shuffle_of_single_settled_readings(spark, tmp_path):
+    folder = write_history(tmp_path, reading(END, seq=READINGS, meter="fast-feed"))
+    with rows_shuffled(spark) as shuffled:
+        usage = pricing.reconcile_usage(spark, folder)
+
+    assert tuples(usage.groupBy("feed").count()) == [("provisional", 1), ("settled", READINGS)]
+    assert sum(shuffled) < READINGS / 2
