@@ -74,21 +74,24 @@ def _wall_clock(seconds: str, zone: str) -> str:
 
 
 def _lines(usage: str, agreements: str, zone: str, settled_only: bool) -> str:
-    """An account's agreements for one tariff are one row, in order of precedence, so no line is doubled."""
+    """An account's agreements for one tariff are one row, in order of precedence, so no line is doubled.
+
+    Those rows are hashed, which spares a sort of all usage. They may outgrow a broadcast while the view lasts.
+    """
     return f"""
         SELECT account_id, meter_point, interval_start, interval_end, period, kwh_total,
                IF(ppkwh > threshold, kwh_total, 0.000) AS kwh_peak,
                IF(ppkwh <= threshold, kwh_total, 0.000) AS kwh_offpeak,
                CAST(reduced_price_inc_vat * 0.01 AS {POUNDS}) AS cost, ppkwh, tariff AS tariffs, part
         FROM (
-            SELECT *, {_wall_clock("interval_start", zone)} AS period,
+            SELECT /*+ SHUFFLE_HASH(agreed) */ *, {_wall_clock("interval_start", zone)} AS period,
                    CAST(consumption AS {BILLED_KWH}) AS kwh_total, reduced_rate_inc_vat AS ppkwh,
                    get(filter(held, one -> one.valid_from <= interval_start AND interval_end <= one.valid_to), 0)
                        .offpeak_threshold AS threshold
             FROM {usage} LEFT JOIN (
                 SELECT account_id, tariff,
                        sort_array(collect_list(struct(~valid_from, valid_to, valid_from, offpeak_threshold))) AS held
-                FROM {agreements} GROUP BY account_id, tariff) USING (account_id, tariff)
+                FROM {agreements} GROUP BY account_id, tariff) agreed USING (account_id, tariff)
             WHERE fuel = '{ELECTRICITY}' {f"AND feed = '{SETTLED}'" if settled_only else ""})"""
 
 

@@ -5,10 +5,11 @@ import pytest
 from tallywatt.jobs.create_tables import CORE_TABLES, USUAL_SOURCES
 from tallywatt.jobs.migration import dump_tables, load_dump
 from tallywatt.jobs.supplier_import import import_supplier_feed
-from tallywatt.jobs.usage import PRICE_TABLES
+from tallywatt.jobs.usage import PRICE_TABLES, rebuild_usage
+from tallywatt.jobs.views import publish_views
 from tallywatt.operators.changes import KeyDays
 from tallywatt.plans import pricing
-from tallywatt.plans.inputs import read, settled_usage, store_with_copies
+from tallywatt.plans.inputs import price_book, read, settled_usage, store_with_copies
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import USAGE, Store
 from tallywatt.sources.table import Layout
@@ -18,6 +19,7 @@ from tests.support import (
     columns_checkpointed,
     document,
     iso,
+    physical_plan,
     rate,
     reading,
     rows_shuffled,
@@ -110,3 +112,14 @@ def test_both_feeds_reach_their_table_without_a_shuffle_of_single_settled_readin
 
     assert tuples(usage.groupBy("feed").count()) == [("provisional", 1), ("settled", READINGS)]
     assert sum(shuffled) < READINGS / 2
+
+
+def test_the_bill_views_do_not_sort_the_usage_to_find_its_agreements(spark, history):
+    session = without_broadcasts(spark)
+    store = store_with_copies(session, history, *PRICE_TABLES)
+    rebuild_usage(store, read(session, history, "meter_readings"), price_book(session, history))
+    publish_views(store)
+    lines = session.table("billing_e_hh")
+
+    assert "SortMergeJoin" not in physical_plan(lines)
+    assert tuples(lines.groupBy("kwh_peak").count()) == [(1, READINGS)]
