@@ -8,7 +8,7 @@ from tallywatt.jobs.supplier_import import import_supplier_feed
 from tallywatt.jobs.usage import PRICE_TABLES, rebuild_usage
 from tallywatt.jobs.views import publish_views
 from tallywatt.operators.changes import KeyDays
-from tallywatt.plans import pricing
+from tallywatt.plans import imports, pricing
 from tallywatt.plans.inputs import price_book, read, settled_usage, store_with_copies
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import USAGE, Store
@@ -123,3 +123,12 @@ def test_the_bill_views_do_not_sort_the_usage_to_find_its_agreements(spark, hist
 
     assert "SortMergeJoin" not in physical_plan(lines)
     assert tuples(lines.groupBy("kwh_peak").count()) == [(1, READINGS)]
+
+
+def test_outcomes_are_found_without_shuffling_the_history(spark, tmp_path):
+    folder = write_history(tmp_path, consumption_pages=[consumption_page({START: 1, START + 1800: 2, END: 3})])
+    with rows_shuffled(spark) as shuffled:
+        outcomes = dict(imports.upsert_usage(spark, folder).groupBy("outcome").count().collect())
+
+    assert outcomes == {"unchanged": 1, "updated": 1, "inserted": 1, "kept": READINGS - 2}
+    assert sum(shuffled) < READINGS / 2
