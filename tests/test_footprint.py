@@ -132,3 +132,12 @@ def test_outcomes_are_found_without_shuffling_the_history(spark, tmp_path):
 
     assert outcomes == {"unchanged": 1, "updated": 1, "inserted": 1, "kept": READINGS - 2}
     assert sum(shuffled) < READINGS / 2
+
+
+def test_a_refresh_bills_the_history_without_shuffling_its_readings(spark, tmp_path):
+    folder = write_history(tmp_path, consumption_pages=[consumption_page({START: 3})])
+    with rows_shuffled(spark) as shuffled:
+        bills = imports.refresh_daily_bills(spark, folder)
+
+    assert sum(kwh for (kwh,) in tuples(bills, "kwh_total")) == READINGS + 2
+    assert sum(shuffled) < READINGS / 2
