@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywatt.functions.clock import DAY
+from tallywatt.functions.clock import DAY, time_cell
 from tallywatt.jobs.daily_bills import reissue_daily_bills
 from tallywatt.jobs.stored_days import StoredDays
 from tallywatt.operators.intervals import with_covered_seconds
+from tallywatt.operators.joins import MAY_MATCH, sifted
 from tallywatt.schemas import PENCE, PROVISIONAL, READING_KEY, SETTLED, SUPPLY
+from tallywatt.scratch import stored
 from tallywatt.session import checkpointed
 from tallywatt.sources.store import RETIRED_USAGE, USAGE, Store
 
@@ -20,7 +22,7 @@ def retire_overtaken(store: Store) -> DataFrame:
     stored, with its ``covered_seconds``, whether it is ``retired``, and the ``credit_pence`` for that.
     """
     is_covered = F.expr("covered_seconds > 0 AND covered_seconds = interval_end - interval_start")
-    judged = checkpointed(_coverage(StoredDays(store, USAGE)).withColumn("retired", is_covered))
+    judged = stored(_coverage(StoredDays(store, USAGE)).withColumn("retired", is_covered))
     retired = judged.where("retired")
     store[RETIRED_USAGE].upsert(retired)
     store[USAGE].upsert(store[USAGE].read(partitions=()), removing=retired)
@@ -38,4 +40,13 @@ def _coverage(usage: StoredDays) -> DataFrame:
         if any(day * DAY < other_end and other_day * DAY < end for other_day, other_end in waiting.items())
     ]
     provisional = usage.read(waiting).where(F.col("feed") == PROVISIONAL)
-    return with_covered_seconds(provisional, usage.read(overlapping).where(F.col("feed") == SETTLED), SUPPLY)
+    settled = usage.read(overlapping).where(F.col("feed") == SETTLED)
+    return with_covered_seconds(provisional, _near(settled, provisional), SUPPLY)
+
+
+def _near(settled: DataFrame, provisional: DataFrame) -> DataFrame:
+    """A settled row within one day covers nothing unless a provisional row of its supply touches that day."""
+    first, last = time_cell("interval_start"), time_cell(F.col("interval_end") - 1)
+    days = provisional.where("interval_start < interval_end").withColumn("day", F.explode(F.sequence(first, last)))
+    touched = checkpointed(days.select(*SUPPLY, "day").distinct())
+    return sifted(settled.withColumn("day", first), touched, touched.count()).where(F.col(MAY_MATCH) | (first != last))

@@ -4,6 +4,7 @@ import pytest
 
 from tallywatt.jobs.create_tables import CORE_TABLES, USUAL_SOURCES
 from tallywatt.jobs.migration import dump_tables, load_dump
+from tallywatt.jobs.retirement import retire_overtaken
 from tallywatt.jobs.supplier_import import import_supplier_feed
 from tallywatt.jobs.usage import PRICE_TABLES, rebuild_usage
 from tallywatt.jobs.views import publish_views
@@ -13,6 +14,7 @@ from tallywatt.plans.inputs import price_book, read, settled_usage, store_with_c
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import USAGE, Store
 from tallywatt.sources.table import Layout
+from tallywatt.streaming.readings import import_readings
 from tests.support import (
     agreement,
     at,
@@ -141,3 +143,18 @@ def test_a_refresh_bills_the_history_without_shuffling_its_readings(spark, tmp_p
 
     assert sum(kwh for (kwh,) in tuples(bills, "kwh_total")) == READINGS + 2
     assert sum(shuffled) < READINGS / 2
+
+
+def test_retiring_sweeps_only_the_settled_readings_near_provisional_ones(spark, store, tmp_path):
+    more = [
+        reading(START + 900, seq=READINGS, meter="fast-feed"),
+        reading(END, seq=READINGS + 1, length=2 * 86400),
+        reading(END + 86400, seq=READINGS + 2, meter="fast-feed"),
+    ]
+    folder = write_history(tmp_path / "tables", *more)
+    import_readings(store, read(spark, folder, "meter_readings"), price_book(spark, folder), END)
+    with rows_shuffled(spark) as shuffled:
+        judged = retire_overtaken(store)
+
+    assert tuples(judged, "covered_seconds", "retired") == [(1800, True)] * 2
+    assert sum(shuffled) < READINGS / 2
