@@ -16,6 +16,7 @@ from tallywatt.sources.store import USAGE, Store
 from tallywatt.sources.table import Layout
 from tallywatt.streaming.readings import import_readings
 from tests.support import (
+    FLAT,
     agreement,
     at,
     columns_checkpointed,
@@ -158,3 +159,14 @@ def test_retiring_sweeps_only_the_settled_readings_near_provisional_ones(spark,
 
     assert tuples(judged, "covered_seconds", "retired") == [(1800, True)] * 2
     assert sum(shuffled) < READINGS / 2
+
+
+def test_retried_readings_are_found_again_without_shuffling_the_history(spark, tmp_path):
+    prices = {"valid_from": iso(END), "valid_to": None, "value_exc_vat": 20, "value_inc_vat": 21}
+    page = document(1, {"results": [prices]}, tariff=FLAT, rate_type="standard", page=1)
+    folder = write_history(tmp_path, reading(END, seq=READINGS), unit_rates=[rate(20, end=END)], rate_pages=[page])
+    with rows_shuffled(spark) as shuffled:
+        retried = tuples(imports.retry_unpriced(without_broadcasts(spark, 2**20), folder), "old_reason", "outcome")
+
+    assert retried == [("no_price", "priced")]
+    assert sum(shuffled) < READINGS / 2
