@@ -28,7 +28,8 @@ from tallywatt.schemas import (
     SETTLED,
     USAGE_COLUMNS,
 )
-from tallywatt.session import checkpointed, side_by_side
+from tallywatt.scratch import Scratch
+from tallywatt.session import side_by_side
 from tallywatt.sources.store import BILL_DAY, BILL_SCHEMA, READING_KEY_SCHEMA, REJECTED_READINGS, USAGE, Store
 from tallywatt.sources.table import Layout
 from tallywatt.streaming.batches import DerivedTable, for_each_batch
@@ -86,8 +87,11 @@ def maintain_usage(
 def import_readings(store: Store, batch: DataFrame, book: PriceBook, now: int) -> None:
     """Price one batch of deliveries of both feeds into the usage table, and quarantine the unpriced settled ones."""
     book = book.for_accounts_of(batch)
-    rated = checkpointed(book.rate_settled(paired_feeds(batch, with_meter=True)))
+    with Scratch(store.spark) as scratch:
+        _store_pairs(store, scratch.table(book.rate_settled(paired_feeds(batch, with_meter=True))), book, now)
 
+
+def _store_pairs(store: Store, rated: DataFrame, book: PriceBook, now: int) -> None:
     def version_of(feed: str) -> DataFrame:
         names = {f"{feed}_kwh": "consumption", f"{feed}_seq": "ingest_seq", f"{feed}_at": "arrived_at"}
         return rated.withColumnsRenamed(names).where("ingest_seq IS NOT NULL").selectExpr("*", "bigint(NULL) AS doc_id")
@@ -96,7 +100,8 @@ def import_readings(store: Store, batch: DataFrame, book: PriceBook, now: int) -
     unbeaten = unbeaten.selectExpr(*READING_KEY, f"'{FAST_FEED_METER}' AS meter", "consumption", *_DELIVERY)
     settled, provisional = priced(version_of(SETTLED)), book.price_provisional(unbeaten, now)
     columns = [*USAGE_COLUMNS, *_DELIVERY]
-    merge_usage(store, with_feed(settled.select(*columns).union(provisional.select(*columns))))
+    usage = with_feed(settled.select(*columns).union(provisional.select(*columns)))
+    merge_usage(store, usage, placed=not book.moves_readings)
     quarantine_unpriced(store, version_of(SETTLED))
 
 

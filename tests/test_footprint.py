@@ -170,3 +170,11 @@ def test_retried_readings_are_found_again_without_shuffling_the_history(spark, t
 
     assert retried == [("no_price", "priced")]
     assert sum(shuffled) < READINGS / 2
+
+
+def test_a_batch_of_deliveries_is_shuffled_once_and_not_checkpointed(spark, history, store):
+    with rows_shuffled(spark) as shuffled, columns_checkpointed(spark) as checkpointed:
+        import_readings(store, read(spark, history, "meter_readings"), price_book(spark, history), END)
+
+    assert store[USAGE].read().count() == READINGS
+    assert shuffled.count(READINGS) == 1 and "settled_kwh" not in checkpointed
