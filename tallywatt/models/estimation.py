@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import HALF_HOUR, half_hour_of_day
-from tallywatt.models.features import fit_linear, to_kwh, to_level
+from tallywatt.models.features import examples_per_supply, fit_linear, to_kwh, to_level
 from tallywatt.schemas import METER_POINT
-from tallywatt.session import checkpointed
 
 # The supply's overall mean counts as this share of a reading at every time of day.
 _PRIOR_WEIGHT = 0.3
@@ -25,7 +24,8 @@ def estimate_missing_readings(clean: DataFrame, hidden: Column | None = None) ->
     Readings for which ``hidden`` holds are treated as missing, and come back as ``actual_kwh`` to test with.
     A supply has at most 48 clean readings a day, so its windows are bounded by the calendar.
     """
-    examples = checkpointed(_features(_every_half_hour(clean, F.lit(False) if hidden is None else hidden)))
+    hidden = F.lit(False) if hidden is None else hidden
+    examples = examples_per_supply(clean, lambda readings: _features(_every_half_hour(readings, hidden)))
     model = fit_linear(examples.where("level IS NOT NULL"), list(_PULLS), F.expr("level - usual"))
     estimate = to_kwh(F.col("usual") + model.column()).alias("estimated_kwh")
     return examples.where("level IS NULL").select(*METER_POINT, "interval_start", "actual_kwh", estimate)

@@ -1,6 +1,6 @@
 """The readings that models learn from, and the regression that several of them share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Estimator
@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import HALF_HOURS_A_DAY, date_of
+from tallywatt.operators.placement import by_keys
 from tallywatt.operators.readings import latest_settled, of_fuel, whole_half_hours
 from tallywatt.schemas import ELECTRICITY, METER_POINT
+from tallywatt.scratch import Scratch, stored
 
 # More than this many kWh in a half hour is a meter fault.
 MOST_PLAUSIBLE_KWH = 50
@@ -27,6 +29,16 @@ def clean_readings(delivered: DataFrame) -> DataFrame:
     return plausible.select(*METER_POINT, "interval_start", "consumption")
 
 
+def examples_per_supply(clean: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store what ``derive`` makes of the readings, in tasks of a bounded size that each hold whole supplies.
+
+    Its groupings and windows within a supply need no further shuffle.
+    """
+    with Scratch(clean.sparkSession) as scratch:
+        readings = scratch.table(clean)
+        return stored(derive(by_keys(readings, METER_POINT, readings.count())))
+
+
 def complete_days(clean: DataFrame, starts_at: int = 0) -> DataFrame:
     """Each supply's days with all 48 readings, as the array ``kwh``. A day ``starts_at`` that UTC second."""
     return (

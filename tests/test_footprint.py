@@ -9,7 +9,8 @@ from tallywatt.jobs.supplier_import import import_supplier_feed
 from tallywatt.jobs.usage import PRICE_TABLES, rebuild_usage
 from tallywatt.jobs.views import publish_views
 from tallywatt.operators.changes import KeyDays
-from tallywatt.plans import imports, pricing
+from tallywatt.operators.placement import TASK_ROWS_SETTING
+from tallywatt.plans import imports, models, pricing
 from tallywatt.plans.inputs import price_book, read, settled_usage, store_with_copies
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import USAGE, Store
@@ -22,6 +23,7 @@ from tests.support import (
     columns_checkpointed,
     document,
     iso,
+    jobs_run,
     physical_plan,
     rate,
     reading,
@@ -178,3 +180,18 @@ def test_a_batch_of_deliveries_is_shuffled_once_and_not_checkpointed(spark, hist
 
     assert store[USAGE].read().count() == READINGS
     assert shuffled.count(READINGS) == 1 and "settled_kwh" not in checkpointed
+
+
+def most_tasks(spark, job, task_rows=100):
+    """The result of a job in a session with small tasks, and the number of tasks of its widest stage."""
+    session, tracker = spark.newSession(), spark.sparkContext.statusTracker()
+    session.conf.set(TASK_ROWS_SETTING, str(task_rows))
+    with jobs_run(spark) as jobs:
+        rows = job(session).collect()
+    stages = (tracker.getStageInfo(stage) for number in jobs for stage in tracker.getJobInfo(number).stageIds)
+    return rows, max(stage.numTasks for stage in stages if stage)
+
+
+def test_estimating_takes_as_many_tasks_as_the_readings_call_for(spark, history):
+    estimates, tasks = most_tasks(spark, lambda session: models.estimate_missing_readings(session, history))
+    assert {row.estimated_kwh for row in estimates} == {1.0} and tasks >= READINGS / 100
