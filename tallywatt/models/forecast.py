@@ -5,13 +5,14 @@ portfolio learns how far to move from there toward the median, the same kind of
 on either side and the latest day.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatt.functions.clock import DAY, HALF_HOUR, HALF_HOURS_A_DAY, is_weekend
-from tallywatt.models.features import complete_days, fit_linear, to_kwh, to_level
+from tallywatt.models.features import complete_days, examples_per_supply, fit_linear, to_kwh, to_level
 from tallywatt.schemas import METER_POINT
-from tallywatt.session import checkpointed
 
 # A forecast looks back over at most HISTORY complete days. It is tested only where it had LEAST_TESTED_HISTORY.
 HISTORY = 14
@@ -22,12 +23,7 @@ _FEATURES = ("to_median", "to_same_kind", "to_neighbours", "to_latest", "latest_
 
 def forecast_next_day(clean: DataFrame) -> DataFrame:
     """``predicted_kwh`` for each half hour of the day after each supply's last complete one, even its only one."""
-    days = _numbered_backwards(complete_days(clean))
-    next_days = days.where("days_back = 0").selectExpr(
-        *METER_POINT, "usage_date + 1 AS usage_date", "transform(kwh, value -> NULL) AS kwh", "-1 AS days_back"
-    )
-    ahead = days.unionByName(next_days).withColumn("days_back", F.col("days_back") + 1)
-    return _forecast(ahead, least_history=1).drop("actual_kwh", "naive_kwh")
+    return _forecast(clean, _with_next_day, least_history=1).drop("actual_kwh", "naive_kwh")
 
 
 def backtest_forecast(clean: DataFrame) -> DataFrame:
@@ -35,7 +31,7 @@ def backtest_forecast(clean: DataFrame) -> DataFrame:
 
     ``naive_kwh`` is the rival to beat: the same half hour of the previous complete day.
     """
-    return _forecast(_numbered_backwards(complete_days(clean)), LEAST_TESTED_HISTORY)
+    return _forecast(clean, _numbered_backwards, LEAST_TESTED_HISTORY)
 
 
 def forecast_errors(backtest: DataFrame) -> dict[str, float | None]:
@@ -52,9 +48,22 @@ def _numbered_backwards(days: DataFrame) -> DataFrame:
     return days.select(*METER_POINT, "usage_date", "kwh", days_back.alias("days_back"))
 
 
-def _forecast(days: DataFrame, least_history: int) -> DataFrame:
+def _with_next_day(days: DataFrame) -> DataFrame:
+    """The days numbered backwards from an empty one after each supply's last. No row leaves its task."""
+    ahead = F.explode(F.expr("IF(days_back = 0, array(0, 1), array(0))"))
+    return _numbered_backwards(days).withColumn("ahead", ahead).selectExpr(
+        *METER_POINT,
+        "usage_date + ahead AS usage_date",
+        "IF(ahead = 0, kwh, transform(kwh, value -> NULL)) AS kwh",
+        "days_back + 1 - ahead AS days_back",
+    )
+
+
+def _forecast(clean: DataFrame, numbered: Callable[[DataFrame], DataFrame], least_history: int) -> DataFrame:
     """Predict the days where ``days_back`` is 0, after training on all others that have a day before them."""
-    examples = checkpointed(_features(_half_hours(days)).where("history > 0"))
+    examples = examples_per_supply(
+        clean, lambda readings: _features(_half_hours(numbered(complete_days(readings)))).where("history > 0")
+    )
     model = fit_linear(examples.where("days_back > 0"), _FEATURES, to_level(F.col("actual_kwh")) - F.col("usual"))
     return examples.where(f"days_back = 0 AND history >= {least_history}").select(
         *METER_POINT,

@@ -195,3 +195,8 @@ def most_tasks(spark, job, task_rows=100):
 def test_estimating_takes_as_many_tasks_as_the_readings_call_for(spark, history):
     estimates, tasks = most_tasks(spark, lambda session: models.estimate_missing_readings(session, history))
     assert {row.estimated_kwh for row in estimates} == {1.0} and tasks >= READINGS / 100
+
+
+def test_forecasting_takes_as_many_tasks_as_the_readings_call_for(spark, history):
+    forecast, tasks = most_tasks(spark, lambda session: models.forecast_next_day(session, history))
+    assert [row.predicted_kwh for row in forecast] == [1.0] * 48 * ACCOUNTS and tasks >= READINGS / 100
