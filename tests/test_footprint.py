@@ -200,3 +200,13 @@ def test_estimating_takes_as_many_tasks_as_the_readings_call_for(spark, history)
 def test_forecasting_takes_as_many_tasks_as_the_readings_call_for(spark, history):
     forecast, tasks = most_tasks(spark, lambda session: models.forecast_next_day(session, history))
     assert [row.predicted_kwh for row in forecast] == [1.0] * 48 * ACCOUNTS and tasks >= READINGS / 100
+
+
+def test_the_gap_fill_neither_shuffles_the_history_nor_checkpoints_its_readings(spark, tmp_path):
+    supply = {"account_id": 1, "fuel": "electricity", "meter_point": "007"}
+    folder = write_history(tmp_path, fast_feed_docs=[document(1, {"data": [[END, 2]]}, endpoint="readings", **supply)])
+    with rows_shuffled(spark) as shuffled, columns_checkpointed(spark) as checkpointed:
+        provisional = imports.import_fast_feed(spark, folder)
+
+    assert tuples(provisional, "interval_start", "consumption") == [(END, 2)]
+    assert sum(shuffled) < READINGS / 2 and "consumption" not in checkpointed
