@@ -65,9 +65,13 @@ def rejected_readings(delivered: DataFrame) -> DataFrame:
 
 
 def latest_readings(delivered: DataFrame) -> DataFrame:
-    """The last valid version of every reading in each feed, and the number of distinct ``versions``."""
-    versions = with_feed(valid_readings(delivered).select(*READING_KEY, *_LAST_WITH_METER).distinct())
-    return per_reading(versions, [*SUPPLY, "feed"], _LAST_WITH_METER | {"versions": "count(*)"})
+    """The last valid version of every reading in each feed, and the number of distinct ``versions``.
+
+    One shuffle, by each day of a supply, serves for both dropping the repeats and picking the versions.
+    """
+    valid = valid_readings(delivered).select(*READING_KEY, *_LAST_WITH_METER)
+    versions = with_feed(by_day(valid, SUPPLY, delivered.count()).distinct())
+    return per_reading(versions, [UTC_DAY, *SUPPLY, "feed"], _LAST_WITH_METER | {"versions": "count(*)"}).drop(UTC_DAY)
 
 
 def latest_values(delivered: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tallywatt.jobs.usage import PRICE_TABLES, rebuild_usage
 from tallywatt.jobs.views import publish_views
 from tallywatt.operators.changes import KeyDays
 from tallywatt.operators.placement import TASK_ROWS_SETTING
+from tallywatt.operators.readings import latest_readings
 from tallywatt.plans import imports, models, pricing
 from tallywatt.plans.inputs import price_book, read, settled_usage, store_with_copies
 from tallywatt.sources.folder import DataFolder
@@ -210,3 +211,9 @@ def test_the_gap_fill_neither_shuffles_the_history_nor_checkpoints_its_readings(
 
     assert tuples(provisional, "interval_start", "consumption") == [(END, 2)]
     assert sum(shuffled) < READINGS / 2 and "consumption" not in checkpointed
+
+
+def test_versions_are_counted_and_picked_in_one_shuffle(spark, history):
+    with rows_shuffled(spark) as shuffled:
+        versions = tuples(latest_readings(read(spark, history, "meter_readings")), "meter", "versions")
+    assert versions == [("M1", 1)] * READINGS and shuffled.count(READINGS) == 1
