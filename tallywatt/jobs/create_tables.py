@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywatt.functions.validation import first_fault
 from tallywatt.jobs.arrivals import forget_imports
+from tallywatt.operators.placement import UTC_DAY, by_day
 from tallywatt.operators.readings import with_feed
 from tallywatt.operators.versions import latest_version
 from tallywatt.schemas import FUELS, INTERVAL, REGISTERS, STANDARD_REGISTER, USAGE_ORDER
@@ -88,11 +89,17 @@ def validate(source: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def conform(validated: DataFrame, rules: TableRules) -> DataFrame:
-    """The validated rows without a fault, one for each key, with null in the columns that the source lacks."""
+    """The validated rows without a fault, one for each key, with null in the columns that the source lacks.
+
+    The one shuffle that picks the versions of the usage also places it for its table.
+    """
     accepted = validated.where("fault IS NULL").drop("fault", "source_row")
     absent = {name: F.lit(None) for name in rules.layout.columns() if name not in accepted.columns}
     order = [name for name in rules.newest_by if name not in absent]
-    return latest_version(accepted, rules.layout.key, order).withColumns(absent)
+    key = rules.layout.key
+    if rules.layout is USAGE:
+        accepted, key = by_day(accepted, key, validated.count()), (UTC_DAY, *key)
+    return latest_version(accepted, key, order).drop(UTC_DAY).withColumns(absent)
 
 
 def create_tables(store: Store, sources: Mapping[str, DataFrame], confirmed: bool = False) -> DataFrame:
@@ -109,7 +116,7 @@ def create_tables(store: Store, sources: Mapping[str, DataFrame], confirmed: boo
     for rules in CORE_TABLES:
         table, name = store[rules.layout], rules.layout.name
         checked = validate(sources[name] if name in sources else table.read(partitions=()), rules)
-        steps.append(partial(table.replace, conform(checked, rules)))
+        steps.append(partial(table.replace, conform(checked, rules), placed=rules.layout is USAGE))
         all_rows.append(checked.selectExpr(f"'{name}'", "fault", "to_json(source_row)"))
 
     read = reduce(DataFrame.union, all_rows).toDF("table_name", "reason", "source_row")

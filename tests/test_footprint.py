@@ -217,3 +217,9 @@ def test_versions_are_counted_and_picked_in_one_shuffle(spark, history):
     with rows_shuffled(spark) as shuffled:
         versions = tuples(latest_readings(read(spark, history, "meter_readings")), "meter", "versions")
     assert versions == [("M1", 1)] * READINGS and shuffled.count(READINGS) == 1
+
+
+def test_a_bulk_load_shuffles_the_readings_once(spark, history):
+    with rows_shuffled(spark) as shuffled:
+        counts = imports.create_tables(spark, history)
+    assert ("usage", READINGS) in tuples(counts, "table_name", "rows_stored") and shuffled.count(READINGS) == 1
