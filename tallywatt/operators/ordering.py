@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywatt.operators.joins import broadcast_if_small
+from tallywatt.operators.placement import by_keys
+from tallywatt.operators.skew import fingerprint
 from tallywatt.session import checkpointed
 
 
@@ -23,6 +25,23 @@ def with_running_totals(
 ) -> DataFrame:
     """Add, for each named amount, its sum from the first row of the group through the current one.
 
+    The groups are counted first. Those of at most ``chunk_rows`` take one shuffle and a window; only the few larger
+    ones are sorted across tasks, which takes two.
+    """
+    sizes = rows.groupBy(fingerprint(keys).alias("key")).count()
+    count, large = sizes.selectExpr("nvl(sum(count), 0)", f"collect_list(IF(count > {chunk_rows}, key, NULL))").first()
+    is_large = fingerprint(keys).isin(*large)
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    small = by_keys(rows.where(~is_large), keys, count).withColumns(totals)
+    return _in_chunks(rows.where(is_large), keys, order, amounts, chunk_rows).unionByName(small) if large else small
+
+
+def _in_chunks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], amounts: Mapping[str, Column], chunk_rows: int
+) -> DataFrame:
+    """The running totals of groups of any size.
+
     A window over the group would put a hot group into one task. Instead the sorted rows are cut into
     chunks of at most ``chunk_rows``, each chunk is summed on its own, and a group that continues from
     earlier chunks starts from their total. Only a chunk's first group can do so.

@@ -12,6 +12,7 @@ from tallywatt.operators.changes import KeyDays
 from tallywatt.operators.placement import TASK_ROWS_SETTING
 from tallywatt.operators.readings import latest_readings
 from tallywatt.plans import imports, models, pricing
+from tallywatt.plans.billing import export_itemised_bills
 from tallywatt.plans.inputs import price_book, read, settled_usage, store_with_copies
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import USAGE, Store
@@ -223,3 +224,10 @@ def test_a_bulk_load_shuffles_the_readings_once(spark, history):
     with rows_shuffled(spark) as shuffled:
         counts = imports.create_tables(spark, history)
     assert ("usage", READINGS) in tuples(counts, "table_name", "rows_stored") and shuffled.count(READINGS) == 1
+
+
+def test_the_lines_of_ordinary_accounts_are_numbered_in_one_shuffle(spark, history):
+    with rows_shuffled(spark) as shuffled:
+        numbers = tuples(export_itemised_bills(spark, history), "account_id", "line_no")
+    assert numbers == [(account, line + 1) for account in range(ACCOUNTS) for line in range(HALF_HOURS)]
+    assert shuffled.count(READINGS) == 1
