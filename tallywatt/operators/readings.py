@@ -134,10 +134,16 @@ def whole_half_hours(readings: DataFrame) -> DataFrame:
     return readings.where(is_whole_half_hour())
 
 
-def distinct_samples(samples: DataFrame) -> DataFrame:
-    """Each sample that has a time, once, with that time in whole seconds as ``instant``."""
+def distinct_samples(samples: DataFrame, placed: bool = False) -> DataFrame:
+    """Each sample that has a time, once, with that time in whole seconds as ``instant``.
+
+    If they are ``placed`` by day, a supply's neighbouring samples share a task, so that sums over them combine there.
+    """
     instant = F.unix_seconds("sampled_at").alias("instant")
-    return samples.where("sampled_at IS NOT NULL").select("sample_id", *SUPPLY, instant, "kwh").distinct()
+    timed = samples.where("sampled_at IS NOT NULL").select("sample_id", *SUPPLY, instant, "kwh")
+    if placed:
+        timed = by_day(timed, [*SUPPLY, "instant", "sample_id"], samples.count(), "instant")
+    return timed.distinct().drop(UTC_DAY)
 
 
 def resample(

@@ -37,7 +37,7 @@ def usage_by_period(
     spark: SparkSession, data_dir: str, period: Period | None = None, zone: str = BILLING_ZONE
 ) -> DataFrame:
     """The fine samples summed over a period; without one, over each of the usual ones from 15 minutes to a month."""
-    samples = readings.distinct_samples(read(spark, data_dir, "energy_samples"))
+    samples = readings.distinct_samples(read(spark, data_dir, "energy_samples"), placed=True)
     return readings.resample(samples, [period] if period else USUAL_PERIODS, zone)
 
 

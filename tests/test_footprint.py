@@ -14,6 +14,7 @@ from tallywatt.operators.readings import latest_readings
 from tallywatt.plans import imports, models, pricing
 from tallywatt.plans.billing import export_itemised_bills
 from tallywatt.plans.inputs import price_book, read, settled_usage, store_with_copies
+from tallywatt.plans.readings import usage_by_period
 from tallywatt.sources.folder import DataFolder
 from tallywatt.sources.store import USAGE, Store
 from tallywatt.sources.table import Layout
@@ -30,6 +31,7 @@ from tests.support import (
     rate,
     reading,
     rows_shuffled,
+    sample,
     tuples,
     without_broadcasts,
     write_tables,
@@ -231,3 +233,9 @@ def test_the_lines_of_ordinary_accounts_are_numbered_in_one_shuffle(spark, histo
         numbers = tuples(export_itemised_bills(spark, history), "account_id", "line_no")
     assert numbers == [(account, line + 1) for account in range(ACCOUNTS) for line in range(HALF_HOURS)]
     assert shuffled.count(READINGS) == 1
+
+
+def test_samples_are_summed_in_as_many_tasks_as_they_call_for(spark, tmp_path):
+    folder = write_tables(tmp_path, energy_samples=[sample(number, START + 30 * number) for number in range(READINGS)])
+    sums, tasks = most_tasks(spark, lambda session: usage_by_period(session, folder))
+    assert [row.samples for row in sums if row.period == "P1D"] == [READINGS] and tasks >= READINGS / 100
