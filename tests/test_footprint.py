@@ -152,6 +152,20 @@ def test_a_refresh_bills_the_history_without_shuffling_its_readings(spark, tmp_p
     assert sum(shuffled) < READINGS / 2
 
 
+def test_a_refresh_shuffles_the_new_readings_of_each_feed_once(spark, tmp_path):
+    settled, provisional = range(END, END + 100 * 86400, 1800), range(END + 100 * 86400, END + 160 * 86400, 1800)
+    supply = {"account_id": 1, "fuel": "electricity", "meter_point": "007"}
+    page = consumption_page({START: 3} | dict.fromkeys(settled, 2))
+    response = document(1, {"data": [[start, 5] for start in provisional]}, endpoint="readings", **supply)
+    folder = write_history(tmp_path, consumption_pages=[page], fast_feed_docs=[response])
+    with rows_shuffled(spark) as shuffled:
+        bills = imports.refresh_daily_bills(spark, folder, now=provisional.stop)
+
+    totals = READINGS + 2 + 2 * len(settled) + 5 * len(provisional), 5 * len(provisional)
+    assert tuples(bills.selectExpr("sum(kwh_total)", "sum(provisional_kwh)")) == [totals]
+    assert sum(shuffled) < 1.5 * (len(settled) + len(provisional))
+
+
 def test_retiring_sweeps_only_the_settled_readings_near_provisional_ones(spark, store, tmp_path):
     more = [
         reading(START + 900, seq=READINGS, meter="fast-feed"),

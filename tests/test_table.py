@@ -1,5 +1,6 @@
 """Upserts into stored tables."""
 
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from unittest import mock
@@ -11,7 +12,7 @@ from tallywatt.sources.catalog import CatalogEntry
 from tallywatt.sources.files import Files
 from tallywatt.sources.store import Store
 from tallywatt.sources.table import Layout
-from tests.support import frame, stopping_after, tuples
+from tests.support import frame, stopping_after, tuples, without_broadcasts
 
 NOTES = Layout("notes", "instant bigint, version int, note string", ("instant",), time="instant")
 WEEK = 7 * DAY
@@ -66,6 +67,44 @@ def test_only_partitions_in_which_a_row_differs_are_written(table, notes):
     assert (merge.partitions, merge.after.changed_since(merge.before)) == ({0, 7}, {7})
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0])
+def test_time_series_are_merged_like_any_table_even_with_null_or_repeated_keys(spark, tmp_path, broadcast_bytes):
+    session = without_broadcasts(spark, broadcast_bytes)
+    plain = Layout("plain", "sensor string, instant bigint, version int", ("sensor", "instant"), time="instant")
+    # For each key, the versions that are stored and those that come in.
+    versions = {
+        ("a", 0): ([2], [3]),
+        ("a", 1): ([2], [1]),
+        ("a", 2): ([2], []),
+        ("a", 3): ([], [1, 1]),
+        ("a", 4): ([2, 2], [3]),
+        ("a", 5): ([1, 3], [2]),
+        ("a", 6): ([3, 3], [1, 2]),
+        ("a", 7): ([2], [1, 3, 4]),
+        ("a", 8): ([None], [None]),
+        ("a", None): ([2], [3]),
+        (None, 0): ([2], [3]),
+        ("b", 0): ([2], []),
+        ("c", 0): ([], [1]),
+        ("a", DAY): ([2], [2]),
+        ("b", DAY): ([2], []),
+        ("a", 2 * DAY): ([2, 2], []),
+        ("a", WEEK): ([], [1]),
+    }
+    stored, batch = ([(*key, each) for key, sides in versions.items() for each in sides[side]] for side in (0, 1))
+    removing = [("a", 1, 0), (None, 0, 0), ("a", 2 * DAY, 0), ("a", 2 * DAY, 0), ("a", 3 * DAY, 0), ("a", DAY + 1, 0)]
+    stored, batch, removing = (frame(session, plain.schema, rows) for rows in (stored, batch, removing))
+
+    def merged(layout):
+        table = Store(session, str(tmp_path))[layout]
+        table.replace(stored)
+        merge = table.upsert(batch, newest_by=["version"], removing=removing)
+        return tuples(table.read()), merge.after.changed_since(merge.before)
+
+    rows, written = merged(replace(plain, name="series", series=("sensor",)))
+    assert (rows, written) == merged(plain) and written == {0, 2, 7}
+
+
 def test_a_registered_table_follows_changes_in_other_sessions_even_after_a_stop(spark, tmp_path, notes):
     table = Store(spark, str(tmp_path / "Pat's store"))[NOTES]
     other, name = spark.newSession(), table.register()
